@@ -7,7 +7,7 @@ text was exactly one complete value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ JSON_OUTPUT = {
 }
 
 
-def _first_item(items: Column, is_end) -> Column:
+def _first_item(items: Column, is_end: Callable[[Column], Column]) -> Column:
     checked = F.filter(F.array(items), lambda pair: (F.size(pair) == 2) & is_end(F.get(pair, 1)))
     return F.get(F.get(checked, 0), 0)
 
@@ -52,6 +52,11 @@ def as_text(value: Column) -> Column:
     return value.try_cast("string")
 
 
+def text_field(column: str, name: str) -> Column:
+    """One top-level field of the JSON objects in ``column``, as text."""
+    return as_text(parse_object(F.col(column), [name])[name])
+
+
 def to_json_text(*fields: Column | str) -> Column:
     """A JSON object of the given columns, with nulls spelled out and times in UTC to the microsecond."""
     return F.to_json(F.struct(*fields), JSON_OUTPUT)

@@ -1,0 +1,87 @@
+"""Cluster selection for a graph that fits in one task (Campello, Moulavi and Sander, 2013)."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
+
+
+@dataclass
+class _Cluster:
+    children: list[_Cluster]
+    points: list[int] = field(default_factory=list)
+    size: int = 0
+    mass: float = 0.0
+    worth: float = 0.0
+    is_kept: bool = False
+
+    def grow(self, size: int, length: float) -> None:
+        self.size += size
+        self.mass += size / length if length else math.inf
+
+    def close(self, length: float) -> None:
+        stability, below = self.mass - self.size / length, sum(child.worth for child in self.children)
+        self.is_kept, self.worth = stability >= below, max(stability, below)
+
+
+def select_clusters(
+    links: Iterable[tuple[float, int, int]], weights: dict[int, int], min_size: int
+) -> Iterator[tuple[int, int]]:
+    """Yield ``(point, label)`` for the points that are not noise.
+
+    ``links`` are ``(length, a, b)`` in rising length and connect all points; each point is also linked to
+    itself at its core distance. Links of one length close together.
+    """
+    leader = {point: point for point in weights}
+    loose = {point: [point] for point in weights}
+    clusters: dict[int, _Cluster] = {}
+
+    def find(point: int) -> int:
+        while leader[point] != point:
+            leader[point] = leader[leader[point]]
+            point = leader[point]
+        return point
+
+    for length, tied in groupby(links, key=itemgetter(0)):
+        parts = set()
+        for _, a, b in tied:
+            a, b = find(a), find(b)
+            parts.update((a, b))
+            leader[a] = b
+        merged = defaultdict(list)
+        for part in parts:
+            merged[find(part)].append(part)
+        for root, members in merged.items():
+            formed = [clusters.pop(part) for part in members if part in clusters]
+            points = [point for part in members for point in loose.pop(part, ())]
+            arriving = sum(weights[point] for point in points)
+            if not formed and arriving < min_size:
+                loose[root] = points
+                continue
+            if len(formed) == 1:
+                cluster = formed[0]
+            else:
+                cluster = _Cluster(formed)
+                for child in formed:
+                    child.close(length)
+                    arriving += child.size
+            cluster.points += points
+            cluster.grow(arriving, length)
+            clusters[root] = cluster
+    return _label(clusters.values())
+
+
+def _label(roots: Iterable[_Cluster]) -> Iterator[tuple[int, int]]:
+    """The highest kept cluster on each path claims all points below it. Roots are never closed or kept."""
+    pending, labels = [(root, None) for root in roots], 0
+    while pending:
+        cluster, label = pending.pop()
+        if label is None and cluster.is_kept:
+            label, labels = labels, labels + 1
+        if label is not None:
+            yield from ((point, label) for point in cluster.points)
+        pending.extend((child, label) for child in cluster.children)

@@ -1,0 +1,45 @@
+"""A small summary of a stream of numbers that answers "how many were smaller?" within a known error.
+
+It is a table with one row per kept value: the value, an upper bound on the count strictly below it, and a
+lower bound on the count up to and including it (after Greenwald and Khanna, 2001). While nothing has been
+pruned, the bounds and all answers are exact.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+EMPTY = np.empty((0, 3))
+
+
+def size(summary: np.ndarray) -> int:
+    """How many numbers have been added; exact, because the greatest value is always kept."""
+    return int(summary[-1, 2]) if len(summary) else 0
+
+
+def _bounds(summary: np.ndarray, limits: np.ndarray, side: str) -> tuple[np.ndarray, np.ndarray]:
+    place = np.searchsorted(summary[:, 0], limits, side)
+    return np.append(0, summary[:, 2])[place], np.append(summary[:, 1], size(summary))[place]
+
+
+def count_below(summary: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of the numbers lie strictly below each limit."""
+    at_least, at_most = _bounds(summary, limits, "left")
+    return (at_least + at_most) / 2
+
+
+def add(summary: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Take in more numbers. This adds no error."""
+    numbers, values = np.sort(numbers), np.union1d(summary[:, 0], numbers)
+    below = _bounds(summary, values, "left")[1] + np.searchsorted(numbers, values, "left")
+    through = _bounds(summary, values, "right")[0] + np.searchsorted(numbers, values, "right")
+    return np.column_stack([values, below, through])
+
+
+def prune(summary: np.ndarray, error: float) -> np.ndarray:
+    """Drop every value that is not needed to keep answers within ``error`` times the size."""
+    farthest = np.searchsorted(summary[:, 1], summary[:, 2] + 2 * error * size(summary), "right") - 1
+    kept = [0]
+    while kept[-1] < len(summary) - 1:
+        kept.append(max(farthest[kept[-1]], kept[-1] + 1))
+    return summary[kept]

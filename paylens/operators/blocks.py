@@ -14,8 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from paylens.functions.json_text import JSON_OUTPUT
 from paylens.session import BLOCK_ROWS
 
 BLOCK = "_block"
@@ -27,26 +28,33 @@ _SAMPLES_PER_BLOCK = 64
 _ROWS_WORTH_A_TASK = 2_000
 
 
-def _sort_key(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
-    return F.struct(*[part.alias(f"c{index}") for index, part in enumerate(parts)])
+def _tuple_of(parts: Sequence[Column | str]) -> Column:
+    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
+    return F.struct(*[column.alias(f"c{index}") for index, column in enumerate(columns)])
 
 
-@dataclass(frozen=True, eq=False)
+def _constant_array(records: Sequence[str], record_type: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(records)}]"), ArrayType(record_type))
+
+
+@dataclass(frozen=True)
 class Blocks:
-    """Cut points along ``(keys, order)`` for a table of ``row_count`` rows."""
+    """Cut points along ``(keys, order)`` for a table of ``row_count`` rows, as sorted JSON records."""
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     row_count: int
-    cut_count: int = 0
-    cuts: Column | None = None
+    cuts: tuple[str, ...] = ()
+    cut_type: StructType | None = None
 
     @classmethod
     def plan(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
     ) -> Blocks:
-        """Sample ``rows`` and cut every key that holds more than one task's share of them."""
+        """Sample ``rows`` and cut every key that holds more than one task's share of them.
+
+        Any frame with about the same spread of keys will do, so plan on the one that is cheapest to scan.
+        """
         spark = rows.sparkSession
         row_count = rows.count() if row_count is None else row_count
         busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
@@ -59,35 +67,37 @@ class Blocks:
         picked = (
             rows.select(*keys, *order)
             .sample(fraction=stride * wanted / row_count, seed=0)
-            .select(_sort_key(keys, order).alias("cut"), rank.alias("rank"))
+            .select(_tuple_of([*keys, *order]).alias("cut"), rank.alias("rank"))
             .where(F.col("rank") % stride == 0)
         )
-        cut_count, text = picked.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
-        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(picked.schema["cut"].dataType)))
-        return cls(tuple(keys), tuple(order), row_count, cut_count, cuts)
-
-    def number(self, order: Sequence[Column | str] | None = None) -> Column:
-        """The block of each row, by binary search; ``order`` asks for another place in the row's key."""
-        if not self.cut_count:
-            return F.lit(0)
-        place = _sort_key(self.keys, order or self.order)
-        steps = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) < place, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+        records = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, JSON_OUTPUT))
+        cuts = picked.agg(records).collect()[0][0]
+        return cls(tuple(keys), tuple(order), row_count, tuple(cuts), picked.schema["cut"].dataType)
+
+    def assign(
+        self, rows: DataFrame, name: str = BLOCK, order: Sequence[Column | str] | None = None
+    ) -> DataFrame:
+        """Add the number of each row's block; ``order`` asks for another place in the row's key.
+
+        This is a binary search, unrolled into one projection per step so that it stays in generated code.
+        """
+        if not self.cuts:
+            return rows.withColumn(name, F.lit(0))
+        place, node = F.col("_place"), F.col("_node")
+        rows = rows.withColumns({"_place": _tuple_of([*self.keys, *(order or self.order)]), "_node": F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            probes = _constant_array(self.cuts[(1 << bit) - 1 :: 2 << bit], self.cut_type)
+            rows = rows.withColumn("_node", 2 * node + F.when(F.get(probes, node) < place, 1).otherwise(0))
+        # Filters stop at a generator. Pushed further, they would inline each step twice into the next.
+        return rows.withColumn(name, F.explode(F.array(node))).drop("_place", "_node")
 
     def is_split(self) -> Column:
-        """Whether the row's key spans several blocks. Needs the ``BLOCK`` column."""
-        found = F.lit(False)
-        for offset in (-1, 0) if self.cut_count else ():
-            cut = F.get(self.cuts, F.col(BLOCK) + offset)
-            is_own = cut.isNotNull()
-            for index, key in enumerate(self.keys):
-                is_own &= cut[f"c{index}"].eqNullSafe(F.col(key))
-            found |= is_own
-        return found
+        """Whether the row's key spans several blocks, which it does if it owns a cut next to its block."""
+        if not (self.cuts and self.keys):
+            return F.lit(bool(self.cuts))
+        owners = _constant_array(["null", *self.cuts], self.cut_type[: len(self.keys)])
+        neighbours = F.slice(owners, F.col(BLOCK) + 1, 2)
+        return F.array_contains(neighbours, _tuple_of(self.keys)).eqNullSafe(True)
 
 
 def with_running(
@@ -113,9 +123,9 @@ def with_running(
         return {name: fold[name](inputs[name]).over(whole if name in totals else before) for name in inputs}
 
     group = [*blocks.keys, BLOCK]
-    numbered = rows.withColumn(BLOCK, blocks.number())
+    numbered = blocks.assign(rows)
     result = numbered.withColumns(over(group, blocks.order, values))
-    if blocks.cut_count:
+    if blocks.cuts:
         summaries = (
             numbered.where(blocks.is_split())
             .groupBy(*group)
@@ -142,8 +152,8 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str = "position")
 
 def nth_place(rows: DataFrame, blocks: Blocks, position: int) -> tuple:
     """The ``order`` values of the row at ``position`` (from 1), found by sorting only the block it is in."""
-    numbered = rows.select(*blocks.order, blocks.number().alias(BLOCK))
-    sizes = numbered.groupBy(BLOCK).count().collect() if blocks.cut_count else [(0, blocks.row_count)]
+    numbered = blocks.assign(rows.select(*blocks.order))
+    sizes = numbered.groupBy(BLOCK).count().collect() if blocks.cuts else [(0, blocks.row_count)]
     for block, size in sorted(sizes):
         if position <= size:
             rank = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*blocks.order))

@@ -12,6 +12,7 @@ from paylens.operators.blocks import Blocks, nth_place, with_position
 
 AT = "_at"
 EVENT_ORDER = (AT, "id")
+LONG_MAX = 2**63 - 1
 
 MIN_WARMUP_ROWS = 50
 WARMUP_DIVISOR = 5
@@ -21,7 +22,7 @@ _TOP_K_ROWS = 10_000
 
 def event_micros() -> Column:
     """The event time as a number that sorts missing times last."""
-    return F.coalesce(F.unix_micros("transaction_time"), F.lit(2**63 - 1))
+    return F.coalesce(F.unix_micros("transaction_time"), F.lit(LONG_MAX))
 
 
 def warmup_size(timed_rows: int) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paylens.kernels.counting import smaller_before
 from paylens.operators.blocks import BLOCK, Blocks
-from paylens.operators.chronology import AT, EVENT_ORDER
+from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX
 
 FIRST_PERCENTILE = 0.5
 
@@ -38,15 +38,14 @@ def with_expanding_percentile(
     """
     rows = txns.withColumn(AT, F.unix_micros("transaction_time"))
     blocks = Blocks.plan(rows, [key], EVENT_ORDER, row_count)
-    rows = rows.withColumns(
+    rows = blocks.assign(rows).withColumns(
         {
-            BLOCK: blocks.number(),
             "_value": F.col(value).cast("double"),
             "_weight": F.lit(1).cast("long"),
             "_in_band": F.lit(0).cast("long"),
         }
     )
-    if blocks.cut_count:
+    if blocks.cuts:
         banded = _reduce_to_bands(rows, blocks)
         rows = rows.where(~blocks.is_split()).unionByName(banded)
     counted = _count_within(rows, [key, BLOCK]).where(F.col("_in_band").isNotNull())
@@ -60,7 +59,7 @@ def _reduce_to_bands(rows: DataFrame, blocks: Blocks) -> DataFrame:
     # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
     placed = rows.withColumn("_lateness", -F.col(BLOCK))
     bands = Blocks.plan(placed, [key], ["_value", "_lateness"], blocks.row_count)
-    banded = placed.where(blocks.is_split()).withColumn("_band", bands.number())
+    banded = bands.assign(placed.where(blocks.is_split()), "_band")
     settled = (
         _count_within(banded, [key, "_band"])
         .withColumns({"_in_band": F.col("_smaller"), "_value": F.col("_band").cast("double")})
@@ -73,12 +72,11 @@ def _earlier_blocks(banded: DataFrame, blocks: Blocks) -> DataFrame:
     """Per block and band, one untimed row weighing as much as that band's payments in earlier blocks."""
     (key,) = blocks.keys
     along_time = Window.partitionBy(key, "_band").orderBy(BLOCK)
-    last_block = blocks.number([F.lit(2**63 - 1), F.lit(None)])
+    cells = banded.groupBy(key, "_band", BLOCK).count()
     return (
-        banded.groupBy(key, "_band", BLOCK)
-        .count()
+        blocks.assign(cells, "_last", [F.lit(LONG_MAX), F.lit(LONG_MAX)])
         .withColumn("_weight", F.sum("count").over(along_time))
-        .withColumn("_until", F.coalesce(F.lead(BLOCK).over(along_time), last_block))
+        .withColumn("_until", F.coalesce(F.lead(BLOCK).over(along_time), "_last"))
         .where(F.col("_until") > F.col(BLOCK))
         .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_until")))
         .select(key, BLOCK, F.col("_band").cast("double").alias("_value"), "_weight")

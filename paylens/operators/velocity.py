@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.times import MICROS_PER_SECOND
 from paylens.operators.blocks import BLOCK, Blocks
-from paylens.operators.chronology import AT, EVENT_ORDER
+from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX
 
 WINDOW_SECONDS = 60
 
@@ -24,8 +24,8 @@ def with_trailing_count(
     span = seconds * MICROS_PER_SECOND
     rows = txns.withColumn(AT, F.unix_micros("transaction_time"))
     blocks = Blocks.plan(rows, [key], EVENT_ORDER, row_count)
-    rows = rows.withColumns({BLOCK: blocks.number(), "_weight": F.lit(1), "_is_payment": F.lit(True)})
-    if blocks.cut_count:
+    rows = blocks.assign(rows).withColumns({"_weight": F.lit(1), "_is_payment": F.lit(True)})
+    if blocks.cuts:
         rows = rows.unionByName(_overhang(rows, blocks, span), allowMissingColumns=True)
 
     block = Window.partitionBy(key, BLOCK)
@@ -43,9 +43,8 @@ def _overhang(rows: DataFrame, blocks: Blocks, span: int) -> DataFrame:
 
     They have no ``id``, so they sort before that block's own payments of the same moment.
     """
-    last_block = blocks.number([F.col(AT) + span + 1, F.lit(None)])
     return (
-        rows.select(*blocks.keys, AT, BLOCK, last_block.alias("_last"))
+        blocks.assign(rows, "_last", [F.col(AT) + span, F.lit(LONG_MAX)])
         .where(F.col("_last") > F.col(BLOCK))
         .groupBy(*blocks.keys, AT, BLOCK, "_last")
         .agg(F.count("*").alias("_weight"))

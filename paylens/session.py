@@ -5,13 +5,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 class Setting(NamedTuple):
     """A whole-number Spark setting that changes how work is divided, never the result."""
@@ -30,10 +37,8 @@ TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master`` the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("paylens").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("paylens").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,3 +66,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while several outputs are written from it. Lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def group_for_compute(frame: DataFrame, *keys: str) -> GroupedData:
+    """Group rows that are few bytes but much work, such as one model each.
+
+    Adaptive execution would judge by size and merge them into one task; a stated partition count stops that.
+    """
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *keys).groupBy(*keys)
