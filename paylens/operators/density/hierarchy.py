@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paylens.kernels.excess_of_mass import select_clusters
 from paylens.operators.blocks import Blocks, with_running
-from paylens.session import TASK_LINKS, checkpoint
+from paylens.session import TASK_LINKS, scratch_table
 
 _NEVER = float("inf")
 
@@ -49,13 +49,13 @@ def _merge_with_nearest(links: DataFrame) -> DataFrame:
     """One sweep: per ``part``, the length of its shortest link (``exit``) and the ``whole`` this makes it join."""
     both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "length"))
     shortest = both_ways.groupBy(F.col("a").alias("part")).agg(F.min(F.struct("length", "b")).alias("link"))
-    moves = checkpoint(shortest.select("part", F.col("link.length").alias("exit"), F.col("link.b").alias("whole")))
+    moves = scratch_table(shortest.select("part", F.col("link.length").alias("exit"), F.col("link.b").alias("whole")))
     part, whole, onward = F.col("part"), F.col("whole"), F.col("onward")
     while True:
         # Pointers end in a pair that chose each other; doubling them gets there in logarithmic time.
         jumped = F.when(onward == part, F.least(part, whole)).otherwise(onward)
         hops = moves.select(part.alias("whole"), whole.alias("onward"))
-        moves = checkpoint(
+        moves = scratch_table(
             moves.join(hops, "whole").select("part", "exit", jumped.alias("whole"), (jumped != whole).alias("moved"))
         )
         if moves.where("moved").isEmpty():
@@ -84,10 +84,10 @@ def _grow_chains(points: DataFrame, links: DataFrame, min_size: int) -> tuple[Da
         moves = _merge_with_nearest(links)
         arrived, waiting = _settle(waiting.join(moves, "part"), min_size)
         arrivals.append(arrived)
-        links = checkpoint(_contract(links, moves))
+        links = scratch_table(_contract(links, moves))
     arrivals.append(_settle(waiting.withColumns({"exit": F.lit(_NEVER), "whole": F.col("part")}), min_size)[0])
     numbered = [arrived.withColumn("sweep", F.lit(sweep)) for sweep, arrived in enumerate(arrivals)]
-    return checkpoint(reduce(DataFrame.unionByName, numbered).hint("rebalance")), len(arrivals)
+    return scratch_table(reduce(DataFrame.unionByName, numbered).hint("rebalance")), len(arrivals)
 
 
 def _settle(items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
@@ -102,8 +102,8 @@ def _settle(items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
     firsts = inside.dropna(subset=["branch"]).groupBy("part").agg(F.min(F.struct(level, branch)).alias("first"))
     is_early = level < F.coalesce("first.level", F.lit(_NEVER))
     stands_alone = F.sum(F.when(is_early, size)) >= min_size
-    chains = checkpoint(
-        inside.join(checkpoint(firsts), "part", "left")
+    chains = scratch_table(
+        inside.join(scratch_table(firsts), "part", "left")
         .groupBy("part", "exit", "whole")
         .agg(
             F.sum(size).alias("total"),
@@ -112,7 +112,7 @@ def _settle(items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
         )
         .dropna(subset=["chain"])
     )
-    placed = checkpoint(items.join(chains.select("part", "chain", "opens"), "part", "left"))
+    placed = scratch_table(items.join(chains.select("part", "chain", "opens"), "part", "left"))
     stays = is_inside & chain.isNotNull()
     arrived = placed.where(stays & ~branch.eqNullSafe(chain)).select(
         "chain", F.greatest(level, "opens").alias("level"), "size", "point", "branch"
@@ -127,7 +127,7 @@ def _stretches(arrivals: DataFrame, min_size: int) -> DataFrame:
     """The candidate clusters: per ``chain``, the level at which each one ends and its ``stability``."""
     level, is_fork = F.col("level"), F.col("is_fork")
     endings = arrivals.dropna(subset=["branch"]).select(F.col("branch").alias("chain"), "level", "branch")
-    steps = checkpoint(
+    steps = scratch_table(
         arrivals.unionByName(endings, allowMissingColumns=True)
         .groupBy("chain", "level")
         .agg(F.sum("size").alias("size"), (F.count("branch") > 0).alias("is_fork"))
@@ -161,7 +161,7 @@ def _best_stretches(arrivals: DataFrame, sweeps: int, min_size: int) -> list[Dat
     hosts = arrivals.dropna(subset=["branch"]).select(
         F.col("branch").alias("chain"), F.col("chain").alias("host"), F.col("level").alias("joins"), "sweep"
     )
-    stretches = checkpoint(_stretches(arrivals, min_size).join(hosts, "chain", "left").fillna({"sweep": sweeps}))
+    stretches = scratch_table(_stretches(arrivals, min_size).join(hosts, "chain", "left").fillna({"sweep": sweeps}))
     blocks = Blocks.plan(stretches, ["chain"], ["end"])
     decided: list[DataFrame] = []
     for (sweep,) in sorted(stretches.select("sweep").distinct().collect()):
@@ -179,7 +179,7 @@ def _best_stretches(arrivals: DataFrame, sweeps: int, min_size: int) -> list[Dat
             .groupBy("chain", "host", "joins")
             .agg(best["end"].alias("until"), (best["net"] + F.zeroifnull(F.sum("beside"))).alias("worth"))
         )
-        decided.append(checkpoint(chosen))
+        decided.append(scratch_table(chosen))
     return decided
 
 
@@ -194,5 +194,5 @@ def _claims(decided: list[DataFrame]) -> DataFrame:
             F.when(is_claimed, F.col("claim")).otherwise(F.col("chain")).alias("label"),
             F.when(is_claimed, _NEVER).otherwise(F.col("until")).alias("until"),
         )
-        claims = claims.unionByName(checkpoint(resolved))
+        claims = claims.unionByName(scratch_table(resolved))
     return claims

@@ -16,6 +16,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -68,6 +69,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: later scans skip columns, and the planner sees the true size.
+
+    Loops need the latter. A checkpoint keeps its size estimate, which every further join multiplies.
+    """
+    path = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while several outputs are written from it. Lost parts are recomputed."""
