@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Sequence
 
-_DIRECT_SIZE = 96
+import numpy as np
+import pyarrow as pa
 
 
-def smaller_before(values: np.ndarray, weights: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
-    """For each element, the weight of the earlier elements of its group that are strictly smaller.
+def smaller_before(values: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each element, the weight of the earlier elements of its run that are strictly smaller.
 
-    ``groups`` numbers consecutive runs. Values are replaced by ranks and compared one bit at a time from
+    ``starts`` marks where runs begin. Values are replaced by ranks and compared one bit at a time from
     the top: a pair is counted at the first bit in which it differs, which takes O(n log n) in all.
     """
     distinct, codes = np.unique(values, return_inverse=True)
     bits = max(len(distinct) - 1, 0).bit_length()
-    if groups is not None:
-        codes = (groups << bits) | codes
+    codes = (np.cumsum(starts) << bits) | codes
     origin = np.arange(len(codes))
     counts = np.zeros(len(codes), dtype=np.int64)
     for bit in reversed(range(bits)):
@@ -32,11 +32,16 @@ def smaller_before(values: np.ndarray, weights: np.ndarray, groups: np.ndarray |
     return result
 
 
-def earlier_below(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each position, how many earlier ``values`` lie strictly below its entry in ``limits``."""
-    size = len(values)
-    if size <= _DIRECT_SIZE:
-        index = np.arange(size)
-        return ((values < limits[:, None]) & (index < index[:, None])).sum(axis=1)
-    interleaved = np.column_stack([limits, values]).ravel()
-    return smaller_before(interleaved, np.tile([0, 1], size))[::2]
+def running_weight(weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each element, the weight of its run up to and including it; ``starts`` marks where runs begin."""
+    passed = np.cumsum(weights)
+    return passed - np.maximum.accumulate((passed - weights) * starts)
+
+
+def group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Marks the rows of a sorted table at which a new key begins."""
+    starts = np.arange(len(table)) == 0
+    for name in keys:
+        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        starts |= np.diff(codes, prepend=-1) != 0
+    return starts

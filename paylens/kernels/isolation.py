@@ -1,4 +1,4 @@
-"""Isolation trees (Liu, Ting and Zhou, 2008), grown and walked one level at a time for all trees at once.
+"""Isolation trees (Liu, Ting and Zhou, 2008), grown one level at a time for all trees at once.
 
 Nodes are numbered as in a heap: the root is 1, and node k sends smaller values to 2k, the rest to 2k + 1.
 """
@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 LEAF = -1
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 128
+_TREES_AT_ONCE = 100
 
 
 def grow_trees(pool: np.ndarray, trees: int, sample_size: int, seed: int) -> pd.DataFrame:
@@ -52,28 +53,51 @@ def expected_depth(size: np.ndarray) -> np.ndarray:
 
 def make_scorer(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A function from points to anomaly scores between 0 and 1; the sooner isolated, the higher."""
+    groves = [_path_totals(grove) for _, grove in nodes.groupby(nodes["tree"] // _TREES_AT_ONCE)]
+    usual_total = float(expected_depth(nodes["sample_count"].max())) * (nodes["tree"].max() + 1)
+    if not usual_total:
+        return lambda points: np.full(len(points), 0.5)
+    return lambda points: 2 ** (-sum(grove(points) for grove in groves) / usual_total)
+
+
+def _path_totals(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points to their path lengths summed over the trees, which walks none of them.
+
+    A split that a point passes on the right rules out the leaves on its left, and the point ends in the first
+    leaf not ruled out (Lucchese et al., "QuickScorer", 2015). For each axis, a table holds those leaves as
+    bits for every gap between split values, so that one lookup per axis serves all trees.
+    """
     tree, node, axis, counts = (nodes[c].to_numpy(np.int64) for c in ("tree", "node", "axis", "sample_count"))
-    depth, is_leaf = np.frexp(node)[1] - 1, axis == LEAF
-    trees, max_depth = int(tree.max()) + 1, int(depth.max())
-    # With the roots at trees .. 2 * trees - 1, all trees share one heap. Leaves pass points down to the left.
-    slot = ((trees + tree - 1) << depth) + node
-    axes, cuts = np.zeros(trees << max_depth, dtype=np.int64), np.full(trees << max_depth, np.inf)
-    axes[slot[~is_leaf]], cuts[slot[~is_leaf]] = axis[~is_leaf], nodes["split_value"].to_numpy()[~is_leaf]
-    path_lengths = np.zeros(2 * trees << max_depth)
-    path_lengths[(slot << (max_depth - depth))[is_leaf]] = (depth + expected_depth(counts))[is_leaf]
-    usual_length = float(expected_depth(counts.max()))
-
-    def score(points: np.ndarray) -> np.ndarray:
-        lengths = np.empty(len(points))
-        for start in range(0, len(points), _ROWS_AT_ONCE):
-            chunk = points[start : start + _ROWS_AT_ONCE]
-            flat, row_starts = chunk.ravel(), np.arange(0, chunk.size, chunk.shape[1])[:, None]
-            at = np.tile(np.arange(trees, 2 * trees), (len(chunk), 1))
-            for _ in range(max_depth):
-                goes_right = flat.take(row_starts + axes.take(at)) >= cuts.take(at)
-                at += at
-                at += goes_right
-            lengths[start : start + len(chunk)] = path_lengths.take(at).mean(axis=1)
-        return 2 ** (-lengths / usual_length) if usual_length else np.full(len(points), 0.5)
-
-    return score
+    tree, cuts, is_leaf = tree - tree.min(), nodes["split_value"].to_numpy(), axis == LEAF
+    depth = np.frexp(node)[1] - 1
+    width = 1 << (depth.max() - depth)
+    left_edge = (tree << depth.max()) + (node - (1 << depth)) * width
+    leaves = np.flatnonzero(is_leaf)[np.argsort(left_edge[is_leaf])]
+    lengths = (depth + expected_depth(counts))[leaves]
+    first_leaf = np.flatnonzero(np.diff(tree[leaves], prepend=-1))
+
+    words = -(-np.bincount(tree[leaves]).max() // 64)
+    first_bits = np.packbits(np.tri(64 * words + 1, 64 * words, -1, bool), axis=1, bitorder="little").view("<u8")
+    start, middle = np.searchsorted(left_edge[leaves], [left_edge, left_edge + width // 2]) - first_leaf[tree]
+    tables = {}
+    for used in np.unique(axis[~is_leaf]):
+        splits = np.flatnonzero(axis == used)[np.argsort(cuts[axis == used])]
+        bits = np.zeros((len(splits) + 1, words, len(first_leaf)), dtype=np.uint64)
+        bits[np.arange(len(splits)) + 1, :, tree[splits]] = first_bits[middle[splits]] ^ first_bits[start[splits]]
+        tables[used] = cuts[splits], np.bitwise_or.accumulate(bits)
+
+    def totals(points: np.ndarray) -> np.ndarray:
+        result = np.empty(len(points))
+        for row in range(0, len(points), _ROWS_AT_ONCE):
+            chunk = points[row : row + _ROWS_AT_ONCE]
+            ruled_out = np.zeros((len(chunk), words, len(first_leaf)), dtype=np.uint64)
+            for used, (values, table) in tables.items():
+                ruled_out |= table.take(values.searchsorted(chunk[:, used], "right"), axis=0)
+            skipped = np.bitwise_count(ruled_out & ~(ruled_out + 1))
+            leaf = skipped[:, -1].astype(np.int32)
+            for word in reversed(range(words - 1)):
+                leaf = skipped[:, word] + (skipped[:, word] == 64) * leaf
+            result[row : row + len(chunk)] = lengths.take(first_leaf + leaf).sum(axis=1)
+        return result
+
+    return totals

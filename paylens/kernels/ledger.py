@@ -1,0 +1,67 @@
+"""The stream state of many cells in one array: per cell and distinct value, how often it has occurred.
+
+Counts are exact unless a cell is thinned (after Greenwald and Khanna, 2001). Thinning folds values into the
+next one that is kept, whose ``doubt`` is then the most by which a count just below it can be too low.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from paylens.kernels.counting import running_weight, smaller_before
+
+ENTRY = np.dtype([("cell", "<i8"), ("value", "<f8"), ("weight", "<i8"), ("doubt", "<i8")])
+
+
+def entries(cells: np.ndarray, values: np.ndarray, weight: int = 1) -> np.ndarray:
+    """Ledger entries for new observations."""
+    result = np.zeros(len(cells), ENTRY)
+    result["cell"], result["value"], result["weight"] = cells, values, weight
+    return result
+
+
+def _changes(column: np.ndarray) -> np.ndarray:
+    return np.append(True, column[1:] != column[:-1])
+
+
+def count_below(ledger: np.ndarray, arrivals: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each arrival in turn: how many earlier values of its cell lie below its limit, and how many in all."""
+    known = ledger[np.isin(ledger["cell"], arrivals["cell"])]
+    questions = entries(arrivals["cell"], limits, weight=0)
+    timeline = np.concatenate([known, np.column_stack([questions, arrivals]).ravel()])
+    order = np.argsort(timeline["cell"], kind="stable")
+    values, weights, starts = timeline["value"][order], timeline["weight"][order], _changes(timeline["cell"][order])
+    asked = np.argsort(order)[len(known) :: 2]
+    return smaller_before(values, weights, starts)[asked], running_weight(weights, starts)[asked]
+
+
+def add(ledger: np.ndarray, arrivals: np.ndarray, rank_error: float = 0.0) -> np.ndarray:
+    """The ledger after the arrivals. Their cells are thinned as far as ``rank_error``, a share, allows."""
+    is_touched = np.isin(ledger["cell"], arrivals["cell"])
+    merged = np.concatenate([ledger[is_touched], arrivals])
+    order = np.lexsort((merged["value"], merged["cell"]))
+    merged, old = merged[order], np.flatnonzero(order < is_touched.sum())
+    if len(old):
+        # A new value is as doubtful as the gap that it falls into.
+        following = merged[old[np.minimum(np.searchsorted(old, np.arange(len(merged))), len(old) - 1)]]
+        is_inside = (following["cell"] == merged["cell"]) & (following["value"] >= merged["value"])
+        merged["doubt"] = following["doubt"] * is_inside
+    firsts = np.flatnonzero(_changes(merged["cell"]) | _changes(merged["value"]))
+    distinct = merged[firsts]
+    distinct["weight"] = np.add.reduceat(merged["weight"], firsts)
+    if rank_error:
+        cells = np.split(distinct, np.flatnonzero(_changes(distinct["cell"]))[1:])
+        distinct = np.concatenate([_thin(cell, rank_error) if len(cell) * rank_error > 1 else cell for cell in cells])
+    return np.concatenate([ledger[~is_touched], distinct])
+
+
+def _thin(cell: np.ndarray, rank_error: float) -> np.ndarray:
+    through = np.cumsum(cell["weight"])
+    most_below = through - cell["weight"] + cell["doubt"]
+    farthest = np.searchsorted(most_below, through + rank_error * through[-1], "right") - 1
+    kept = [0]
+    while kept[-1] < len(cell) - 1:
+        kept.append(max(farthest[kept[-1]], kept[-1] + 1))
+    thinned, before = cell[kept], np.append(0, through[kept][:-1])
+    thinned["weight"], thinned["doubt"] = through[kept] - before, most_below[kept] - before
+    return thinned

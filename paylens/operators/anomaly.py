@@ -6,7 +6,7 @@ that the model depends neither on how the data is partitioned nor on tasks being
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -61,16 +61,16 @@ class ForestModel:
 
     def anomaly_score(self) -> Column:
         """Between 0 and 1, from the feature columns; works on tables and on streams."""
-        features = sorted(self.nodes["feature"].dropna().unique())
+        nodes, features = self.nodes, sorted(self.nodes["feature"].dropna().unique())
         if not features:
             return F.lit(0.5)
-        score = _scorer(self.nodes, features)
 
         @F.pandas_udf(DOUBLE)
-        def anomaly_score(*columns: pd.Series) -> pd.Series:
-            return pd.Series(score(np.column_stack(columns)))
+        def anomaly_score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            score = _scorer(nodes, features)
+            return (pd.Series(score(batch.to_numpy())) for batch in batches)
 
-        return anomaly_score(*[F.col(name).cast(DOUBLE) for name in features])
+        return anomaly_score(F.struct(*[F.col(name).cast(DOUBLE).alias(name) for name in features]))
 
     def risk(self) -> Column:
         """Above ``RISK_CUTOFF`` exactly for the rows that the model calls anomalies."""
@@ -208,7 +208,7 @@ def score_daily(rows: DataFrame, models: DataFrame, days: DataFrame, features: S
     def score_part(part: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
         if nodes.empty:
             return pd.DataFrame()
-        scores = _scorer(nodes, features)(np.ascontiguousarray(part[list(features)].to_numpy(float)))
+        scores = _scorer(nodes, features)(part[list(features)].to_numpy(float))
         train_rows, threshold = nodes["train_rows"].iloc[0], nodes["threshold"].iloc[0]
         risk = scores - threshold + RISK_CUTOFF
         return part[["id", "day"]].assign(train_rows=train_rows, threshold=threshold, risk_score=risk)

@@ -8,29 +8,36 @@ key is passed on as one summary row per block. The sample decides only the balan
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from paylens.functions.json_text import JSON_OUTPUT
+from paylens.kernels.counting import group_starts
 from paylens.session import BLOCK_ROWS
 
 BLOCK = "_block"
 
-# Bounds the cut points and block summaries that are sent to every task. Larger inputs get larger blocks.
+# Bounds the sample, and the cut points and summaries that every task gets. Larger inputs get larger blocks.
 MAX_BLOCKS = 32_768
 
 _SAMPLES_PER_BLOCK = 64
-_ROWS_WORTH_A_TASK = 2_000
+_ROWS_WORTH_A_TASK = 5_000
+
+
+def _field_names(parts: Sequence) -> list[str]:
+    return [f"c{index}" for index in range(len(parts))]
 
 
 def _tuple_of(parts: Sequence[Column | str]) -> Column:
     columns = [F.col(part) if isinstance(part, str) else part for part in parts]
-    return F.struct(*[column.alias(f"c{index}") for index, column in enumerate(columns)])
+    return F.struct(*[column.alias(name) for column, name in zip(columns, _field_names(parts))])
 
 
 def _constant_array(records: Sequence[str], record_type: StructType) -> Column:
@@ -47,32 +54,13 @@ class Blocks:
     cuts: tuple[str, ...] = ()
     cut_type: StructType | None = None
 
-    @classmethod
-    def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-    ) -> Blocks:
+    @staticmethod
+    def plan(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         """Sample ``rows`` and cut every key that holds more than one task's share of them.
 
         Any frame with about the same spread of keys will do, so plan on the one that is cheapest to scan.
         """
-        spark = rows.sparkSession
-        row_count = rows.count() if row_count is None else row_count
-        busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
-        wanted = min(max(math.ceil(row_count / BLOCK_ROWS.of(spark)), busy_cores), MAX_BLOCKS)
-        if wanted <= 1:
-            return cls(tuple(keys), tuple(order), row_count)
-
-        stride = min(_SAMPLES_PER_BLOCK, row_count // wanted)
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        picked = (
-            rows.select(*keys, *order)
-            .sample(fraction=stride * wanted / row_count, seed=0)
-            .select(_tuple_of([*keys, *order]).alias("cut"), rank.alias("rank"))
-            .where(F.col("rank") % stride == 0)
-        )
-        records = F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut, JSON_OUTPUT))
-        cuts = picked.agg(records).collect()[0][0]
-        return cls(tuple(keys), tuple(order), row_count, tuple(cuts), picked.schema["cut"].dataType)
+        return Sample.of(rows.select(*keys, *order)).blocks(keys, order)
 
     def assign(
         self, rows: DataFrame, name: str = BLOCK, order: Sequence[Column | str] | None = None
@@ -100,6 +88,39 @@ class Blocks:
         return F.array_contains(neighbours, _tuple_of(self.keys)).eqNullSafe(True)
 
 
+@dataclass(frozen=True)
+class Sample:
+    """About ``stride`` rows for each block's worth of a table, from which it can be cut in any order."""
+
+    schema: StructType
+    row_count: int
+    stride: int = 1
+    drawn: pa.Table | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Sample:
+        """Draw from all columns of ``rows``. A table that fits in one block is only counted."""
+        spark, row_count = rows.sparkSession, rows.count()
+        busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
+        wanted = min(max(math.ceil(row_count / BLOCK_ROWS.of(spark)), busy_cores), MAX_BLOCKS)
+        if wanted <= 1:
+            return cls(rows.schema, row_count)
+        stride = min(_SAMPLES_PER_BLOCK, row_count // wanted)
+        return cls(rows.schema, row_count, stride, rows.sample(fraction=stride * wanted / row_count, seed=0).toArrow())
+
+    def blocks(self, keys: Sequence[str], order: Sequence[str]) -> Blocks:
+        """Cut each key after every ``stride``-th of its sampled rows."""
+        names, cuts = [*keys, *order], []
+        if self.drawn:
+            ordered = self.drawn.select(names).sort_by([(n, "ascending") for n in names], null_placement="at_start")
+            index = np.arange(len(ordered))
+            rank = index - np.maximum.accumulate(index * group_starts(ordered, keys)) + 1
+            cuts = ordered.filter(rank % self.stride == 0).rename_columns(_field_names(names)).to_pylist()
+        fields = [StructField(field, self.schema[name].dataType) for field, name in zip(_field_names(names), names)]
+        records = tuple(json.dumps(cut, default=str) for cut in cuts)
+        return Blocks(tuple(keys), tuple(order), self.row_count, records, StructType(fields))
+
+
 def with_running(
     rows: DataFrame,
     blocks: Blocks,

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.payments import is_timed
-from paylens.operators.blocks import Blocks, nth_place, with_position
+from paylens.operators.blocks import Blocks, Sample, nth_place, with_position
 
 AT = "_at"
 EVENT_ORDER = (AT, "id")
+LATEST_FIRST = ("_at_reversed", "_id_reversed")
 LONG_MAX = 2**63 - 1
 
 MIN_WARMUP_ROWS = 50
@@ -25,6 +26,17 @@ def event_micros() -> Column:
     return F.coalesce(F.unix_micros("transaction_time"), F.lit(LONG_MAX))
 
 
+def with_event_order(txns: DataFrame) -> DataFrame:
+    """Add the columns of ``EVENT_ORDER`` and of its reverse, ``LATEST_FIRST``, to payments that have a time."""
+    at = F.unix_micros("transaction_time")
+    return txns.withColumns({AT: at, LATEST_FIRST[0]: F.bitwise_not(at), LATEST_FIRST[1]: F.bitwise_not("id")})
+
+
+def event_sample(txns: DataFrame, *columns: str) -> Sample:
+    """One sample from which several operators can cut their keys, which are among ``columns``, into blocks."""
+    return Sample.of(with_event_order(txns).select(*columns, *EVENT_ORDER, *LATEST_FIRST))
+
+
 def warmup_size(timed_rows: int) -> int:
     """How many of the earliest payments train the fraud model: a fifth, and at least 50."""
     return max(MIN_WARMUP_ROWS, timed_rows // WARMUP_DIVISOR)

@@ -27,13 +27,15 @@ _SAMPLES_PER_CELL = 32
 Record = dict[str, np.ndarray]
 
 
-def cell_of(points: DataFrame, point_count: int) -> Column:
-    """The cell of each point's ``place``, from a k-d tree that is balanced on a sample."""
+def cell_of(points: DataFrame, point_count: int) -> Column | None:
+    """The cell of each point's ``place``, from a k-d tree that is balanced on a sample; None if one will do."""
     per_cell = max(CELL_POINTS.of(points.sparkSession), -(-point_count // MAX_CELLS))
     if point_count <= per_cell:
-        return F.lit(0)
+        return None
     leaf_size = min(_SAMPLES_PER_CELL, per_cell)
     sample = points.select("place").sample(fraction=leaf_size / per_cell, seed=0).toArrow()["place"]
+    if len(sample) <= leaf_size:
+        return None
     axes, cuts, children = _split_space(np.array(sample.to_pylist()), leaf_size)
 
     @F.pandas_udf("int")
@@ -146,7 +148,7 @@ class Atlas:
     def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Packed rows are few bytes but much work, so Spark must not merge their partitions by size."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(min(len(self.cells), 2 * cores), *keys) if len(self.cells) > 1 else rows
+        return rows.repartition(min(len(self.cells), 2 * cores), *keys)
 
     def deliver(self, parcels: DataFrame, packed: DataFrame) -> DataFrame:
         """Put each parcel beside the cell it is sent to, whose columns get the prefix ``host_``.

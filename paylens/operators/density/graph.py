@@ -14,9 +14,11 @@ The number of shuffles is fixed, and only points near a border or in sparse regi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,18 +42,28 @@ def reachability_graph(
 
     The total weight must exceed ``neighbours``. No core distance is below ``floor``.
     """
-    located = points.select("point", "place", "weight", cell_of(points, point_count).alias("cell"))
-    packed = checkpoint(pack(located))
-    atlas = Atlas.of(packed)
-    cores = _core_distances(packed, atlas, neighbours).withColumn("core", F.greatest("core", F.lit(floor)))
-    trees = checkpoint(_cell_trees(atlas.spread(pack(located.join(cores, "point")), "cell")))
+    cell = cell_of(points, point_count)
+    located = points.select("point", "place", "weight", (F.lit(0) if cell is None else cell).alias("cell"))
+    if cell is None:
+        trees = checkpoint(_cell_trees(pack(located), lambda own: _core_bound(own, neighbours), floor))
+    else:
+        packed = checkpoint(pack(located))
+        atlas = Atlas.of(packed)
+        cored = pack(located.join(_core_distances(packed, atlas, neighbours), "point"))
+        trees = checkpoint(_cell_trees(atlas.spread(cored, "cell"), itemgetter("core"), floor))
 
     links = unpack(trees.select(F.col("point").alias("a"), F.col("parent").alias("b"), "length"))
-    if len(atlas.cells) > 1:
+    if cell is not None:
         links = links.unionByName(_links_between_cells(trees.drop("parent", "length", "weight"), atlas))
     return unpack(trees.select("point", "weight", "core")), links.where(F.col("a") != F.col("b"))
 
 
+def _core_bound(cell: Record, neighbours: int) -> np.ndarray:
+    """The core distances as they would be without other cells; infinite if this one is too light."""
+    indexes, distances = nearest(places(cell), places(cell), neighbours + 1)
+    return np.where(cell["weight"][indexes].cumsum(axis=1) > neighbours, distances, np.inf).min(axis=1)
+
+
 def _parcels(cell: Record, visits: Iterator[tuple], *carried: str) -> Iterator[Record]:
     for target, chosen, radius in visits:
         address = {"cell": target, "home": cell["cell"], "radius": radius, "place": places(cell)[chosen].ravel()}
@@ -63,10 +75,8 @@ def _core_distances(packed: DataFrame, atlas: Atlas, neighbours: int) -> DataFra
     needed = neighbours + 1
 
     def send(cell: Record) -> Iterator[Record]:
-        xyz = places(cell)
-        indexes, distances = nearest(xyz, xyz, needed)
-        bound = np.where(cell["weight"][indexes].cumsum(axis=1) >= needed, distances, np.inf).min(axis=1)
-        return _parcels(cell, atlas.visits(xyz, np.minimum(bound, atlas.radius_holding(cell["cell"], needed))))
+        bound = np.minimum(_core_bound(cell, neighbours), atlas.radius_holding(cell["cell"], needed))
+        return _parcels(cell, atlas.visits(places(cell), bound))
 
     def answer(visit: Record) -> Iterator[Record]:
         indexes, distances = nearest(places(visit), places(visit, "host_"), needed)
@@ -84,13 +94,17 @@ def _core_distances(packed: DataFrame, atlas: Atlas, neighbours: int) -> DataFra
     )
 
 
-def _cell_trees(packed: DataFrame) -> DataFrame:
+def _cell_trees(packed: DataFrame, core_of: Callable[[Record], np.ndarray], floor: float) -> DataFrame:
     """Each cell with its spanning tree. Its points are listed from the hub outwards."""
 
     def grow(cell: Record) -> Iterator[Record]:
-        order, parents, lengths = spanning_tree(places(cell), cell["core"])
-        yield {name: cell[name][order] for name in ("point", "weight", "core")} | {
+        core = np.maximum(core_of(cell), floor)
+        order, parents, lengths = spanning_tree(places(cell), core)
+        yield {
             "cell": cell["cell"],
+            "point": cell["point"][order],
+            "weight": cell["weight"][order],
+            "core": core[order],
             "place": places(cell)[order].ravel(),
             "parent": cell["point"][parents],
             "length": lengths,
@@ -116,11 +130,11 @@ def _links_between_cells(trees: DataFrame, atlas: Atlas) -> DataFrame:
         return atlas.visits(places(cell), cell_radius=paths[position])
 
     second = _exchange(trees, atlas, within_hub_path)
-    direct = trees.sparkSession.createDataFrame([link[2:] for link in hub_links], "a long, b long, length double")
+    direct = trees.sparkSession.createDataFrame(hub_links.select(["a", "b", "length"]))
     return unpack(first.unionByName(second).select("a", "b", "length")).unionByName(direct)
 
 
-def _exchange(trees: DataFrame, atlas: Atlas, visits_of) -> DataFrame:
+def _exchange(trees: DataFrame, atlas: Atlas, visits_of: Callable[[Record], Iterator[tuple]]) -> DataFrame:
     """Send points to other cells. Per parcel: the links that cross, and the ``path`` they open between hubs."""
 
     def send(cell: Record) -> Iterator[Record]:
@@ -155,18 +169,19 @@ def _within_radius(guests: np.ndarray, radius: np.ndarray, hosts: np.ndarray) ->
     return lucky, near
 
 
-def _hub_links(trees: DataFrame) -> list[tuple[int, int, int, int, float]]:
-    """A spanning tree of the hubs, which makes the graph connected: ``(cell, cell, point, point, length)``."""
+def _hub_links(trees: DataFrame) -> pa.Table:
+    """A spanning tree of the hubs, one per cell, which makes sure that the graph is connected."""
     first_place = F.slice("place", 1, (F.size("place") / F.size("point")).cast("int"))
     hubs = trees.select("cell", F.get("point", 0), F.get("core", 0), first_place).collect()
     cell, point, core, place = map(np.array, zip(*hubs))
     a, b, length = (column[1:] for column in spanning_tree(place, core))
-    return list(zip(*(column.tolist() for column in (cell[a], cell[b], point[a], point[b], length))))
+    return pa.table({"home": cell[a], "cell": cell[b], "a": point[a], "b": point[b], "length": length})
 
 
-def _hub_paths(crossings: DataFrame, hub_links: list[tuple], atlas: Atlas) -> tuple[np.ndarray, np.ndarray]:
+def _hub_paths(crossings: DataFrame, hub_links: pa.Table, atlas: Atlas) -> tuple[np.ndarray, np.ndarray]:
     """The :func:`bottleneck_order` of the cells under the paths known so far."""
     rank = F.row_number().over(Window.partitionBy("home").orderBy("path"))
-    best = crossings.select("home", "cell", "path", rank.alias("rank")).where(F.col("rank") <= _CROSSINGS_PER_CELL)
-    known = [(row[0], row[1], row[-1]) for row in (*best.drop("rank").collect(), *hub_links)]
-    return bottleneck_order(len(atlas.cells), [(atlas.index(a), atlas.index(b), path) for a, b, path in known])
+    ranked = crossings.select("home", "cell", F.col("path").alias("length"), rank.alias("rank"))
+    known = [*ranked.where(F.col("rank") <= _CROSSINGS_PER_CELL).collect(), *hub_links.to_pylist()]
+    paths = [(atlas.index(path["home"]), atlas.index(path["cell"]), path["length"]) for path in known]
+    return bottleneck_order(len(atlas.cells), paths)

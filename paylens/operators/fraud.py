@@ -21,6 +21,7 @@ from paylens.functions.payments import (
     scheme_mismatch,
 )
 from paylens.operators.anomaly import RISK_CUTOFF
+from paylens.operators.chronology import event_sample
 from paylens.operators.percentile import with_expanding_percentile
 from paylens.operators.quantiles import nearest_rank, ranked_values, value_at
 from paylens.operators.velocity import WINDOW_SECONDS, with_trailing_count
@@ -75,9 +76,9 @@ def fraud_features(
         amount_or_zero().alias("amount"),
     )
     timed = keyed.where(is_timed())
-    row_count = timed.count()
-    featured = with_trailing_count(timed, "_prefix", VELOCITY, window_seconds, row_count).drop("_prefix")
-    featured = with_expanding_percentile(featured, "_merchant", "amount", PERCENTILE, row_count)
+    sample = event_sample(timed, "_prefix", "_merchant", "amount")
+    featured = with_trailing_count(timed, "_prefix", VELOCITY, window_seconds, sample).drop("_prefix")
+    featured = with_expanding_percentile(featured, "_merchant", "amount", PERCENTILE, sample)
     return (with_untimed(featured, keyed) if include_untimed else featured).select(*carried, *FEATURES)
 
 

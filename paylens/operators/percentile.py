@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paylens.kernels.counting import smaller_before
-from paylens.operators.blocks import BLOCK, Blocks
-from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX
+from paylens.kernels.counting import group_starts, running_weight, smaller_before
+from paylens.operators.blocks import BLOCK, Blocks, Sample
+from paylens.operators.chronology import EVENT_ORDER, LATEST_FIRST, LONG_MAX, event_sample, with_event_order
 
 FIRST_PERCENTILE = 0.5
 
@@ -29,16 +29,16 @@ def percentile_of(smaller: Column, seen: Column) -> Column:
 
 
 def with_expanding_percentile(
-    txns: DataFrame, key: str, value: str, name: str, row_count: int | None = None
+    txns: DataFrame, key: str, value: str, name: str, sample: Sample | None = None
 ) -> DataFrame:
     """Add ``seen``, the key's payments up to and including this one, and ``name``, the share of those
     with a strictly smaller ``value``.
 
     Every row needs a time and a value. All columns pass through Arrow, so select only those you need.
     """
-    rows = txns.withColumn(AT, F.unix_micros("transaction_time"))
-    blocks = Blocks.plan(rows, [key], EVENT_ORDER, row_count)
-    rows = blocks.assign(rows).withColumns(
+    sample = sample or event_sample(txns, key, value)
+    blocks = sample.blocks([key], EVENT_ORDER)
+    rows = blocks.assign(with_event_order(txns)).withColumns(
         {
             "_value": F.col(value).cast("double"),
             "_weight": F.lit(1).cast("long"),
@@ -46,24 +46,22 @@ def with_expanding_percentile(
         }
     )
     if blocks.cuts:
-        banded = _reduce_to_bands(rows, blocks)
-        rows = rows.where(~blocks.is_split()).unionByName(banded)
-    counted = _count_within(rows, [key, BLOCK]).where(F.col("_in_band").isNotNull())
+        # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
+        bands = sample.blocks([key], [value, *LATEST_FIRST])
+        rows = rows.where(~blocks.is_split()).unionByName(_reduce_to_bands(rows, blocks, bands), allowMissingColumns=True)
+    counted = _count_within(rows.drop(*LATEST_FIRST), [key, BLOCK]).where(F.col("_in_band").isNotNull())
     percentile = percentile_of(F.col("_smaller") + F.col("_in_band"), F.col("_seen"))
     return counted.select(*txns.columns, F.col("_seen").alias("seen"), percentile.alias(name))
 
 
-def _reduce_to_bands(rows: DataFrame, blocks: Blocks) -> DataFrame:
+def _reduce_to_bands(rows: DataFrame, blocks: Blocks, bands: Blocks) -> DataFrame:
     """For split keys, settle the comparisons inside each amount band and leave the band as the value."""
     (key,) = blocks.keys
-    # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
-    placed = rows.withColumn("_lateness", -F.col(BLOCK))
-    bands = Blocks.plan(placed, [key], ["_value", "_lateness"], blocks.row_count)
-    banded = bands.assign(placed.where(blocks.is_split()), "_band")
+    banded = bands.assign(rows.where(blocks.is_split()), "_band").drop(*LATEST_FIRST)
     settled = (
         _count_within(banded, [key, "_band"])
         .withColumns({"_in_band": F.col("_smaller"), "_value": F.col("_band").cast("double")})
-        .select(*rows.columns)
+        .drop("_band", "_seen", "_smaller")
     )
     return settled.unionByName(_earlier_blocks(banded, blocks), allowMissingColumns=True)
 
@@ -88,30 +86,21 @@ def _count_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, group):
-            starts = _group_starts(table, group)
+            starts = group_starts(table, group)
             weights = table["_weight"].to_numpy()
-            passed = np.cumsum(weights)
-            seen = passed - np.maximum.accumulate((passed - weights) * starts)
-            smaller = smaller_before(table["_value"].to_numpy(), weights, np.cumsum(starts))
+            seen = running_weight(weights, starts)
+            smaller = smaller_before(table["_value"].to_numpy(), weights, starts)
             yield from table.append_column("_seen", [seen]).append_column("_smaller", [smaller]).to_batches()
 
     schema = StructType([*rows.schema, StructField("_seen", LongType()), StructField("_smaller", LongType())])
     return rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER).mapInArrow(count, schema)
 
 
-def _group_starts(table: pa.Table, group: Sequence[str]) -> np.ndarray:
-    starts = np.zeros(table.num_rows, dtype=bool)
-    for name in group:
-        codes = table[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        starts |= np.diff(codes, prepend=-1) != 0
-    return starts
-
-
 def _whole_groups(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that each table ends where a group ends."""
     pending: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_start = int(np.flatnonzero(_group_starts(pa.table(batch), group))[-1])
+        last_start = int(np.flatnonzero(group_starts(pa.table(batch), group))[-1])
         if last_start:
             yield pa.Table.from_batches([*pending, batch.slice(0, last_start)])
             pending = []

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from paylens.functions.numbers import ratio, total, zero_below
 from paylens.functions.payments import is_success, is_timed, or_unknown, payment_day
-from paylens.functions.times import each_later_day, utc_day
-from paylens.session import checkpoint
+from paylens.functions.times import utc_day
+from paylens.session import checkpoint, scratch_table
 
 ACQUIRER, ISSUER = "acquirer_institution_id", "issuer_institution_id"
 ROUTE = (ACQUIRER, ISSUER, "scheme")
@@ -62,10 +62,26 @@ def routing_stats(txns: DataFrame) -> DataFrame:
 
 
 def trailing_routing_stats(txns: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
-    """For each day ``ds``, the routing table learned from the ``days`` before it."""
+    """Each route's rates over the trailing ``days``, with the days from ``since`` to ``until`` on which they hold.
+
+    Rates change only on the morning after a day with payments, and when such a day drops out of the span.
+    """
     daily = route_tallies(txns.where(is_timed()), by=[payment_day()])
-    spans = daily.repartition(*ROUTE).withColumn("ds", each_later_day("ds", 1, days))
-    return with_rates(spans.groupBy(*ROUTE, "ds").agg(*summed_tallies()))
+    changes = daily.select("*", F.posexplode(F.array(F.date_add("ds", 1), F.date_add("ds", days + 1))))
+    timeline = Window.partitionBy(*ROUTE).orderBy("day")
+    entering = {name: F.when(F.col("pos") == 0, F.col(name)) for name in TALLIES}
+    return (
+        changes.withColumn("day", F.unix_date("col"))
+        .select(
+            *ROUTE,
+            F.col("col").alias("since"),
+            F.date_sub(F.lead("col").over(timeline), 1).alias("until"),
+            *[F.sum(tally).over(timeline.rangeBetween(1 - days, 0)).alias(name) for name, tally in entering.items()],
+        )
+        .where((F.col("since") <= F.col("until")) & (F.col("total_txns") > 0))
+        .transform(with_rates)
+        .drop(*TALLIES)
+    )
 
 
 def _with_cost(routes: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -105,11 +121,11 @@ def _pool(issuer: str | None) -> Column:
     return F.struct(F.lit(issuer is None).alias("is_fallback"), (F.col(issuer) if issuer else F.lit("")).alias("issuer"))
 
 
-def _pooled_routes(stats: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every route twice, in its issuer's pool and in the fallback pool, with its cost there."""
+def _candidates(contests: DataFrame, stats: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The routes in the pool of each contest, with their cost. A route is in its issuer's pool and the fallback."""
     routes = stats.select(*scope, *ROUTE, "success_rate", "avg_msc")
     pooled = routes.withColumn("pool", F.explode(F.array(_pool(ISSUER), _pool(None))))
-    return _with_cost(pooled, [*scope, "scheme", "pool"])
+    return _with_cost(pooled.join(contests, [*scope, "scheme", "pool"]), contests.columns)
 
 
 def _with_pool(questions: DataFrame, stats: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -135,8 +151,8 @@ def recommend(
     """
     requests = _normalise(requests, alpha)
     question, pool = [*scope, "scheme", "issuer_id", "alpha"], [*scope, "scheme", "pool"]
-    questions = _with_pool(requests.select(*question).distinct(), stats, scope)
-    candidates = questions.select(*pool, "alpha").distinct().join(_pooled_routes(stats, scope), pool)
+    questions = scratch_table(_with_pool(requests.select(*question).distinct(), stats, scope))
+    candidates = _candidates(questions.select(*pool, "alpha").distinct(), stats, scope)
     winners = _winners(candidates.withColumn("score", _score(F.col("alpha"))), [*pool, "alpha"])
 
     is_unanswered = F.col("recommended_acquirer").isNull()
@@ -148,27 +164,23 @@ def recommend(
 
 def recommend_point_in_time(requests: DataFrame, txns: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """Answer each request as a router retrained the night before its ``requested_at`` would have."""
-    stats = checkpoint(trailing_routing_stats(txns, days).drop(*TALLIES))
+    stats = checkpoint(trailing_routing_stats(txns, days)).withColumn("ds", F.explode(F.sequence("since", "until")))
     return recommend(requests.withColumn("ds", utc_day("requested_at")), stats, scope=["ds"])
 
 
 def candidate_scores(requests: DataFrame, stats: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Every candidate, with its cost and score, for each issuer and scheme that was asked about."""
     pairs = _normalise(requests, alpha).select("issuer_id", "scheme").distinct()
-    return (
-        _with_pool(pairs, stats, [])
-        .join(_pooled_routes(stats, []), ["scheme", "pool"])
-        .select(
-            "issuer_id",
-            "scheme",
-            F.col(ACQUIRER).alias("acquirer"),
-            F.col(ISSUER).alias("candidate_issuer"),
-            "pool.is_fallback",
-            "success_rate",
-            "avg_msc",
-            "norm_cost",
-            zero_below(_score(alpha), 1e-12).alias("routing_score"),
-        )
+    return _candidates(_with_pool(pairs, stats, []), stats, []).select(
+        "issuer_id",
+        "scheme",
+        F.col(ACQUIRER).alias("acquirer"),
+        F.col(ISSUER).alias("candidate_issuer"),
+        "pool.is_fallback",
+        "success_rate",
+        "avg_msc",
+        "norm_cost",
+        zero_below(_score(alpha), 1e-12).alias("routing_score"),
     )
 
 

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.times import MICROS_PER_SECOND
-from paylens.operators.blocks import BLOCK, Blocks
-from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX
+from paylens.operators.blocks import BLOCK, Blocks, Sample
+from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX, event_sample, with_event_order
 
 WINDOW_SECONDS = 60
 
 
 def with_trailing_count(
-    txns: DataFrame, key: str, name: str, seconds: int = WINDOW_SECONDS, row_count: int | None = None
+    txns: DataFrame, key: str, name: str, seconds: int = WINDOW_SECONDS, sample: Sample | None = None
 ) -> DataFrame:
     """Add ``name``: the key's payments up to and including this one that are at most ``seconds`` older.
 
     Every row needs a time. Of payments with the same time, only those with a smaller ``id`` count.
     The result is the difference of two growing frames, "so far" minus "too old", so a burst costs linear
-    time where a sliding frame would cost quadratic. Pass ``row_count`` if it is known, to save a scan.
+    time where a sliding frame would cost quadratic. Pass an :func:`event_sample` if there is one, to save a scan.
     """
     span = seconds * MICROS_PER_SECOND
-    rows = txns.withColumn(AT, F.unix_micros("transaction_time"))
-    blocks = Blocks.plan(rows, [key], EVENT_ORDER, row_count)
-    rows = blocks.assign(rows).withColumns({"_weight": F.lit(1), "_is_payment": F.lit(True)})
+    blocks = (sample or event_sample(txns, key)).blocks([key], EVENT_ORDER)
+    rows = blocks.assign(with_event_order(txns)).withColumns({"_weight": F.lit(1), "_is_payment": F.lit(True)})
     if blocks.cuts:
         rows = rows.unionByName(_overhang(rows, blocks, span), allowMissingColumns=True)
 

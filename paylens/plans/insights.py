@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +14,7 @@ from paylens.operators import kpis
 from paylens.operators.customers import churn_labels, churn_rate, with_churn_alert
 from paylens.operators.drift import compare_halves
 from paylens.operators.profiling import amount_histogram, column_profile, top_values
+from paylens.session import concurrently
 from paylens.sources.insight_log import (
     CHURN_ALERT,
     FRAUD_ANOMALY,
@@ -56,24 +58,24 @@ def publish_insights(txns: DataFrame, output: str, log: InsightLog, run_id: int
     A churn alert also goes to ``log``. Returns the figures as read back, one row per insight, item and metric.
     """
 
-    def report(name: str, rows: DataFrame) -> DataFrame:
-        return publish_json(rows, output, name).withColumn("insight", F.lit(name))
-
-    churn = report("churn", churn_insight(txns))
+    def report(name: str, analysis: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: publish_json(analysis(txns), output, name).withColumn("insight", F.lit(name))
+
+    churn, geography, peak_times, arpu, settlement = concurrently(
+        txns.sparkSession,
+        report("churn", churn_insight),
+        report("geography", kpis.terminal_geography),
+        report("peak_times", kpis.peak_times),
+        report("arpu", kpis.revenue_per_user),
+        report("settlement", kpis.settlement),
+    )
     log.append(churn_entries(churn, run_id))
     figures = [
         _long_form(churn, {"churn_rate": "direction"}),
-        _long_form(
-            report("geography", kpis.terminal_geography(txns)),
-            dict.fromkeys(["volume", "value", "deviation_pct"]),
-            item="terminal_id",
-        ),
-        _long_form(report("peak_times", kpis.peak_times(txns)), {"txn_count": None}, item="hour"),
-        _long_form(report("arpu", kpis.revenue_per_user(txns)), {"arpu": None}),
-        _long_form(
-            report("settlement", kpis.settlement(txns)),
-            {"settled_count": None, "unsettled_count": None, "accuracy": "status"},
-        ),
+        _long_form(geography, {"volume": None, "value": None, "deviation_pct": None}, item="terminal_id"),
+        _long_form(peak_times, {"txn_count": None}, item="hour"),
+        _long_form(arpu, {"arpu": None}),
+        _long_form(settlement, {"settled_count": None, "unsettled_count": None, "accuracy": "status"}),
     ]
     return reduce(DataFrame.unionByName, figures)
 
@@ -93,9 +95,12 @@ def _long_form(records: DataFrame, labels: dict[str, str | None], item: str | No
 
 def publish_profile(txns: DataFrame, output: str) -> DataFrame:
     """Write the ``profile`` of a snapshot, its ``amount_histogram`` and ``top_owners``; returns the profile."""
-    publish(amount_histogram(txns), output, "amount_histogram")
-    publish(top_values(txns), output, "top_owners")
-    return publish(column_profile(txns), output, "profile")
+    return concurrently(
+        txns.sparkSession,
+        lambda: publish(column_profile(txns), output, "profile"),
+        lambda: publish(amount_histogram(txns), output, "amount_histogram"),
+        lambda: publish(top_values(txns), output, "top_owners"),
+    )[0]
 
 
 def publish_drift(report: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ from paylens.operators.feature_views import merchant_health
 from paylens.operators.forecasting import SNAPSHOT_DAYS
 from paylens.plans.forecast import publish_forecast
 from paylens.plans.segmentation import publish_segments
+from paylens.session import concurrently
 from paylens.sources.storage import exists, publish, touch
 
 logger = logging.getLogger(__name__)
 
-# In running order: each task, the task it waits for, and its main table under the run's folder.
+# Each task, the task it waits for, and its main table under the run's folder.
 TASKS = (
     ("snapshot", None, "snapshot"),
     ("features", "snapshot", "features"),
@@ -49,8 +50,7 @@ class NightlyRefresh:
 
     def run(self) -> DataFrame:
         """Run the tasks that have not finished yet, and return how many rows each task's table holds."""
-        for task, _, _ in TASKS:
-            self.run_task(task)
+        self._run_from("snapshot")
         return reduce(DataFrame.unionByName, [self._account(*entry) for entry in TASKS])
 
     def run_task(self, task: str) -> None:
@@ -96,6 +96,11 @@ class NightlyRefresh:
         recent = self._read("snapshot").where(self._since(BASELINE_DAYS))
         publish(drift_report(recent, is_current=self._since(0)), self.folder, "drift")
 
+    def _run_from(self, task: str) -> None:
+        self.run_task(task)
+        if followers := [partial(self._run_from, name) for name, waits_for, _ in TASKS if waits_for == task]:
+            concurrently(self.txns.sparkSession, *followers)
+
     def _since(self, days_before: int) -> Column:
         return F.col("transaction_time") >= day_start(F.lit(self.run_date - timedelta(days_before)))
 

@@ -18,7 +18,7 @@ from paylens.operators.segmentation import (
     rfm_profiles,
     with_personas,
 )
-from paylens.session import checkpoint
+from paylens.session import checkpoint, concurrently
 from paylens.sources.storage import publish
 from paylens.sources.transactions import load_transactions
 
@@ -41,9 +41,12 @@ def publish_segments(txns: DataFrame, output: str, entity: str = "terminal_owner
     """Write the ``members``, ``centroids``, ``personas`` and plot ``coordinates``; returns the members."""
     members = publish(segment(txns, entity), output, "members")
     rounded = {name: F.bround(name, 2) for name in ("avg_revenue", "avg_freq")}
-    publish(cluster_centroids(members), output, "centroids")
-    publish(persona_summary(members).withColumns(rounded), output, "personas")
-    publish(plot_coordinates(members, entity), output, "coordinates")
+    concurrently(
+        txns.sparkSession,
+        lambda: publish(cluster_centroids(members), output, "centroids"),
+        lambda: publish(persona_summary(members).withColumns(rounded), output, "personas"),
+        lambda: publish(plot_coordinates(members, entity), output, "coordinates"),
+    )
     return members
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,7 +17,8 @@ from paylens.plans.routing import Router
 from paylens.queries.fraud import SHORT_FEATURE_NAMES, read_templates
 from paylens.session import scratch_folder
 from paylens.sources.catalog import read_input, read_payments
-from paylens.streaming import features, scoring, tables
+from paylens.streaming import scoring, tables
+from paylens.streaming.features import LiveFeatures
 from paylens.streaming.feed import is_late, replay
 from paylens.streaming.sinks import read_batches
 
@@ -28,9 +29,9 @@ def _replay(spark: SparkSession, data_dir: str, output: str, job: Callable[[Data
     replay(read_input(spark, data_dir, "txn_messages"), f"{output}/inbox", job)
 
 
-def _features(spark: SparkSession, data_dir: str, probes: list[Column]) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, features: LiveFeatures) -> DataFrame:
     output = scratch_folder(spark, "live-features")
-    _replay(spark, data_dir, output, lambda feed: scoring.emit_features(feed, output, probes))
+    _replay(spark, data_dir, output, lambda feed: scoring.emit_features(feed, output, features))
     return read_batches(spark, output, "features").withColumn("merchant", or_unknown("merchant_id"))
 
 
@@ -42,18 +43,18 @@ def _scored(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def stream_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment's velocity on its card prefix. One over an hour late counts only for itself."""
-    emitted = _features(spark, data_dir, features.velocity_probes())
+    emitted = _features(spark, data_dir, LiveFeatures(percentile=False))
     return emitted.select("message_id", pan_prefix().alias("pan_prefix"), is_late().alias("is_late"), VELOCITY)
 
 
 def stream_amount_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment's exact amount percentile among all that its merchant has sent so far."""
-    return _features(spark, data_dir, features.percentile_probes()).select("message_id", "merchant", "seen", PERCENTILE)
+    return _features(spark, data_dir, LiveFeatures(velocity=False)).select("message_id", "merchant", "seen", PERCENTILE)
 
 
 def stream_amount_percentile_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same percentile to within 0.01, from about a hundred amounts per merchant."""
-    emitted = _features(spark, data_dir, features.sketch_probes())
+    emitted = _features(spark, data_dir, LiveFeatures(velocity=False, rank_error=0.01))
     return emitted.select("message_id", "merchant", "seen", F.col(PERCENTILE).alias("estimated_percentile"))
 
 

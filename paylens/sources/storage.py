@@ -32,6 +32,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def pinned_number(spark: SparkSession, path: str, first_value: int) -> int:
+    """A number that must not change between runs: the first run notes it at ``path``, later ones read it."""
+    file_system, location = _locate(spark, path)
+    if noted := file_system.exists(location) and list(file_system.listStatus(location)):
+        return int(noted[0].getPath().getName())
+    touch(spark, f"{path}/{first_value}")
+    return first_value
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -1,19 +1,23 @@
 """The stateful fraud features of the live feed.
 
 Velocity and amount percentile both ask how many earlier arrivals lie in a range, of times or of amounts. One
-stateful operator answers both, although their keys differ. Each message sends *probes* to a few small *cells*
-of state, and the answers are added up per message:
+stateful operator answers both, although their keys differ. Each message sends *probes* to a few *cells* of
+state, and the answers are added up per message:
 
-* ``velocity``: ten minutes of one card prefix. Such a cell expires once no punctual message can reach it.
+* ``velocity``: two minutes of one card prefix. Times are forgotten once no punctual message can reach them.
 * ``bands``: a merchant's counts per band of amounts.
 * ``amounts``: a merchant's exact amounts within one band.
+* ``sketch``: instead of the last two, a thinned summary of all of a merchant's amounts.
 
-No state value grows with the number of payments, and a batch reads only the cells that it touches.
+A busy key's history is thereby spread over many cells. Cells are hashed into *shards*, the groups that Spark
+sees, because a call into Python costs milliseconds however few rows it carries. A shard gets its share of one
+micro-batch at a time, so the batch size bounds the work of a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,97 +27,108 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paylens.functions.payments import amount_or_zero, or_unknown, pan_prefix, scheme_mismatch
 from paylens.functions.times import MICROS_PER_SECOND
-from paylens.kernels import rank_summary
-from paylens.kernels.counting import earlier_below
+from paylens.kernels import ledger
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
 from paylens.operators.percentile import percentile_of
 from paylens.operators.velocity import WINDOW_SECONDS
 from paylens.sources.messages import is_valid
+from paylens.sources.storage import pinned_number
 from paylens.streaming.feed import LATE_SECONDS, is_late
 
 _WINDOW_MICROS = WINDOW_SECONDS * MICROS_PER_SECOND
-_CELL_MICROS = 600 * MICROS_PER_SECOND
-_BAND_WIDTH = 10_000.0
+_CELL_MICROS = 2 * _WINDOW_MICROS
+_MEMORY_MICROS = LATE_SECONDS * MICROS_PER_SECOND + _WINDOW_MICROS
+_BAND_WIDTH = 1_000.0
+_SHARDS_PER_PARTITION = 4
 
 
-def _probe(kind: str, key: Column, cell: Column, value: Column, is_asked: bool = True) -> Column:
+def _probe(kind: str, cell: list[Column], value: Column, is_asked: bool = True) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
-        key.alias("key"),
-        cell.cast("long").alias("cell"),
+        F.xxhash64(*cell).alias("cell"),
+        F.hash(*cell).alias("shard"),
         value.cast("double").alias("value"),
         F.lit(is_asked).alias("is_asked"),
     )
 
 
-def velocity_probes() -> list[Column]:
-    """For the velocity. A payment in the last minute of a cell is also noted in the next; a late one nowhere."""
-    at = F.unix_micros("transaction_time")
-    offset = F.pmod(at, F.lit(_CELL_MICROS))
-    own = _probe("velocity", pan_prefix(), at - offset, offset)
-    following = _probe("velocity", pan_prefix(), at - offset + _CELL_MICROS, offset - _CELL_MICROS, is_asked=False)
-    return [F.when(~is_late(), own), F.when(~is_late() & (offset >= _CELL_MICROS - _WINDOW_MICROS), following)]
-
-
-def percentile_probes() -> list[Column]:
-    """For the exact amount percentile: lower bands, plus smaller amounts in the payment's own band."""
-    merchant, band = or_unknown("merchant_id"), F.floor(amount_or_zero() / _BAND_WIDTH)
-    return [_probe("bands", merchant, F.lit(0), band), _probe("amounts", merchant, band, amount_or_zero())]
-
-
-def sketch_probes() -> list[Column]:
-    """For an estimated percentile, from a single cell per merchant that is pruned to a set rank error."""
-    return [_probe("sketch", or_unknown("merchant_id"), F.lit(0), amount_or_zero())]
-
-
-def with_answers(messages: DataFrame, probes: list[Column], rank_error: float = 0.01) -> DataFrame:
-    """A stream of the parsed ``messages`` and the answers to their probes, for :func:`assemble` to join up."""
+@dataclass(frozen=True)
+class LiveFeatures:
+    """Which features to keep state for. A ``rank_error`` above 0 bounds the state of the percentile."""
+
+    velocity: bool = True
+    percentile: bool = True
+    rank_error: float = 0.0
+
+    def track(self, messages: DataFrame, folder: str) -> DataFrame:
+        """A stream of the parsed ``messages`` and the answers to their probes, for :func:`assemble` to join up.
+
+        The number of shards follows from the shuffle partitions at the first start and is kept in ``folder``.
+        """
+        spark = messages.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shards = pinned_number(spark, f"{folder}/_state_shards", _SHARDS_PER_PARTITION * partitions)
+        answers = (
+            messages.where(is_valid())
+            .select("message_id", "received_at", F.inline(F.array(*self._probes())))
+            .where(F.col("kind").isNotNull())
+            .withColumn("shard", F.pmod("shard", F.lit(shards)))
+            .groupBy("kind", "shard")
+            .applyInPandasWithState(
+                self.answer,
+                "message_id long, kind string, hits long, seen long",
+                "ledger binary",
+                "append",
+                GroupStateTimeout.EventTimeTimeout,
+            )
+        )
+        bodies = messages.select("message_id", F.struct(*messages.drop("message_id").columns).alias("message"))
+        return bodies.unionByName(answers, allowMissingColumns=True)
 
-    def answer(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def answer(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Answer one shard's probes in the order of their arrival, and remember them."""
         if state.hasTimedOut:
             state.remove()
             return
-        kind, _, cell = key
-        columns = ("value", "is_asked", "message_id", "received_at")
-        values, is_asked, ids, arrivals = map(np.concatenate, zip(*([c[n].values for n in columns] for c in chunks)))
-        order = np.lexsort((ids, arrivals))
-        values, is_asked, ids = values[order], is_asked[order], ids[order]
-        history = np.frombuffer(state.get[0]).reshape(-1, 3) if state.exists else rank_summary.EMPTY
-
-        def below(limits: np.ndarray) -> np.ndarray:
-            return rank_summary.count_below(history, limits) + earlier_below(values, limits)
-
-        hits = below(values + 1) - below(values - _WINDOW_MICROS) if kind == "velocity" else below(values)
-        seen = rank_summary.size(history) + np.arange(1, len(values) + 1)
-        history = rank_summary.add(history, values)
-        state.update(((rank_summary.prune(history, rank_error) if kind == "sketch" else history).tobytes(),))
+        kind, probes = key[0], pd.concat(chunks).sort_values(["received_at", "message_id"])
+        known = np.frombuffer(state.get[0] if state.exists else b"", ledger.ENTRY)
+        values = probes["value"].to_numpy()
+        arrivals = ledger.entries(probes["cell"].to_numpy(), values)
+        updated = ledger.add(known, arrivals, self.rank_error if kind == "sketch" else 0.0)
         if kind == "velocity":
-            expiry = (cell + _CELL_MICROS) // 1_000 + LATE_SECONDS * 1_000
-            state.setTimeoutTimestamp(int(max(expiry, state.getCurrentWatermarkMs() + 1)))
-        yield pd.DataFrame({"message_id": ids[is_asked], "kind": kind, "hits": hits[is_asked], "seen": seen[is_asked]})
-
-    answers = (
-        messages.where(is_valid())
-        .select("message_id", "received_at", F.inline(F.array_compact(F.array(*probes))))
-        .groupBy("kind", "key", "cell")
-        .applyInPandasWithState(
-            answer,
-            "message_id long, kind string, hits double, seen long",
-            "history binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    bodies = messages.select("message_id", F.struct(*messages.drop("message_id").columns).alias("message"))
-    return bodies.unionByName(answers, allowMissingColumns=True)
+            hits, earlier = ledger.count_below(known, arrivals, np.nextafter(values, np.inf))
+            hits -= ledger.count_below(known, arrivals, values - _WINDOW_MICROS)[0]
+            expiry_ms, watermark_ms = (updated["value"] + _MEMORY_MICROS) / 1_000, state.getCurrentWatermarkMs()
+            state.update((updated[expiry_ms >= watermark_ms].tobytes(),))
+            state.setTimeoutTimestamp(int(max(expiry_ms.max(), watermark_ms)) + 1)
+        else:
+            hits, earlier = ledger.count_below(known, arrivals, values)
+            state.update((updated.tobytes(),))
+        yield probes[["message_id", "kind"]].assign(hits=hits, seen=earlier + 1)[probes["is_asked"].to_numpy()]
+
+    def _probes(self) -> Iterator[Column]:
+        if self.velocity:
+            # A late payment is noted nowhere, and one in the last minute of a cell in the next cell too.
+            at = F.unix_micros("transaction_time")
+            offset = F.pmod(at, F.lit(_CELL_MICROS))
+            yield F.when(~is_late(), _probe("velocity", [pan_prefix(), at - offset], at))
+            following = _probe("velocity", [pan_prefix(), at - offset + _CELL_MICROS], at, is_asked=False)
+            yield F.when(~is_late() & (offset >= _CELL_MICROS - _WINDOW_MICROS), following)
+        merchant, amount = or_unknown("merchant_id"), amount_or_zero()
+        if self.percentile and self.rank_error:
+            yield _probe("sketch", [merchant], amount)
+        elif self.percentile:
+            band = F.floor(amount / _BAND_WIDTH)
+            yield _probe("bands", [merchant], band)
+            yield _probe("amounts", [merchant, band], amount)
 
 
 def assemble(batch: DataFrame) -> DataFrame:
-    """From a batch of :func:`with_answers`, one row per message, with ``seen`` and the fraud features."""
+    """From a batch of :meth:`LiveFeatures.track`, one row per message, with ``seen`` and the fraud features."""
     kind, hits = F.col("kind"), F.col("hits")
     answered = batch.groupBy("message_id").agg(
         F.any_value("message", True).alias("message"),
-        (F.zeroifnull(F.sum(F.when(kind == "velocity", hits))) + 1).cast("long").alias(VELOCITY),
+        (F.zeroifnull(F.sum(F.when(kind == "velocity", hits))) + 1).alias(VELOCITY),
         F.sum(F.when(kind != "velocity", hits)).alias("smaller"),
         F.max(F.when(kind != "velocity", F.col("seen"))).alias("seen"),
     )

@@ -25,7 +25,6 @@ LATE_SECONDS = 3_600
 # This is about delivery only: a payment whose own time lies days back is never dropped.
 DELIVERY_SLACK = "1 hour"
 
-_REPLAY_ROWS_PER_CORE = 250_000
 _IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -61,17 +60,20 @@ def drain(spark: SparkSession, job: DataStreamWriter) -> None:
 
 
 def replay(
-    messages: DataFrame, inbox: str, job: Callable[[DataFrame], DataStreamWriter], min_batches: int = 3
+    messages: DataFrame,
+    inbox: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    min_batches: int = 3,
+    batch_rows: int = 5_000_000,
 ) -> None:
     """Feed stored messages through a streaming job in arrival order, as for a backfill.
 
-    They are delivered to ``inbox`` in slices of bounded size, and the job is stopped and resumed after each.
+    They are delivered to ``inbox`` in slices of about ``batch_rows`` at most, and the job is stopped and resumed after each.
     """
     spark = messages.sparkSession
     arrival = F.struct(F.unix_micros("received_at").alias("at"), "message_id")
     row_count = messages.count()
-    slice_rows = _REPLAY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-    slices = max(min_batches, math.ceil(row_count / slice_rows))
+    slices = max(min_batches, math.ceil(row_count / batch_rows))
     sample = messages.sample(fraction=min(1.0, 100 * slices / max(row_count, 1)), seed=0)
     places = sorted(row[0] for row in sample.select(arrival).collect())
     cuts = sorted({places[len(places) * index // slices] for index in range(1, slices) if places})

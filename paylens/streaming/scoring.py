@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,10 +15,10 @@ from paylens.operators.anomaly import ForestModel, IsolationForest, training_day
 from paylens.operators.fraud import FEATURES, FraudRules, score_payments
 from paylens.plans.fraud import FRAUD_FOREST, DailyModels
 from paylens.plans.insights import fraud_entries
-from paylens.session import cached
+from paylens.session import cached, concurrently
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.messages import is_valid, rejected_messages, valid_messages
-from paylens.streaming.features import assemble, percentile_probes, velocity_probes, with_answers
+from paylens.streaming.features import LiveFeatures, assemble
 from paylens.streaming.feed import unique_messages
 from paylens.streaming.sinks import for_each_batch, read_batches, write_batch
 
@@ -73,26 +73,30 @@ def score_feed(
     model: RiskModel = rules_only,
     templates: AlertTemplates = AlertTemplates(),
     rules: FraudRules = FraudRules(),
+    features: LiveFeatures = LiveFeatures(),
 ) -> DataStreamWriter:
     """Score each arriving payment. Keeps ``scored``, ``alerts``, ``insight_log`` and ``quarantine`` in ``output``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(assemble(batch)) as messages:
-            write_batch(rejected_messages(messages), output, "quarantine", batch_id)
             scored = score_payments(model(valid_messages(messages), batch_id), F.col("risk_score"), rules)
             scored = write_batch(scored, output, "scored", batch_id)
-        write_batch(raise_alerts(scored, templates, key="message_id"), output, "alerts", batch_id)
-        InsightLog(batch.sparkSession, f"{output}/insight_log").append(fraud_entries(scored, "live", "message_id"))
+            log = InsightLog(batch.sparkSession, f"{output}/insight_log")
+            concurrently(
+                batch.sparkSession,
+                lambda: write_batch(rejected_messages(messages), output, "quarantine", batch_id),
+                lambda: write_batch(raise_alerts(scored, templates, key="message_id"), output, "alerts", batch_id),
+                lambda: log.append(fraud_entries(scored, "live", "message_id")),
+            )
 
-    probes = [*velocity_probes(), *percentile_probes()]
-    return for_each_batch(with_answers(unique_messages(feed), probes), output, handle)
+    return for_each_batch(features.track(unique_messages(feed), output), output, handle)
 
 
-def emit_features(feed: DataFrame, output: str, probes: list[Column]) -> DataStreamWriter:
-    """Write the table ``features``: for each valid message, the features that ``probes`` ask for."""
+def emit_features(feed: DataFrame, output: str, features: LiveFeatures = LiveFeatures()) -> DataStreamWriter:
+    """Write the table ``features``: for each valid message, the ``features`` that are tracked."""
     kept = ["message_id", "received_at", "transaction_time", "pan", "merchant_id", "seen", *FEATURES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(assemble(batch).select(*kept), output, "features", batch_id)
 
-    return for_each_batch(with_answers(unique_messages(feed).where(is_valid()), probes), output, handle)
+    return for_each_batch(features.track(unique_messages(feed).where(is_valid()), output), output, handle)

@@ -19,7 +19,7 @@ from paylens.session import cached
 from paylens.sources.messages import is_valid, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, DOUBLE, LONG, MESSAGE_PAYLOAD, TIME, schema_of
 from paylens.sources.storage import read_table, replace_partitions
-from paylens.streaming.features import assemble, velocity_probes, with_answers
+from paylens.streaming.features import LiveFeatures, assemble
 from paylens.streaming.feed import is_late, unique_messages
 from paylens.streaming.sinks import for_each_batch, read_batches, write_batch
 
@@ -107,7 +107,7 @@ def track_card_velocity(feed: DataFrame, store: FeatureStore, rewrite_every: int
             store.push({PAN_VELOCITY: rows}, rewrite=(batch_id + 1) % rewrite_every == 0)
 
     used = unique_messages(feed).where(is_valid() & F.col("pan").isNotNull() & ~is_late())
-    return for_each_batch(with_answers(used, velocity_probes()), store.folder, handle)
+    return for_each_batch(LiveFeatures(percentile=False).track(used, store.folder), store.folder, handle)
 
 
 def track_routes(feed: DataFrame, router: Router) -> DataStreamWriter:
