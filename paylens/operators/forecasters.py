@@ -203,8 +203,8 @@ class PooledBoostedForecaster:
         return self._fitted_model().transform(rows).drop("_features")
 
     def save(self, folder: str) -> None:
-        """Store the model in ``folder`` under its name. A stored model is never replaced."""
-        self._fitted_model().save(f"{folder}/{self.name}")
+        """Store the model in ``folder`` under its name."""
+        self._fitted_model().write().overwrite().save(f"{folder}/{self.name}")
 
     def load(self, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` stored."""

@@ -121,10 +121,12 @@ def risk_histogram(scored: DataFrame, bins: int = BINS) -> DataFrame:
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of the columns; null where one of them is constant."""
     values = F.create_map(*[part for name in columns for part in (F.lit(name), F.col(name).cast("double"))])
+    # A row of nulls changes no coefficient, and makes sure that all pairs are listed even without data.
+    padded = rows.select(*columns).unionByName(rows.sparkSession.range(1).select(), allowMissingColumns=True)
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     coefficient = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        rows.select(values.alias("values"))
+        padded.select(values.alias("values"))
         .select("values", F.explode("values").alias("feature_a", "a"))
         .select("feature_a", "a", F.explode("values").alias("feature_b", "b"))
         .groupBy("feature_a", "feature_b")

@@ -53,7 +53,7 @@ def stream_amount_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_amount_percentile_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same percentile to within 0.01, from about a hundred amounts per merchant."""
+    """The same percentile to within 0.01, from a few hundred amounts per merchant."""
     emitted = _features(spark, data_dir, LiveFeatures(velocity=False, rank_error=0.01))
     return emitted.select("message_id", "merchant", "seen", F.col(PERCENTILE).alias("estimated_percentile"))
 
