@@ -31,7 +31,8 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
 
 def _fraud(spark: SparkSession, options: Options) -> DataFrame:
     """Train on the earliest payments, score the rest and raise alerts."""
-    return fraud.run_fraud_detection(spark, options.input, options.output, seed=options.seed, limit=options.limit).alerts
+    run = fraud.run_fraud_detection(spark, options.input, options.output, seed=options.seed, limit=options.limit)
+    return run.alerts
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:

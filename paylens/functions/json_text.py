@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+
+from paylens.functions.binding import bind
 
 _END = "_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,13 +26,16 @@ JSON_OUTPUT = {
 
 
 def _first_item(items: Column, is_end: Callable[[Column], Column]) -> Column:
-    checked = F.filter(F.array(items), lambda pair: (F.size(pair) == 2) & is_end(F.get(pair, 1)))
-    return F.get(F.get(checked, 0), 0)
+    return bind(items, lambda pair: F.when((F.size(pair) == 2) & is_end(F.get(pair, 1)), F.get(pair, 0)))
+
 
+def parse_object(text: Column, fields: Sequence[str], codes: Sequence[str] = ()) -> Column:
+    """The named fields of a JSON object as a struct of texts; null unless ``text`` is exactly one object.
 
-def parse_object(text: Column, fields: Sequence[str]) -> Column:
-    """The named fields of a JSON object as a struct of variants; null unless the text is one object."""
-    schema = ArrayType(StructType([StructField(name, VariantType()) for name in (*fields, _END)]))
+    Fields among ``codes`` stay variants, which is slower but lets :func:`as_text` read 200.0 as ``200``.
+    """
+    members = [StructField(name, VariantType() if name in codes else StringType()) for name in (*fields, _END)]
+    schema = ArrayType(StructType(members))
     items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), schema, _STRICT)
     return _first_item(items, lambda item: item[_END].isNotNull())
 
@@ -39,8 +44,7 @@ def parse_object_array(text: Column) -> Column:
     """The elements of a JSON array as variants; null unless the text is one array of objects."""
     items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), ArrayType(VariantType()), _STRICT)
     elements = _first_item(items, lambda item: as_text(item) == _END).try_cast("array<variant>")
-    checked = F.filter(F.array(elements), lambda found: F.forall(found, _is_object))
-    return F.get(checked, 0)
+    return bind(elements, lambda found: F.when(F.forall(found, _is_object), found))
 
 
 def _is_object(value: Column) -> Column:
@@ -54,7 +58,7 @@ def as_text(value: Column) -> Column:
 
 def text_field(column: str, name: str) -> Column:
     """One top-level field of the JSON objects in ``column``, as text."""
-    return as_text(parse_object(F.col(column), [name])[name])
+    return parse_object(F.col(column), [name])[name]
 
 
 def to_json_text(*fields: Column | str) -> Column:

@@ -58,6 +58,11 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
+def seconds_after(time: Column | str, seconds: int) -> Column:
+    """Shift a timestamp. Adding an interval would count its whole days in the session's time zone."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from one timestamp to another, negative if they are the wrong way round."""
     return F.unix_micros(later) - F.unix_micros(earlier)

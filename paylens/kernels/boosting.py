@@ -5,6 +5,8 @@ A tree is a full heap: node k has children 2k and 2k + 1, and a node that does n
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Pulls leaves with few days towards zero.
@@ -13,42 +15,62 @@ _LEAF_PENALTY = 1.0
 _TIE = 1e-9
 
 
+class _Candidates(NamedTuple):
+    """All possible splits, one after each distinct value of each feature, and where each cell of ``x`` stands."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    of_cell: np.ndarray
+
+
+def _candidates(x: np.ndarray) -> _Candidates:
+    values, ranks = zip(*(np.unique(column, return_inverse=True) for column in x.T))
+    sizes = np.array([len(distinct) for distinct in values])
+    halfway = [(distinct + np.append(distinct[1:], np.inf)) / 2 for distinct in values]
+    feature = np.repeat(np.arange(len(sizes)), sizes)
+    return _Candidates(feature, np.concatenate(halfway), np.column_stack(ranks) + sizes.cumsum() - sizes)
+
+
+def _explained(mass: np.ndarray, size: np.ndarray) -> np.ndarray:
+    return mass * mass / (size + _LEAF_PENALTY)
+
+
+def _best_splits(
+    candidates: _Candidates, node: np.ndarray, nodes: int, residual: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The feature and cut for each of the ``nodes`` of one level; ``node`` says in which one each row is."""
+    width = len(candidates.cut)
+    cells = (candidates.of_cell + node[:, None] * width).ravel()
+
+    def left_and_all(per_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.bincount(node, per_row, nodes)[:, None]
+        per_cell = np.repeat(per_row, candidates.of_cell.shape[1])
+        running = np.bincount(cells, per_cell, nodes * width).reshape(nodes, width).cumsum(axis=1)
+        # Each earlier feature has added the whole node once.
+        return running - whole * candidates.feature, whole
+
+    (left_size, size), (left_mass, mass) = left_and_all(np.ones(len(node))), left_and_all(residual)
+    fit = _explained(left_mass, left_size) + _explained(mass - left_mass, size - left_size)
+    best = fit.max(axis=1, keepdims=True) * (1 - _TIE)
+    choice, helps = (fit >= best).argmax(axis=1), (best > _explained(mass, size) + _TIE).ravel()
+    return candidates.feature[choice], np.where(helps, candidates.cut[choice], np.inf)
+
+
 def fit_boosted(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float) -> dict[str, np.ndarray]:
-    """Fit squared error with exact greedy splits, searching all nodes of a level at once."""
-    order = np.argsort(x, axis=0, kind="stable")
-    ordered = np.take_along_axis(x, order, axis=0)
-    # One slot per feature and distinct value; a split after a slot lies halfway to the next value.
-    is_new = np.diff(ordered, axis=0, prepend=-np.inf) > 0
-    slots = np.empty(x.shape, dtype=np.int64)
-    np.put_along_axis(slots, order, is_new.T.cumsum().reshape(x.T.shape).T - 1, axis=0)
-    slot_feature, values = np.nonzero(is_new.T)[0], ordered.T[is_new.T]
-    slot_cut, width = (values + np.append(values[1:], np.inf)) / 2, len(values)
-
-    features, cuts, leaves = np.zeros((trees, 1 << depth)), np.zeros((trees, 1 << depth)), []
-    residual, rows = y - y.mean(), np.arange(len(y))
+    """Fit squared error with exact greedy splits."""
+    candidates, residual, rows = _candidates(x), y - y.mean(), np.arange(len(y))
+    features, cuts, leaves = np.zeros((3, trees, 1 << depth))
     for tree in range(trees):
-        node, spread = np.zeros(len(y), dtype=np.int64), np.repeat(residual, x.shape[1])
+        node = np.zeros(len(y), dtype=np.int64)
         for nodes in 1 << np.arange(depth):
-            cells = (slots + node[:, None] * width).ravel()
-            size, mass = (np.bincount(node, w, nodes)[:, None] for w in (None, residual))
-            left_size, left_mass = (
-                np.bincount(cells, w, nodes * width).reshape(nodes, width).cumsum(axis=1) - whole * slot_feature
-                for w, whole in ((None, size), (spread, mass))
-            )
-            fit = _explained(left_mass, left_size) + _explained(mass - left_mass, size - left_size)
-            best = fit.max(axis=1, keepdims=True) * (1 - _TIE)
-            choice, splits = (fit >= best).argmax(axis=1), (best > _explained(mass, size) + _TIE).ravel()
-            feature, cut = slot_feature[choice], np.where(splits, slot_cut[choice], np.inf)
+            feature, cut = _best_splits(candidates, node, nodes, residual)
             features[tree, nodes : 2 * nodes], cuts[tree, nodes : 2 * nodes] = feature, cut
             node = 2 * node + (x[rows, feature[node]] >= cut[node])
-        size, mass = (np.bincount(node, w, 1 << depth) for w in (None, residual))
-        leaves.append(rate * mass / (size + _LEAF_PENALTY))
-        residual = residual - leaves[-1][node]
-    return {"base": y.mean(keepdims=True), "features": features.ravel(), "cuts": cuts.ravel(), "leaves": np.ravel(leaves)}
-
-
-def _explained(mass: np.ndarray, size: np.ndarray) -> np.ndarray:
-    return mass * mass / (size + _LEAF_PENALTY)
+        size, mass = np.bincount(node, None, 1 << depth), np.bincount(node, residual, 1 << depth)
+        leaves[tree] = rate * mass / (size + _LEAF_PENALTY)
+        residual = residual - leaves[tree, node]
+    base = y.mean(keepdims=True)
+    return {"base": base, "features": features.ravel(), "cuts": cuts.ravel(), "leaves": leaves.ravel()}
 
 
 def predict_boosted(model: dict[str, np.ndarray], x: np.ndarray, depth: int) -> np.ndarray:

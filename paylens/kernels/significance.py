@@ -1,0 +1,44 @@
+"""Tail probabilities of the two drift statistics."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+_EXACT_KS_CELLS = 1_000_000
+_EXACT_DEGREES = 1_000
+
+
+def ks_p_value(gap: float, first_size: int, second_size: int) -> float:
+    """The chance that two samples of one continuous distribution differ by ``gap`` or more.
+
+    Exact for small samples, by following all ways to interleave them; from Kolmogorov's series beyond.
+    """
+    small, large = sorted((int(first_size), int(second_size)))
+    if small * large > _EXACT_KS_CELLS:
+        root = math.sqrt(small * large / (small + large))
+        scaled = gap * (root + 0.12 + 0.11 / root)
+        if scaled < 0.2:
+            return 1.0
+        return 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * scaled) ** 2) for k in range(1, 50))
+    # Each interleaving is a path through a grid. Count the share of paths that never stray that far.
+    limit, steps = round(gap * small * large), np.arange(large + 1)
+    paths = (steps == 0).astype(float)
+    for taken in range(small + 1):
+        is_near = np.abs(taken * large - steps * small) < limit
+        paths = np.cumsum(paths * is_near) * is_near * (taken / (taken + large) if taken else 1)
+    return min(1.0, max(0.0, 1 - paths[-1]))
+
+
+def chi_square_p_value(statistic: float, degrees: int) -> float:
+    """The upper tail of the chi-square distribution; by Wilson and Hilferty's formula for very many degrees."""
+    if degrees < 1 or statistic <= 0:
+        return 1.0
+    if degrees > _EXACT_DEGREES:
+        variance = 2 / (9 * degrees)
+        return math.erfc(((statistic / degrees) ** (1 / 3) - 1 + variance) / math.sqrt(2 * variance)) / 2
+    half = statistic / 2
+    powers = np.arange(degrees % 2 / 2, degrees / 2)
+    tail = sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
+    return min(1.0, tail + degrees % 2 * math.erfc(math.sqrt(half)))

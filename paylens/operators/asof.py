@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.times import MICROS_PER_SECOND
 from paylens.operators.blocks import Blocks, with_running
-from paylens.session import checkpoint
+from paylens.session import scratch_table
 
 
 def asof_join(
@@ -33,7 +33,7 @@ def asof_join(
     )
     # The hash orders lookups of one key and moment, so that even these can be spread over blocks.
     asked = lookups.select("*", at, F.lit(1).alias("_side"), F.xxhash64(*lookups.columns).alias("_spread"))
-    timeline = checkpoint(asked.unionByName(known, allowMissingColumns=True))
+    timeline = scratch_table(asked.unionByName(known, allowMissingColumns=True))
     blocks = Blocks.plan(timeline, [key], ["_at", "_side", "_spread"])
 
     newest = F.col("_newest")

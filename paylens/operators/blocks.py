@@ -25,9 +25,12 @@ from paylens.session import BLOCK_ROWS
 BLOCK = "_block"
 
 # Bounds the sample, and the cut points and summaries that every task gets. Larger inputs get larger blocks.
-MAX_BLOCKS = 32_768
+MAX_BLOCKS = 65_536
 
-_SAMPLES_PER_BLOCK = 64
+# A key is left whole up to one task's share of the rows. Beyond that it is cut finer, because blocks are
+# dealt out by hash and several may meet in one task.
+_BLOCKS_PER_SHARE = 4
+_SAMPLES_PER_BLOCK = 32
 _ROWS_WORTH_A_TASK = 5_000
 
 
@@ -72,7 +75,8 @@ class Blocks:
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
         place, node = F.col("_place"), F.col("_node")
-        rows = rows.withColumns({"_place": _tuple_of([*self.keys, *(order or self.order)]), "_node": F.lit(0)})
+        sought = _tuple_of([*self.keys, *(order or self.order)]).cast(self.cut_type)
+        rows = rows.withColumns({"_place": sought, "_node": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
             probes = _constant_array(self.cuts[(1 << bit) - 1 :: 2 << bit], self.cut_type)
             rows = rows.withColumn("_node", 2 * node + F.when(F.get(probes, node) < place, 1).otherwise(0))
@@ -88,35 +92,38 @@ class Blocks:
         return F.array_contains(neighbours, _tuple_of(self.keys)).eqNullSafe(True)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Sample:
-    """About ``stride`` rows for each block's worth of a table, from which it can be cut in any order."""
+    """About ``stride`` rows for each block's worth of ``source``, from which it can be cut in any order."""
 
-    schema: StructType
+    source: DataFrame
     row_count: int
     stride: int = 1
     drawn: pa.Table | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Sample:
-        """Draw from all columns of ``rows``. A table that fits in one block is only counted."""
-        spark, row_count = rows.sparkSession, rows.count()
+    def of(cls, source: DataFrame) -> Sample:
+        """Draw from all columns of ``source``. A table that one task can handle is only counted."""
+        spark, row_count = source.sparkSession, source.count()
         busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _ROWS_WORTH_A_TASK)
-        wanted = min(max(math.ceil(row_count / BLOCK_ROWS.of(spark)), busy_cores), MAX_BLOCKS)
-        if wanted <= 1:
-            return cls(rows.schema, row_count)
-        stride = min(_SAMPLES_PER_BLOCK, row_count // wanted)
-        return cls(rows.schema, row_count, stride, rows.sample(fraction=stride * wanted / row_count, seed=0).toArrow())
+        shares = max(math.ceil(row_count / BLOCK_ROWS.of(spark)), busy_cores)
+        if shares <= 1:
+            return cls(source, row_count)
+        blocks = min(shares * _BLOCKS_PER_SHARE, MAX_BLOCKS, row_count)
+        stride = min(_SAMPLES_PER_BLOCK, row_count // blocks)
+        return cls(source, row_count, stride, source.sample(fraction=stride * blocks / row_count, seed=0).toArrow())
 
     def blocks(self, keys: Sequence[str], order: Sequence[str]) -> Blocks:
-        """Cut each key after every ``stride``-th of its sampled rows."""
+        """Cut each large key after every ``stride``-th of its sampled rows."""
         names, cuts = [*keys, *order], []
         if self.drawn:
             ordered = self.drawn.select(names).sort_by([(n, "ascending") for n in names], null_placement="at_start")
-            index = np.arange(len(ordered))
-            rank = index - np.maximum.accumulate(index * group_starts(ordered, keys)) + 1
-            cuts = ordered.filter(rank % self.stride == 0).rename_columns(_field_names(names)).to_pylist()
-        fields = [StructField(field, self.schema[name].dataType) for field, name in zip(_field_names(names), names)]
+            starts = np.flatnonzero(group_starts(ordered, keys))
+            sizes = np.diff(starts, append=len(ordered))
+            rank = np.arange(1, len(ordered) + 1) - np.repeat(starts, sizes)
+            is_cut = (rank % self.stride == 0) & np.repeat(sizes > self.stride * _BLOCKS_PER_SHARE, sizes)
+            cuts = ordered.filter(is_cut).rename_columns(_field_names(names)).to_pylist()
+        fields = list(map(StructField, _field_names(names), [self.source.schema[name].dataType for name in names]))
         records = tuple(json.dumps(cut, default=str) for cut in cuts)
         return Blocks(tuple(keys), tuple(order), self.row_count, records, StructType(fields))
 
@@ -155,7 +162,7 @@ def with_running(
             .select(F.struct("*").alias("_carried"))
         )
         carried = F.col("_carried")
-        # A split key has one block more than it has cuts, so there are at most about 2 * MAX_BLOCKS rows.
+        # A split key has one block more than it has cuts, so there are fewer than 2 * MAX_BLOCKS rows.
         result = result.join(F.broadcast(summaries), [F.col(c).eqNullSafe(carried[c]) for c in group], "left")
         result = result.withColumns(
             {name: F.zeroifnull(name) + F.zeroifnull(carried[name]) for name in sums}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paylens.functions.json_text import to_json_text
 from paylens.functions.numbers import ratio, signed_percent, total
 from paylens.functions.payments import is_timed, latest_time
-from paylens.functions.times import SECONDS_PER_DAY, elapsed_days, utc_month
+from paylens.functions.times import SECONDS_PER_DAY, elapsed_days, seconds_after, utc_month
 
 IDLE_DAYS = 30
 CHURN_BENCHMARK = 0.05
@@ -85,11 +85,10 @@ def monthly_churn(txns: DataFrame, idle_days: int = IDLE_DAYS, benchmark: float
     months = timed.groupBy("month").agg(F.max("transaction_time").alias("as_of"))
 
     life = Window.partitionBy("pan").orderBy("month")
-    idle_span = F.make_dt_interval(secs=F.lit((idle_days + 1) * SECONDS_PER_DAY))
     stays = (
         timed.dropna(subset=["pan"])
         .groupBy("pan", "month")
-        .agg((F.max("transaction_time") + idle_span).alias("lapses_at"))
+        .agg(seconds_after(F.max("transaction_time"), (idle_days + 1) * SECONDS_PER_DAY).alias("lapses_at"))
         .select(
             F.when(F.lag("month").over(life).isNull(), F.col("month")).alias("joins"),
             F.lead("month").over(life).alias("returns"),
@@ -108,7 +107,8 @@ def monthly_churn(txns: DataFrame, idle_days: int = IDLE_DAYS, benchmark: float
         change(F.when(is_gone, lapses), cards=0, churned=1),
         change(F.when(is_gone, F.col("returns")), cards=0, churned=-1),
     )
-    changes = stays.join(months, "month", "left").select(F.inline(events)).dropna(subset=["month"])
+    # One row per calendar month is small at any scale.
+    changes = stays.join(F.broadcast(months), "month", "left").select(F.inline(events)).dropna(subset=["month"])
     so_far = Window.orderBy("month")
     return (
         changes.unionByName(months, allowMissingColumns=True)

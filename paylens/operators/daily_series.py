@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,16 +21,21 @@ FORECAST_FEATURES = (*ACTIVITY_FEATURES, *CALENDAR_FEATURES, *LAG_FEATURES)
 MIN_SERIES_DAYS = 5
 
 
-def daily_totals(txns: DataFrame, keys: Sequence[str] = (), target: str = "transaction_amount") -> DataFrame:
-    """Per key and day with payments: the revenue ``y``, which sums ``target``, and the ``ACTIVITY_FEATURES``."""
-    return txns.groupBy(*keys, payment_day()).agg(
-        total(target).alias("y"),
-        total("msc").alias("total_msc"),
-        F.count("*").alias("txn_count"),
-        F.count_distinct("terminal_id").alias("unique_terminals"),
-        F.count_if(F.col("department") == EDUCATION_DEPARTMENT).alias("education_txn_count"),
-        F.count("issuer_country").alias("foreign_card_count"),
-    )
+def daily_figures(target: str = "transaction_amount") -> dict[str, Column]:
+    """The aggregates of a day by name: the revenue ``y``, which sums ``target``, and the ``ACTIVITY_FEATURES``."""
+    return {
+        "y": total(target),
+        "total_msc": total("msc"),
+        "txn_count": F.count("*"),
+        "unique_terminals": F.count_distinct("terminal_id"),
+        "education_txn_count": F.count_if(F.col("department") == EDUCATION_DEPARTMENT),
+        "foreign_card_count": F.count("issuer_country"),
+    }
+
+
+def daily_totals(txns: DataFrame, figures: Mapping[str, Column], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``figures`` per key and day with payments."""
+    return txns.groupBy(*keys, payment_day()).agg(*[figure.alias(name) for name, figure in figures.items()])
 
 
 def fill_gaps(totals: DataFrame, keys: Sequence[str], last_day: Column) -> DataFrame:
@@ -78,7 +83,7 @@ def forecast_features(
     ``last_day`` defaults to that of the whole table. Payments without a time or key are left out. After the
     daily aggregate a series has one row per calendar day, so even the busiest key makes a small window.
     """
-    totals = daily_totals(txns.dropna(subset=[*keys, "transaction_time"]), keys, target)
+    totals = daily_totals(txns.dropna(subset=[*keys, "transaction_time"]), daily_figures(target), keys)
     series = fill_gaps(totals, keys, utc_day(latest_time(txns)) if last_day is None else last_day)
     return with_lags(with_calendar(series), keys)
 

@@ -111,8 +111,8 @@ class Atlas:
     @classmethod
     def of(cls, packed: DataFrame) -> Atlas:
         def outline(cell: Record) -> Iterator[Record]:
-            xyz = places(cell)
-            yield {"cell": cell["cell"], "low": xyz.min(axis=0), "high": xyz.max(axis=0), "weight": cell["weight"].sum()}
+            xyz, weight = places(cell), cell["weight"].sum()
+            yield {"cell": cell["cell"], "low": xyz.min(axis=0), "high": xyz.max(axis=0), "weight": weight}
 
         outlines = map_records(packed, outline, "cell int, low array<double>, high array<double>, weight long")
         return cls(*map(np.array, zip(*sorted(outlines.collect()))))

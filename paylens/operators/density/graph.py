@@ -151,7 +151,8 @@ def _exchange(trees: DataFrame, atlas: Atlas, visits_of: Callable[[Record], Iter
         crosses = (a < len(guests)) != (b < len(guests))
         a, b, length = a[crosses], b[crosses], length[crosses]
         path = np.max([length, reach[a], reach[b]], axis=0).min()
-        yield {"cell": visit["cell"], "home": visit["home"], "path": path, "a": point[a], "b": point[b], "length": length}
+        links = {"a": point[a], "b": point[b], "length": length}
+        yield {"cell": visit["cell"], "home": visit["home"], "path": path, **links}
 
     parcels = map_records(trees, send, f"{_PARCEL}, {_ON_TREE}")
     crossings = "cell int, home int, path double, a array<long>, b array<long>, length array<double>"

@@ -187,7 +187,7 @@ def _claims(decided: list[DataFrame]) -> DataFrame:
     """Per chain, the ``label`` of what arrives before ``until``. A kept stretch claims its branches whole."""
     claims = decided[-1].select("chain", F.col("chain").alias("label"), "until")
     for chains in reversed(decided[:-1]):
-        above = claims.select(F.col("chain").alias("host"), F.col("label").alias("claim"), F.col("until").alias("limit"))
+        above = claims.withColumnsRenamed({"chain": "host", "label": "claim", "until": "limit"})
         is_claimed = F.col("joins") < F.col("limit")
         resolved = chains.join(above, "host", "left").select(
             "chain",

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.payments import is_timed, payment_day
 from paylens.functions.times import each_later_day, utc_month
+from paylens.kernels.significance import chi_square_p_value, ks_p_value
 from paylens.operators.blocks import Blocks, with_running
 from paylens.operators.chronology import half_size, is_among_first
 from paylens.session import checkpoint
@@ -21,6 +23,8 @@ NUMERIC_COLUMNS = ("transaction_amount",)
 CATEGORY_COLUMNS = ("status", "terminal_owner", "department")
 DRIFT_DISTANCE = 0.1
 BASELINE_DAYS = 7
+SMALL_BASELINE = 1_000
+SIGNIFICANCE = 0.05
 
 # Keeps the scaled distance finite when the baseline is constant.
 _MIN_DEVIATION = 0.001
@@ -92,15 +96,30 @@ def _paired(rows: DataFrame, keys: Sequence[str], is_current: Column, weight: Co
 
 def _paired_over_time(values: DataFrame, keys: Sequence[str], period: str, spans: Column) -> DataFrame:
     """Count values per period once, then lend those counts to each of the ``spans`` that they take part in."""
-    counts = values.groupBy(*keys, F.col(period).alias("source"), "value").count().withColumn(period, spans)
-    return _paired(counts, [*keys, period], F.col("source") == F.col(period), F.col("count"))
+    counts = values.groupBy(*keys, F.col(period).alias("source"), "value").count()
+    # With a value's few periods in one partition, the copies are summed where they are made.
+    lent = counts.repartition(*keys, "value").withColumn(period, spans)
+    return _paired(lent, [*keys, period], F.col("source") == F.col(period), F.col("count"))
 
 
-def _stated_values(rows: DataFrame, keep: str, columns: Sequence[str], value_type: str) -> DataFrame:
-    typed = rows.select(keep, *[F.col(name).cast(value_type) for name in columns])
+def _stated_values(rows: DataFrame, keep: list[str], columns: Sequence[str], value_type: str) -> DataFrame:
+    typed = rows.select(*keep, *[F.col(name).cast(value_type) for name in columns])
     return typed.unpivot(keep, list(columns), "column_name", "value").dropna(subset=["value"])
 
 
+def _column_measures(
+    rows: DataFrame, is_current: Column, keys: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    sided, group = rows.withColumn("is_current", is_current), [*keys, "column_name"]
+
+    def counts(columns: Sequence[str], value_type: str) -> DataFrame:
+        values = _stated_values(sided, [*keys, "is_current"], columns, value_type)
+        return _paired(values, group, F.col("is_current"), F.lit(1))
+
+    by_category = category_drift(counts(categorical, "string"), group)
+    return numeric_drift(counts(numeric, "double"), group).unionByName(by_category, allowMissingColumns=True)
+
+
 def _has_both_sides() -> Column:
     return (F.col("ref_count") > 0) & (F.col("cur_count") > 0)
 
@@ -120,20 +139,13 @@ def drift_report(
 
     The number and share of drifted columns repeat on every row.
     """
-    sided, key = rows.withColumn("is_current", is_current), ["column_name"]
-
-    def counts(columns: Sequence[str], value_type: str) -> DataFrame:
-        return _paired(_stated_values(sided, "is_current", columns, value_type), key, F.col("is_current"), F.lit(1))
-
-    measures = numeric_drift(counts(numeric, "double"), key).unionByName(
-        category_drift(counts(categorical, "string"), key), allowMissingColumns=True
-    )
+    measures = _column_measures(rows, is_current, [], numeric, categorical)
     names = [*numeric, *categorical]
     drifted_columns = F.count_if("drifted").over(Window.partitionBy())
     return (
         rows.sparkSession.range(1)
         .select(F.explode(F.lit(names)).alias("column_name"))
-        .join(measures, key, "left")
+        .join(measures, "column_name", "left")
         .fillna(0, ["ref_count", "cur_count"])
         .select("column_name", "ref_count", "cur_count", "ks", "chi_square", "distance")
         .withColumn("drifted", _has_drifted(threshold))
@@ -166,7 +178,7 @@ def daily_category_drift(
     threshold: float = DRIFT_DISTANCE,
 ) -> DataFrame:
     """Each day's mix of values, column by column, against that of the ``days`` before."""
-    values = _stated_values(txns.where(is_timed()).withColumn("ds", payment_day()), "ds", columns, "string")
+    values = _stated_values(txns.where(is_timed()).withColumn("ds", payment_day()), ["ds"], columns, "string")
     counts = _paired_over_time(values, ["column_name"], "ds", each_later_day("source", 0, days))
     measures = category_drift(counts, ["column_name", "ds"]).where(_has_both_sides())
     return measures.withColumn("drifted", _has_drifted(threshold))
@@ -178,3 +190,39 @@ def monthly_amount_drift(txns: DataFrame, key: str = "terminal_owner") -> DataFr
     amounts = txns.select(key, month, F.col("transaction_amount").alias("value")).dropna()
     counts = _paired_over_time(amounts, [key], "month", F.explode(F.array("source", F.add_months("source", 1))))
     return numeric_drift(counts, [key, "month"]).where(_has_both_sides())
+
+
+def grouped_drift_tests(
+    rows: DataFrame,
+    is_current: Column,
+    key: str,
+    numeric: Sequence[str] = NUMERIC_COLUMNS,
+    categorical: Sequence[str] = ("status", "department"),
+) -> DataFrame:
+    """Per key and column with values on both sides: a verdict by the ``method`` that suits the baseline's size.
+
+    Small samples are far apart by chance, so up to 1,000 baseline rows a significance test decides and gives
+    a ``p_value``. In larger ones every trifle is significant, so there the ``distance`` decides.
+    """
+    measures = _column_measures(rows.dropna(subset=[key]), is_current, [key], numeric, categorical)
+    is_numeric, is_small = F.col("ks").isNotNull(), F.col("ref_count") <= SMALL_BASELINE
+
+    @F.pandas_udf("double")
+    def p_value(tests: pd.DataFrame) -> pd.Series:
+        def of(ks: float, chi_square: float, categories: float, ref_count: float, cur_count: float) -> float | None:
+            if pd.notna(ks):
+                return ks_p_value(ks, ref_count, cur_count)
+            return chi_square_p_value(chi_square, categories - 1) if pd.notna(chi_square) else None
+
+        return pd.Series([of(*test) for test in tests.itertuples(index=False)], dtype=float)
+
+    method = F.when(is_small, F.when(is_numeric, "kolmogorov_smirnov").otherwise("chi_square")).otherwise(
+        F.when(is_numeric, "wasserstein").otherwise("jensen_shannon")
+    )
+    tested = F.when(is_small, F.struct("ks", "chi_square", "categories", "ref_count", "cur_count"))
+    return (
+        measures.where(_has_both_sides())
+        .withColumns({"method": method, "p_value": p_value(tested)})
+        .select(key, "column_name", "ref_count", "cur_count", "method", "distance", "p_value")
+        .withColumn("drifted", F.coalesce(F.col("p_value") < SIGNIFICANCE, _has_drifted(DRIFT_DISTANCE)))
+    )

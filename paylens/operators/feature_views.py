@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.numbers import total
 from paylens.functions.payments import pan_prefix, payment_day
-from paylens.functions.times import MICROS_PER_SECOND, day_start, micros_between
+from paylens.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, day_start, micros_between, seconds_after
 from paylens.operators.asof import asof_join
 from paylens.operators.fraud import VELOCITY
 from paylens.operators.velocity import WINDOW_SECONDS, with_trailing_count
@@ -65,25 +65,25 @@ class FeatureView:
         if day is None:
             return self.compute(txns)
         start = day_start(F.lit(day))
-        recent = txns.where(F.col("transaction_time") >= start - timedelta(seconds=self.lookback_seconds))
+        recent = txns.where(F.col("transaction_time") >= seconds_after(start, -self.lookback_seconds))
         return self.compute(recent).where(F.col("event_timestamp") >= start)
 
     def lookup(self, lookups: DataFrame, rows: DataFrame) -> DataFrame:
         """Add to each lookup the features of its entity as they were known at its ``event_timestamp``."""
         return asof_join(lookups, rows, self.entity, self.features, self.ttl_seconds, self.tie_break)
 
-    def newest(self, rows: DataFrame) -> DataFrame:
-        """The newest row of each entity."""
-        version = F.struct("event_timestamp", *self.tie_break, *self.features)
-        return rows.groupBy(self.entity).agg(F.max(version).alias("newest")).select(self.entity, "newest.*")
-
     def is_live(self, now: Column) -> Column:
         """Whether a row has not expired by ``now``."""
         return micros_between("event_timestamp", now) <= self.ttl_seconds * MICROS_PER_SECOND
 
-    def snapshot(self, rows: DataFrame, now: Column) -> DataFrame:
+    def snapshot(self, txns: DataFrame, now: Column) -> DataFrame:
         """What an online store would have served at ``now``: each entity's newest row, if still live."""
-        return self.newest(rows.where((F.col("event_timestamp") <= now) & self.is_live(now)))
+        # A live row sums at most the day before its stamp, so older payments need not be read.
+        horizon = self.ttl_seconds + SECONDS_PER_DAY + self.lookback_seconds
+        recent = txns.where(F.col("transaction_time") >= seconds_after(now, -horizon))
+        live = self.compute(recent).where((F.col("event_timestamp") <= now) & self.is_live(now))
+        version = F.struct("event_timestamp", *self.tie_break, *self.features)
+        return live.groupBy(self.entity).agg(F.max(version).alias("newest")).select(self.entity, "newest.*")
 
 
 MERCHANT_HEALTH = FeatureView(

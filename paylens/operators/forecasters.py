@@ -7,6 +7,7 @@ the series, and each is fitted where it lands. One model over many series is a j
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol, Self
 
@@ -20,17 +21,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from paylens.errors import NotFittedError
+from paylens.files import exists
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
 from paylens.operators.daily_series import FORECAST_FEATURES
 from paylens.session import checkpoint, group_for_compute
-from paylens.sources.storage import exists, publish
+from paylens.sources.storage import publish
 
 SEASONAL_REGRESSORS = ("education_txn_count", "foreign_card_count", "y_lag_1", "y_lag_7")
 
 _SERIES = "series"
 _POOLED_ROWS_PER_TASK = 40_000
 
+# Sums of money differ in their last bits from run to run. Models see them rounded, so that fits do not.
+_DECIMALS = 6
+
 Parameters = dict[str, np.ndarray]
 
 
@@ -39,7 +44,7 @@ class Forecaster(Protocol):
 
     name: str
 
-    def fit(self, train: DataFrame, keys: tuple[str, ...] = ()) -> Self: ...
+    def fit(self, train: DataFrame, keys: Sequence[str] = ()) -> Self: ...
 
     def predict(self, rows: DataFrame) -> DataFrame: ...
 
@@ -70,7 +75,7 @@ class SeriesForecaster(ABC):
     @abstractmethod
     def _predict(self, parameters: Parameters, days: np.ndarray, x: np.ndarray) -> np.ndarray: ...
 
-    def fit(self, train: DataFrame, keys: tuple[str, ...] = ()) -> Self:
+    def fit(self, train: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Fit ``y`` for each value of ``keys``; without keys, ``train`` is one series."""
         model = replace(self, table=None)
 
@@ -113,11 +118,11 @@ class SeriesForecaster(ABC):
         return self.table
 
     def _inputs(self, series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        x = np.column_stack([series[name].to_numpy() for name in self.features]).astype(float)
+        x = np.column_stack([series[name].to_numpy() for name in self.features]).astype(float).round(_DECIMALS)
         return series["ds"].cast(pa.int32()).to_numpy(), x
 
 
-def _by_series(rows: DataFrame, keys: tuple[str, ...]) -> GroupedData:
+def _by_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by the keys. Aliasing every column lets two frames of one lineage be grouped together."""
     series = F.struct(F.lit(True).alias("is_series"), *keys).alias(_SERIES)
     keyed = rows.select(series, *[F.col(name).alias(name) for name in rows.columns])
@@ -176,7 +181,7 @@ class PooledBoostedForecaster:
     seed: int = 42
     model: PipelineModel | None = None
 
-    def fit(self, train: DataFrame, keys: tuple[str, ...] = ()) -> Self:
+    def fit(self, train: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Fit ``y`` on all rows. The ``keys`` are no feature; they only fix the order of the rows."""
         row_count = train.count()
         if not row_count:
@@ -196,7 +201,8 @@ class PooledBoostedForecaster:
             seed=self.seed,
         )
         stages = [VectorAssembler(inputCols=list(self.features), outputCol="_features"), trees]
-        return replace(self, model=Pipeline(stages=stages).fit(checkpoint(laid_out.select("y", *self.features))))
+        rounded = laid_out.select(*[F.round(name, _DECIMALS).alias(name) for name in ("y", *self.features)])
+        return replace(self, model=Pipeline(stages=stages).fit(checkpoint(rounded)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Predict any rows with the features, those of new series too."""
@@ -229,7 +235,7 @@ class Ensemble:
         """The columns that :meth:`predict` adds."""
         return [*(member.name for member in self.members), self.name]
 
-    def fit(self, train: DataFrame, keys: tuple[str, ...] = ()) -> Self:
+    def fit(self, train: DataFrame, keys: Sequence[str] = ()) -> Self:
         """Fit every member on the same rows."""
         return replace(self, members=tuple(member.fit(train, keys) for member in self.members))
 

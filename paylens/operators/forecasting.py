@@ -30,7 +30,7 @@ def split_series(series: DataFrame, keys: Sequence[str] = (), holdout_days: int
 
 def fit_on_training_days(model: Forecaster, split: DataFrame, keys: Sequence[str] = ()) -> Forecaster:
     """Fit ``model`` without letting it see the held-out days."""
-    return model.fit(split.where(~F.col("is_holdout")), tuple(keys))
+    return model.fit(split.where(~F.col("is_holdout")), keys)
 
 
 def backtest(

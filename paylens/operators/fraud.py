@@ -77,8 +77,8 @@ def fraud_features(
     )
     timed = keyed.where(is_timed())
     sample = event_sample(timed, "_prefix", "_merchant", "amount")
-    featured = with_trailing_count(timed, "_prefix", VELOCITY, window_seconds, sample).drop("_prefix")
-    featured = with_expanding_percentile(featured, "_merchant", "amount", PERCENTILE, sample)
+    ranked = with_expanding_percentile(timed, "_merchant", "amount", PERCENTILE, sample)
+    featured = with_trailing_count(ranked, "_prefix", VELOCITY, window_seconds, sample)
     return (with_untimed(featured, keyed) if include_untimed else featured).select(*carried, *FEATURES)
 
 

@@ -48,28 +48,29 @@ def with_expanding_percentile(
     if blocks.cuts:
         # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
         bands = sample.blocks([key], [value, *LATEST_FIRST])
-        rows = rows.where(~blocks.is_split()).unionByName(_reduce_to_bands(rows, blocks, bands), allowMissingColumns=True)
+        large = _settle_within_bands(bands.assign(rows.where(blocks.is_split()), "_band"), key)
+        earlier = _earlier_blocks(sample.source, blocks, bands)
+        small = rows.where(~blocks.is_split()).drop(*LATEST_FIRST)
+        rows = small.unionByName(large).unionByName(earlier, allowMissingColumns=True)
     counted = _count_within(rows.drop(*LATEST_FIRST), [key, BLOCK]).where(F.col("_in_band").isNotNull())
     percentile = percentile_of(F.col("_smaller") + F.col("_in_band"), F.col("_seen"))
     return counted.select(*txns.columns, F.col("_seen").alias("seen"), percentile.alias(name))
 
 
-def _reduce_to_bands(rows: DataFrame, blocks: Blocks, bands: Blocks) -> DataFrame:
-    """For split keys, settle the comparisons inside each amount band and leave the band as the value."""
-    (key,) = blocks.keys
-    banded = bands.assign(rows.where(blocks.is_split()), "_band").drop(*LATEST_FIRST)
-    settled = (
-        _count_within(banded, [key, "_band"])
+def _settle_within_bands(banded: DataFrame, key: str) -> DataFrame:
+    """Count the smaller payments inside each amount band, and leave the band as the value to compare."""
+    return (
+        _count_within(banded.drop(*LATEST_FIRST), [key, "_band"])
         .withColumns({"_in_band": F.col("_smaller"), "_value": F.col("_band").cast("double")})
         .drop("_band", "_seen", "_smaller")
     )
-    return settled.unionByName(_earlier_blocks(banded, blocks), allowMissingColumns=True)
 
 
-def _earlier_blocks(banded: DataFrame, blocks: Blocks) -> DataFrame:
+def _earlier_blocks(events: DataFrame, blocks: Blocks, bands: Blocks) -> DataFrame:
     """Per block and band, one untimed row weighing as much as that band's payments in earlier blocks."""
     (key,) = blocks.keys
     along_time = Window.partitionBy(key, "_band").orderBy(BLOCK)
+    banded = bands.assign(blocks.assign(events).where(blocks.is_split()), "_band")
     cells = banded.groupBy(key, "_band", BLOCK).count()
     return (
         blocks.assign(cells, "_last", [F.lit(LONG_MAX), F.lit(LONG_MAX)])

@@ -52,7 +52,7 @@ def top_values(rows: DataFrame, column: str = "terminal_owner", count: int = 10)
             column,
             F.row_number().over(Window.orderBy(*order)).alias("position"),
             "txn_count",
-            (F.col("txn_count") / rows.agg(F.count(column)).scalar()).alias("share"),
+            (F.col("txn_count") / counts.agg(F.sum("txn_count")).scalar()).alias("share"),
         )
     )
 

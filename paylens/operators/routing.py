@@ -118,7 +118,8 @@ def _winners(candidates: DataFrame, contest: Sequence[str]) -> DataFrame:
 
 def _pool(issuer: str | None) -> Column:
     """Names a pool within its scheme: an issuer's own, or with None the fallback for all other issuers."""
-    return F.struct(F.lit(issuer is None).alias("is_fallback"), (F.col(issuer) if issuer else F.lit("")).alias("issuer"))
+    name = F.col(issuer) if issuer else F.lit("")
+    return F.struct(F.lit(issuer is None).alias("is_fallback"), name.alias("issuer"))
 
 
 def _candidates(contests: DataFrame, stats: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -147,19 +148,20 @@ def recommend(
 
     Adds the ``WINNER`` columns, ``matched`` (issuer, scheme or none) and an ``error`` if there is no
     candidate. ``scope`` names further columns on which request and table must agree. The table is read
-    twice, so pass a stored or checkpointed one.
+    several times, so pass a stored or checkpointed one.
     """
     requests = _normalise(requests, alpha)
     question, pool = [*scope, "scheme", "issuer_id", "alpha"], [*scope, "scheme", "pool"]
-    questions = scratch_table(_with_pool(requests.select(*question).distinct(), stats, scope))
+    questions = _with_pool(requests.select(*question).distinct(), stats, scope)
     candidates = _candidates(questions.select(*pool, "alpha").distinct(), stats, scope)
     winners = _winners(candidates.withColumn("score", _score(F.col("alpha"))), [*pool, "alpha"])
 
     is_unanswered = F.col("recommended_acquirer").isNull()
     matched = F.when(is_unanswered, "none").when(F.col("pool.is_fallback"), "scheme").otherwise("issuer")
     error = F.when(is_unanswered, F.concat(F.lit("No data found for scheme "), "scheme"))
-    answers = questions.join(winners, [*pool, "alpha"], "left")
-    return requests.join(answers.select(*question, matched.alias("matched"), *WINNER, error.alias("error")), question)
+    answers = questions.join(winners, [*pool, "alpha"], "left").withColumns({"matched": matched, "error": error})
+    # Once Spark knows the size of the answers it broadcasts them if it can, and the requests are not shuffled.
+    return requests.join(scratch_table(answers.select(*question, "matched", *WINNER, "error")), question)
 
 
 def recommend_point_in_time(requests: DataFrame, txns: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:

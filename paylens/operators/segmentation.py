@@ -18,18 +18,29 @@ SCALED_FEATURES = ("z_recency", "z_frequency", "z_monetary", "z_dispute_rate")
 NOISE_PERSONA = "Outliers & Noise"
 
 
+def _commonest(value: str, rows: str) -> Column:
+    """Aggregate over counted values: the non-null one with the most ``rows``, the smallest on ties."""
+    candidate = F.when(F.col(value).isNotNull(), F.struct((-F.col(rows)).alias("rarity"), value))
+    return or_unknown(F.min(candidate)[value])
+
+
 def rfm_profiles(txns: DataFrame, entity: str = "merchant_id") -> DataFrame:
     """One profile per merchant, owner or card. Recency counts whole days back from the table's last payment."""
+    sums = {
+        "frequency": F.count("*"),
+        "monetary": total("transaction_amount"),
+        "total_msc": total("msc"),
+        "dispute_count": F.count("dispute_id"),
+    }
     return (
         txns.dropna(subset=[entity])
+        .groupBy(entity, F.col("department").alias("line"))
+        .agg(F.max("transaction_time").alias("latest"), *[figure.alias(name) for name, figure in sums.items()])
         .groupBy(entity)
         .agg(
-            F.max("transaction_time").alias("last_txn_date"),
-            F.count("*").alias("frequency"),
-            total("transaction_amount").alias("monetary"),
-            total("msc").alias("total_msc"),
-            F.count("dispute_id").alias("dispute_count"),
-            or_unknown(F.mode("department", deterministic=True)).alias("primary_department"),
+            F.max("latest").alias("last_txn_date"),
+            _commonest("line", "frequency").alias("primary_department"),
+            *[F.sum(name).alias(name) for name in sums],
         )
         .select(
             entity,
@@ -86,11 +97,13 @@ def cluster_centroids(clustered: DataFrame) -> DataFrame:
     """Per cluster, noise left out: its size, unscaled means and commonest department."""
     return (
         clustered.where(F.col("cluster") != NOISE)
+        .groupBy("cluster", "primary_department")
+        .agg(F.count("*").alias("rows"), *[F.sum(name).alias(name) for name in RFM_METRICS])
         .groupBy("cluster")
         .agg(
-            F.count("*").alias("members"),
-            *[F.avg(name).alias(name) for name in RFM_METRICS],
-            F.mode("primary_department", deterministic=True).alias("primary_department"),
+            F.sum("rows").alias("members"),
+            *[(F.sum(name) / F.sum("rows")).alias(name) for name in RFM_METRICS],
+            _commonest("primary_department", "rows").alias("primary_department"),
         )
     )
 

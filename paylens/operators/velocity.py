@@ -19,13 +19,16 @@ def with_trailing_count(
 
     Every row needs a time. Of payments with the same time, only those with a smaller ``id`` count.
     The result is the difference of two growing frames, "so far" minus "too old", so a burst costs linear
-    time where a sliding frame would cost quadratic. Pass an :func:`event_sample` if there is one, to save a scan.
+    time where a sliding frame would cost quadratic.
+
+    If ``txns`` is costly to compute, pass the :func:`event_sample` of the table that it was derived from.
     """
     span = seconds * MICROS_PER_SECOND
-    blocks = (sample or event_sample(txns, key)).blocks([key], EVENT_ORDER)
+    sample = sample or event_sample(txns, key)
+    blocks = sample.blocks([key], EVENT_ORDER)
     rows = blocks.assign(with_event_order(txns)).withColumns({"_weight": F.lit(1), "_is_payment": F.lit(True)})
     if blocks.cuts:
-        rows = rows.unionByName(_overhang(rows, blocks, span), allowMissingColumns=True)
+        rows = rows.unionByName(_overhang(blocks.assign(sample.source), blocks, span), allowMissingColumns=True)
 
     block = Window.partitionBy(key, BLOCK)
     so_far = block.orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from paylens.functions.payments import payment_day
 from paylens.functions.times import day_start
 from paylens.operators.feature_views import VIEWS, FeatureView, merchant_health
-from paylens.session import checkpoint
 from paylens.sources.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from paylens.sources.storage import KeyedTable, empty_frame, read_table, replace_partitions
+from paylens.sources.storage import KeyedTable, read_table, replace_partitions
 
 _ONLINE = schema_of(
     view_name=TEXT,
@@ -51,7 +50,7 @@ class FeatureStore:
         """Push both views for the days from ``start`` until before ``end``, reading no more than these need."""
         if end:
             txns = txns.where(F.col("transaction_time") < day_start(F.lit(end)))
-        self.push({view: checkpoint(view.compute_since(txns, start)) for view in VIEWS})
+        self.push({view: view.compute_since(txns, start) for view in VIEWS})
 
     def push(self, rows: dict[FeatureView, DataFrame], rewrite: bool = True) -> None:
         """Upsert feature rows by view and entity. An older row never replaces a newer one.
@@ -59,14 +58,11 @@ class FeatureStore:
         Equal stamps are decided by ``received_at``, then ``id``, where the rows have them.
         """
         named = [
-            frame.withColumnRenamed(view.entity, "entity").withColumn("view_name", F.lit(view.name))
+            frame.withColumnRenamed(view.entity, "entity").withColumn("view_name", F.lit(view.name)).to(_ONLINE)
             for view, frame in rows.items()
         ]
-        changes = reduce(
-            lambda a, b: a.unionByName(b, allowMissingColumns=True), named, empty_frame(self.spark, _ONLINE)
-        )
         shard = F.concat_ws("-", "view_name", F.pmod(F.xxhash64("entity"), F.lit(self.shards)))
-        self._online.upsert(changes.withColumn("shard", shard), rewrite)
+        self._online.upsert(reduce(DataFrame.unionByName, named).withColumn("shard", shard), rewrite)
 
     def read_online(self, now: Column) -> DataFrame:
         """The newest row per view and entity; ``is_live`` says whether it is still valid at ``now``."""

@@ -56,6 +56,6 @@ def pooled_backtest(
     train_mean = train.agg(F.avg("y")).first()[0]
     if train_mean is None:
         return holdout.limit(0).withColumns({"train_mean": F.lit(0.0), model.name: F.lit(0.0)})
-    fitted = model.fit(train, tuple(keys))
+    fitted = model.fit(train, keys)
     fitted.save(output)
     return fitted.predict(holdout.withColumn("train_mean", F.lit(train_mean)))

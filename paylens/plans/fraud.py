@@ -15,7 +15,7 @@ from paylens.operators.alerts import SNAPSHOT_COLUMNS, AlertTemplates, raise_ale
 from paylens.operators.anomaly import DAILY_NODE_TABLE, ForestModel, IsolationForest, score_daily, training_days
 from paylens.operators.chronology import is_among_first, take_earliest, warmup_size
 from paylens.operators.fraud import FEATURES, fraud_features, score_payments
-from paylens.session import checkpoint
+from paylens.session import scratch_table
 from paylens.sources.storage import append_missing, publish, publish_json, read_table
 from paylens.sources.transactions import load_transactions
 
@@ -40,7 +40,7 @@ def score_after_warmup(
 
     Features are derived before the split, so the scored payments remember the warm-up.
     """
-    featured = checkpoint(fraud_features(txns, keep=["status", *keep]))
+    featured = scratch_table(fraud_features(txns, keep=["status", *keep]))
     if featured.isEmpty():
         return None, score_payments(featured)
     is_warmup = is_among_first(featured, warmup_size)
@@ -90,13 +90,13 @@ def publish_rule_alerts(txns: DataFrame, output: str, templates: AlertTemplates
 
 def train_fraud_model(txns: DataFrame, output: str, forest: IsolationForest = FRAUD_FOREST) -> DataFrame:
     """Train on the whole history and store the model in ``output``; returns its node table."""
-    model = forest.fit(checkpoint(fraud_features(txns, keep=()).drop("transaction_time")))
+    model = forest.fit(scratch_table(fraud_features(txns, keep=()).drop("transaction_time")))
     return model.save(txns.sparkSession, output)
 
 
 def daily_features(txns: DataFrame) -> DataFrame:
     """The rows that :class:`DailyModels` trains on and scores: ``id``, ``ds`` and the features."""
-    return checkpoint(fraud_features(txns, keep=()).select("id", payment_day(), *FEATURES))
+    return scratch_table(fraud_features(txns, keep=()).select("id", payment_day(), *FEATURES))
 
 
 @dataclass(frozen=True)
@@ -129,6 +129,6 @@ class DailyModels:
 def retrain_daily(txns: DataFrame, output: str, forest: IsolationForest = FRAUD_FOREST) -> DataFrame:
     """Score every day's payments with that day's model; a restart keeps the models already in ``output``."""
     rows, models = daily_features(txns), DailyModels(txns.sparkSession, output, forest)
-    days = checkpoint(training_days(rows).where(F.col("day_rows") > 0))
+    days = scratch_table(training_days(rows).where(F.col("day_rows") > 0))
     models.train(rows, days)
     return models.score(rows, days)

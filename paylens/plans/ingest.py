@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.errors import InputError
+from paylens.files import exists
 from paylens.functions.times import utc_day
 from paylens.session import cached
 from paylens.sources.dumps import FULL_LAYOUT, accepted_records, parse_dump_lines, read_dump_files, rejected_lines
 from paylens.sources.messages import parse_messages, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, FLAG, LONG, TEXT, TRANSACTIONS, schema_of
-from paylens.sources.storage import KeyedTable, append_missing, exists, read_table
+from paylens.sources.storage import KeyedTable, append_missing, read_table
 
 _LINE_KEY = ("dump_file", "line_id")
 

@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.files import exists, touch
 from paylens.functions.times import day_start
 from paylens.operators.daily_series import forecast_features
 from paylens.operators.drift import BASELINE_DAYS, drift_report
@@ -19,7 +20,7 @@ from paylens.operators.forecasting import SNAPSHOT_DAYS
 from paylens.plans.forecast import publish_forecast
 from paylens.plans.segmentation import publish_segments
 from paylens.session import concurrently
-from paylens.sources.storage import exists, publish, touch
+from paylens.sources.storage import publish
 
 logger = logging.getLogger(__name__)
 

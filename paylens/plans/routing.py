@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.errors import NotFittedError
+from paylens.files import exists
 from paylens.operators.routing import DEFAULT_ALPHA, ROUTE, recommend, route_tallies, summed_tallies, with_rates
 from paylens.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from paylens.sources.storage import KeyedTable, exists, publish
+from paylens.sources.storage import KeyedTable, publish
 
 _STORED = schema_of(
     **dict.fromkeys(ROUTE, TEXT), total_txns=LONG, success_count=LONG, msc_count=LONG, msc_sum=DOUBLE, source=TEXT

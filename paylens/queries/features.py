@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.payments import payment_day
-from paylens.functions.times import day_start
+from paylens.functions.payments import latest_time, payment_day
+from paylens.functions.times import day_start, seconds_after
 from paylens.operators.feature_views import MERCHANT_HEALTH, PAN_VELOCITY, FeatureView
 from paylens.plans.feature_store import FeatureStore
 from paylens.session import scratch_folder
@@ -35,7 +35,7 @@ def card_velocity_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _nightly_run_after(day: Column) -> Column:
-    return day_start(F.date_add(day, 1)) + F.make_dt_interval(mins=F.lit(5))
+    return seconds_after(day_start(F.date_add(day, 1)), 5 * 60)
 
 
 def feature_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,9 @@ def feature_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
     store.materialize(txns, end=last_day)
     store.materialize(txns, start=last_day)
     return store.read_online(_nightly_run_after(F.lit(last_day))).drop("received_at", "id")
+
+
+def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant health that could be served at the moment of the last payment: newest and unexpired."""
+    txns = read_payments(spark, data_dir)
+    return MERCHANT_HEALTH.snapshot(txns, latest_time(txns))

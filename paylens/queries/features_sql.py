@@ -1,6 +1,6 @@
 """The results of :mod:`paylens.queries.features` in DuckDB SQL."""
 
-from paylens.queries.shared_sql import PAYMENTS
+from paylens.queries.shared_sql import LATEST_TIME, PAYMENTS
 
 _VIEWS = f"""{PAYMENTS},
 health AS (
@@ -44,3 +44,8 @@ newest AS (
 SELECT * EXCLUDE (lifetime),
     event_timestamp + to_seconds(lifetime) >= (SELECT max(ds) + 1 + INTERVAL 5 MINUTE FROM timed) AS is_live
 FROM newest"""
+
+SERVABLE_MERCHANT_HEALTH = f"""
+WITH {_VIEWS}
+SELECT * EXCLUDE (ds) FROM health WHERE event_timestamp BETWEEN {LATEST_TIME} - INTERVAL 86400 SECOND AND {LATEST_TIME}
+QUALIFY row_number() OVER (PARTITION BY merchant ORDER BY ds DESC) = 1"""

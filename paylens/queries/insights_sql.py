@@ -7,7 +7,8 @@ INSIGHT_FIGURES = f"""
 SELECT 'churn' AS insight, 'all' AS item, 'churn_rate' AS metric, churn_rate AS metric_value, direction AS label
 FROM ({CHURN_RATE})
 UNION ALL
-SELECT 'geography', terminal_id, unnest(['volume', 'value', 'deviation_pct']), unnest([volume, value, deviation_pct]), NULL
+SELECT 'geography', terminal_id, unnest(['volume', 'value', 'deviation_pct']),
+    unnest([volume, value, deviation_pct]), NULL
 FROM ({TERMINAL_GEOGRAPHY})
 UNION ALL SELECT 'peak_times', hour::VARCHAR, 'txn_count', txn_count, NULL FROM ({PEAK_TIMES})
 UNION ALL SELECT 'arpu', 'all', 'arpu', arpu, NULL FROM ({REVENUE_PER_USER})

@@ -62,6 +62,12 @@ def owner_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("terminal_owner", "month", "ref_count", "cur_count", "ks")
 
 
+def owner_drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terminal owners' amounts, statuses or departments changed between the halves of the history."""
+    txns = read_payments(spark, data_dir)
+    return drift.grouped_drift_tests(txns, ~chronology.is_among_first(txns, chronology.half_size), "terminal_owner")
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly chain for the last day of the history: one row per task, with the rows it wrote."""
     txns = read_payments(spark, data_dir)

@@ -42,7 +42,8 @@ CHRONOLOGICAL_SPLIT = f"""
 WITH {_NUMBERED}
 SELECT id, position,
     CASE WHEN transaction_time IS NULL THEN NULL
-        WHEN position <= greatest(50, count(transaction_time) OVER () // 5) THEN 'warmup' ELSE 'scored' END AS fraud_split,
+        WHEN position <= greatest(50, count(transaction_time) OVER () // 5) THEN 'warmup'
+        ELSE 'scored' END AS fraud_split,
     CASE WHEN position <= count(*) OVER () // 2 THEN 'reference' ELSE 'current' END AS drift_split
 FROM numbered"""
 
@@ -53,7 +54,8 @@ def _amount_measures(key: str) -> str:
 steps AS (
     SELECT *, lead(value) OVER rising - value AS width,
         abs(count(*) FILTER (is_current) OVER rising / nullif(count(*) FILTER (is_current) OVER whole, 0)
-            - count(*) FILTER (NOT is_current) OVER rising / nullif(count(*) FILTER (NOT is_current) OVER whole, 0)) AS gap
+            - count(*) FILTER (NOT is_current) OVER rising / nullif(count(*) FILTER (NOT is_current) OVER whole, 0)
+        ) AS gap
     FROM amounts WINDOW whole AS (PARTITION BY {key}), rising AS (PARTITION BY {key} ORDER BY value)),
 amount_measures AS (
     SELECT {key}, count(*) FILTER (NOT is_current) AS ref_count, count(*) FILTER (is_current) AS cur_count,
@@ -99,6 +101,15 @@ report AS (
 SELECT *, (count(*) FILTER (drifted) OVER ())::INTEGER AS drifted_columns, drifted_columns / 4 AS drift_share
 FROM report"""
 
+OWNER_DRIFT = f"""
+WITH {_NUMBERED},
+sided AS (SELECT *, position > count(*) OVER () // 2 AS is_current FROM numbered QUALIFY terminal_owner IS NOT NULL),
+amounts AS (UNPIVOT sided ON transaction_amount INTO NAME column_name VALUE value),
+labels AS (UNPIVOT sided ON status, department INTO NAME column_name VALUE value),
+{_amount_measures("terminal_owner, column_name")}, {_category_measures("terminal_owner, column_name")}
+SELECT terminal_owner, column_name, ref_count, cur_count, distance
+FROM (FROM amount_measures UNION ALL BY NAME FROM category_measures) WHERE ref_count > 0 AND cur_count > 0"""
+
 _WEEKS = f"""{PAYMENTS},
 sided AS (
     SELECT * REPLACE (ds + ahead::INTEGER AS ds), ahead = 0 AS is_current

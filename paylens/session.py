@@ -13,6 +13,8 @@ from typing import NamedTuple, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from paylens.files import temporary_folder
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -35,7 +37,7 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-BLOCK_ROWS = Setting("spark.paylens.blockRows", 500_000)
+BLOCK_ROWS = Setting("spark.paylens.blockRows", 1_000_000)
 CELL_POINTS = Setting("spark.paylens.cellPoints", 4_096)
 TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
 
@@ -78,9 +80,10 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
     Loops need the latter. A checkpoint keeps its size estimate, which every further join multiplies.
     """
-    path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path = temporary_folder(spark, shared_folder(spark))
+    frame.write.parquet(path, mode="append")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.errors import InputError
+from paylens.functions.binding import bind, spread_fields
 from paylens.functions.times import utc_day
 from paylens.operators.blocks import Blocks, with_running
 from paylens.session import checkpoint
@@ -18,8 +19,6 @@ FULL_LAYOUT = tuple(TRANSACTIONS.names)
 SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECTIONS = ("bad_shape", "bad_id", "bad_time")
 
-_OPTIONAL_DATES = ("settlement_date", "due_date")
-_AMOUNTS = ("transaction_amount", "amount_due_merchant", "msc")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -52,34 +51,38 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
     """
     if set(layout) - set(FULL_LAYOUT) or set(REQUIRED_COLUMNS) - set(layout):
         raise InputError(f"A layout consists of payment columns and includes {REQUIRED_COLUMNS}")
-    line, fields = F.col("line_text"), F.col("_fields")
-    # Spark's CSV reader forgives stray quotes and wrong field counts, so the shape is checked first.
-    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    record = F.when(is_well_formed, F.from_csv(line, schema_of(**dict.fromkeys(layout, TEXT)).toDDL(), CSV_DIALECT))
-    # Generating the record keeps later filters from parsing the line again for each field they test.
-    typed = lines.withColumn("_fields", F.explode(F.array(record))).withColumns(
-        {
-            f.name: parse_field(fields[f.name], f.name) if f.name in layout else F.lit(None).cast(f.dataType)
-            for f in TRANSACTIONS
-        }
-    )
-
-    def is_lost(name: str) -> Column:
-        return is_stated(fields[name]) & F.col(name).isNull()
+    line = F.col("line_text")
 
-    def count_lost(names: Sequence[str]) -> Column:
-        return sum((is_lost(name).cast("int") for name in names if name in layout), F.lit(0))
+    def typed(fields: Column) -> Column:
+        values = [
+            (parse_field(fields[f.name], f.name) if f.name in layout else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in TRANSACTIONS
+        ]
+        return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
+
+    def judged(record: Column) -> Column:
+        def lost(*names: str) -> Column:
+            is_lost = [record["typed"][n].isNull() & is_stated(record["raw"][n]) for n in names if n in layout]
+            return sum((flag.cast("int") for flag in is_lost), F.lit(0))
+
+        outcome = (
+            F.when(line.rlike(rf'\A(?:\z|("?){layout[0]}\1(?:,|\z))'), SKIPPED)
+            .when(record["raw"].isNull(), "bad_shape")
+            .when(record["typed"]["id"].isNull(), "bad_id")
+            .when(lost("transaction_time") > 0, "bad_time")
+            .otherwise(ACCEPTED)
+        )
+        return (
+            record["typed"]
+            .withField("outcome", outcome)
+            .withField("coerced_dates", lost("settlement_date", "due_date"))
+            .withField("coerced_amounts", lost("transaction_amount", "amount_due_merchant", "msc"))
+        )
 
-    outcome = (
-        F.when(line.rlike(rf'\A(?:\z|("?){layout[0]}\1(?:,|\z))'), SKIPPED)
-        .when(fields.isNull(), "bad_shape")
-        .when(F.col("id").isNull(), "bad_id")
-        .when(is_lost("transaction_time"), "bad_time")
-        .otherwise(ACCEPTED)
-    )
-    return typed.withColumns(
-        {"outcome": outcome, "coerced_dates": count_lost(_OPTIONAL_DATES), "coerced_amounts": count_lost(_AMOUNTS)}
-    ).drop("_fields")
+    # Spark's CSV reader forgives stray quotes and wrong field counts, so the shape is checked first.
+    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
+    fields = F.from_csv(line, schema_of(**dict.fromkeys(layout, TEXT)).toDDL(), CSV_DIALECT)
+    return lines.select("*", spread_fields(bind(F.when(is_well_formed, fields), typed, judged)))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

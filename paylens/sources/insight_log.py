@@ -7,21 +7,22 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from paylens.functions.json_text import as_text, parse_object, parse_object_array
+from paylens.functions.json_text import parse_object, parse_object_array
 from paylens.functions.numbers import parse_number
 from paylens.functions.times import parse_time
 from paylens.operators.blocks import with_position
-from paylens.session import checkpoint
-from paylens.sources.schemas import INSIGHT_LOG, LONG, TEXT, schema_of
-from paylens.sources.storage import append, append_missing, exists, read_table
+from paylens.sources.schemas import INSIGHT_LOG, LONG, TEXT, TIME, schema_of
+from paylens.sources.storage import append_missing, read_table, replace_partitions
 
 FRAUD_ANOMALY, CHURN_ALERT = "FRAUD_ANOMALY", "CHURN_ALERT"
 
-# What an entry was made from: the kind of source, its id and a place in it. No source is logged twice.
-_SOURCE = schema_of(origin=TEXT, source_id=LONG, source_position=IntegerType())
-_STORED = StructType([*INSIGHT_LOG, *_SOURCE])
+# What an entry was made from: an id, the kind of thing that it names, and a place within that thing.
+_SOURCE = schema_of(source_id=LONG, origin=TEXT, source_position=IntegerType())
+_STORED = StructType([*INSIGHT_LOG, *_SOURCE, StructField("appended_at", TIME)])
+_APPEND_ORDER = ("appended_at", "entry_id", *_SOURCE.names)
+_PARTITIONS = ("type", "batch")
 
 
 def new_entries(
@@ -45,7 +46,7 @@ def new_entries(
 
 @dataclass(frozen=True)
 class InsightLog:
-    """A Parquet table partitioned by type, in which ``entry_id`` gives the order of appending."""
+    """A Parquet table partitioned by type. No source is logged twice, and a failed write raises."""
 
     spark: SparkSession
     path: str
@@ -55,30 +56,25 @@ class InsightLog:
         return read_table(self.spark, self.path, _STORED)
 
     def adopt(self, old_log: DataFrame) -> None:
-        """Start this log from the entries of another one, keeping their ids."""
+        """Take over another log's entries. They keep their ``entry_id`` and come before all appended ones."""
         source = {"origin": F.lit("old"), "source_id": F.col("entry_id"), "source_position": F.lit(1)}
-        append_missing(_with_partition(old_log.withColumns(source)), self.path, _SOURCE.names, ["type"])
+        append_missing(_filed(old_log.withColumns(source), None), self.path, _SOURCE.names, _PARTITIONS)
 
     def append(self, entries: DataFrame) -> None:
-        """Append the entries whose source is not logged yet. Old files stay as they are; errors propagate."""
-        entries, last_id = checkpoint(entries), F.lit(0)
-        if exists(self.spark, self.path):
-            stored = self.read()
-            # The id range lets Parquet statistics skip most of a long log.
-            low, high = entries.agg(F.min("source_id"), F.max("source_id")).first()
-            if low is None:
-                return
-            entries = entries.join(stored.where(F.col("source_id").between(low, high)), _SOURCE.names, "anti")
-            last_id = stored.agg(F.zeroifnull(F.max("entry_id"))).scalar()
-        numbered = with_position(entries, _SOURCE.names).withColumn("entry_id", F.col("position") + last_id)
-        append(_with_partition(numbered), self.path, ["type"])
-
-
-def _with_partition(entries: DataFrame) -> DataFrame:
+        """Append the entries whose source is not logged yet, leaving the old files as they are."""
+        append_missing(_filed(entries, datetime.now(timezone.utc)), self.path, _SOURCE.names, _PARTITIONS)
+
+    def append_batch(self, entries: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch of the log's one stream without reading the log. A replay replaces its own files."""
+        replace_partitions(_filed(entries, datetime.now(timezone.utc), f"live-{batch_id}"), self.path, _PARTITIONS)
+
+
+def _filed(entries: DataFrame, appended_at: datetime | None, batch: str = "main") -> DataFrame:
     """Folder names cannot hold every text, so the type itself also stays in the files."""
     kind = F.col("insight_type")
     folder = F.when(kind.rlike(r"\A\w{1,64}\z"), kind).otherwise("OTHER")
-    return entries.select(*_STORED.names, folder.alias("type"))
+    stamped = entries.withColumn("appended_at", F.lit(appended_at).cast(TIME))
+    return stamped.to(_STORED).withColumns({"type": folder, "batch": F.lit(batch)})
 
 
 def review_page(log: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ def review_page(log: DataFrame) -> DataFrame:
     texts = ("transaction_id", "merchant_id", "title")
     fields = F.col("_fields")
     return (
-        with_position(log.select(*INSIGHT_LOG.names), ["entry_id"])
+        with_position(log.to(_STORED), _APPEND_ORDER)
         .withColumn("_fields", parse_object(F.col("payload"), [*texts, "transaction_amount"]))
         .select(
             "entry_id",
@@ -95,8 +91,8 @@ def review_page(log: DataFrame) -> DataFrame:
             "logged_at",
             "payload",
             fields.isNotNull().alias("payload_ok"),
-            *[as_text(fields[name]).alias(name) for name in texts],
-            parse_number(as_text(fields["transaction_amount"])).alias("transaction_amount"),
+            *[fields[name].alias(name) for name in texts],
+            parse_number(fields["transaction_amount"]).alias("transaction_amount"),
         )
     )
 

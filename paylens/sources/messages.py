@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.functions.binding import bind, spread_fields
 from paylens.functions.json_text import as_text, parse_object
 from paylens.sources.schemas import MESSAGE_PAYLOAD, MESSAGES
 from paylens.sources.transactions import parse_as
@@ -16,22 +17,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is valid if it is one JSON object with a readable time and an amount that is missing or
     readable. Other unreadable numbers become null, and unknown fields are ignored.
     """
-    fields = F.col("_fields")
-    # Generating the object keeps later filters from parsing the payload again for each field they test.
-    parsed = F.explode(F.array(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names)))
-    texts = {name: as_text(fields[name]) for name in MESSAGE_PAYLOAD.names}
+    parsed = bind(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names, codes=["status"]), _typed, _judged)
+    return messages.select("*", spread_fields(parsed))
+
+
+def _typed(fields: Column) -> Column:
+    values = [parse_as(as_text(fields[f.name]), f.dataType).alias(f.name) for f in MESSAGE_PAYLOAD]
+    return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
+
+
+def _judged(message: Column) -> Column:
+    raw, typed = message["raw"], message["typed"]
     reason = (
-        F.when(fields.isNull(), "bad_json")
-        .when(texts["transaction_time"].isNull(), "no_time")
-        .when(F.col("transaction_time").isNull(), "bad_time")
-        .when(texts["transaction_amount"].isNotNull() & F.col("transaction_amount").isNull(), "bad_amount")
-    )
-    return (
-        messages.withColumn("_fields", parsed)
-        .withColumns({f.name: parse_as(texts[f.name], f.dataType) for f in MESSAGE_PAYLOAD})
-        .withColumn("reject_reason", reason)
-        .drop("_fields")
+        F.when(raw.isNull(), "bad_json")
+        .when(raw["transaction_time"].isNull(), "no_time")
+        .when(typed["transaction_time"].isNull(), "bad_time")
+        .when(typed["transaction_amount"].isNull() & raw["transaction_amount"].isNotNull(), "bad_amount")
     )
+    return typed.withField("reject_reason", reason)
 
 
 def is_valid() -> Column:

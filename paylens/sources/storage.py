@@ -12,33 +12,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paylens.files import exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on any file system that Spark can reach."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
-
-
-def pinned_number(spark: SparkSession, path: str, first_value: int) -> int:
-    """A number that must not change between runs: the first run notes it at ``path``, later ones read it."""
-    file_system, location = _locate(spark, path)
-    if noted := file_system.exists(location) and list(file_system.listStatus(location)):
-        return int(noted[0].getPath().getName())
-    touch(spark, f"{path}/{first_value}")
-    return first_value
+from paylens.session import checkpoint
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -85,9 +61,15 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Append the rows whose ``keys`` the table lacks: a rerun adds only what a failed run left out."""
+    """Append the rows whose ``keys`` the table lacks: a rerun adds only what a failed run left out.
+
+    Put first a key that rises over time. Its range lets Parquet statistics skip the rest of a long table.
+    """
     if exists(rows.sparkSession, path):
-        rows = rows.join(read_table(rows.sparkSession, path, rows.schema).select(*keys), list(keys), "anti")
+        rows = checkpoint(rows)
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored = read_table(rows.sparkSession, path, rows.schema).where(F.col(keys[0]).between(low, high))
+        rows = rows.join(stored, list(keys), "anti")
     append(rows, path, partition_by)
 
 
@@ -108,18 +90,20 @@ class KeyedTable:
     sticky: tuple[str, ...] = ()
 
     def upsert(self, changes: DataFrame, rewrite: bool = True) -> None:
-        """Merge ``changes``, which is read twice, into the table.
+        """Merge ``changes`` into the table.
 
         With ``rewrite``, the partitions that have changes are merged and staged in full before they replace
         the old ones, and a replacement that was cut short is completed by the next call. Without it the changes
         are only filed beside the old rows. That costs no more than their own size and suits frequent small
         batches: :meth:`read` hides what they supersede, and the next rewrite drops it.
         """
-        changes = changes.select(*self.schema.names)
+        changes = self._newest(changes.select(*self.schema.names))
         self._apply_staged()
         if not (rewrite and exists(self.spark, self.path)):
-            append(self._newest(changes), self.path, [self.partition])
-        elif touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
+            append(changes, self.path, [self.partition])
+            return
+        changes = checkpoint(changes)
+        if touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
             stored = self.read_files().where(F.col(self.partition).isin(touched))
             publish(self._newest(stored.unionByName(changes)), f"{self.path}/_staged", "rows")
             self._apply_staged()

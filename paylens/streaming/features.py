@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from paylens.files import pinned_number
 from paylens.functions.payments import amount_or_zero, or_unknown, pan_prefix, scheme_mismatch
 from paylens.functions.times import MICROS_PER_SECOND
 from paylens.kernels import ledger
@@ -32,7 +33,6 @@ from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
 from paylens.operators.percentile import percentile_of
 from paylens.operators.velocity import WINDOW_SECONDS
 from paylens.sources.messages import is_valid
-from paylens.sources.storage import pinned_number
 from paylens.streaming.feed import LATE_SECONDS, is_late
 
 _WINDOW_MICROS = WINDOW_SECONDS * MICROS_PER_SECOND

@@ -68,7 +68,8 @@ def replay(
 ) -> None:
     """Feed stored messages through a streaming job in arrival order, as for a backfill.
 
-    They are delivered to ``inbox`` in slices of about ``batch_rows`` at most, and the job is stopped and resumed after each.
+    They are delivered to ``inbox`` in slices of at most about ``batch_rows``. The job is stopped after each
+    slice and resumed for the next.
     """
     spark = messages.sparkSession
     arrival = F.struct(F.unix_micros("received_at").alias("at"), "message_id")

@@ -15,7 +15,7 @@ from paylens.operators.anomaly import ForestModel, IsolationForest, training_day
 from paylens.operators.fraud import FEATURES, FraudRules, score_payments
 from paylens.plans.fraud import FRAUD_FOREST, DailyModels
 from paylens.plans.insights import fraud_entries
-from paylens.session import cached, concurrently
+from paylens.session import cached, concurrently, scratch_table
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.messages import is_valid, rejected_messages, valid_messages
 from paylens.streaming.features import LiveFeatures, assemble
@@ -60,7 +60,7 @@ class NightlyModel:
             # Message ids may repeat the ids of the history, and the training sample is drawn by id.
             live = read_batches(spark, self.folder, "live_features").withColumn("id", F.xxhash64("id", F.lit("live")))
             rows = live.unionByName(self.history)
-            models.train(rows, training_days(rows).where(F.col("ds").isin(new_days)))
+            models.train(rows, scratch_table(training_days(rows).where(F.col("ds").isin(new_days))))
         risks = models.score(arrivals, days).select(
             F.col("id").alias("message_id"), F.col("ds").alias("model_date"), "risk_score"
         )
@@ -86,7 +86,7 @@ def score_feed(
                 batch.sparkSession,
                 lambda: write_batch(rejected_messages(messages), output, "quarantine", batch_id),
                 lambda: write_batch(raise_alerts(scored, templates, key="message_id"), output, "alerts", batch_id),
-                lambda: log.append(fraud_entries(scored, "live", "message_id")),
+                lambda: log.append_batch(fraud_entries(scored, "live", "message_id"), batch_id),
             )
 
     return for_each_batch(features.track(unique_messages(feed), output), output, handle)

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from paylens.functions.numbers import total
-from paylens.operators.daily_series import daily_totals
+from paylens.functions.payments import payment_day
+from paylens.functions.times import day_start
+from paylens.operators.daily_series import daily_figures, daily_totals
 from paylens.operators.feature_views import PAN_VELOCITY
 from paylens.operators.fraud import VELOCITY
 from paylens.operators.routing import route_tallies
@@ -49,8 +51,8 @@ def land_feed(feed: DataFrame, output: str) -> DataStreamWriter:
 
 def landing_report(spark: SparkSession, output: str) -> DataFrame:
     """What :func:`land_feed` has stored, per day and for the quarantine, with late and early arrivals."""
-    days = read_table(spark, f"{output}/payments", _LAKE).groupBy(F.col("transaction_day").cast("string").alias("bucket"))
-    landed = days.agg(
+    payments = read_table(spark, f"{output}/payments", _LAKE)
+    landed = payments.groupBy(F.col("transaction_day").cast("string").alias("bucket")).agg(
         F.count("*").alias("messages"),
         total("transaction_amount").alias("total_amount"),
         F.count_if(is_late()).alias("late_messages"),
@@ -63,25 +65,23 @@ def landing_report(spark: SparkSession, output: str) -> DataFrame:
 def track_daily_revenue(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep the ``daily_revenue`` table current, correcting a past day whenever a late payment arrives.
 
-    An exact terminal count for arbitrarily late payments would need stream state that never expires. Each
-    batch files its totals per day and terminal instead, and only the days that it touches are summed again.
+    A stream cannot count distinct values, so each terminal's first payment of a day adds a marker row. A batch
+    costs only its own size. As payments may be late by any amount, one key per terminal and day stays in state.
     """
-    additive = [name for name in _DAILY_REVENUE.names if name not in ("ds", "unique_terminals")]
+    payments = valid_messages(unique_messages(feed)).drop("received_at")
+    markers = (
+        payments.select(day_start(payment_day()).alias("transaction_time"), F.col("terminal_id").alias("first_seen"))
+        .dropna()
+        .dropDuplicates()
+    )
+    terminals = F.count("first_seen")
+    figures = daily_figures() | {"txn_count": F.count("*") - terminals, "unique_terminals": terminals}
+    days = daily_totals(payments.unionByName(markers, allowMissingColumns=True), figures)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = daily_totals(batch, ["terminal_id"]).select("terminal_id", "ds", *additive)
-        with cached(partials):
-            days = [row.ds for row in partials.select("ds").distinct().collect()]
-            replace_partitions(partials.withColumn("batch", F.lit(batch_id)), f"{output}/terminal_days", ["ds", "batch"])
-        changed = (
-            read_table(batch.sparkSession, f"{output}/terminal_days", partials.schema)
-            .where(F.col("ds").isin(days))
-            .groupBy("ds")
-            .agg(F.count_distinct("terminal_id").alias("unique_terminals"), *[F.sum(c).alias(c) for c in additive])
-        )
-        replace_partitions(changed, f"{output}/daily_revenue", ["ds"])
+    def handle(changed_days: DataFrame, batch_id: int) -> None:
+        replace_partitions(changed_days, f"{output}/daily_revenue", ["ds"])
 
-    return for_each_batch(valid_messages(unique_messages(feed)), output, handle)
+    return for_each_batch(days, output, handle, "update")
 
 
 def read_daily_revenue(spark: SparkSession, output: str) -> DataFrame:
@@ -103,8 +103,7 @@ def track_card_velocity(feed: DataFrame, store: FeatureStore, rewrite_every: int
             F.col("message_id").alias("id"),
             F.col(VELOCITY).cast("double"),
         )
-        with cached(rows):
-            store.push({PAN_VELOCITY: rows}, rewrite=(batch_id + 1) % rewrite_every == 0)
+        store.push({PAN_VELOCITY: rows}, rewrite=(batch_id + 1) % rewrite_every == 0)
 
     used = unique_messages(feed).where(is_valid() & F.col("pan").isNotNull() & ~is_late())
     return for_each_batch(LiveFeatures(percentile=False).track(used, store.folder), store.folder, handle)
@@ -112,9 +111,5 @@ def track_card_velocity(feed: DataFrame, store: FeatureStore, rewrite_every: int
 
 def track_routes(feed: DataFrame, router: Router) -> DataStreamWriter:
     """Teach the router the outcomes of live payments. The stream's state is one row of totals per route."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            router.update_live(batch)
-
-    return for_each_batch(route_tallies(valid_messages(unique_messages(feed))), router.folder, handle, "update")
+    tallies = route_tallies(valid_messages(unique_messages(feed)))
+    return for_each_batch(tallies, router.folder, lambda changed, batch_id: router.update_live(changed), "update")

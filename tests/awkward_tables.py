@@ -95,7 +95,8 @@ def _payments(random: Random) -> list[dict]:
     rows = [payment() for _ in range(500)]
     rows += [payment() | {"pan": f"444444XX{n % 40}", "merchant_id": f"R{n % 50}"} for n in range(100)]
     rows += [payment() | {"pan": "555555XX05", "scheme": random.choice(["VISA", None])} for _ in range(11)]
-    rows += [payment() | dict.fromkeys(["pan", "merchant_id", "terminal_owner"], "untimed") | {"transaction_time": None}]
+    never_timed = dict.fromkeys(["pan", "merchant_id", "terminal_owner"], "untimed")
+    rows += [payment() | never_timed | {"transaction_time": None}]
     rows += [payment() | {"transaction_time": at(60), "pan": "111111XX01", "merchant_id": "HOT"}] * 300
     return [row | {"id": number} for row, number in zip(rows, random.sample(range(-200, 2_000), len(rows)))]
 
@@ -164,7 +165,9 @@ def _lookups(random: Random) -> list[dict]:
             "lookup_id": number,
             "merchant": random.choice([*_TEXT_VALUES["merchant_id"], "nobody"]),
             "cardholder": random.choice([*_TEXT_VALUES["pan"], "nobody"]),
-            "event_timestamp": _moment(random) + timedelta(hours=random.choice([0, 1, 24, 48])) if number % 20 else None,
+            "event_timestamp": (
+                _moment(random) + timedelta(hours=random.choice([0, 1, 24, 48])) if number % 20 else None
+            ),
         }
         for number in range(300)
     ]
@@ -181,14 +184,16 @@ def _log() -> list[dict]:
 
 
 def _archives() -> list[dict]:
-    entry = {"type": "CHURN_ALERT", "data": {"title": "é", "nested": {"x": [1, None]}}, "timestamp": "2025-01-02T03:04:05"}
+    data = {"title": "é", "nested": {"x": [1, None]}}
+    entry = {"type": "CHURN_ALERT", "data": data, "timestamp": "2025-01-02T03:04:05"}
     whole = json.dumps([entry, entry, {}, {"timestamp": "soon", "data": {"transaction_id": "TX9"}}], indent=4)
     texts = [whole, whole[:-2], whole + "]", "[]", "", json.dumps(entry), json.dumps([entry, 5]), json.dumps([entry])]
     return [{"archive_id": number, "file_text": text} for number, text in enumerate(texts)]
 
 
 def _templates() -> list[dict]:
-    pairs = [("VOLUME", category) for category in ("GENERAL", "TERMINALS", "CARDS", "CHANNELS")] + [("VALUE", "GENERAL")]
+    pairs = [("VOLUME", category) for category in ("GENERAL", "TERMINALS", "CARDS", "CHANNELS")]
+    pairs.append(("VALUE", "GENERAL"))
     return [
         {"alert_type": kind, "category": category, "prompt": f"{kind} {category}!", "description": category.lower()}
         for kind, category in pairs

@@ -29,7 +29,8 @@ def test_nineteen_of_twenty_settled_is_healthy(spark):
 
 
 @pytest.mark.parametrize(
-    "rate, benchmark, change", [(0.0, 0.05, "-100.0%"), (0.05625, 0.05, "+12.5%"), (0.05, 0.05, None), (0.1, 0, "+0.0%")]
+    "rate, benchmark, change",
+    [(0.0, 0.05, "-100.0%"), (0.05625, 0.05, "+12.5%"), (0.05, 0.05, None), (0.1, 0, "+0.0%")],
 )
 def test_the_churn_alert_reports_the_change_against_the_benchmark(spark, rate, benchmark, change):
     rates = frame(spark, [{"churn_rate": rate}], "cards long, churned long, churn_rate double")

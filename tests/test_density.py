@@ -14,7 +14,8 @@ AXES = ["x", "y", "z"]
 
 def blobs(seed: int) -> np.ndarray:
     random = np.random.default_rng(seed)
-    groups = [random.normal(random.uniform(-6, 6, 3), random.uniform(0.1, 1), (size, 3)) for size in (90, 60, 40, 25, 8)]
+    sizes = (90, 60, 40, 25, 8)
+    groups = [random.normal(random.uniform(-6, 6, 3), random.uniform(0.1, 1), (size, 3)) for size in sizes]
     return np.concatenate([*groups, random.uniform(-12, 12, (40, 3))])
 
 

@@ -3,9 +3,12 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from paylens.operators.drift import compare
+from paylens.operators.drift import compare, grouped_drift_tests
+from paylens.queries import monitoring, monitoring_sql
 from tests.builders import payments
+from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
 def report(spark, baseline: list[dict], current: list[dict]) -> dict:
@@ -26,9 +29,35 @@ def test_a_shift_and_a_swap_are_measured(spark):
 def test_an_empty_side_gives_no_measure_and_no_drift(spark):
     columns = report(spark, [{"transaction_amount": 1}], [{"status": "200"}])
     assert len(columns) == 4
-    assert {(row.ks, row.chi_square, row.distance, row.drifted) for row in columns.values()} == {(None, None, None, False)}
+    for row in columns.values():
+        assert (row.ks, row.chi_square, row.distance, row.drifted) == (None, None, None, False)
 
 
 def test_a_constant_baseline_keeps_the_distance_finite(spark):
     columns = report(spark, [{"transaction_amount": 0.1}] * 3, [{"transaction_amount": 1.1}])
     assert columns["transaction_amount"].distance == pytest.approx(1_000)
+
+
+def test_the_size_of_the_baseline_picks_the_method(spark):
+    rows = [
+        {"merchant_id": str(size), "is_bespoke": later, "transaction_amount": n + later * size, "status": str(later)}
+        for size in (2, 20, 1_001)
+        for later in (False, True)
+        for n in range(size)
+    ]
+    verdicts = grouped_drift_tests(payments(spark, rows), F.col("is_bespoke"), "merchant_id").collect()
+    amounts = {row.ref_count: row for row in verdicts if row.column_name == "transaction_amount"}
+    assert (amounts[2].p_value, amounts[2].drifted) == (pytest.approx(1 / 3), False)
+    assert (amounts[20].method, amounts[20].drifted) == ("kolmogorov_smirnov", True)
+    assert (amounts[1_001].method, amounts[1_001].p_value, amounts[1_001].drifted) == ("wasserstein", None, True)
+    assert {row.method for row in verdicts if row.column_name == "status"} == {"chi_square", "jensen_shannon"}
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_owner_drift_tests_measure_what_sql_does(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    tested = monitoring.owner_drift_tests(spark, folder).toArrow()
+    expected = run_sql(monitoring_sql.OWNER_DRIFT, folder)
+    assert_same_rows(tested.select(expected.column_names), expected)
+    rows = to_pandas(tested)
+    assert rows["p_value"].between(0, 1).equals(rows["ref_count"] <= 1_000)

@@ -5,7 +5,18 @@ import inspect
 import pytest
 
 from paylens.errors import NotFittedError
-from paylens.queries import business, features, forecast, fraud, ingest, insights, live, monitoring, routing, segmentation
+from paylens.queries import (
+    business,
+    features,
+    forecast,
+    fraud,
+    ingest,
+    insights,
+    live,
+    monitoring,
+    routing,
+    segmentation,
+)
 from tests.awkward_tables import write_tables
 
 QUERIES = [

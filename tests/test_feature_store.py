@@ -42,6 +42,7 @@ def test_a_rewrite_drops_the_rows_that_cheap_pushes_superseded(spark, output):
 
 
 def test_a_snapshot_holds_what_was_live_at_that_moment(spark):
-    rows = [{"pan": pan, "transaction_time": at(second)} for pan, second in [("a", 0), ("b", 1), ("b", 3_602), ("c", 3_602)]]
-    snapshot = PAN_VELOCITY.snapshot(PAN_VELOCITY.compute(payments(spark, rows)), F.lit(at(3_601)))
+    uses = [("a", 0), ("b", 1), ("b", 3_602), ("c", 3_602)]
+    rows = [{"pan": pan, "transaction_time": at(second)} for pan, second in uses]
+    snapshot = PAN_VELOCITY.snapshot(payments(spark, rows), F.lit(at(3_601)))
     assert column(snapshot, "id") == [2]

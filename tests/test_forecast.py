@@ -52,7 +52,8 @@ def test_tomorrow_gets_its_own_calendar_and_lags(spark):
 
 
 def test_error_measures_treat_days_without_revenue_apart(spark):
-    rows = [{"y": y, "guess": guess, "train_mean": 0, "is_holdout": True} for y, guess in [(0, 10), (100, 110), (200, 180)]]
+    days = [(0, 10), (100, 110), (200, 180)]
+    rows = [{"y": y, "guess": guess, "train_mean": 0, "is_holdout": True} for y, guess in days]
     predicted = frame(spark, rows, "y double, guess double, train_mean double, is_holdout boolean")
     errors = forecast_errors(predicted, ["guess"]).first()
     assert (errors.mape, errors.rmse, errors.wape) == pytest.approx((0.1, 14.142, 0.13333), rel=1e-4)

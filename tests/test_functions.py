@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from paylens.functions.json_text import parse_object, parse_object_array, text_field
+from paylens.functions.json_text import as_text, parse_object, parse_object_array, text_field
 from paylens.functions.numbers import parse_number, plain_decimal, signed_percent
 from paylens.functions.times import parse_time
 from tests.builders import frame
@@ -57,11 +57,16 @@ def test_an_object_must_be_the_whole_text(spark):
 
 
 def test_fields_are_read_as_text(spark):
-    expected = {'{"a":200}': "200", '{"a":200.0}': "200", '{"a":"200.0"}': "200.0", '{"a":"\\u00e9"}': "é"}
+    expected = {'{"a":200}': "200", '{"a":"\\u00e9"}': "é"}
     expected |= {'{"a":""}': "", '{"a":null}': None, '{"A":"x"}': None, '{"b":{"a":1}}': None}
     assert evaluate(spark, text_field("x", "a"), expected) == expected
 
 
+def test_a_code_given_as_a_whole_number_becomes_its_digits(spark):
+    expected = {'{"a":200}': "200", '{"a":200.0}': "200", '{"a":"200.0"}': "200.0", '{"a":null}': None}
+    assert evaluate(spark, as_text(parse_object(F.col("x"), ["a"], codes=["a"])["a"]), expected) == expected
+
+
 def test_an_array_must_hold_only_objects(spark):
     expected = {"[]": 0, "[{},{}]": 2, "[{},1]": None, "[{},null]": None, "[{}": None, "{}": None, "[{}] []": None}
     assert evaluate(spark, F.array_size(parse_object_array(F.col("x"))), expected) == expected

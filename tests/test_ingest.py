@@ -36,7 +36,8 @@ def test_the_loader_fills_absent_columns_and_keeps_extra_ones(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", "note,id,transaction_amount,transaction_time,status", "hi,1,oops,,200.0")
     loaded = load_transactions(spark, path)
     assert loaded.columns == [*TRANSACTIONS.names, "note"]
-    assert {name: value for name, value in loaded.first().asDict().items() if value} == {"id": 1, "status": "200", "note": "hi"}
+    stated = {name: value for name, value in loaded.first().asDict().items() if value is not None}
+    assert stated == {"id": 1, "status": "200", "note": "hi"}
 
 
 def test_the_loader_is_strict_about_event_times_only_on_request(spark, tmp_path):

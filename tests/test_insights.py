@@ -55,7 +55,7 @@ def test_a_missing_log_has_the_usual_columns(spark, data_dir, tmp_path):
 def test_a_run_adds_its_flags_and_churn_alert_to_the_old_entries(spark, request, tables):
     folder = request.getfixturevalue(tables)
     log, origin = insights.insight_log_append(spark, folder), F.col("origin")
-    old = log.where(origin == "old").select(F.col("source_id").alias("entry_id"), "insight_type", "payload", "logged_at")
+    old = log.where(origin == "old").drop("origin", "trigger_reason").withColumnRenamed("source_id", "entry_id")
     assert_same_rows(old, read_input(spark, folder, "insight_log"))
     assert_same_rows(
         log.where(origin == "fraud").select("source_id", "trigger_reason"),
@@ -106,6 +106,7 @@ def test_reports_land_in_folders_of_their_own(spark, awkward_dir, tmp_path, outp
     run_drift_check(spark, input_path(awkward_dir, "card_txns"), output)
     written = {path.parent.name: path.suffix for path in Path(output).glob("*/part-*")}
     as_json = ["churn", "geography", "peak_times", "arpu", "settlement", "columns", "summary"]
-    assert written == dict.fromkeys(as_json, ".json") | dict.fromkeys(["profile", "amount_histogram", "top_owners"], ".parquet")
+    as_parquet = ["profile", "amount_histogram", "top_owners"]
+    assert written == dict.fromkeys(as_json, ".json") | dict.fromkeys(as_parquet, ".parquet")
     assert column(log.read(), "insight_type", "entry_id") == ["CHURN_ALERT"]
     assert spark.read.json(f"{output}/summary").first().checked_columns == 4

@@ -1,5 +1,7 @@
 """The task-side helpers against their definitions. These tests need no Spark."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,6 +14,7 @@ from paylens.kernels.excess_of_mass import select_clusters
 from paylens.kernels.geometry import spanning_tree
 from paylens.kernels.isolation import LEAF, expected_depth, grow_trees, make_scorer
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
+from paylens.kernels.significance import chi_square_p_value, ks_p_value
 from tests.brute_force import brute_force_clusters
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -125,3 +128,20 @@ def test_cluster_selection_equals_brute_force_where_links_tie(spots, size):
     labels = dict(select_clusters(links, dict.fromkeys(range(len(points)), 1), size))
     numbers = {label: number for number, label in enumerate(dict.fromkeys(labels[point] for point in sorted(labels)))}
     assert [numbers.get(labels.get(point), -1) for point in range(len(points))] == expected.tolist()
+
+
+@pytest.mark.parametrize("first, second", [(1, 1), (3, 7), (6, 6), (8, 5)])
+def test_the_small_sample_ks_test_equals_a_count_of_all_interleavings(first, second):
+    def gap(places: tuple[int, ...]) -> float:
+        return np.abs(np.where(np.isin(np.arange(first + second), places), 1 / first, -1 / second).cumsum()).max()
+
+    gaps = np.array([gap(places) for places in combinations(range(first + second), first)])
+    for observed in [0, *np.unique(gaps)]:
+        assert ks_p_value(observed, first, second) == pytest.approx((gaps >= observed - 1e-9).mean())
+
+
+def test_tail_probabilities_match_the_textbook_critical_values():
+    for size in (1_000, 50_000):
+        assert ks_p_value(1.358 * np.sqrt(2 / size), size, size) == pytest.approx(0.05, abs=0.002)
+    for degrees, critical in [(1, 3.841), (2, 5.991), (5, 11.070), (100, 124.342), (2_000, 2_105.154)]:
+        assert chi_square_p_value(critical, degrees) == pytest.approx(0.05, abs=1e-4)

@@ -46,6 +46,7 @@ STATED_IN_SQL = {
     features.merchant_health_asof: features_sql.MERCHANT_HEALTH_LOOKUPS,
     features.card_velocity_asof: features_sql.CARD_VELOCITY_LOOKUPS,
     features.feature_store_update: features_sql.ONLINE_FEATURES,
+    features.latest_features: features_sql.SERVABLE_MERCHANT_HEALTH,
     forecast.daily_forecast_features: forecast_sql.DAILY_FEATURES,
     forecast.owner_forecast_features: forecast_sql.OWNER_FEATURES,
     forecast.daily_feature_correlation: forecast_sql.FEATURE_CORRELATIONS,

@@ -84,9 +84,19 @@ def test_box_plots(spark, folder, merchants):
     def box(cluster: int, metric: str, values: pd.Series) -> dict:
         q1, median, q3 = values.quantile([0.25, 0.5, 0.75])
         inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
-        sizes = {"members": len(values), "cluster_count": merchants["cluster"].max() + 1, "outliers": len(values) - len(inside)}
-        figures = {"mean": values.mean(), "q1": q1, "median": median, "q3": q3}
-        return {"cluster": cluster, "metric": metric, "whisker_low": inside.min(), "whisker_high": inside.max()} | sizes | figures
+        return {
+            "cluster": cluster,
+            "metric": metric,
+            "members": len(values),
+            "cluster_count": merchants["cluster"].max() + 1,
+            "mean": values.mean(),
+            "q1": q1,
+            "median": median,
+            "q3": q3,
+            "whisker_low": inside.min(),
+            "whisker_high": inside.max(),
+            "outliers": len(values) - len(inside),
+        }
 
     boxes = [box(number, metric, group[metric]) for number, group in merchants.groupby("cluster") for metric in METRICS]
     assert_matches(segmentation.merchant_segment_profiles(spark, folder), pd.DataFrame(boxes), "cluster", "metric")

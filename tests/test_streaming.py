@@ -149,6 +149,7 @@ def test_nightly_models_take_over_without_disturbing_the_features(spark, awkward
     assert len(sizes) > 2 and sizes[-1] > sizes[0]
     last_day = models.agg(F.max("ds")).first()[0]
     newest = ForestModel.from_table(models.where(F.col("ds") == last_day))
-    rows = to_pandas(at_once.select("received_at", "model_date", (F.col("risk_score") == newest.risk()).alias("agrees")))
+    agrees = (F.col("risk_score") == newest.risk()).alias("agrees")
+    rows = to_pandas(at_once.select("received_at", "model_date", agrees))
     assert rows["model_date"].equals(rows["received_at"].dt.date)
     assert rows["agrees"].equals(rows["model_date"] == last_day)
