@@ -53,7 +53,10 @@ def _live(spark: SparkSession, options: Options) -> None:
 
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     """Forecast tomorrow's revenue."""
-    return forecast.run_revenue_forecast(spark, options.input, options.output, options.backtest).select("narrative")
+    outlook = forecast.run_revenue_forecast(spark, options.input, options.output, options.backtest)
+    if options.backtest:
+        spark.read.json(f"{options.output}/backtest").show()
+    return outlook.select("narrative")
 
 
 def _segment(spark: SparkSession, options: Options) -> DataFrame:

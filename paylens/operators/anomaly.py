@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from paylens.errors import NotFittedError
 from paylens.functions.times import each_later_day
 from paylens.kernels.isolation import grow_trees, make_scorer
-from paylens.session import BLOCK_ROWS, group_for_compute
+from paylens.session import BLOCK_ROWS, fetch_sample, group_for_compute
 from paylens.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from paylens.sources.storage import publish, read_table
 
@@ -114,7 +114,7 @@ class IsolationForest:
         train_rows = rows.count()
         if not train_rows:
             raise NotFittedError("There are no rows to train the anomaly model on")
-        pool = self._drawn(rows).where(F.col("draw") < self._pool_size / train_rows).toArrow().to_pandas()
+        pool = fetch_sample(self._drawn(rows).where(F.col("draw") < self._pool_size / train_rows)).to_pandas()
         model = ForestModel(self._grow(self._points(pool)), train_rows, threshold=float("nan"))
         scores = rows.select(model.anomaly_score().alias("score"))
         return replace(model, threshold=_score_quantile(scores, 1 - self.contamination))

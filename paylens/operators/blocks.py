@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paylens.kernels.counting import group_starts
-from paylens.session import BLOCK_ROWS
+from paylens.session import BLOCK_ROWS, fetch_sample
 
 BLOCK = "_block"
 
@@ -111,7 +111,8 @@ class Sample:
             return cls(source, row_count)
         blocks = min(shares * _BLOCKS_PER_SHARE, MAX_BLOCKS, row_count)
         stride = min(_SAMPLES_PER_BLOCK, row_count // blocks)
-        return cls(source, row_count, stride, source.sample(fraction=stride * blocks / row_count, seed=0).toArrow())
+        drawn = fetch_sample(source.sample(fraction=stride * blocks / row_count, seed=0))
+        return cls(source, row_count, stride, drawn)
 
     def blocks(self, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         """Cut each large key after every ``stride``-th of its sampled rows."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.payments import is_timed
 from paylens.operators.blocks import Blocks, Sample, nth_place, with_position
+from paylens.session import BLOCK_ROWS
 
 AT = "_at"
 EVENT_ORDER = (AT, "id")
@@ -18,8 +20,6 @@ LONG_MAX = 2**63 - 1
 MIN_WARMUP_ROWS = 50
 WARMUP_DIVISOR = 5
 
-_TOP_K_ROWS = 10_000
-
 
 def event_micros() -> Column:
     """The event time as a number that sorts missing times last."""
@@ -50,7 +50,7 @@ def half_size(rows: int) -> int:
 def is_among_first(txns: DataFrame, size: Callable[[int], int]) -> Column:
     """A condition that holds for the first ``size(row count)`` payments in event order.
 
-    Only the last of them is looked up, so splitting a table this way does not shuffle it.
+    Only the last of them is looked up, so splitting a table this way is a filter that reaches the scan.
     """
     places = txns.select(event_micros().alias(AT), "id")
     blocks = Blocks.plan(places, [], EVENT_ORDER)
@@ -58,7 +58,11 @@ def is_among_first(txns: DataFrame, size: Callable[[int], int]) -> Column:
     if not 0 < wanted < blocks.row_count:
         return F.lit(wanted > 0)
     last_time, last_id = nth_place(places, blocks, wanted)
-    return (event_micros() < last_time) | ((event_micros() == last_time) & (F.col("id") <= last_id))
+    wins_tie = F.col("id") <= last_id
+    if last_time == LONG_MAX:
+        return is_timed() | wins_tie
+    time, cut = F.col("transaction_time"), F.timestamp_micros(F.lit(last_time))
+    return is_timed() & (time <= cut) & ((time < cut) | wins_tie)
 
 
 def with_event_position(txns: DataFrame) -> DataFrame:
@@ -73,7 +77,9 @@ def take_earliest(txns: DataFrame, limit: int | None) -> DataFrame:
 
 def rank_earliest(txns: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` payments with their ``position``; 0 or None keeps them all."""
-    if not limit or limit > _TOP_K_ROWS:
+    # Spark's top-k sends `limit` rows from every partition to one task, which only a modest table can afford.
+    task_rows = BLOCK_ROWS.of(txns.sparkSession)
+    if not limit or limit * math.ceil(txns.count() / task_rows) > task_rows:
         return with_event_position(take_earliest(txns, limit))
     order = [F.col("transaction_time").asc_nulls_last(), F.col("id")]
     position = F.row_number().over(Window.orderBy(*order)).cast("long")

@@ -84,8 +84,9 @@ def forecast_features(
     daily aggregate a series has one row per calendar day, so even the busiest key makes a small window.
     """
     totals = daily_totals(txns.dropna(subset=[*keys, "transaction_time"]), daily_figures(target), keys)
-    series = fill_gaps(totals, keys, utc_day(latest_time(txns)) if last_day is None else last_day)
-    return with_lags(with_calendar(series), keys)
+    if last_day is None:
+        last_day = utc_day(latest_time(txns)) if keys else F.col("ds")
+    return with_lags(with_calendar(fill_gaps(totals, keys, last_day)), keys)
 
 
 def with_holdout(series: DataFrame, keys: Sequence[str] = (), holdout_days: int | None = None) -> DataFrame:

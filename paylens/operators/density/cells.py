@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paylens.kernels.geometry import SLACK, box_gap
-from paylens.session import CELL_POINTS
+from paylens.session import CELL_POINTS, fetch_sample
 
 # Bounds the sample and the table of cell outlines that every task gets. Larger inputs get larger cells.
 MAX_CELLS = 16_384
@@ -33,7 +33,7 @@ def cell_of(points: DataFrame, point_count: int) -> Column | None:
     if point_count <= per_cell:
         return None
     leaf_size = min(_SAMPLES_PER_CELL, per_cell)
-    sample = points.select("place").sample(fraction=leaf_size / per_cell, seed=0).toArrow()["place"]
+    sample = fetch_sample(points.select("place").sample(fraction=leaf_size / per_cell, seed=0))["place"]
     if len(sample) <= leaf_size:
         return None
     axes, cuts, children = _split_space(np.array(sample.to_pylist()), leaf_size)

@@ -88,17 +88,19 @@ def forecast_errors(predicted: DataFrame, models: Sequence[str], keys: Sequence[
     )
 
 
-def lag_baseline_errors(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The held-out errors of simply repeating the revenue of 1, 3 or 7 days before.
+def rmse_if_any_revenue() -> Column:
+    """For reports: a series without held-out revenue had nothing to forecast, so its ``rmse`` is 0 like ``mape``."""
+    return F.when(F.col("revenue_days") > 0, F.col("rmse")).otherwise(0.0)
 
-    A series without any held-out revenue has nothing to forecast, and its ``rmse`` is 0 like its ``mape``.
-    """
+
+def lag_baseline_errors(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The held-out errors of simply repeating the revenue of 1, 3 or 7 days before."""
     split = _with_training_figures(with_holdout(series, keys), keys)
     return forecast_errors(split, LAG_FEATURES, keys).select(
         *keys,
         F.substring_index("model", "_", -1).cast("int").alias("lag_days"),
         "holdout_days",
-        F.when(F.col("revenue_days") > 0, F.col("rmse")).otherwise(0.0).alias("rmse"),
+        rmse_if_any_revenue().alias("rmse"),
         "mae",
         "mape",
         "wape",

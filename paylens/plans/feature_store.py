@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,10 +39,14 @@ class FeatureStore:
     folder: str
     shards: int = 4
 
-    def write_merchant_days(self, txns: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    def write_merchant_days(self, txns: DataFrame, days: Sequence[date] = ()) -> DataFrame:
         """Compute merchant health for all days, or replace only ``days``; returns the whole stored table."""
         path = f"{self.folder}/merchant_daily_stats"
-        stats = merchant_health(txns if days is None else txns.where(payment_day().isin(list(days))))
+        if days:
+            # Unlike the list of days, the range of times is pushed down to the scan.
+            span = [day_start(F.lit(day)) for day in (min(days), max(days) + timedelta(days=1))]
+            txns = txns.where(F.col("transaction_time").between(*span) & payment_day().isin(list(days)))
+        stats = merchant_health(txns)
         replace_partitions(stats, path, ["ds"])
         return read_table(self.spark, path, stats.schema)
 

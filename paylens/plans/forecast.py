@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,17 @@ from pyspark.sql import functions as F
 
 from paylens.operators.daily_series import forecast_features
 from paylens.operators.forecasters import Ensemble, PooledBoostedForecaster
-from paylens.operators.forecasting import fit_on_training_days, forecast_errors, next_day_forecast, split_series
-from paylens.session import checkpoint
+from paylens.operators.forecasting import (
+    fit_on_training_days,
+    forecast_errors,
+    next_day_forecast,
+    rmse_if_any_revenue,
+    split_series,
+)
+from paylens.session import checkpoint, concurrently
 from paylens.sources.storage import publish, publish_json
 from paylens.sources.transactions import load_transactions
 
-logger = logging.getLogger(__name__)
-
 
 def publish_forecast(
     series: DataFrame, output: str, keys: Sequence[str] = (), backtest: bool = False, model: Ensemble = Ensemble()
@@ -28,12 +31,16 @@ def publish_forecast(
     split = split_series(series, keys, holdout_days=1)
     fit_on_training_days(model, split, keys).save(f"{output}/models")
     fitted = model.load(series.sparkSession, f"{output}/models")
-    if backtest:
+
+    def write_forecast() -> DataFrame:
+        return publish(next_day_forecast(split, fitted, keys).drop("y", "is_holdout"), output, "forecast")
+
+    def write_errors() -> DataFrame:
         errors = forecast_errors(fitted.predict(split.where("is_holdout")), model.columns, keys)
-        rounded = {"mape": F.bround("mape", 4), "rmse": F.bround("rmse", 2)}
-        publish_json(errors.withColumns(rounded), output, "backtest")
-        logger.info("Wrote the errors on the held-out day to %s/backtest", output)
-    return publish(next_day_forecast(split, fitted, keys).drop("y", "is_holdout"), output, "forecast")
+        rounded = {"mape": F.bround("mape", 4), "rmse": F.bround(rmse_if_any_revenue(), 2)}
+        return publish_json(errors.withColumns(rounded), output, "backtest")
+
+    return concurrently(series.sparkSession, write_forecast, write_errors)[0] if backtest else write_forecast()
 
 
 def run_revenue_forecast(spark: SparkSession, input_path: str, output: str, backtest: bool = False) -> DataFrame:

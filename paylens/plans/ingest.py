@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.errors import InputError
-from paylens.files import exists
 from paylens.functions.times import utc_day
 from paylens.session import cached
 from paylens.sources.dumps import FULL_LAYOUT, accepted_records, parse_dump_lines, read_dump_files, rejected_lines
@@ -86,10 +85,7 @@ class PaymentHistory:
 
     def create(self, txns: DataFrame) -> None:
         """Store the starting history, unless that has been done."""
-        if not exists(self.spark, f"{self._table.path}/_SUCCESS"):
-            no_line = {"dump_date": DATE, "line_id": LONG, "dump_file": TEXT}
-            rows = txns.withColumns({name: F.lit(None).cast(kind) for name, kind in no_line.items()})
-            append_missing(self._stored_form(rows, is_original=True), self._table.path, ["id"], ["id_range"])
+        self._table.create(self._stored_form(txns, is_original=True))
 
     def merge(self, lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> None:
         """Upsert dump lines: per id the record of the latest night and line replaces the whole row.
@@ -121,5 +117,4 @@ class PaymentHistory:
 
     def _stored_form(self, rows: DataFrame, is_original: bool) -> DataFrame:
         id_range = F.pmod(F.floor(F.col("id") / self.ids_per_partition), F.lit(self.partitions))
-        stored = rows.withColumns({"is_original": F.lit(is_original), "id_range": id_range})
-        return stored.select(*self._table.schema.names)
+        return rows.withColumns({"is_original": F.lit(is_original), "id_range": id_range}).to(self._table.schema)

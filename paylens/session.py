@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
@@ -19,10 +20,15 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_MAX_FETCH_TASKS = 30_000
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,6 +43,7 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 BLOCK_ROWS = Setting("spark.paylens.blockRows", 1_000_000)
 CELL_POINTS = Setting("spark.paylens.cellPoints", 4_096)
 TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
@@ -48,6 +55,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting and put the old value back afterwards."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -95,6 +113,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fetch_sample(sample: DataFrame) -> pa.Table:
+    """Fetch a sample of bounded size. Each task's answer has an overhead, so their number is bounded too."""
+    return sample.coalesce(_MAX_FETCH_TASKS).toArrow()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that the tail of one does not leave the cluster idle.
 
@@ -111,5 +134,5 @@ def group_for_compute(frame: DataFrame, *keys: str) -> GroupedData:
     Adaptive execution would judge by size and merge them into one task; a stated partition count stops that.
     """
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, SHUFFLE_PARTITIONS.of(spark))
     return frame.repartition(tasks, *keys).groupBy(*keys)

@@ -12,8 +12,8 @@ from paylens.functions.binding import bind, spread_fields
 from paylens.functions.times import utc_day
 from paylens.operators.blocks import Blocks, with_running
 from paylens.session import checkpoint
-from paylens.sources.schemas import DUMP_LINES, TEXT, TRANSACTIONS, schema_of
-from paylens.sources.transactions import CSV_DIALECT, REQUIRED_COLUMNS, is_stated, parse_field
+from paylens.sources.schemas import DUMP_LINES, TRANSACTIONS
+from paylens.sources.transactions import REQUIRED_COLUMNS, is_stated, parse_field
 
 FULL_LAYOUT = tuple(TRANSACTIONS.names)
 SKIPPED, ACCEPTED = "skipped", "accepted"
@@ -79,10 +79,25 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
             .withField("coerced_amounts", lost("transaction_amount", "amount_due_merchant", "msc"))
         )
 
-    # Spark's CSV reader forgives stray quotes and wrong field counts, so the shape is checked first.
+    return lines.select("*", spread_fields(bind(_split(line, layout), typed, judged)))
+
+
+def _split(line: Column, layout: Sequence[str]) -> Column:
+    """The unquoted fields of a line as a struct; null unless it has exactly those of ``layout``, well formed.
+
+    Spark's own CSV reader will not do: it forgives stray quotes and wrong counts, and drops NUL characters.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    def named(texts: Column) -> Column:
+        return F.struct(*[F.get(texts, index).alias(name) for index, name in enumerate(layout)])
+
     is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    fields = F.from_csv(line, schema_of(**dict.fromkeys(layout, TEXT)).toDDL(), CSV_DIALECT)
-    return lines.select("*", spread_fields(bind(F.when(is_well_formed, fields), typed, judged)))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(is_well_formed, bind(F.transform(fields, unquoted), named))
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

@@ -5,16 +5,19 @@ Each table is expected to have one writer at a time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.files import exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
-from paylens.session import checkpoint
+from paylens.session import SHUFFLE_PARTITIONS, checkpoint
+
+_FIRST_STRIPES = 16
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,15 +32,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], is_laid_out: bool = False) -> DataFrameWriter:
     """Rebalancing gives each partition few files, yet splits a partition that is too large for one task."""
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    if partition_by and not is_laid_out:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.partitionBy(*partition_by)
+
 
+def _overwrite(writer: DataFrameWriter, path: str, partition_mode: str) -> None:
+    writer.option("partitionOverwriteMode", partition_mode).parquet(path, mode="overwrite")
 
-def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the job's table ``name`` in ``folder`` as a whole, and return it as read back."""
     path = f"{folder}/{name}"
-    _writer(rows, partition_by).parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -48,11 +57,14 @@ def publish_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write the partitions that ``rows`` has anew and leave all others alone."""
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], is_laid_out: bool = False) -> None:
+    """Write the partitions that ``rows`` has anew and leave all others alone.
+
+    ``is_laid_out`` says that the rows are already grouped by partition, which saves a shuffle.
+    """
     if not partition_by:
         raise ValueError("Name the partition columns; without them the whole table would be replaced")
-    _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    _overwrite(_writer(rows, partition_by, is_laid_out), path, "dynamic")
 
 
 def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -89,6 +101,15 @@ class KeyedTable:
     partition: str
     sticky: tuple[str, ...] = ()
 
+    def create(self, rows: DataFrame) -> None:
+        """Store the first rows, whose keys must be distinct, unless that has been done."""
+        if not exists(self.spark, f"{self.path}/_SUCCESS"):
+            # A stopped attempt may have left some of them.
+            missing = rows.select(*self.schema.names).join(self.read_files(), list(self.keys), "anti")
+            striped = missing.withColumn("_stripe", self._stripe(_FIRST_STRIPES))
+            laid_out = striped.hint("rebalance", self.partition, "_stripe").drop("_stripe")
+            laid_out.write.partitionBy(self.partition).parquet(self.path, mode="append")
+
     def upsert(self, changes: DataFrame, rewrite: bool = True) -> None:
         """Merge ``changes`` into the table.
 
@@ -104,8 +125,12 @@ class KeyedTable:
             return
         changes = checkpoint(changes)
         if touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
-            stored = self.read_files().where(F.col(self.partition).isin(touched))
-            publish(self._newest(stored.unionByName(changes)), f"{self.path}/_staged", "rows")
+            rows = self.read_files().where(F.col(self.partition).isin(touched)).unionByName(changes)
+            # One shuffle both brings a key's versions together and lays the rows out for writing.
+            stripe = self._stripe(math.ceil(2 * SHUFFLE_PARTITIONS.of(self.spark) / len(touched)))
+            laid_out = rows.withColumn("_stripe", stripe).repartition(self.partition, "_stripe")
+            merged = self._newest(laid_out, self.partition, "_stripe").drop("_stripe")
+            _overwrite(merged.write.partitionBy(self.partition), self._staged, "static")
             self._apply_staged()
 
     def read(self) -> DataFrame:
@@ -116,14 +141,21 @@ class KeyedTable:
         """All stored rows. If every upsert was a rewrite, this equals :meth:`read` and saves its shuffle."""
         return read_table(self.spark, self.path, self.schema)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        versions = Window.partitionBy(*self.keys)
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/_staged/rows"
+
+    def _stripe(self, stripes: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(stripes))
+
+    def _newest(self, rows: DataFrame, *laid_out_by: str) -> DataFrame:
+        versions = Window.partitionBy(*laid_out_by, *self.keys)
         rank = F.row_number().over(versions.orderBy(*map(F.desc, self.version)))
         ranked = rows.withColumns({name: F.max(name).over(versions) for name in self.sticky} | {"_rank": rank})
         return ranked.where(F.col("_rank") == 1).drop("_rank")
 
     def _apply_staged(self) -> None:
-        staged = f"{self.path}/_staged/rows"
-        if exists(self.spark, f"{staged}/_SUCCESS") and not exists(self.spark, f"{staged}/_APPLIED"):
-            replace_partitions(read_table(self.spark, staged, self.schema), self.path, [self.partition])
-            touch(self.spark, f"{staged}/_APPLIED")
+        if exists(self.spark, f"{self._staged}/_SUCCESS") and not exists(self.spark, f"{self._staged}/_APPLIED"):
+            staged = read_table(self.spark, self._staged, self.schema)
+            replace_partitions(staged, self.path, [self.partition], is_laid_out=True)
+            touch(self.spark, f"{self._staged}/_APPLIED")

@@ -32,6 +32,7 @@ from paylens.kernels import ledger
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
 from paylens.operators.percentile import percentile_of
 from paylens.operators.velocity import WINDOW_SECONDS
+from paylens.session import SHUFFLE_PARTITIONS
 from paylens.sources.messages import is_valid
 from paylens.streaming.feed import LATE_SECONDS, is_late
 
@@ -66,8 +67,7 @@ class LiveFeatures:
         The number of shards follows from the shuffle partitions at the first start and is kept in ``folder``.
         """
         spark = messages.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shards = pinned_number(spark, f"{folder}/_state_shards", _SHARDS_PER_PARTITION * partitions)
+        shards = pinned_number(spark, f"{folder}/_state_shards", _SHARDS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
         answers = (
             messages.where(is_valid())
             .select("message_id", "received_at", F.inline(F.array(*self._probes())))

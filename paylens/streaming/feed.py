@@ -8,28 +8,31 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paylens.functions.times import MICROS_PER_SECOND, micros_between
+from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, temporary_setting
 from paylens.sources.messages import parse_messages
 from paylens.sources.schemas import MESSAGES
 
 logger = logging.getLogger(__name__)
 
 LATE_SECONDS = 3_600
+BATCH_BYTES = 256 * 2**20
 
 # How far the transport may reorder messages against `received_at`, and how long copies are recognised.
 # This is about delivery only: a payment whose own time lies days back is never dropped.
 DELIVERY_SLACK = "1 hour"
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_SAMPLES_PER_SLICE = 100
 
 
-def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in ``inbox``, oldest first."""
+def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that land in ``inbox``, oldest first. A backlog is worked off in bounded batches."""
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
     return spark.readStream.schema(MESSAGES).options(**limit).parquet(inbox)
 
@@ -48,12 +51,8 @@ def is_late() -> Column:
 def drain(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run a job on all that has arrived, then stop. The next run resumes from its checkpoint."""
     # Expired state can wait for the next run; it needs no batch of its own at the end of this one.
-    setting = spark.conf.get(_IDLE_BATCHES)
-    spark.conf.set(_IDLE_BATCHES, "false")
-    try:
+    with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
         query = job.trigger(availableNow=True).start()
-    finally:
-        spark.conf.set(_IDLE_BATCHES, setting)
     query.awaitTermination()
     if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
         logger.error("Messages were delivered more than %s out of order and have been dropped", DELIVERY_SLACK)
@@ -66,26 +65,33 @@ def replay(
     min_batches: int = 3,
     batch_rows: int = 5_000_000,
 ) -> None:
-    """Feed stored messages through a streaming job in arrival order, as for a backfill.
+    """Feed stored messages through a streaming job in arrival order.
 
     They are delivered to ``inbox`` in slices of at most about ``batch_rows``. The job is stopped after each
     slice and resumed for the next.
     """
-    spark = messages.sparkSession
-    arrival = F.struct(F.unix_micros("received_at").alias("at"), "message_id")
-    row_count = messages.count()
-    slices = max(min_batches, math.ceil(row_count / batch_rows))
-    sample = messages.sample(fraction=min(1.0, 100 * slices / max(row_count, 1)), seed=0)
-    places = sorted(row[0] for row in sample.select(arrival).collect())
+    spark, row_count = messages.sparkSession, messages.count()
+    # Nothing merges a stream's small partitions at run time, so a small replay starts with no more than it needs.
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS.of(spark)))
+    partitions = min(SHUFFLE_PARTITIONS.of(spark), needed)
+    writer = None
+    for in_slice in _arrival_slices(messages, row_count, max(min_batches, math.ceil(row_count / batch_rows))):
+        messages.where(in_slice).select(*MESSAGES.names).write.parquet(inbox, mode="append")
+        with temporary_setting(spark, SHUFFLE_PARTITIONS.key, str(partitions)):
+            # The files of a slice are in no order among themselves, so they must be read as one batch.
+            writer = writer or job(read_feed(spark, inbox, max_bytes_per_batch=None))
+            drain(spark, writer)
+
+
+def _arrival_slices(messages: DataFrame, row_count: int, slices: int) -> list[Column]:
+    """Conditions that divide the messages into about equal stretches of the arrival order."""
+    sample = messages.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / max(row_count, 1)), seed=0)
+    places = sorted(sample.select(F.unix_micros("received_at"), "message_id").collect())
     cuts = sorted({places[len(places) * index // slices] for index in range(1, slices) if places})
 
-    def has_reached(cut: tuple[int, int]) -> Column:
-        moment = F.timestamp_micros(F.lit(cut[0]))
-        return (F.col("received_at") > moment) | ((F.col("received_at") == moment) & (F.col("message_id") >= cut[1]))
+    def has_reached(micros: int, message_id: int) -> Column:
+        received, moment = F.col("received_at"), F.timestamp_micros(F.lit(micros))
+        return (received > moment) | ((received == moment) & (F.col("message_id") >= message_id))
 
-    reached = [F.lit(True), *map(has_reached, cuts), F.lit(False)]
-    writer = None
-    for start, end in zip(reached, reached[1:]):
-        messages.where(start & ~end).select(*MESSAGES.names).write.parquet(inbox, mode="append")
-        writer = writer or job(read_feed(spark, inbox))
-        drain(spark, writer)
+    reached = [F.lit(True), *(has_reached(*cut) for cut in cuts), F.lit(False)]
+    return [start & ~end for start, end in pairwise(reached)]

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,5 +48,5 @@ def dump_line(**fields: str) -> str:
     return ",".join(fields.get(name, "") for name in TRANSACTIONS.names)
 
 
-def column(rows: DataFrame, name: str, order: str = "id") -> list:
+def column(rows: DataFrame, name: Column | str, order: str = "id") -> list:
     return [row[0] for row in rows.orderBy(order).select(name).collect()]

@@ -1,18 +1,19 @@
 """Loading files and keeping stored tables right through reruns and stops. All broken text is made up."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from paylens.errors import InputError
-from paylens.plans.ingest import PaymentHistory, ingest_dump_folder, ingest_messages
+from paylens.plans.ingest import PaymentHistory, ingest_dump_folder, ingest_dump_lines, ingest_messages
 from paylens.queries import ingest_sql
 from paylens.sources import storage
 from paylens.sources.catalog import read_input, read_payments
-from paylens.sources.dumps import FULL_LAYOUT
-from paylens.sources.schemas import TRANSACTIONS
+from paylens.sources.dumps import FULL_LAYOUT, parse_dump_lines
+from paylens.sources.schemas import DUMP_LINES, TRANSACTIONS
 from paylens.sources.transactions import CSV_DIALECT, NULL_WORDS, conform, load_transactions
 from tests.builders import at, column, dump_line, frame
 from tests.compare import assert_same_rows, run_sql
@@ -56,6 +57,22 @@ def test_typed_input_is_normalised_too(spark):
     assert typed.first() == (1, True, None, "200")
 
 
+def test_any_text_survives_being_quoted_in_a_dump_line(spark):
+    random = Random(0)
+    letters = ['"', ",", " ", "\\", "#", "'", "\t", "\n", "\r", "\0", "\ufeff", "\uffff", "a", "😀"]
+    texts = ["".join(random.choices(letters, k=random.randrange(1, 6))) for _ in range(3_000)] + ['x"' * 50_000]
+
+    def written(text: str, number: int) -> str:
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",') or number % 2 else text
+
+    lines = [
+        {"line_id": number, "line_text": dump_line(id="1", terminal_owner=written(text, number), is_bespoke="true")}
+        for number, text in enumerate(texts)
+    ]
+    parsed = parse_dump_lines(frame(spark, lines, DUMP_LINES)).where("is_bespoke")
+    assert dict(parsed.select("line_id", "terminal_owner").collect()) == dict(enumerate(texts))
+
+
 def test_a_dump_folder_can_be_ingested_again_as_it_grows(spark, tmp_path, output):
     header, folder = ",".join(FULL_LAYOUT), tmp_path / "dumps"
     good, bad = dump_line(id="1", transaction_time="2026-04-01"), dump_line(id="2", transaction_time="pending")
@@ -76,6 +93,13 @@ def test_a_dump_folder_can_be_ingested_again_as_it_grows(spark, tmp_path, output
     assert Path(output, "payments", "transaction_day=2026-04-01").is_dir()
 
 
+def test_the_first_and_last_readable_times_can_be_stored(spark, output):
+    times = ["0001-01-01", "1582-10-10 12:00:00", "9999-12-31 23:59:59"]
+    lines = [{"line_id": n, "line_text": dump_line(id="1", transaction_time=time)} for n, time in enumerate(times)]
+    stored = ingest_dump_lines(frame(spark, lines, DUMP_LINES), output).payments
+    assert column(stored, F.col("transaction_day").cast("string"), "line_id") == [time[:10] for time in times]
+
+
 def test_a_layout_may_lack_the_optional_dates(spark, tmp_path, output):
     layout = [name for name in FULL_LAYOUT if name not in ("settlement_date", "due_date")]
     write_lines(tmp_path / "dumps" / "a.csv", ",".join(layout), "7,TX7,2026-04-01,12.5" + "," * 15)
@@ -99,7 +123,7 @@ def test_merging_night_by_night_through_a_stop_equals_merging_at_once(spark, awk
     nights = [lines.where(F.col("dump_date") == at(days=night).date()) for night in range(3)]
     replace_partitions = storage.replace_partitions
 
-    def stop_with_rows_missing(rows, path, partition_by):
+    def stop_with_rows_missing(rows, path, partition_by, is_laid_out):
         replace_partitions(rows.limit(1), path, partition_by)
         raise OSError("stopped midway")
 

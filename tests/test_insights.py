@@ -33,11 +33,11 @@ def test_appending_keeps_order_old_files_and_one_entry_per_source(spark, output)
     log = InsightLog(spark, output)
     assert review_page(log.read()).isEmpty()
     log.append(notes(spark, 8, 9))
-    files = {path: path.stat().st_mtime_ns for path in Path(output, "type=NOTE").iterdir()}
+    files = {path: path.stat().st_mtime_ns for path in Path(output, "type=NOTE").rglob("*.parquet")}
     log.append(notes(spark, 1, 9))
     log.append(notes(spark, 1))
     assert column(review_page(log.read()), "title", "position") == ["8", "9", "1"]
-    assert all(path.stat().st_mtime_ns == stamp for path, stamp in files.items())
+    assert files and all(path.stat().st_mtime_ns == stamp for path, stamp in files.items())
 
 
 def test_a_failed_write_is_reported(spark, tmp_path):
