@@ -131,7 +131,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("paylens").setLevel(logging.INFO)
     try:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (InputError, NotFittedError) as error:
+    except (InputError, NotFittedError, FileExistsError) as error:
         raise SystemExit(f"paylens: {error}") from error
     if result is not None:
         result.show(25, truncate=False)

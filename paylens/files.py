@@ -24,6 +24,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that a job is about to write, and may write anew on a rerun.
+
+    A marker beside the table records that it is ours. Anything else of that name is refused, not replaced.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_{name}.paylens"
+    if not exists(spark, marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by paylens; choose another output folder")
+        touch(spark, marker)
+    return path
+
+
 def temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new folder with a random name in ``parent``. That folder is removed when the application ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paylens.functions.numbers import relative_change, total
 from paylens.functions.times import PERIODS, each_period, period_start, utc_day
 from paylens.operators.alerts import AlertTemplates, alert_category
-from paylens.operators.fraud import FraudRules, deviation_reason, join_reasons
+from paylens.operators.fraud import VALUE_DEVIATION, VOLUME_DEVIATION, FraudRules, deviation_reason, join_reasons
 
 # Keeps a swing of exactly the limit from firing through floating-point error.
 _MARGIN = 1e-9
@@ -42,39 +42,44 @@ def benchmark_deviations(
     )
 
 
-def deviation_alerts(
-    txns: DataFrame,
-    templates: AlertTemplates = AlertTemplates(),
-    period: str = "weekly",
-    limit: float = FraudRules.deviation,
-) -> DataFrame:
-    """The payments whose merchant swung beyond the limit in its last closed period, with reason and prompt.
+def with_deviations(txns: DataFrame, period: str = "weekly", limit: float = FraudRules.deviation) -> DataFrame:
+    """Give each payment the deviations of its merchant's last closed period, under the names the rules read.
 
     The running period is never used, because it would let later payments decide about earlier ones.
     """
     history = Window.partitionBy("merchant_id", "period").orderBy("period_start")
-    swings = (
-        benchmark_deviations(txns, [period], limit)
-        .withColumn("applies_to", F.lead("period_start").over(history))
-        .where(F.col("volume_anomaly") | F.col("value_anomaly"))
-    )
-    payments = txns.select(
-        "id",
+    closed = benchmark_deviations(txns, [period], limit).select(
         "merchant_id",
-        period_start(utc_day("transaction_time"), period).alias("applies_to"),
-        alert_category().alias("category"),
-    )
-    alert_type = F.when(F.col("volume_anomaly"), "VOLUME").otherwise("VALUE")
-    return payments.join(swings, ["merchant_id", "applies_to"]).select(
-        "id",
+        F.lead("period_start").over(history).alias("_period"),
         F.col("period_start").alias("benchmark_start"),
-        "vol_deviation",
-        "val_deviation",
-        join_reasons(
-            F.when(F.col("volume_anomaly"), deviation_reason("Volume", F.col("vol_deviation"))),
-            F.when(F.col("value_anomaly"), deviation_reason("Value", F.col("val_deviation"))),
-        ).alias("trigger_reason"),
-        alert_type.alias("alert_type"),
-        "category",
-        templates.lookup(alert_type, F.col("category"))["prompt"].alias("prompt"),
+        F.col("vol_deviation").alias(VOLUME_DEVIATION),
+        F.col("val_deviation").alias(VALUE_DEVIATION),
+        "volume_anomaly",
+        "value_anomaly",
+    )
+    payments = txns.withColumn("_period", period_start(utc_day("transaction_time"), period))
+    return payments.join(closed, ["merchant_id", "_period"], "left").drop("_period")
+
+
+def deviation_alerts(txns: DataFrame, templates: AlertTemplates = AlertTemplates(), **options) -> DataFrame:
+    """The payments for which :func:`with_deviations` finds an anomaly, with reason, alert type and prompt."""
+    by_volume, by_value = F.col("volume_anomaly"), F.col("value_anomaly")
+    reason = join_reasons(
+        F.when(by_volume, deviation_reason("Volume", F.col(VOLUME_DEVIATION))),
+        F.when(by_value, deviation_reason("Value", F.col(VALUE_DEVIATION))),
+    )
+    alert_type = F.when(by_volume, "VOLUME").otherwise("VALUE")
+    return (
+        with_deviations(txns, **options)
+        .where(by_volume | by_value)
+        .select(
+            "id",
+            "benchmark_start",
+            F.col(VOLUME_DEVIATION).alias("vol_deviation"),
+            F.col(VALUE_DEVIATION).alias("val_deviation"),
+            reason.alias("trigger_reason"),
+            alert_type.alias("alert_type"),
+            alert_category().alias("category"),
+            templates.lookup(alert_type, alert_category())["prompt"].alias("prompt"),
+        )
     )

@@ -6,6 +6,7 @@ the series, and each is fitted where it lands. One model over many series is a j
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from paylens.errors import NotFittedError
-from paylens.files import exists
+from paylens.files import claim, exists
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
 from paylens.operators.daily_series import FORECAST_FEATURES
@@ -31,7 +32,9 @@ from paylens.sources.storage import publish
 SEASONAL_REGRESSORS = ("education_txn_count", "foreign_card_count", "y_lag_1", "y_lag_7")
 
 _SERIES = "series"
-_POOLED_ROWS_PER_TASK = 40_000
+
+# Boosting runs hundreds of short stages, so the number of tasks grows only with the square root of the rows.
+_POOLED_ROWS_IN_ONE_TASK = 5_000
 
 # Sums of money differ in their last bits from run to run. Models see them rounded, so that fits do not.
 _DECIMALS = 6
@@ -187,7 +190,7 @@ class PooledBoostedForecaster:
         if not row_count:
             raise NotFittedError(f"There are no rows to train the {self.name} model on")
         # MLlib samples its split candidates by partition, so a fixed layout is what makes fits repeatable.
-        tasks = -(-row_count // _POOLED_ROWS_PER_TASK)
+        tasks = math.ceil(math.sqrt(row_count / _POOLED_ROWS_IN_ONE_TASK))
         laid_out = train.repartition(tasks, *keys, "ds").sortWithinPartitions(*keys, "ds")
         trees = GBTRegressor(
             featuresCol="_features",
@@ -210,7 +213,7 @@ class PooledBoostedForecaster:
 
     def save(self, folder: str) -> None:
         """Store the model in ``folder`` under its name."""
-        self._fitted_model().write().overwrite().save(f"{folder}/{self.name}")
+        self._fitted_model().write().overwrite().save(claim(SparkSession.active(), folder, self.name))
 
     def load(self, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` stored."""

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.files import claim
 from paylens.functions.payments import payment_day
 from paylens.functions.times import day_start
 from paylens.operators.feature_views import VIEWS, FeatureView, merchant_health
@@ -41,7 +42,7 @@ class FeatureStore:
 
     def write_merchant_days(self, txns: DataFrame, days: Sequence[date] = ()) -> DataFrame:
         """Compute merchant health for all days, or replace only ``days``; returns the whole stored table."""
-        path = f"{self.folder}/merchant_daily_stats"
+        path = claim(self.spark, self.folder, "merchant_daily_stats")
         if days:
             # Unlike the list of days, the range of times is pushed down to the scan.
             span = [day_start(F.lit(day)) for day in (min(days), max(days) + timedelta(days=1))]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from paylens.operators.anomaly import DAILY_NODE_TABLE, ForestModel, IsolationFo
 from paylens.operators.chronology import is_among_first, take_earliest, warmup_size
 from paylens.operators.fraud import FEATURES, fraud_features, score_payments
 from paylens.session import scratch_table
-from paylens.sources.storage import append_missing, publish, publish_json, read_table
+from paylens.sources.storage import append, append_missing, publish, publish_json, read_table
 from paylens.sources.transactions import load_transactions
 
 logger = logging.getLogger(__name__)
@@ -34,16 +34,20 @@ class FraudRun(NamedTuple):
 
 
 def score_after_warmup(
-    txns: DataFrame, forest: IsolationForest = FRAUD_FOREST, keep: Sequence[str] = ()
+    txns: DataFrame,
+    forest: IsolationForest = FRAUD_FOREST,
+    keep: Sequence[str] = (),
+    warmup: Callable[[int], int] = warmup_size,
 ) -> tuple[ForestModel | None, DataFrame]:
     """Train on the earliest payments and score all later ones. There is no model if there are no payments.
 
-    Features are derived before the split, so the scored payments remember the warm-up.
+    ``warmup`` says how many of all payments train. Features are derived before the split, so the scored
+    payments remember the warm-up.
     """
     featured = scratch_table(fraud_features(txns, keep=["status", *keep]))
     if featured.isEmpty():
         return None, score_payments(featured)
-    is_warmup = is_among_first(featured, warmup_size)
+    is_warmup = is_among_first(featured, warmup)
     model = forest.fit(featured.where(is_warmup))
     return model, score_payments(featured.where(~is_warmup), model.risk())
 
@@ -119,7 +123,7 @@ class DailyModels:
     def train(self, rows: DataFrame, days: DataFrame) -> None:
         """Add the models that are missing for these training days. A model is one file, so never partial."""
         models = self.forest.fit_daily(rows, self.untrained(days))
-        models.write.partitionBy("ds").parquet(f"{self.folder}/daily_forests", mode="append")
+        append(models, f"{self.folder}/daily_forests", ["ds"], is_laid_out=True)
 
     def score(self, rows: DataFrame, days: DataFrame) -> DataFrame:
         """Score each row with its day's model. ``days`` gives the ``day_rows`` of each ``ds``."""

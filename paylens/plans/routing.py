@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.errors import NotFittedError
-from paylens.files import exists
+from paylens.files import claim, exists
 from paylens.operators.routing import DEFAULT_ALPHA, ROUTE, recommend, route_tallies, summed_tallies, with_rates
 from paylens.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from paylens.sources.storage import KeyedTable, publish
 
+_TABLE = "routing_table"
 _STORED = schema_of(
     **dict.fromkeys(ROUTE, TEXT), total_txns=LONG, success_count=LONG, msc_count=LONG, msc_sum=DOUBLE, source=TEXT
 )
@@ -27,10 +28,11 @@ class Router:
 
     def train(self, txns: DataFrame) -> None:
         """Learn each route's success and cost from the payment history."""
-        publish(route_tallies(txns), self._table.path, "source=history")
+        publish(route_tallies(txns), self.folder, _TABLE, "source=history")
 
     def update_live(self, tallies: DataFrame) -> None:
         """Take in the live feed's running totals. They only grow, so a repeated update changes nothing."""
+        claim(self.spark, self.folder, _TABLE)
         self._table.upsert(tallies.withColumn("source", F.lit("live")))
 
     def stats(self) -> DataFrame:
@@ -47,7 +49,7 @@ class Router:
 
     @property
     def _table(self) -> KeyedTable:
-        path = f"{self.folder}/routing_table"
+        path = f"{self.folder}/{_TABLE}"
         return KeyedTable(self.spark, path, _STORED, (*ROUTE, "source"), ("total_txns",), "source")
 
 

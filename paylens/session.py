@@ -46,6 +46,7 @@ class Setting(NamedTuple):
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 BLOCK_ROWS = Setting("spark.paylens.blockRows", 1_000_000)
 CELL_POINTS = Setting("spark.paylens.cellPoints", 4_096)
+STATE_SHARDS = Setting("spark.paylens.stateShards", 4_096)
 TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
 
 
@@ -56,14 +57,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting and put the old value back afterwards."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change session settings and put the old state back afterwards."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

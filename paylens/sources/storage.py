@@ -6,6 +6,7 @@ Each table is expected to have one writer at a time.
 from __future__ import annotations
 
 import math
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,10 +14,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paylens.files import exists, touch
+from paylens.files import claim, exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
 from paylens.session import SHUFFLE_PARTITIONS, checkpoint
 
+# How many tasks at least may share a partition when a keyed table is first written.
 _FIRST_STRIPES = 16
 
 
@@ -43,16 +45,16 @@ def _overwrite(writer: DataFrameWriter, path: str, partition_mode: str) -> None:
     writer.option("partitionOverwriteMode", partition_mode).parquet(path, mode="overwrite")
 
 
-def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the job's table ``name`` in ``folder`` as a whole, and return it as read back."""
-    path = f"{folder}/{name}"
+def publish(rows: DataFrame, folder: str, name: str, partition: str | None = None) -> DataFrame:
+    """Write the job's table ``name`` in ``folder``, or one ``partition`` of it, and return that as read back."""
+    path = claim(rows.sparkSession, folder, name) + (f"/{partition}" if partition else "")
     rows.write.parquet(path, mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def publish_json(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the report ``name`` in ``folder`` as JSON records, and return it as read back."""
-    path = f"{folder}/{name}"
+    path = claim(rows.sparkSession, folder, name)
     rows.write.options(**JSON_OUTPUT).json(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
@@ -67,9 +69,11 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
     _overwrite(_writer(rows, partition_by, is_laid_out), path, "dynamic")
 
 
-def append(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_laid_out: bool = False) -> None:
     """Add files to a table without touching those it has."""
-    _writer(rows, partition_by).parquet(path, mode="append")
+    # Hadoop commits all that lies in the attempt's work folder, even what a killed run left there.
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    _writer(rows, partition_by, is_laid_out).options(**own_attempt).parquet(path, mode="append")
 
 
 def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
@@ -108,7 +112,7 @@ class KeyedTable:
             missing = rows.select(*self.schema.names).join(self.read_files(), list(self.keys), "anti")
             striped = missing.withColumn("_stripe", self._stripe(_FIRST_STRIPES))
             laid_out = striped.hint("rebalance", self.partition, "_stripe").drop("_stripe")
-            laid_out.write.partitionBy(self.partition).parquet(self.path, mode="append")
+            append(laid_out, self.path, [self.partition], is_laid_out=True)
 
     def upsert(self, changes: DataFrame, rewrite: bool = True) -> None:
         """Merge ``changes`` into the table.

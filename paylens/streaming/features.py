@@ -10,8 +10,8 @@ state, and the answers are added up per message:
 * ``sketch``: instead of the last two, a thinned summary of all of a merchant's amounts.
 
 A busy key's history is thereby spread over many cells. Cells are hashed into *shards*, the groups that Spark
-sees, because a call into Python costs milliseconds however few rows it carries. A shard gets its share of one
-micro-batch at a time, so the batch size bounds the work of a task.
+sees, because a call into Python costs milliseconds however few rows it carries. A batch rewrites only the
+shards that it touches, and each gets its share of one batch at a time, so the batch size bounds a task's work.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from paylens.kernels import ledger
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
 from paylens.operators.percentile import percentile_of
 from paylens.operators.velocity import WINDOW_SECONDS
-from paylens.session import SHUFFLE_PARTITIONS
+from paylens.session import STATE_SHARDS
 from paylens.sources.messages import is_valid
 from paylens.streaming.feed import LATE_SECONDS, is_late
 
@@ -40,7 +40,6 @@ _WINDOW_MICROS = WINDOW_SECONDS * MICROS_PER_SECOND
 _CELL_MICROS = 2 * _WINDOW_MICROS
 _MEMORY_MICROS = LATE_SECONDS * MICROS_PER_SECOND + _WINDOW_MICROS
 _BAND_WIDTH = 1_000.0
-_SHARDS_PER_PARTITION = 4
 
 
 def _probe(kind: str, cell: list[Column], value: Column, is_asked: bool = True) -> Column:
@@ -64,10 +63,10 @@ class LiveFeatures:
     def track(self, messages: DataFrame, folder: str) -> DataFrame:
         """A stream of the parsed ``messages`` and the answers to their probes, for :func:`assemble` to join up.
 
-        The number of shards follows from the shuffle partitions at the first start and is kept in ``folder``.
+        The number of shards is read from ``spark.paylens.stateShards`` at the first start and kept in ``folder``.
         """
         spark = messages.sparkSession
-        shards = pinned_number(spark, f"{folder}/_state_shards", _SHARDS_PER_PARTITION * SHUFFLE_PARTITIONS.of(spark))
+        shards = pinned_number(spark, f"{folder}/_state_shards", STATE_SHARDS.of(spark))
         answers = (
             messages.where(is_valid())
             .select("message_id", "received_at", F.inline(F.array(*self._probes())))

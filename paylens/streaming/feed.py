@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paylens.functions.times import MICROS_PER_SECOND, micros_between
-from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, temporary_setting
+from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, STATE_SHARDS, temporary_settings
 from paylens.sources.messages import parse_messages
 from paylens.sources.schemas import MESSAGES
 
@@ -29,6 +29,7 @@ BATCH_BYTES = 256 * 2**20
 DELIVERY_SLACK = "1 hour"
 
 _SAMPLES_PER_SLICE = 100
+_ROWS_PER_SHARD = 10_000
 
 
 def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
@@ -51,7 +52,7 @@ def is_late() -> Column:
 def drain(spark: SparkSession, job: DataStreamWriter) -> None:
     """Run a job on all that has arrived, then stop. The next run resumes from its checkpoint."""
     # Expired state can wait for the next run; it needs no batch of its own at the end of this one.
-    with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+    with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
         query = job.trigger(availableNow=True).start()
     query.awaitTermination()
     if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
@@ -71,13 +72,14 @@ def replay(
     slice and resumed for the next.
     """
     spark, row_count = messages.sparkSession, messages.count()
-    # Nothing merges a stream's small partitions at run time, so a small replay starts with no more than it needs.
+    # Nothing resizes a stream's state at run time, so it is laid out for the amount that is known to come.
     needed = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS.of(spark)))
     partitions = min(SHUFFLE_PARTITIONS.of(spark), needed)
+    layout = {SHUFFLE_PARTITIONS.key: partitions, STATE_SHARDS.key: max(4 * partitions, row_count // _ROWS_PER_SHARD)}
     writer = None
     for in_slice in _arrival_slices(messages, row_count, max(min_batches, math.ceil(row_count / batch_rows))):
         messages.where(in_slice).select(*MESSAGES.names).write.parquet(inbox, mode="append")
-        with temporary_setting(spark, SHUFFLE_PARTITIONS.key, str(partitions)):
+        with temporary_settings(spark, layout):
             # The files of a slice are in no order among themselves, so they must be read as one batch.
             writer = writer or job(read_feed(spark, inbox, max_bytes_per_batch=None))
             drain(spark, writer)

@@ -19,7 +19,7 @@ def for_each_batch(
 
 def write_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> DataFrame:
     """Write a batch's own partition of the table ``name``, and return it as read back."""
-    return publish(rows, f"{output}/{name}", f"batch={batch_id}")
+    return publish(rows, output, name, f"batch={batch_id}")
 
 
 def read_batches(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from paylens.files import claim
 from paylens.functions.numbers import total
 from paylens.functions.payments import payment_day
 from paylens.functions.times import day_start
@@ -44,7 +45,7 @@ def land_feed(feed: DataFrame, output: str) -> DataStreamWriter:
         with cached(batch):
             write_batch(rejected_messages(batch), output, "quarantine", batch_id)
             payments = with_transaction_day(valid_messages(batch)).withColumn("batch", F.lit(batch_id))
-            replace_partitions(payments, f"{output}/payments", ["transaction_day", "batch"])
+            replace_partitions(payments, claim(batch.sparkSession, output, "payments"), ["transaction_day", "batch"])
 
     return for_each_batch(unique_messages(feed), output, handle)
 
@@ -79,7 +80,7 @@ def track_daily_revenue(feed: DataFrame, output: str) -> DataStreamWriter:
     days = daily_totals(payments.unionByName(markers, allowMissingColumns=True), figures)
 
     def handle(changed_days: DataFrame, batch_id: int) -> None:
-        replace_partitions(changed_days, f"{output}/daily_revenue", ["ds"])
+        replace_partitions(changed_days, claim(changed_days.sparkSession, output, "daily_revenue"), ["ds"])
 
     return for_each_batch(days, output, handle, "update")
 

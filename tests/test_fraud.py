@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators.alerts import AlertTemplates, raise_alerts
+from paylens.operators.benchmarks import with_deviations
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY, fraud_features, score_payments
 from paylens.plans.fraud import publish_rule_alerts
 from paylens.queries import fraud, fraud_sql
@@ -61,6 +62,12 @@ def test_reasons_name_the_model_first_and_rules_leave_the_score_alone(spark):
     )
 
 
+def test_the_rules_read_the_deviations_of_the_last_closed_period(spark):
+    rows = [{"transaction_time": at(100 * n, days=day)} for n, day in enumerate([0, 1, 1, 5])]
+    txns = with_deviations(payments(spark, rows, merchant_id="M"), period="daily")
+    assert column(score_payments(fraud_features(txns)), "trigger_reason") == ["", "", "", "Volume Anomaly (+100.0%)"]
+
+
 def test_a_pair_without_a_template_takes_the_general_volume_wording(spark):
     flagged = payments(spark, [{"pan": "1"}, {"terminal_id": ""}]).withColumn("is_flagged", F.lit(True))
     alerts, wording = raise_alerts(flagged, alert_type="VALUE"), AlertTemplates().wording

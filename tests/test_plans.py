@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paylens.operators.chronology import take_earliest
 from paylens.operators.fraud import with_amount_percentile, with_prefix_velocity
 from paylens.queries import business, features, forecast, fraud, monitoring, routing, segmentation
-from paylens.session import temporary_setting
+from paylens.session import temporary_settings
 from paylens.sources.catalog import read_payments
 from tests.builders import at
 
@@ -71,6 +71,6 @@ def test_a_row_limit_reaches_the_scan(spark, data_dir, plan_of):
 def test_copies_of_one_payment_are_spread_over_the_tasks(spark, operator):
     same = {"transaction_time": at(), "pan": "1", "merchant_id": "M", "transaction_amount": 5.0}
     copies = spark.range(60_000).withColumns({name: F.lit(value) for name, value in same.items()})
-    with temporary_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         sizes = [row["count"] for row in operator(copies).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 24_000
