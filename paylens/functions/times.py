@@ -64,7 +64,7 @@ def seconds_after(time: Column | str, seconds: int) -> Column:
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
-    """Microseconds from one timestamp to another, negative if they are the wrong way round."""
+    """Microseconds from one timestamp to another, negative if the second is the earlier."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 

@@ -56,6 +56,10 @@ def with_deviations(txns: DataFrame, period: str = "weekly", limit: float = Frau
         F.col("val_deviation").alias(VALUE_DEVIATION),
         "volume_anomaly",
         "value_anomaly",
+        join_reasons(
+            F.when(F.col("volume_anomaly"), deviation_reason("Volume", F.col("vol_deviation"))),
+            F.when(F.col("value_anomaly"), deviation_reason("Value", F.col("val_deviation"))),
+        ).alias("deviation_reason"),
     )
     payments = txns.withColumn("_period", period_start(utc_day("transaction_time"), period))
     return payments.join(closed, ["merchant_id", "_period"], "left").drop("_period")
@@ -63,21 +67,16 @@ def with_deviations(txns: DataFrame, period: str = "weekly", limit: float = Frau
 
 def deviation_alerts(txns: DataFrame, templates: AlertTemplates = AlertTemplates(), **options) -> DataFrame:
     """The payments for which :func:`with_deviations` finds an anomaly, with reason, alert type and prompt."""
-    by_volume, by_value = F.col("volume_anomaly"), F.col("value_anomaly")
-    reason = join_reasons(
-        F.when(by_volume, deviation_reason("Volume", F.col(VOLUME_DEVIATION))),
-        F.when(by_value, deviation_reason("Value", F.col(VALUE_DEVIATION))),
-    )
-    alert_type = F.when(by_volume, "VOLUME").otherwise("VALUE")
+    alert_type = F.when(F.col("volume_anomaly"), "VOLUME").otherwise("VALUE")
     return (
         with_deviations(txns, **options)
-        .where(by_volume | by_value)
+        .where(F.col("volume_anomaly") | F.col("value_anomaly"))
         .select(
             "id",
             "benchmark_start",
             F.col(VOLUME_DEVIATION).alias("vol_deviation"),
             F.col(VALUE_DEVIATION).alias("val_deviation"),
-            reason.alias("trigger_reason"),
+            F.col("deviation_reason").alias("trigger_reason"),
             alert_type.alias("alert_type"),
             alert_category().alias("category"),
             templates.lookup(alert_type, alert_category())["prompt"].alias("prompt"),

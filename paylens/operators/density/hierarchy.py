@@ -62,7 +62,7 @@ def _merge_with_nearest(links: DataFrame) -> DataFrame:
             return moves.drop("moved")
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _links_between_wholes(links: DataFrame, moves: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = moves.select(F.col("part").alias(end), "whole")
         links = links.join(renamed, end).withColumn(end, F.col("whole")).drop("whole")
@@ -84,7 +84,7 @@ def _grow_chains(points: DataFrame, links: DataFrame, min_size: int) -> tuple[Da
         moves = _merge_with_nearest(links)
         arrived, waiting = _settle(waiting.join(moves, "part"), min_size)
         arrivals.append(arrived)
-        links = scratch_table(_contract(links, moves))
+        links = scratch_table(_links_between_wholes(links, moves))
     arrivals.append(_settle(waiting.withColumns({"exit": F.lit(_NEVER), "whole": F.col("part")}), min_size)[0])
     numbered = [arrived.withColumn("sweep", F.lit(sweep)) for sweep, arrived in enumerate(arrivals)]
     return scratch_table(reduce(DataFrame.unionByName, numbered).hint("rebalance")), len(arrivals)

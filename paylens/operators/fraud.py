@@ -117,7 +117,7 @@ def join_reasons(*reasons: Column) -> Column:
 
 
 def score_payments(featured: DataFrame, risk: Column | None = None, rules: FraudRules = FraudRules()) -> DataFrame:
-    """Judge payments that have a ``status`` and the ``FEATURES``, by the rules and an optional model.
+    """Assess payments that have a ``status`` and the ``FEATURES``, by the rules and an optional model.
 
     Adds ``fired`` (a flag per rule), ``rule_flagged``, ``risk_score`` (the model's ``risk``, 0 without
     one; rules never change it), ``is_flagged`` and ``trigger_reason`` (the model first, then the rules).

@@ -66,8 +66,8 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_seasonal_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backtest of one trend and weekly model per terminal owner."""
     model = SeasonalForecaster(name="prediction")
-    predicted = forecasting.backtest(owner_forecast_features(spark, data_dir), model, [_OWNER])
-    return predicted.select(_OWNER, "ds", "y", "is_holdout", "prediction")
+    series = owner_forecast_features(spark, data_dir).select(_OWNER, "ds", "y", *model.features)
+    return forecasting.backtest(series, model, [_OWNER]).select(_OWNER, "ds", "y", "is_holdout", "prediction")
 
 
 def owner_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ typed AS (
         f[19] AS acquirer_institution_id, f[20] AS issuer_institution_id,
         CASE lower(f[21]) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_bespoke
     FROM split),
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN line_text = '' OR split_part(line_text, ',', 1) IN ('id', '"id"') THEN 'skipped'
         WHEN NOT well_formed THEN 'bad_shape'
@@ -35,7 +35,8 @@ judged AS (
         WHEN f[3] IS NOT NULL AND transaction_time IS NULL THEN 'bad_time'
         ELSE 'accepted' END AS outcome
     FROM typed),
-accepted AS (SELECT * EXCLUDE (dump_file, line_text, well_formed, f, outcome) FROM judged WHERE outcome = 'accepted')"""
+accepted AS (
+    SELECT * EXCLUDE (dump_file, line_text, well_formed, f, outcome) FROM classified WHERE outcome = 'accepted')"""
 
 ACCEPTED_DUMP_RECORDS = f"WITH {_PARSED_LINES} SELECT * EXCLUDE (dump_date) FROM accepted"
 
@@ -54,7 +55,7 @@ SELECT dump_file, count(*) AS line_count,
         + count(f[7]) FILTER (loaded AND amount_due_merchant IS NULL)
         + count(f[8]) FILTER (loaded AND msc IS NULL) AS coerced_amounts,
     count(*) FILTER (loaded) - count(DISTINCT id) FILTER (loaded) AS repeated_ids
-FROM (SELECT *, outcome = 'accepted' AS loaded FROM judged)
+FROM (SELECT *, outcome = 'accepted' AS loaded FROM classified)
 GROUP BY dump_file"""
 
 MERGED_HISTORY = f"""

@@ -60,7 +60,7 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
         ]
         return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
 
-    def judged(record: Column) -> Column:
+    def classified(record: Column) -> Column:
         def lost(*names: str) -> Column:
             is_lost = [record["typed"][n].isNull() & is_stated(record["raw"][n]) for n in names if n in layout]
             return sum((flag.cast("int") for flag in is_lost), F.lit(0))
@@ -79,7 +79,7 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
             .withField("coerced_amounts", lost("transaction_amount", "amount_due_merchant", "msc"))
         )
 
-    return lines.select("*", spread_fields(bind(_split(line, layout), typed, judged)))
+    return lines.select("*", spread_fields(bind(_split(line, layout), typed, classified)))
 
 
 def _split(line: Column, layout: Sequence[str]) -> Column:

@@ -17,7 +17,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is valid if it is one JSON object with a readable time and an amount that is missing or
     readable. Other unreadable numbers become null, and unknown fields are ignored.
     """
-    parsed = bind(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names, codes=["status"]), _typed, _judged)
+    parsed = bind(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names, codes=["status"]), _typed, _classified)
     return messages.select("*", spread_fields(parsed))
 
 
@@ -26,7 +26,7 @@ def _typed(fields: Column) -> Column:
     return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
 
 
-def _judged(message: Column) -> Column:
+def _classified(message: Column) -> Column:
     raw, typed = message["raw"], message["typed"]
     reason = (
         F.when(raw.isNull(), "bad_json")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from paylens.session import CHECKPOINT_DIR, Setting, build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.planted_tables import write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many short plans, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -43,6 +48,44 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small history with a known trend, weekly cycle and kinds of card."""
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def result_of(spark: SparkSession, request: pytest.FixtureRequest, query_pool) -> Callable[..., pa.Table]:
+    """The result of the test's ``query`` on a folder of tables.
+
+    Small queries mostly wait on planning, so the first case of a test starts those of all its cases side by side.
+    """
+    pool, started = query_pool
+
+    def result(folder: str, settings: Mapping[Setting, int] | None = None) -> pa.Table:
+        def run(query: Callable) -> pa.Table:
+            session = spark.newSession()
+            for setting, value in (settings or {}).items():
+                session.conf.set(setting.key, value)
+            return query(session, folder).toArrow()
+
+        if request.node not in started:
+            cases = [item for item in request.session.items if item.function is request.function]
+            started.update({case: pool.submit(run, case.callspec.params["query"]) for case in cases})
+        return started[request.node].result()
+
+    return result
+
+
+@pytest.fixture(scope="module")
+def query_pool(spark: SparkSession) -> Iterator[tuple[ThreadPoolExecutor, dict]]:
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     """A folder for a job to write to."""

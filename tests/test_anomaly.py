@@ -32,6 +32,11 @@ def model(cloud):
     return FOREST.fit(cloud)
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_planted_outliers_rank_first_and_one_percent_is_flagged(cloud, model):
     scored = to_pandas(cloud.select("id", model.risk().alias("risk")))
     assert set(scored.nlargest(10, "risk")["id"]) == set(range(10))
@@ -62,8 +67,8 @@ def test_equal_training_rows_flag_nothing(spark, cloud, rows):
     assert cloud.where(fitted.risk() != 0.5).isEmpty()
 
 
-def test_the_stored_forest_is_made_of_proper_trees(spark, data_dir):
-    table = fraud.isolation_forest_fit(spark, data_dir)
+def test_the_stored_forest_is_made_of_proper_trees(spark, folder):
+    table = fraud.isolation_forest_fit(spark, folder)
     nodes = to_pandas(table).set_index(["tree", "node"])
     counts, splits = nodes["sample_count"].to_dict(), nodes["feature"].notna()
     assert [counts[tree, 1] for tree in range(100)] == [256] * 100
@@ -72,17 +77,17 @@ def test_the_stored_forest_is_made_of_proper_trees(spark, data_dir):
     assert nodes.index.get_level_values("node").max() < 512 and nodes["split_value"].notna().equals(splits)
     assert set(nodes["feature"].dropna()) == set(FEATURES)
 
-    featured = fraud_features(read_payments(spark, data_dir), keep=())
+    featured = fraud_features(read_payments(spark, folder), keep=())
     risk = to_pandas(featured.select(ForestModel.from_table(table).risk().alias("risk")))["risk"]
     assert set(nodes["train_rows"]) == {len(risk)}
-    assert (risk > 0.5).mean() == pytest.approx(0.01, abs=0.0005)
+    assert (risk > 0.5).sum() - 1 <= 0.01 * len(risk) <= (risk >= 0.5).sum() + 1
 
 
-def test_the_batch_job_scores_all_but_the_warmup_and_alerts_on_each_flag(spark, data_dir, output):
-    run = run_fraud_detection(spark, input_path(data_dir, "card_txns"), output)
+def test_the_batch_job_scores_all_but_the_warmup_and_alerts_on_each_flag(spark, folder, output):
+    run = run_fraud_detection(spark, input_path(folder, "card_txns"), output)
     expected = f"""WITH {fraud_sql.RULE_SCORED} SELECT id, {", ".join(FEATURES)}, is_flagged AS rule_flagged
         FROM scored WHERE turn > (SELECT count(*) // 5 FROM timed)"""
-    assert_same_rows(run.scored.select("id", *FEATURES, "rule_flagged"), run_sql(expected, data_dir))
+    assert_same_rows(run.scored.select("id", *FEATURES, "rule_flagged"), run_sql(expected, folder))
 
     scored = to_pandas(run.scored.drop("fired").withColumn("reloaded", ForestModel.load(spark, output).risk()))
     assert scored["is_flagged"].equals(scored["rule_flagged"] | (scored["risk_score"] > 0.5))
@@ -92,7 +97,7 @@ def test_the_batch_job_scores_all_but_the_warmup_and_alerts_on_each_flag(spark,
     assert (run.evaluated, run.alerts_raised) == (len(scored), scored["is_flagged"].sum())
     assert run.alerts.groupBy("title").count().collect() == [("VOLUME Anomaly Detected (GENERAL)", run.alerts_raised)]
 
-    histogram = to_pandas(fraud.fraud_model_evaluation(spark, data_dir)).sort_values("bin")
+    histogram = to_pandas(fraud.fraud_model_evaluation(spark, folder)).sort_values("bin")
     edges = np.linspace(scored["risk_score"].min(), scored["risk_score"].max(), 51)
     for is_flagged, bins in histogram.groupby("is_flagged"):
         risks = scored.loc[scored["is_flagged"] == is_flagged, "risk_score"]

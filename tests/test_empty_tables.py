@@ -57,9 +57,9 @@ def blank_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_nothing_to_work_on_is_no_failure(spark, blank_dir, query):
+def test_nothing_to_work_on_is_no_failure(result_of, blank_dir, query):
     if query is live.stream_model_scoring:
         with pytest.raises(NotFittedError):
-            query(spark, blank_dir)
+            result_of(blank_dir)
     else:
-        assert len(query(spark, blank_dir).collect()) == ROWS_OF_A_BLANK_PAYMENT.get(query.__name__, 0)
+        assert len(result_of(blank_dir)) == ROWS_OF_A_BLANK_PAYMENT.get(query.__name__, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paylens.errors import NotFittedError
 from paylens.operators.daily_series import forecast_features, next_day_inputs
 from paylens.operators.forecasters import Ensemble, PooledBoostedForecaster, SeasonalForecaster
-from paylens.operators.forecasting import backtest, forecast_errors, rolling_backtest
+from paylens.operators.forecasting import backtest, forecast_errors
 from paylens.plans.forecast import pooled_backtest, publish_forecast, run_revenue_forecast
 from paylens.queries import forecast, forecast_sql
 from paylens.session import checkpoint
@@ -20,9 +20,14 @@ from tests.compare import assert_same_rows, run_sql, to_pandas
 MODELS = ["boosted", "seasonal", "ensemble"]
 
 
+@pytest.fixture(scope="module", params=["data_dir", "planted_dir"])
+def history(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def series(spark, data_dir):
-    return checkpoint(forecast_features(read_payments(spark, data_dir)))
+def series(spark, history):
+    return checkpoint(forecast_features(read_payments(spark, history)))
 
 
 def daily(spark, amounts: dict[int, float]):
@@ -59,15 +64,15 @@ def test_error_measures_treat_days_without_revenue_apart(spark):
     assert (errors.mape, errors.rmse, errors.wape) == pytest.approx((0.1, 14.142, 0.13333), rel=1e-4)
 
 
-def test_the_backtest_beats_the_training_mean_and_agrees_with_the_comparison(spark, data_dir):
-    rows = to_pandas(forecast.forecast_backtest(spark, data_dir)).sort_values("ds")
+def test_the_backtest_beats_the_training_mean_and_agrees_with_the_comparison(spark, history):
+    rows = to_pandas(forecast.forecast_backtest(spark, history)).sort_values("ds")
     train, holdout = rows[~rows["is_holdout"]], rows[rows["is_holdout"]]
     assert len(train) == len(rows) * 4 // 5 and rows["is_holdout"].is_monotonic_increasing
     assert_is_blend(rows)
     assert all(((train[model] - train["y"]) ** 2).mean() < train["y"].var(ddof=0) for model in MODELS)
     assert mean_error(holdout, holdout["ensemble"]) < mean_error(holdout, train["y"].mean())
 
-    errors = to_pandas(forecast.forecast_model_comparison(spark, data_dir)).set_index("model").loc[MODELS]
+    errors = to_pandas(forecast.forecast_model_comparison(spark, history)).set_index("model").loc[MODELS]
     np.testing.assert_allclose(errors["mae"], [mean_error(holdout, holdout[model]) for model in MODELS])
     np.testing.assert_allclose(errors["baseline_mae"], mean_error(holdout, train["y"].mean()))
 
@@ -79,21 +84,21 @@ def test_held_out_days_do_not_influence_the_fit(series):
     assert_same_rows(backtest(altered).select("ds", *MODELS), honest.select("ds", *MODELS))
 
 
-def test_each_rolling_origin_equals_a_fit_on_its_own_89_days(series):
-    rows = to_pandas(rolling_backtest(series)).sort_values("ds")
+def test_each_rolling_origin_equals_a_fit_on_its_own_89_days(spark, history, series):
+    rows = to_pandas(forecast.rolling_origin_backtest(spark, history)).sort_values("ds")
     assert len(rows) == series.count() - 89
     assert_is_blend(rows)
     assert mean_error(rows, rows["ensemble"]) < mean_error(rows, rows["train_mean"])
     assert rows["ape"].isna().equals(rows["y"] == 0)
 
-    row = rows.iloc[40]
+    row = rows.iloc[len(rows) // 2]
     alone = backtest(series.where(F.col("ds").between(row.ds - timedelta(89), row.ds)), holdout_days=1)
     expected = alone.where("is_holdout").select("train_mean", *MODELS).first()
     assert list(row[["train_mean", *MODELS]]) == pytest.approx(list(expected))
 
 
-def test_the_forecast_job_writes_its_models_errors_and_narrative(spark, data_dir, series, output):
-    (row,) = run_revenue_forecast(spark, input_path(data_dir, "card_txns"), output, backtest=True).collect()
+def test_the_forecast_job_writes_its_models_errors_and_narrative(spark, history, series, output):
+    (row,) = run_revenue_forecast(spark, input_path(history, "card_txns"), output, backtest=True).collect()
     last = series.orderBy(F.desc("ds")).first()
     assert (row.ds, row.train_days) == (last.ds + timedelta(1), series.count() - 1)
     assert row.y_lag_1 == pytest.approx(last.y)
@@ -152,6 +157,12 @@ def test_the_pooled_model_halves_the_error_of_the_mean(spark, data_dir):
     assert mean_error(rows, rows["prediction"]) < mean_error(rows, rows["train_mean"]) / 2
 
 
+def test_the_pooled_model_finds_the_planted_sizes_of_owners(spark, planted_dir, output):
+    owners, model = forecast.owner_forecast_features(spark, planted_dir), PooledBoostedForecaster(trees=10)
+    rows = to_pandas(pooled_backtest(owners, ["terminal_owner"], output, model))
+    assert mean_error(rows, rows["pooled"]) < mean_error(rows, rows["train_mean"]) / 2
+
+
 def test_the_pooled_model_is_repeatable_and_can_be_reloaded(spark, awkward_dir, output):
     owners, model = forecast.owner_forecast_features(spark, awkward_dir), PooledBoostedForecaster(trees=4)
     first = pooled_backtest(owners, ["terminal_owner"], output, model)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paylens.plans.insights import import_archives, publish_insights, publish_profile, run_drift_check
 from paylens.queries import fraud_sql, insights
+from paylens.session import BLOCK_ROWS
 from paylens.sources.catalog import input_path, read_input, read_payments
 from paylens.sources.insight_log import InsightLog, new_entries, read_archive_files, review_page
 from tests.builders import column
@@ -29,14 +30,15 @@ def entries_of(text: str) -> list[dict]:
     return value if isinstance(value, list) and all(isinstance(entry, dict) for entry in value) else []
 
 
-def test_appending_keeps_order_old_files_and_one_entry_per_source(spark, output):
+def test_appending_keeps_order_old_files_and_one_entry_per_source(spark, output, tune):
+    tune(BLOCK_ROWS, 1)
     log = InsightLog(spark, output)
     assert review_page(log.read()).isEmpty()
-    log.append(notes(spark, 8, 9))
+    log.append(notes(spark, 5, 6, 7, 8, 9))
     files = {path: path.stat().st_mtime_ns for path in Path(output, "type=NOTE").rglob("*.parquet")}
     log.append(notes(spark, 1, 9))
     log.append(notes(spark, 1))
-    assert column(review_page(log.read()), "title", "position") == ["8", "9", "1"]
+    assert column(review_page(log.read()), "title", "position") == ["5", "6", "7", "8", "9", "1"]
     assert files and all(path.stat().st_mtime_ns == stamp for path, stamp in files.items())
 
 

@@ -98,11 +98,10 @@ each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: q
 
 
 @each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(STATED_IN_SQL[query], data_dir))
+def test_on_the_sample_tables(result_of, data_dir, query):
+    assert_same_rows(result_of(data_dir), run_sql(STATED_IN_SQL[query], data_dir))
 
 
 @each_query
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, tune, query):
-    tune(BLOCK_ROWS, 40)
-    assert_same_rows(query(spark, awkward_dir), run_sql(STATED_IN_SQL[query], awkward_dir))
+def test_on_awkward_tables_with_hot_keys_split(result_of, awkward_dir, query):
+    assert_same_rows(result_of(awkward_dir, {BLOCK_ROWS: 40}), run_sql(STATED_IN_SQL[query], awkward_dir))

@@ -118,6 +118,16 @@ def test_every_card_gets_the_persona_of_a_sizeable_cluster(spark, data_dir):
         assert set(group["persona"]) == {persona_of(number, group)}
 
 
+def test_the_planted_kinds_of_card_become_the_segments(spark, planted_dir):
+    cards = to_pandas(segmentation.card_segmentation_approx(spark, planted_dir))
+    kinds = cards["pan"].str.extract("([a-z]+)")[0]
+    assert set(zip(kinds, cards["cluster"], cards["persona"])) == {
+        ("gone", 0, "Churn-Risk / Dormant"),
+        ("new", 1, "Standard Cluster 1"),
+        ("regular", 2, "Standard Cluster 2"),
+    }
+
+
 def test_the_first_persona_that_fits_wins(spark):
     cases = [
         (11, 4_999, 20, "cipa", "High-Freq Micro-Transactors"),
