@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.times import MICROS_PER_SECOND
@@ -28,11 +28,14 @@ def asof_join(
     into a single timeline and read in one pass, so lookups are never paired with each of their key's rows.
     """
     at = F.unix_micros(time).alias("_at")
-    known = features.dropna(subset=[key, time]).select(
-        key, at, F.lit(0).alias("_side"), F.struct(at, *tie_break, *values).alias("_feature")
-    )
-    # The hash orders lookups of one key and moment, so that even these can be spread over blocks.
-    asked = lookups.select("*", at, F.lit(1).alias("_side"), F.xxhash64(*lookups.columns).alias("_spread"))
+    feature = F.struct(at, *tie_break, *values).alias("_feature")
+
+    def place(side: int, *identity: str) -> list[Column]:
+        # The hash orders the rows of one key and moment, so that even these can be spread over blocks.
+        return [at, F.lit(side).alias("_side"), F.xxhash64(*identity).alias("_spread")]
+
+    known = features.dropna(subset=[key, time]).select(key, feature, *place(0, *tie_break, *values))
+    asked = lookups.select("*", *place(1, *lookups.columns))
     timeline = scratch_table(asked.unionByName(known, allowMissingColumns=True))
     blocks = Blocks.plan(timeline, [key], ["_at", "_side", "_spread"])
 

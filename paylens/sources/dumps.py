@@ -93,11 +93,12 @@ def _split(line: Column, layout: Sequence[str]) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     def named(texts: Column) -> Column:
-        return F.struct(*[F.get(texts, index).alias(name) for index, name in enumerate(layout)])
+        fields = [F.get(texts, index).alias(name) for index, name in enumerate(layout)]
+        return F.when(F.size(texts) == len(layout), F.struct(*fields))
 
-    is_well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(is_well_formed, bind(F.transform(fields, unquoted), named))
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    return bind(F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted), named)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

@@ -82,8 +82,9 @@ def review_page(log: DataFrame) -> DataFrame:
     texts = ("transaction_id", "merchant_id", "title")
     fields = F.col("_fields")
     return (
-        with_position(log.to(_STORED), _APPEND_ORDER)
+        log.to(_STORED)
         .withColumn("_fields", parse_object(F.col("payload"), [*texts, "transaction_amount"]))
+        .transform(with_position, _APPEND_ORDER)
         .select(
             "entry_id",
             "position",

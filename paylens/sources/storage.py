@@ -5,21 +5,20 @@ Each table is expected to have one writer at a time.
 
 from __future__ import annotations
 
-import math
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.files import claim, exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
-from paylens.session import SHUFFLE_PARTITIONS, checkpoint
+from paylens.session import checkpoint
 
-# How many tasks at least may share a partition when a keyed table is first written.
-_FIRST_STRIPES = 16
+# The partitions of a keyed table are written in stripes of keys, so that a large one is shared among tasks.
+_STRIPES = 64
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -110,8 +109,7 @@ class KeyedTable:
         if not exists(self.spark, f"{self.path}/_SUCCESS"):
             # A stopped attempt may have left some of them.
             missing = rows.select(*self.schema.names).join(self.read_files(), list(self.keys), "anti")
-            striped = missing.withColumn("_stripe", self._stripe(_FIRST_STRIPES))
-            laid_out = striped.hint("rebalance", self.partition, "_stripe").drop("_stripe")
+            laid_out = self._striped(missing).hint("rebalance", self.partition, "_stripe").drop("_stripe")
             append(laid_out, self.path, [self.partition], is_laid_out=True)
 
     def upsert(self, changes: DataFrame, rewrite: bool = True) -> None:
@@ -131,8 +129,7 @@ class KeyedTable:
         if touched := [row[0] for row in changes.select(self.partition).distinct().collect()]:
             rows = self.read_files().where(F.col(self.partition).isin(touched)).unionByName(changes)
             # One shuffle both brings a key's versions together and lays the rows out for writing.
-            stripe = self._stripe(math.ceil(2 * SHUFFLE_PARTITIONS.of(self.spark) / len(touched)))
-            laid_out = rows.withColumn("_stripe", stripe).repartition(self.partition, "_stripe")
+            laid_out = self._striped(rows).repartition(self.partition, "_stripe")
             merged = self._newest(laid_out, self.partition, "_stripe").drop("_stripe")
             _overwrite(merged.write.partitionBy(self.partition), self._staged, "static")
             self._apply_staged()
@@ -149,8 +146,8 @@ class KeyedTable:
     def _staged(self) -> str:
         return f"{self.path}/_staged/rows"
 
-    def _stripe(self, stripes: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(stripes))
+    def _striped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_stripe", F.pmod(F.xxhash64(*self.keys), F.lit(_STRIPES)))
 
     def _newest(self, rows: DataFrame, *laid_out_by: str) -> DataFrame:
         versions = Window.partitionBy(*laid_out_by, *self.keys)
