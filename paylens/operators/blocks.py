@@ -65,9 +65,7 @@ class Blocks:
         """
         return Sample.of(rows.select(*keys, *order)).blocks(keys, order)
 
-    def assign(
-        self, rows: DataFrame, name: str = BLOCK, order: Sequence[Column | str] | None = None
-    ) -> DataFrame:
+    def assign(self, rows: DataFrame, name: str = BLOCK, order: Sequence[Column | str] | None = None) -> DataFrame:
         """Add the number of each row's block; ``order`` asks for another place in the row's key.
 
         This is a binary search, unrolled into one projection per step so that it stays in generated code.

@@ -1,4 +1,4 @@
-"""Space cut into cells of a few thousand points, and the traffic of points between neighbouring cells.
+"""Space cut into cells of about a thousand points, and the traffic of points between neighbouring cells.
 
 A cell travels as one row whose columns are arrays, one entry per point. A *parcel* is such a row holding
 only those points of its ``home`` cell that have business in another ``cell``.
@@ -6,6 +6,7 @@ only those points of its ``home`` cell that have business in another ``cell``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,18 @@ from paylens.session import CELL_POINTS, fetch_sample
 MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
+# The work in a cell is quadratic. Once the shuffles between cells are paid for anyway, small cells are faster.
+_FINER_WHEN_DIVIDED = 4
+
 Record = dict[str, np.ndarray]
 
 
 def cell_of(points: DataFrame, point_count: int) -> Column | None:
     """The cell of each point's ``place``, from a k-d tree that is balanced on a sample; None if one will do."""
-    per_cell = max(CELL_POINTS.of(points.sparkSession), -(-point_count // MAX_CELLS))
-    if point_count <= per_cell:
+    undivided = CELL_POINTS.of(points.sparkSession)
+    if point_count <= undivided:
         return None
+    per_cell = math.ceil(max(undivided / _FINER_WHEN_DIVIDED, point_count / MAX_CELLS))
     leaf_size = min(_SAMPLES_PER_CELL, per_cell)
     sample = fetch_sample(points.select("place").sample(fraction=leaf_size / per_cell, seed=0))["place"]
     if len(sample) <= leaf_size:

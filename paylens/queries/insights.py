@@ -14,6 +14,7 @@ from paylens.session import scratch_folder
 from paylens.sources.catalog import input_path, read_input, read_payments
 from paylens.sources.insight_log import InsightLog, review_page
 
+# A fixed stamp keeps the result repeatable. A scheduled run passes its own time.
 DEFAULT_RUN_TIME = datetime(2026, 4, 1, 0, 5, tzinfo=timezone.utc)
 
 

@@ -50,7 +50,8 @@ def test_one_cell(spark, shape):
 
 
 @pytest.mark.parametrize(
-    "shape, cell_points, size", [(blobs, 40, 5), (blobs, 4, 5), (lattice_with_copies, 10, 5), (strings, 25, 2)]
+    "shape, cell_points, size",
+    [(blobs, 250, 5), (blobs, 40, 5), (blobs, 4, 5), (lattice_with_copies, 10, 5), (strings, 25, 2), (strings, 200, 5)],
 )
 def test_many_cells(spark, tune, shape, cell_points, size):
     tune(CELL_POINTS, cell_points)
