@@ -71,5 +71,7 @@ def owner_drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly chain for the last day of the history: one row per task, with the rows it wrote."""
     txns = read_payments(spark, data_dir)
-    run_date = txns.agg(F.max(payment_day())).first()[0] or date.today()
-    return NightlyRefresh(txns, run_date, scratch_folder(spark, "nightly"), retry_delay=timedelta(seconds=1)).run()
+    last_day, output = txns.agg(F.max(payment_day())).first()[0], scratch_folder(spark, "nightly")
+    # A history without any time has no last day. Its tasks run on an empty snapshot and report no date.
+    refresh = NightlyRefresh(txns, last_day or date.today(), output, retry_delay=timedelta(seconds=1))
+    return refresh.run().withColumn("run_date", F.lit(last_day).cast("date"))

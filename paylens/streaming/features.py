@@ -34,7 +34,7 @@ from paylens.operators.percentile import percentile_of
 from paylens.operators.velocity import WINDOW_SECONDS
 from paylens.session import STATE_SHARDS
 from paylens.sources.messages import is_valid
-from paylens.streaming.feed import LATE_SECONDS, is_late
+from paylens.streaming.feed import CLOCK, LATE_SECONDS, is_late
 
 _WINDOW_MICROS = WINDOW_SECONDS * MICROS_PER_SECOND
 _CELL_MICROS = 2 * _WINDOW_MICROS
@@ -69,7 +69,8 @@ class LiveFeatures:
         shards = pinned_number(spark, f"{folder}/_state_shards", STATE_SHARDS.of(spark))
         answers = (
             messages.where(is_valid())
-            .select("message_id", "received_at", F.inline(F.array(*self._probes())))
+            .withColumn("arrival", F.unix_micros("received_at"))
+            .select(CLOCK, "arrival", "message_id", F.inline(F.array(*self._probes())))
             .where(F.col("kind").isNotNull())
             .withColumn("shard", F.pmod("shard", F.lit(shards)))
             .groupBy("kind", "shard")
@@ -81,7 +82,7 @@ class LiveFeatures:
                 GroupStateTimeout.EventTimeTimeout,
             )
         )
-        bodies = messages.select("message_id", F.struct(*messages.drop("message_id").columns).alias("message"))
+        bodies = messages.select("message_id", F.struct(*messages.drop("message_id", CLOCK).columns).alias("message"))
         return bodies.unionByName(answers, allowMissingColumns=True)
 
     def answer(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -89,7 +90,7 @@ class LiveFeatures:
         if state.hasTimedOut:
             state.remove()
             return
-        kind, probes = key[0], pd.concat(chunks).sort_values(["received_at", "message_id"])
+        kind, probes = key[0], pd.concat(chunks).sort_values(["arrival", "message_id"])
         known = np.frombuffer(state.get[0] if state.exists else b"", ledger.ENTRY)
         values = probes["value"].to_numpy()
         arrivals = ledger.entries(probes["cell"].to_numpy(), values)
@@ -97,7 +98,8 @@ class LiveFeatures:
         if kind == "velocity":
             hits, earlier = ledger.count_below(known, arrivals, np.nextafter(values, np.inf))
             hits -= ledger.count_below(known, arrivals, values - _WINDOW_MICROS)[0]
-            expiry_ms, watermark_ms = (updated["value"] + _MEMORY_MICROS) / 1_000, state.getCurrentWatermarkMs()
+            expiry_ms = np.maximum(updated["value"] + _MEMORY_MICROS, 0) / 1_000
+            watermark_ms = state.getCurrentWatermarkMs()
             state.update((updated[expiry_ms >= watermark_ms].tobytes(),))
             state.setTimeoutTimestamp(int(max(expiry_ms.max(), watermark_ms)) + 1)
         else:

@@ -21,6 +21,7 @@ from paylens.sources.schemas import MESSAGES
 
 logger = logging.getLogger(__name__)
 
+CLOCK = "_clock"
 LATE_SECONDS = 3_600
 BATCH_BYTES = 256 * 2**20
 
@@ -39,9 +40,14 @@ def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None =
 
 
 def unique_messages(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries and parse what is left."""
-    watermarked = feed.withWatermark("received_at", DELIVERY_SLACK)
-    return parse_messages(watermarked.dropDuplicates(["message_id", "received_at"]))
+    """Drop repeated deliveries and parse what is left. Adds ``CLOCK``, the column that carries the watermark.
+
+    That is ``received_at`` held between 1970 and now. Spark would discard a message with an earlier stamp,
+    and a single stamp from the far future would make it discard all that follow.
+    """
+    clock = F.least(F.greatest("received_at", F.timestamp_seconds(F.lit(1))), F.current_timestamp())
+    watermarked = feed.withColumn(CLOCK, clock).withWatermark(CLOCK, DELIVERY_SLACK)
+    return parse_messages(watermarked.dropDuplicatesWithinWatermark(["message_id"]))
 
 
 def is_late() -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators.chronology import take_earliest
+from paylens.operators.feature_views import PAN_VELOCITY
 from paylens.operators.fraud import with_amount_percentile, with_prefix_velocity
 from paylens.queries import business, features, forecast, fraud, monitoring, routing, segmentation
 from paylens.session import temporary_settings
@@ -67,7 +68,12 @@ def test_a_row_limit_reaches_the_scan(spark, data_dir, plan_of):
     assert "LessThanOrEqual(transaction_time" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("operator", [with_prefix_velocity, with_amount_percentile])
+def with_own_velocity_looked_up(txns):
+    rows = PAN_VELOCITY.compute(txns)
+    return PAN_VELOCITY.lookup(rows.drop(*PAN_VELOCITY.features), rows)
+
+
+@pytest.mark.parametrize("operator", [with_prefix_velocity, with_amount_percentile, with_own_velocity_looked_up])
 def test_copies_of_one_payment_are_spread_over_the_tasks(spark, operator):
     same = {"transaction_time": at(), "pan": "1", "merchant_id": "M", "transaction_amount": 5.0}
     copies = spark.range(60_000).withColumns({name: F.lit(value) for name, value in same.items()})

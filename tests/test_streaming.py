@@ -1,5 +1,6 @@
 """The live jobs: their state, their models, and batches that are replayed after a stop."""
 
+from datetime import datetime, timezone
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from paylens.streaming import feed, scoring, sinks, tables
 from paylens.streaming.features import LiveFeatures
 from paylens.streaming.feed import replay
 from paylens.streaming.sinks import read_batches
-from tests.builders import column, frame, message
+from tests.builders import START, column, frame, message
 from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
@@ -57,7 +58,7 @@ def emit(spark, output: str, features: LiveFeatures, *batches: list[dict]):
 
 def state_bytes(spark, output: str) -> int:
     operators = spark.read.format("state-metadata").load(f"{output}/checkpoint")
-    operator = operators.where(F.col("operatorName") != "dedupe").first().operatorId
+    operator = operators.where(~F.col("operatorName").startswith("dedupe")).first().operatorId
     state = spark.read.format("statestore").option("operatorId", operator).load(f"{output}/checkpoint")
     return state.agg(F.sum(F.length("value.groupState.ledger"))).first()[0]
 
@@ -96,6 +97,14 @@ def test_velocity_goes_by_payment_time_among_the_punctual_arrivals(spark, output
     assert column(emitted, VELOCITY, "message_id") == [1, 1, 2, 3, 1, 4]
 
 
+def test_absurd_arrival_stamps_cost_no_message(spark, output):
+    in_1900, in_9026 = -126 * 31_557_600, 7_000 * 31_557_600
+    batches = [[message(1, in_1900)], [message(2, in_1900), message(3, in_9026)], [message(3, in_9026)]]
+    now = (datetime.now(timezone.utc) - START).total_seconds()
+    emitted = emit(spark, output, LiveFeatures(), *batches, [message(4, now)])
+    assert column(emitted, VELOCITY, "message_id") == [1, 2, 1, 1]
+
+
 def test_velocity_state_is_forgotten_once_it_cannot_count(spark, output):
     features = LiveFeatures(percentile=False)
     emit(spark, output, features, [message(n, n, pan=str(n % 50)) for n in range(300)])
