@@ -2,7 +2,7 @@
 
 Spark's JSON reader stops after the first value and overlooks whatever follows. The text is therefore read
 as the first item of a list whose second item is an end mark: the mark is found in its place only if the
-text was exactly one complete value.
+text was exactly one complete value. The mark is the text's own digest, so no text can bring it along.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from paylens.functions.binding import bind
+from paylens.functions.numbers import parse_number
 
 _END = "_end_of_text"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -29,21 +30,26 @@ def _first_item(items: Column, is_end: Callable[[Column], Column]) -> Column:
     return bind(items, lambda pair: F.when((F.size(pair) == 2) & is_end(F.get(pair, 1)), F.get(pair, 0)))
 
 
-def parse_object(text: Column, fields: Sequence[str], codes: Sequence[str] = ()) -> Column:
-    """The named fields of a JSON object as a struct of texts; null unless ``text`` is exactly one object.
+def _end_mark(text: Column) -> Column:
+    return F.sha2(text, 256)
 
-    Fields among ``codes`` stay variants, which is slower but lets :func:`as_text` read 200.0 as ``200``.
+
+def parse_object(text: Column, fields: Sequence[str], verbatim: Sequence[str] = ()) -> Column:
+    """The named fields of a JSON object as a struct of variants; null unless ``text`` is exactly one object.
+
+    Fields among ``verbatim`` are text instead, which is faster but cannot tell ``1.0`` from ``"1.0"``.
     """
-    members = [StructField(name, VariantType() if name in codes else StringType()) for name in (*fields, _END)]
-    schema = ArrayType(StructType(members))
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')), schema, _STRICT)
-    return _first_item(items, lambda item: item[_END].isNotNull())
+    members = [StructField(name, StringType() if name in verbatim else VariantType()) for name in fields]
+    schema = ArrayType(StructType([*members, StructField(_END, StringType())]))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), _end_mark(text), F.lit('"}]'))
+    return _first_item(F.from_json(marked, schema, _STRICT), lambda item: item[_END] == _end_mark(text))
 
 
 def parse_object_array(text: Column) -> Column:
     """The elements of a JSON array as variants; null unless the text is one array of objects."""
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), ArrayType(VariantType()), _STRICT)
-    elements = _first_item(items, lambda item: as_text(item) == _END).try_cast("array<variant>")
+    marked = F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]'))
+    items = F.from_json(marked, ArrayType(VariantType()), _STRICT)
+    elements = _first_item(items, lambda item: only_text(item) == _end_mark(text)).try_cast("array<variant>")
     return bind(elements, lambda found: F.when(F.forall(found, _is_object), found))
 
 
@@ -52,13 +58,25 @@ def _is_object(value: Column) -> Column:
 
 
 def as_text(value: Column) -> Column:
-    """A JSON value as text: strings unescaped, whole numbers as their digits, JSON null as null."""
-    return value.try_cast("string")
+    """Any JSON value as text: strings unescaped, whole numbers as their digits however spelled, JSON null as null."""
+    text, number = value.try_cast("string"), value.try_cast("double")
+    is_whole = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE") & (number == F.rint(number))
+    return F.when(is_whole, F.format_string("%.0f", number)).otherwise(text)
+
+
+def only_text(value: Column) -> Column:
+    """A JSON string, unescaped; null for any other kind of value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def only_number(value: Column) -> Column:
+    """A finite JSON number; null for any other kind of value."""
+    return F.when(F.schema_of_variant(value) != "STRING", parse_number(value.try_cast("string")))
 
 
 def text_field(column: str, name: str) -> Column:
     """One top-level field of the JSON objects in ``column``, as text."""
-    return parse_object(F.col(column), [name])[name]
+    return bind(parse_object(F.col(column), [name])[name], as_text)
 
 
 def to_json_text(*fields: Column | str) -> Column:

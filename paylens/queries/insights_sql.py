@@ -17,12 +17,17 @@ SELECT 'settlement', 'all', unnest(['settled_count', 'unsettled_count', 'accurac
     unnest([settled_count, unsettled_count, accuracy]), unnest([NULL, NULL, status])
 FROM ({SETTLEMENT})"""
 
+
+def _field(name: str, is_text: bool) -> str:
+    return f"(CASE WHEN (json_type(body, '$.{name}') = 'VARCHAR') = {is_text} THEN body->>'{name}' END)"
+
+
 REVIEW_PAGE = rf"""
 WITH entries AS (
     SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*[{{]') THEN payload END AS body
     FROM insight_log)
 SELECT entry_id, row_number() OVER (ORDER BY entry_id) AS position, insight_type,
     logged_at AT TIME ZONE 'UTC' AS logged_at, payload, body IS NOT NULL AS payload_ok,
-    body->>'transaction_id' AS transaction_id, body->>'merchant_id' AS merchant_id, body->>'title' AS title,
-    {readable_number("(body->>'transaction_amount')")} AS transaction_amount
+    {_field("transaction_id", True)} AS transaction_id, {_field("merchant_id", True)} AS merchant_id,
+    {_field("title", True)} AS title, {readable_number(_field("transaction_amount", False))} AS transaction_amount
 FROM entries"""

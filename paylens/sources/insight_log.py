@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from paylens.functions.json_text import parse_object, parse_object_array
-from paylens.functions.numbers import parse_number
+from paylens.functions.json_text import only_number, only_text, parse_object, parse_object_array
 from paylens.functions.times import parse_time
 from paylens.operators.blocks import with_position
 from paylens.sources.schemas import INSIGHT_LOG, LONG, TEXT, TIME, schema_of
@@ -92,16 +91,16 @@ def review_page(log: DataFrame) -> DataFrame:
             "logged_at",
             "payload",
             fields.isNotNull().alias("payload_ok"),
-            *[fields[name].alias(name) for name in texts],
-            parse_number(fields["transaction_amount"]).alias("transaction_amount"),
+            *[only_text(fields[name]).alias(name) for name in texts],
+            only_number(fields["transaction_amount"]).alias("transaction_amount"),
         )
     )
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per old log file in ``folder``; its ``archive_id`` is a hash of its name."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(F.xxhash64("_metadata.file_name").alias("archive_id"), F.col("value").alias("file_text"))
+    """One row per old log file in ``folder``; its ``archive_id`` is a hash of its full path and its content."""
+    identity = F.xxhash64("_metadata.file_path", "value").alias("archive_id")
+    return spark.read.text(folder, wholetext=True).select(identity, F.col("value").alias("file_text"))
 
 
 def archive_entries(archives: DataFrame) -> DataFrame:

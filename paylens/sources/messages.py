@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from paylens.functions.binding import bind, spread_fields
 from paylens.functions.json_text import as_text, parse_object
-from paylens.sources.schemas import MESSAGE_PAYLOAD, MESSAGES
+from paylens.sources.schemas import MESSAGE_PAYLOAD, MESSAGES, TEXT
 from paylens.sources.transactions import parse_as
 
+_VERBATIM = [field.name for field in MESSAGE_PAYLOAD if field.dataType != TEXT]
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed fields of each ``payload``, and a ``reject_reason`` that is null for a valid message.
@@ -17,12 +19,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A message is valid if it is one JSON object with a readable time and an amount that is missing or
     readable. Other unreadable numbers become null, and unknown fields are ignored.
     """
-    parsed = bind(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names, codes=["status"]), _typed, _classified)
+    parsed = bind(parse_object(F.col("payload"), MESSAGE_PAYLOAD.names, _VERBATIM), _typed, _classified)
     return messages.select("*", spread_fields(parsed))
 
 
 def _typed(fields: Column) -> Column:
-    values = [parse_as(as_text(fields[f.name]), f.dataType).alias(f.name) for f in MESSAGE_PAYLOAD]
+    values = [
+        (parse_as(fields[f.name], f.dataType) if f.name in _VERBATIM else as_text(fields[f.name])).alias(f.name)
+        for f in MESSAGE_PAYLOAD
+    ]
     return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
 
 

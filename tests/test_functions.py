@@ -64,7 +64,8 @@ def test_fields_are_read_as_text(spark):
 
 def test_a_code_given_as_a_whole_number_becomes_its_digits(spark):
     expected = {'{"a":200}': "200", '{"a":200.0}': "200", '{"a":"200.0"}': "200.0", '{"a":null}': None}
-    assert evaluate(spark, as_text(parse_object(F.col("x"), ["a"], codes=["a"])["a"]), expected) == expected
+    expected |= {'{"a":2E2}': "200", '{"a":1.2E20}': "120000000000000000000", '{"a":25E-1}': "2.5"}
+    assert evaluate(spark, as_text(parse_object(F.col("x"), ["a"])["a"]), expected) == expected
 
 
 def test_an_array_must_hold_only_objects(spark):
