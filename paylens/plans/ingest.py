@@ -52,15 +52,13 @@ def ingest_dump_lines(
     """
     with cached(parse_dump_lines(lines, layout)) as parsed:
         if strict and (bad := parsed.where(F.col("outcome") == "bad_time").first()):
-            raise InputError(f"Unreadable transaction_time in {bad.dump_file}, line {bad.line_id}")
+            raise InputError(f"Unreadable transaction_time in line {bad.line_id} of {bad.dump_file}")
         return _land(accepted_records(parsed), rejected_lines(parsed), _LINE_KEY, output)
 
 
-def ingest_dump_folder(
-    spark: SparkSession, folder: str, output: str, layout: Sequence[str] = FULL_LAYOUT, strict: bool = False
-) -> Ingested:
-    """:func:`ingest_dump_lines` for a folder of CSV files with headers."""
-    return ingest_dump_lines(read_dump_files(spark, folder), output, layout, strict)
+def ingest_dump_folder(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Ingested:
+    """:func:`ingest_dump_lines` for a folder of CSV files, each of which names its own columns in a header."""
+    return ingest_dump_lines(read_dump_files(spark, folder), output, strict=strict)
 
 
 def ingest_messages(messages: DataFrame, output: str) -> Ingested:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.errors import InputError
 from paylens.functions.binding import bind, spread_fields
 from paylens.functions.times import utc_day
-from paylens.operators.blocks import Blocks, with_running
-from paylens.session import checkpoint
+from paylens.session import scratch_table
 from paylens.sources.schemas import DUMP_LINES, TRANSACTIONS
-from paylens.sources.transactions import REQUIRED_COLUMNS, is_stated, parse_field
+from paylens.sources.transactions import is_stated, parse_field
 
 FULL_LAYOUT = tuple(TRANSACTIONS.names)
+MONEY_COLUMNS = ("transaction_amount", "amount_due_merchant", "msc")
+REQUIRED_FIELDS = ("id", "transaction_time", *MONEY_COLUMNS)
 SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECTIONS = ("bad_shape", "bad_id", "bad_time")
 
@@ -23,52 +25,99 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder``, with ``line_id`` as the line number within the file.
+    """The lines of all files in ``folder``, each with its number in the file and what the file's ``header`` says.
 
-    A file's night is the ``yyyyMMdd`` in its name, or else the day on which it was last changed.
+    ``dump_file`` is the full path, ``#`` and a fingerprint of the content, so neither an equal name in another
+    folder nor new content under an old name passes for a file seen before. A file's night is the ``yyyyMMdd`` in
+    its name, or else the day on which it was last changed. Its header is its first line that is not empty.
     """
-    name = F.col("_metadata.file_name")
-    named_night = F.try_to_date(F.regexp_extract(name, r"(\d{8})", 1), "yyyyMMdd")
-    lines = checkpoint(
-        spark.read.text(folder).select(
-            name.alias("dump_file"),
+    named_night = F.try_to_date(F.regexp_extract("_metadata.file_name", r"(\d{8})", 1), "yyyyMMdd")
+    try:
+        raw = spark.read.text(folder)
+    except AnalysisException as error:
+        raise InputError(f"Cannot read dumps from {folder}: {error.getCondition()}") from error
+    lines = scratch_table(
+        raw.select(
+            F.col("_metadata.file_path").alias("path"),
             F.coalesce(named_night, utc_day("_metadata.file_modification_time")).alias("dump_date"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("sequence"),
         )
     )
-    blocks = Blocks.plan(lines, ["dump_file"], ["split", "sequence"])
-    numbered = with_running(lines, blocks, sums={"earlier": F.lit(1)})
-    return numbered.withColumn("line_id", F.col("earlier") + 1).select(*DUMP_LINES.names)
+    numbered = lines.join(scratch_table(_describe_splits(lines)), ["path", "split"])
+    return numbered.withColumn("line_id", F.col("sequence") + F.col("shift")).select(*DUMP_LINES.names, "header")
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file: the file's identity and header, and the ``shift`` that makes ``sequence`` a line number."""
+    text, file = F.col("line_text"), Window.partitionBy("path")
+    splits = lines.groupBy("path", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("sequence").alias("first"),
+        F.sum(F.xxhash64(text).cast("decimal(20)")).alias("checksum"),
+        F.min(F.when(text != "", F.struct("split", "sequence", text))).alias("opening"),
+    )
+    fingerprint = F.hex(F.xxhash64(F.sum("checksum").over(file)))
+    return splits.withColumn("opening", F.min("opening").over(file)).select(
+        "path",
+        "split",
+        F.concat_ws("#", "path", fingerprint).alias("dump_file"),
+        (F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first") + 1).alias("shift"),
+        bind(_split(F.col("opening.line_text")), _describe_header).alias("header"),
+    )
+
+
+def _describe_header(names: Column) -> Column:
+    """From the names of a line's fields: the first, their number, each payment column's place, and any fault."""
+    lacking = F.array_except(F.lit(list(REQUIRED_FIELDS)), names)
+    known = F.filter(names, lambda name: name.isin(*FULL_LAYOUT))
+    fault = (
+        F.when(names.isNull(), "bad_header: malformed")
+        .when(F.size(lacking) > 0, F.concat(F.lit("bad_header: lacks "), F.array_join(lacking, ", ")))
+        .when(F.size(known) > F.size(F.array_distinct(known)), "bad_header: repeats a column")
+    )
+    places = F.transform(F.lit(list(FULL_LAYOUT)), lambda name: (F.array_position(names, name) - 1).cast("int"))
+    first, width = F.get(names, 0).alias("first"), F.size(names).alias("width")
+    return F.struct(first, width, places.alias("places"), fault.alias("fault"))
 
 
 def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> DataFrame:
     """Type each line as a payment and give it an ``outcome``: skipped, accepted or the reason against it.
 
-    ``layout`` names the fields of a line in order; payment columns that it lacks become nulls.
+    Lines from :func:`read_dump_files` follow their file's header. For others, ``layout`` names the fields in order.
+    Absent payment columns become nulls, and unknown fields are ignored. All lines under a faulty header are rejected.
     ``coerced_dates`` and ``coerced_amounts`` count the line's values that were stated but unreadable.
     """
-    if set(layout) - set(FULL_LAYOUT) or set(REQUIRED_COLUMNS) - set(layout):
-        raise InputError(f"A layout consists of payment columns and includes {REQUIRED_COLUMNS}")
-    line = F.col("line_text")
+    if "header" not in lines.columns:
+        if set(REQUIRED_FIELDS) - set(layout):
+            raise InputError(f"A layout must include {REQUIRED_FIELDS}")
+        places = [layout.index(name) if name in layout else -1 for name in FULL_LAYOUT]
+        stated = {"first": layout[0], "width": len(layout), "places": places, "fault": F.lit(None).cast("string")}
+        lines = lines.withColumn("header", F.struct(*[F.lit(value).alias(name) for name, value in stated.items()]))
+    line, header = F.col("line_text"), F.col("header")
+
+    def named(texts: Column) -> Column:
+        fields = [F.get(texts, header["places"][index]).alias(name) for index, name in enumerate(FULL_LAYOUT)]
+        return F.when(F.size(texts) == header["width"], F.struct(*fields))
 
     def typed(fields: Column) -> Column:
-        values = [
-            (parse_field(fields[f.name], f.name) if f.name in layout else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in TRANSACTIONS
-        ]
+        values = [parse_field(fields[name], name).alias(name) for name in FULL_LAYOUT]
         return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
 
     def classified(record: Column) -> Column:
         def lost(*names: str) -> Column:
-            is_lost = [record["typed"][n].isNull() & is_stated(record["raw"][n]) for n in names if n in layout]
+            is_lost = [record["typed"][name].isNull() & is_stated(record["raw"][name]) for name in names]
             return sum((flag.cast("int") for flag in is_lost), F.lit(0))
 
+        lacks_id = record["typed"]["id"].isNull()
+        is_header = F.substring_index(line, ",", 1).isin(header["first"], F.format_string('"%s"', header["first"]))
         outcome = (
-            F.when(line.rlike(rf'\A(?:\z|("?){layout[0]}\1(?:,|\z))'), SKIPPED)
+            F.when(line == "", SKIPPED)
+            .when(header["fault"].isNotNull(), header["fault"])
+            .when(lacks_id & is_header, SKIPPED)
             .when(record["raw"].isNull(), "bad_shape")
-            .when(record["typed"]["id"].isNull(), "bad_id")
+            .when(lacks_id, "bad_id")
             .when(lost("transaction_time") > 0, "bad_time")
             .otherwise(ACCEPTED)
         )
@@ -76,14 +125,14 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
             record["typed"]
             .withField("outcome", outcome)
             .withField("coerced_dates", lost("settlement_date", "due_date"))
-            .withField("coerced_amounts", lost("transaction_amount", "amount_due_merchant", "msc"))
+            .withField("coerced_amounts", lost(*MONEY_COLUMNS))
         )
 
-    return lines.select("*", spread_fields(bind(_split(line, layout), typed, classified)))
+    return lines.select("*", spread_fields(bind(_split(line), named, typed, classified))).drop("header")
 
 
-def _split(line: Column, layout: Sequence[str]) -> Column:
-    """The unquoted fields of a line as a struct; null unless it has exactly those of ``layout``, well formed.
+def _split(line: Column) -> Column:
+    """The unquoted fields of a line; null unless they are well formed.
 
     Spark's own CSV reader will not do: it forgives stray quotes and wrong counts, and drops NUL characters.
     """
@@ -92,13 +141,9 @@ def _split(line: Column, layout: Sequence[str]) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    def named(texts: Column) -> Column:
-        fields = [F.get(texts, index).alias(name) for index, name in enumerate(layout)]
-        return F.when(F.size(texts) == len(layout), F.struct(*fields))
-
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
-    return bind(F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted), named)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted)
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:
@@ -108,7 +153,7 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that did not load, untouched, each with its reason."""
-    rejected = parsed.where(F.col("outcome").isin(*REJECTIONS))
+    rejected = parsed.where(~F.col("outcome").isin(SKIPPED, ACCEPTED))
     return rejected.select(*DUMP_LINES.names, F.col("outcome").alias("reject_reason"))
 
 

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from paylens.errors import InputError
 from paylens.plans.ingest import PaymentHistory, ingest_dump_folder, ingest_dump_lines, ingest_messages
 from paylens.queries import ingest_sql
+from paylens.session import temporary_settings
 from paylens.sources import storage
 from paylens.sources.catalog import read_input, read_payments
 from paylens.sources.dumps import FULL_LAYOUT, parse_dump_lines
-from paylens.sources.schemas import DUMP_LINES, TRANSACTIONS
+from paylens.sources.messages import parse_messages
+from paylens.sources.schemas import DUMP_LINES, MESSAGE_PAYLOAD, MESSAGES, TEXT, TRANSACTIONS
 from paylens.sources.transactions import CSV_DIALECT, NULL_WORDS, conform, load_transactions
 from tests.builders import at, column, dump_line, frame
 from tests.compare import assert_same_rows, run_sql
 
+WITHOUT_DATES = [name for name in FULL_LAYOUT if name not in ("settlement_date", "due_date")]
+
 
 def write_lines(path: Path, *lines: str) -> str:
     path.parent.mkdir(exist_ok=True)
@@ -77,7 +81,7 @@ def test_a_dump_folder_can_be_ingested_again_as_it_grows(spark, tmp_path, output
     header, folder = ",".join(FULL_LAYOUT), tmp_path / "dumps"
     good, bad = dump_line(id="1", transaction_time="2026-04-01"), dump_line(id="2", transaction_time="pending")
     write_lines(folder / "night_20260402.csv", header, good, good, "", bad, "1,2,3")
-    with pytest.raises(InputError, match="night_20260402.csv, line 5"):
+    with pytest.raises(InputError, match="line 5 of .*night_20260402.csv"):
         ingest_dump_folder(spark, str(folder), output, strict=True)
     assert not Path(output).exists()
 
@@ -100,13 +104,43 @@ def test_the_first_and_last_readable_times_can_be_stored(spark, output):
     assert column(stored, F.col("transaction_day").cast("string"), "line_id") == [time[:10] for time in times]
 
 
-def test_a_layout_may_lack_the_optional_dates(spark, tmp_path, output):
-    layout = [name for name in FULL_LAYOUT if name not in ("settlement_date", "due_date")]
-    write_lines(tmp_path / "dumps" / "a.csv", ",".join(layout), "7,TX7,2026-04-01,12.5" + "," * 15)
-    row = ingest_dump_folder(spark, str(tmp_path / "dumps"), output, layout).payments.first()
+def test_a_layout_may_lack_the_optional_dates(spark, output):
+    lines = frame(spark, [{"line_id": 1, "line_text": "7,TX7,2026-04-01,12.5" + "," * 15}], DUMP_LINES)
+    row = ingest_dump_lines(lines, output, WITHOUT_DATES).payments.first()
     assert (row.id, row.transaction_amount, row.settlement_date, row.due_date) == (7, 12.5, None, None)
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, output):
+    layouts = [FULL_LAYOUT, FULL_LAYOUT[::-1], WITHOUT_DATES, ["note", *WITHOUT_DATES], FULL_LAYOUT[:7], [*FULL_LAYOUT, "msc"]]
+    for number, layout in enumerate(layouts):
+        values = {"id": str(number), "transaction_amount": "5000", "msc": "25", "note": "note"}
+        write_lines(tmp_path / "dumps" / f"{number}.csv", ",".join(layout), ",".join(values.get(n, "") for n in layout))
+    ingested = ingest_dump_folder(spark, str(tmp_path / "dumps"), output)
+    loaded = ingested.payments.select("id", "transaction_amount", "msc").collect()
+    assert sorted(loaded) == [(number, 5000, 25) for number in range(4)]
+    reasons = column(ingested.quarantine, "reject_reason", "dump_file")
+    assert reasons == ["bad_header: lacks msc"] * 2 + ["bad_header: repeats a column"] * 2
+
+
+def test_a_file_is_known_by_path_and_content_however_it_is_split(spark, tmp_path, output):
+    loads = [("n1", range(40), 500), ("n2", [40], 10**6), ("n1", [41], 10**6), ("n1", range(40), 10**6)]
+    for folder, ids, split_bytes in loads:
+        write_lines(tmp_path / folder / "dump.csv", ",".join(FULL_LAYOUT), *(dump_line(id=str(n)) for n in ids))
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            stored = ingest_dump_folder(spark, str(tmp_path / folder), output).payments
+    assert column(stored, "line_id") == [*range(2, 42), 2, 2]
+
+
+def test_whole_numbers_become_digits_in_every_text_field_and_the_end_mark_cannot_be_forged(spark):
+    names = [field.name for field in MESSAGE_PAYLOAD if field.dataType == TEXT]
+    start = '{"transaction_time":"2026-04-15"'
+    payloads = [start + "".join(f',"{name}":{value}' for name in names) + "}" for value in ("1234.0", "2E2", '"2.0"')]
+    payloads.append(start + '},{"_end_of_text":1}] junk')
+    parsed = parse_messages(frame(spark, [{"message_id": n, "payload": text} for n, text in enumerate(payloads)], MESSAGES))
+    assert column(parsed, F.array_distinct(F.array(*names)), "message_id") == [["1234"], ["200"], ["2.0"], [None]]
+    assert column(parsed, "reject_reason", "message_id") == [None, None, None, "bad_json"]
+
+
 def test_messages_are_stored_once_and_rejects_keep_their_payload(spark, awkward_dir, output):
     messages = read_input(spark, awkward_dir, "txn_messages")
     ingest_messages(messages.where(F.col("message_id") % 2 == 0), output)
