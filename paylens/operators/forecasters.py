@@ -33,8 +33,8 @@ SEASONAL_REGRESSORS = ("education_txn_count", "foreign_card_count", "y_lag_1", "
 
 _SERIES = "series"
 
-# Boosting runs hundreds of short stages, so the number of tasks grows only with the square root of the rows.
-_POOLED_ROWS_IN_ONE_TASK = 5_000
+# Boosting runs hundreds of short stages, so a task needs this many rows to be worth its start.
+_POOLED_ROWS_PER_TASK = 100_000
 
 # Sums of money differ in their last bits from run to run. Models see them rounded, so that fits do not.
 _DECIMALS = 6
@@ -190,7 +190,7 @@ class PooledBoostedForecaster:
         if not row_count:
             raise NotFittedError(f"There are no rows to train the {self.name} model on")
         # MLlib samples its split candidates by partition, so a fixed layout is what makes fits repeatable.
-        tasks = math.ceil(math.sqrt(row_count / _POOLED_ROWS_IN_ONE_TASK))
+        tasks = math.ceil(row_count / _POOLED_ROWS_PER_TASK)
         laid_out = train.repartition(tasks, *keys, "ds").sortWithinPartitions(*keys, "ds")
         trees = GBTRegressor(
             featuresCol="_features",

@@ -14,6 +14,7 @@ from paylens.files import claim
 from paylens.functions.payments import payment_day
 from paylens.functions.times import day_start
 from paylens.operators.feature_views import VIEWS, FeatureView, merchant_health
+from paylens.session import SHUFFLE_PARTITIONS
 from paylens.sources.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
 from paylens.sources.storage import KeyedTable, read_table, replace_partitions
 
@@ -52,10 +53,13 @@ class FeatureStore:
         return read_table(self.spark, path, stats.schema)
 
     def materialize(self, txns: DataFrame, start: date | None = None, end: date | None = None) -> None:
-        """Push both views for the days from ``start`` until before ``end``, reading no more than these need."""
+        """Push both views for the days from ``start`` until before ``end``, reading no more than these need.
+
+        The push writes only its own rows and leaves the old files alone. Call :meth:`compact` now and then.
+        """
         if end:
             txns = txns.where(F.col("transaction_time") < day_start(F.lit(end)))
-        self.push({view: view.compute_since(txns, start) for view in VIEWS})
+        self.push({view: view.compute_since(txns, start) for view in VIEWS}, rewrite=False)
 
     def push(self, rows: dict[FeatureView, DataFrame], rewrite: bool = True) -> None:
         """Upsert feature rows by view and entity. An older row never replaces a newer one.
@@ -69,6 +73,10 @@ class FeatureStore:
         shard = F.concat_ws("-", "view_name", F.pmod(F.xxhash64("entity"), F.lit(self.shards)))
         self._online.upsert(reduce(DataFrame.unionByName, named).withColumn("shard", shard), rewrite)
 
+    def compact(self) -> None:
+        """Rewrite the online table without the rows that later pushes have superseded."""
+        self._online.upsert(self._online.read_files().dropDuplicates(["shard"]))
+
     def read_online(self, now: Column) -> DataFrame:
         """The newest row per view and entity; ``is_live`` says whether it is still valid at ``now``."""
         is_live = F.coalesce(*[F.when(F.col("view_name") == view.name, view.is_live(now)) for view in VIEWS])
@@ -76,5 +84,6 @@ class FeatureStore:
 
     @property
     def _online(self) -> KeyedTable:
-        version = ("event_timestamp", "received_at", "id")
-        return KeyedTable(self.spark, f"{self.folder}/online", _ONLINE, ("view_name", "entity"), version, "shard")
+        keys, version = ("view_name", "entity"), ("event_timestamp", "received_at", "id")
+        stripes = SHUFFLE_PARTITIONS.of(self.spark)
+        return KeyedTable(self.spark, f"{self.folder}/online", _ONLINE, keys, version, "shard", stripes=stripes)

@@ -17,9 +17,6 @@ from paylens.files import claim, exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
 from paylens.session import checkpoint
 
-# The partitions of a keyed table are written in stripes of keys, so that a large one is shared among tasks.
-_STRIPES = 64
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows."""
@@ -94,6 +91,7 @@ class KeyedTable:
 
     ``partition`` must follow from the keys and take a bounded number of non-null values. A ``sticky`` column
     keeps its greatest value through all versions of a row. Upserting the same rows again has no effect.
+    A partition is written in ``stripes`` of keys, so that a large one is shared among tasks.
     """
 
     spark: SparkSession
@@ -103,6 +101,7 @@ class KeyedTable:
     version: tuple[str, ...]
     partition: str
     sticky: tuple[str, ...] = ()
+    stripes: int = 64
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, whose keys must be distinct, unless that has been done."""
@@ -147,7 +146,7 @@ class KeyedTable:
         return f"{self.path}/_staged/rows"
 
     def _striped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_stripe", F.pmod(F.xxhash64(*self.keys), F.lit(_STRIPES)))
+        return rows.withColumn("_stripe", F.pmod(F.xxhash64(*self.keys), F.lit(self.stripes)))
 
     def _newest(self, rows: DataFrame, *laid_out_by: str) -> DataFrame:
         versions = Window.partitionBy(*laid_out_by, *self.keys)

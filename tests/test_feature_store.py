@@ -46,3 +46,16 @@ def test_a_snapshot_holds_what_was_live_at_that_moment(spark):
     rows = [{"pan": pan, "transaction_time": at(second)} for pan, second in uses]
     snapshot = PAN_VELOCITY.snapshot(payments(spark, rows), F.lit(at(3_601)))
     assert column(snapshot, "id") == [2]
+
+
+def test_a_nightly_push_leaves_old_files_alone_until_compaction(spark, output):
+    store = FeatureStore(spark, output)
+    txns = payments(spark, [{"transaction_time": at(days=day)} for day in (0, 1)], merchant_id="M", pan="a")
+    store.materialize(txns, end=at(days=1).date())
+    old = {path: path.stat().st_mtime_ns for path in Path(output).rglob("*.parquet")}
+    store.materialize(txns, start=at(days=1).date())
+    assert old and all(path.stat().st_mtime_ns == stamp for path, stamp in old.items())
+    served = store.read_online(F.lit(at(days=1))).toArrow()
+    store.compact()
+    assert_same_rows(store.read_online(F.lit(at(days=1))), served)
+    assert spark.read.parquet(f"{output}/online").count() == len(served) == 2
