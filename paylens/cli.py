@@ -5,19 +5,23 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from paylens.errors import InputError, NotFittedError
+from paylens.operators.anomaly import IsolationForest
+from paylens.operators.fraud import FraudRules
 from paylens.operators.segmentation import persona_summary
 from paylens.plans import forecast, fraud, ingest, insights, routing, segmentation
 from paylens.plans.nightly import NightlyRefresh
 from paylens.session import build_session
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.transactions import load_transactions
-from paylens.streaming import scoring
+from paylens.streaming import benchmarks, scoring
 from paylens.streaming.feed import drain, read_feed
 
 Options = argparse.Namespace
@@ -29,28 +33,53 @@ def _ingest(spark: SparkSession, options: Options) -> DataFrame:
     return ingested.quarantine.groupBy("reject_reason").count()
 
 
+def _rules(options: Options) -> FraudRules:
+    return FraudRules(options.velocity, options.deviation, options.percentile, options.window)
+
+
+def _forest(options: Options) -> IsolationForest:
+    return replace(fraud.FRAUD_FOREST, seed=options.seed, contamination=options.contamination)
+
+
 def _fraud(spark: SparkSession, options: Options) -> DataFrame:
     """Train on the earliest payments, score the rest and raise alerts."""
-    run = fraud.run_fraud_detection(spark, options.input, options.output, seed=options.seed, limit=options.limit)
-    return run.alerts
+    settings = {"rules": _rules(options), "contamination": options.contamination, "seed": options.seed}
+    return fraud.run_fraud_detection(spark, options.input, options.output, limit=options.limit, **settings).alerts
 
 
 def _train(spark: SparkSession, options: Options) -> DataFrame:
     """Train the anomaly model on all payments, for the live job to load."""
-    nodes = fraud.train_fraud_model(load_transactions(spark, options.input), options.output)
+    txns = load_transactions(spark, options.input)
+    nodes = fraud.train_fraud_model(txns, options.output, _forest(options), options.window)
     return nodes.groupBy("train_rows", "threshold").agg(F.count("*").alias("nodes"))
 
 
-def _live(spark: SparkSession, options: Options) -> None:
-    """Score the message files that land in the input folder."""
-    model = scoring.saved_model(spark, options.model) if options.model else scoring.rules_only
-    job = scoring.score_feed(read_feed(spark, options.input), options.output, model)
+def _stream(spark: SparkSession, job: DataStreamWriter, options: Options) -> None:
     if options.once:
         drain(spark, job)
     else:
         job.start().awaitTermination()
 
 
+def _live(spark: SparkSession, options: Options) -> None:
+    """Score the message files that land in the input folder."""
+    model = scoring.rules_only
+    if options.model:
+        model = scoring.saved_model(spark, options.model)
+    elif options.history:
+        history = fraud.daily_features(load_transactions(spark, options.history), options.window)
+        model = scoring.NightlyModel(history, options.output, _forest(options))
+    job = scoring.score_feed(read_feed(spark, options.input), options.output, model, rules=_rules(options))
+    _stream(spark, job, options)
+
+
+def _watch(spark: SparkSession, options: Options) -> None:
+    """Alert when a merchant's running daily volume or value passes its benchmark from the history."""
+    means = benchmarks.store_benchmarks(load_transactions(spark, options.history), options.output)
+    job = benchmarks.watch_benchmarks(read_feed(spark, options.input), means, options.output, limit=options.deviation)
+    _stream(spark, job, options)
+
+
 def _forecast(spark: SparkSession, options: Options) -> DataFrame:
     """Forecast tomorrow's revenue."""
     outlook = forecast.run_revenue_forecast(spark, options.input, options.output, options.backtest)
@@ -83,7 +112,9 @@ def _profile(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _drift(spark: SparkSession, options: Options) -> DataFrame:
-    """Compare the later half of the payments with the earlier half."""
+    """Compare the payments with a baseline, or their later half with the earlier half."""
+    if options.baseline:
+        return insights.run_drift_comparison(spark, options.baseline, options.input, options.output)
     return insights.run_drift_check(spark, options.input, options.output)
 
 
@@ -106,20 +137,40 @@ def _parser() -> argparse.ArgumentParser:
 
     limit = {"type": int, "help": "use only this many of the earliest payments"}
     run_date = {"type": date.fromisoformat, "default": date.today(), "help": "the run date (default: today)"}
+    once = {"action": "store_true", "help": "stop when all files that have arrived are done"}
+
+    def setting(default: float, meaning: str) -> dict:
+        return {"type": type(default), "default": default, "help": f"{meaning} (default: {default})"}
+
+    rules = {
+        "velocity": setting(FraudRules.velocity, "payments on a card prefix within the window that are still fine"),
+        "percentile": setting(FraudRules.percentile, "rank among its merchant's amounts above which a payment is high"),
+        "deviation": setting(FraudRules.deviation, "swing in volume or value that is still fine"),
+    }
+    training = {
+        "window": setting(FraudRules.window_seconds, "seconds that velocity looks back; keep it as the model learnt it"),
+        "contamination": setting(fraud.FRAUD_FOREST.contamination, "share of its training rows that a model flags"),
+        "seed": setting(fraud.FRAUD_FOREST.seed, "seed of the model"),
+    }
     job(_ingest, strict={"action": "store_true", "help": "fail on an unreadable event time"})
-    job(_fraud, limit=limit, seed={"type": int, "default": fraud.FRAUD_FOREST.seed})
-    job(_train)
+    job(_fraud, limit=limit, **rules, **training)
+    job(_train, **training)
     job(
         _live,
-        model={"help": "output folder of the train job; without it only the rules apply"},
-        once={"action": "store_true", "help": "stop when all files that have arrived are scored"},
+        model={"help": "output folder of the train job"},
+        history={"help": "else, payments from which to train a model every night; with neither, only the rules apply"},
+        once=once,
+        **rules,
+        **training,
     )
+    history = {"required": True, "help": "payments from which the benchmarks are built"}
+    job(_watch, history=history, deviation=rules["deviation"], once=once)
     job(_forecast, backtest={"action": "store_true", "help": "also report the errors on the last day"})
     job(_segment, limit=limit)
     job(_route, requests={"required": True, "help": "table with issuer_id, scheme and optionally alpha"})
     job(_insights, date=run_date)
     job(_profile)
-    job(_drift)
+    job(_drift, baseline={"help": "payments or messages to compare the whole input with"})
     job(_nightly, date=run_date)
     return parser
 

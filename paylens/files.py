@@ -44,12 +44,3 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
-
-
-def pinned_number(spark: SparkSession, path: str, first_value: int) -> int:
-    """A number that must not change between runs: the first run notes it at ``path``, later ones read it."""
-    file_system, location = _locate(spark, path)
-    if noted := file_system.exists(location) and list(file_system.listStatus(location)):
-        return int(noted[0].getPath().getName())
-    touch(spark, f"{path}/{first_value}")
-    return first_value

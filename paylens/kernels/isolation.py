@@ -15,13 +15,11 @@ _ROWS_AT_ONCE = 128
 _TREES_AT_ONCE = 100
 
 
-def grow_trees(pool: np.ndarray, trees: int, sample_size: int, seed: int) -> pd.DataFrame:
-    """Grow each tree on its own sample of ``pool``; one row per node, with ``axis`` ``LEAF`` in leaves."""
+def grow_trees(points: np.ndarray, trees: np.ndarray, max_depth: int, seed: int) -> pd.DataFrame:
+    """Grow each of the ascending ``trees`` on its own ``points``; one row per node, with ``axis`` ``LEAF`` in leaves."""
     random = np.random.default_rng(seed)
-    size, max_depth = min(sample_size, len(pool)), (sample_size - 1).bit_length()
     width = 2 << max_depth
-    points = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(trees)])]
-    slots = np.repeat(np.arange(trees) * width + 1, size)
+    slots = trees.astype(np.int64) * width + 1
     levels = []
     while len(slots):
         starts = np.flatnonzero(np.diff(slots, prepend=-1))

@@ -1,11 +1,12 @@
 """Isolation forests: trained on a bounded sample that Spark draws, applied to every row, stored as tables.
 
-A forest only ever looks at ``trees * sample_size`` rows. They are chosen by a hash of the row's ``id``, so
+Each tree draws its ``sample_size`` rows from all rows, by a hash of the row's ``id`` and the tree, so
 that the model depends neither on how the data is partitioned nor on tasks being retried.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from paylens.errors import NotFittedError
 from paylens.functions.times import each_later_day
 from paylens.kernels.isolation import grow_trees, make_scorer
-from paylens.session import BLOCK_ROWS, fetch_sample, group_for_compute
+from paylens.session import BLOCK_ROWS, fetch_sample, group_for_compute, scratch_table
 from paylens.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from paylens.sources.storage import publish, read_table
 
@@ -41,6 +42,7 @@ NODE_TABLE = schema_of(
 DAILY_NODE_TABLE = StructType([*NODE_TABLE, StructField("ds", DATE)])
 
 _SCORE_BINS = 100_000
+_DAYS_PER_LANE = 8
 
 
 def _name_axes(nodes: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
@@ -111,76 +113,115 @@ class IsolationForest:
 
     def fit(self, rows: DataFrame) -> ForestModel:
         """Train one forest and set its threshold from the scores of all rows. Reads ``rows`` three times."""
+        return self.fit_each(rows, [self.contamination])[0]
+
+    def fit_each(self, rows: DataFrame, contaminations: Sequence[float]) -> list[ForestModel]:
+        """The same forest with the threshold for each of several contaminations, at the cost of one."""
         train_rows = rows.count()
         if not train_rows:
             raise NotFittedError("There are no rows to train the anomaly model on")
-        pool = fetch_sample(self._drawn(rows).where(F.col("draw") < self._pool_size / train_rows)).to_pandas()
-        model = ForestModel(self._grow(self._points(pool)), train_rows, threshold=float("nan"))
+        drawn = fetch_sample(self._drawn(rows).where(F.col("draw") < self._ample_size / train_rows)).to_pandas()
+        model = ForestModel(self._grow(drawn), train_rows, threshold=float("nan"))
         scores = rows.select(model.anomaly_score().alias("score"))
-        return replace(model, threshold=_score_quantile(scores, 1 - self.contamination))
+        bins = scores.groupBy(F.floor(F.col("score") * _SCORE_BINS))
+        bins = bins.agg(F.min("score").alias("low"), F.max("score").alias("high"), F.count("*").alias("rows"))
+        histogram = bins.toArrow().to_pandas()
+        return [replace(model, threshold=_threshold(histogram, train_rows, share)) for share in contaminations]
 
     def fit_daily(self, rows: DataFrame, days: DataFrame, history_days: int = TRAINING_DAYS) -> DataFrame:
         """Train, in parallel, one forest for each of the :func:`training_days`; a ``DAILY_NODE_TABLE``.
 
-        Each threshold is read from the scores of the forest's pool. Scoring every day's whole history
-        instead would cost 90 passes over the data for a gain of about 0.06 percentage points.
+        Each forest and its threshold are those that :meth:`fit` would give on that day's training rows.
         """
+        schema = StructType([*NODE_TABLE, StructField("day", IntegerType())])
+
+        def grow(drawn: pd.DataFrame) -> pd.DataFrame:
+            return self._grow(drawn).assign(threshold=np.nan, **drawn[["train_rows", "day"]].iloc[0])
 
-        def fit_day(pool: pd.DataFrame) -> pd.DataFrame:
-            points = self._points(pool)
-            nodes = self._grow(points)
-            threshold = np.quantile(_scorer(nodes, self.features)(points), 1 - self.contamination)
-            return nodes.assign(threshold=threshold, **pool[["train_rows", "day"]].iloc[0])
+        def finish(nodes: pd.DataFrame, histogram: pd.DataFrame) -> pd.DataFrame:
+            return nodes.assign(threshold=_threshold(histogram, nodes["train_rows"].iloc[0], self.contamination))
 
-        share = (self._pool_size / F.col("train_rows")).alias("share")
+        share = (self._ample_size / F.col("train_rows")).alias("share")
+        days = days.select("ds", F.unix_date("ds").alias("day"), "train_rows")
         # One row per calendar day, listing the at most `history_days` models that it feeds.
         uses = (
-            days.select(F.struct(F.unix_date("ds").alias("day"), "train_rows", share).alias("model"), "ds")
+            days.select(F.struct("day", "train_rows", share).alias("model"), "ds")
             .withColumn("ds", each_later_day("ds", -history_days, -1))
             .groupBy("ds")
             .agg(F.collect_list("model").alias("models"), F.max("model.share").alias("widest"))
         )
-        pools = (
-            self._drawn(rows, "ds")
-            .join(uses, "ds")
+        samples = (
+            self._drawn(rows.join(F.broadcast(uses), "ds"), "models", "widest")
             .where(F.col("draw") < F.col("widest"))
-            .select("draw", *self.features, F.inline("models"))
+            .select("tree", "draw", *self.features, F.inline("models"))
             .where(F.col("draw") < F.col("share"))
             .drop("share")
         )
-        return (
-            group_for_compute(pools, "day")
-            .applyInPandas(fit_day, StructType([*NODE_TABLE, StructField("day", IntegerType())]))
-            .select(*NODE_TABLE.names, F.date_from_unix_date("day").alias("ds"))
-        )
+        forests = scratch_table(group_for_compute(samples, "day").applyInPandas(grow, schema))
+        histograms = self._top_scores(rows, days, forests, history_days)
+        finished = group_for_compute(forests, "day").cogroup(group_for_compute(histograms, "day"))
+        return finished.applyInPandas(finish, schema).select(*NODE_TABLE.names, F.date_from_unix_date("day").alias("ds"))
+
+    def _top_scores(self, rows: DataFrame, days: DataFrame, forests: DataFrame, history_days: int) -> DataFrame:
+        """Score every day's whole training window; per ``day``, the top of the histogram down to its threshold.
+
+        Neighbouring days form a lane and share one copy of their rows, dealt out into parts of bounded size.
+        """
+
+        def score_part(part: pd.DataFrame, lane_forests: pd.DataFrame) -> pd.DataFrame:
+            points, histograms = part[list(self.features)].to_numpy(float), []
+            for day, nodes in lane_forests.groupby("day"):
+                scores = _scorer(nodes, self.features)(points[part["day"].between(day - history_days, day - 1)])
+                bins = pd.Series(scores).groupby(np.floor(scores * _SCORE_BINS)).agg(low="min", high="max", rows="size")
+                higher = len(scores) - bins["rows"].cumsum()
+                top = bins[higher <= self.contamination * nodes["train_rows"].iloc[0] + 1]
+                histograms.append(top.assign(day=day, bin=top.index))
+            return pd.concat(histograms)
+
+        lane = F.floor(F.col("day") / _DAYS_PER_LANE).alias("lane")
+        span = F.sequence(F.min("day") - history_days, F.max("day") - 1).alias("span")
+        lanes = days.groupBy(lane).agg(F.ceil(F.max("train_rows") / BLOCK_ROWS.of(rows.sparkSession)).alias("parts"), span)
+        # These two have a few rows for each calendar day.
+        reach = F.broadcast(lanes.select("lane", "parts", F.explode("span").alias("day")))
+        sizes = F.broadcast(lanes.select("lane", "parts"))
+        dated = rows.withColumn("day", F.unix_date("ds")).join(reach, "day")
+        dealt = dated.select("lane", F.pmod(F.xxhash64("id"), "parts").alias("part"), "day", *self.features)
+        copied = forests.select("*", lane).join(sizes, "lane").withColumn("part", _every_part())
+        parts = group_for_compute(dealt, "lane", "part").cogroup(group_for_compute(copied, "lane", "part"))
+        bins = parts.applyInPandas(score_part, "day int, bin double, low double, high double, rows long")
+        totals = (F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rows").alias("rows"))
+        return bins.groupBy("day", "bin").agg(*totals)
 
     @property
-    def _pool_size(self) -> int:
-        return self.trees * self.sample_size
+    def _ample_size(self) -> float:
+        """Drawing this many rows on average leaves a tree short of its sample less than once in a billion."""
+        return self.sample_size + 6 * math.sqrt(self.sample_size) + 16
 
     def _drawn(self, rows: DataFrame, *others: str) -> DataFrame:
-        draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(self.seed)), 11) / float(2**53)
-        return rows.select(draw.alias("draw"), *[F.col(name).cast(DOUBLE) for name in self.features], *others)
+        """Every row once for each ``tree``, with its own uniform ``draw``."""
+        draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(self.seed), "tree"), 11) / float(2**53)
+        offered = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
+        return offered.select("tree", draw.alias("draw"), *[F.col(name).cast(DOUBLE) for name in self.features], *others)
 
-    def _points(self, pool: pd.DataFrame) -> np.ndarray:
-        return pool[list(self.features)].to_numpy()[np.argsort(pool["draw"].to_numpy())]
+    def _grow(self, drawn: pd.DataFrame) -> pd.DataFrame:
+        sample = drawn.take(np.lexsort((drawn["draw"], drawn["tree"]))).groupby("tree").head(self.sample_size)
+        points, depth = sample[list(self.features)].to_numpy(), (self.sample_size - 1).bit_length()
+        return _name_axes(grow_trees(points, sample["tree"].to_numpy(), depth, self.seed), self.features)
 
-    def _grow(self, points: np.ndarray) -> pd.DataFrame:
-        return _name_axes(grow_trees(points, self.trees, self.sample_size, self.seed), self.features)
 
+def _threshold(histogram: pd.DataFrame, train_rows: int, contamination: float) -> float:
+    """The score that a share of all rows exceed, to within 1e-5. Unlike a sketch, it is the same every time.
 
-def _score_quantile(scores: DataFrame, share: float) -> float:
-    """A quantile of ``score`` to within 1e-5, from a histogram. Unlike a sketch, it is the same every time."""
-    bins = (
-        scores.groupBy(F.floor(F.col("score") * _SCORE_BINS))
-        .agg(F.min("score").alias("low"), F.max("score").alias("high"), F.count("*").alias("rows"))
-        .toArrow()
-        .to_pandas()
-        .sort_values("low")
-    )
-    ends = bins["rows"].cumsum()
-    indexes = np.column_stack([ends - bins["rows"], ends - 1]).ravel()
-    return float(np.interp(share * indexes[-1], indexes, bins[["low", "high"]].to_numpy().ravel()))
+    The histogram may lack its lower bins.
+    """
+    bins = histogram.sort_values("low")
+    ends = bins["rows"].cumsum() + train_rows - bins["rows"].sum()
+    ranks = np.column_stack([ends - bins["rows"], ends - 1]).ravel()
+    return float(np.interp((1 - contamination) * (train_rows - 1), ranks, bins[["low", "high"]].to_numpy().ravel()))
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
 
 
 def training_days(rows: DataFrame, history_days: int = TRAINING_DAYS, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -222,7 +263,7 @@ def score_daily(rows: DataFrame, models: DataFrame, days: DataFrame, features: S
 
     return (
         in_parts(rows, F.pmod(F.xxhash64("id"), "parts"), ["id", *features])
-        .cogroup(in_parts(models, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), NODE_TABLE.names))
+        .cogroup(in_parts(models, _every_part(), NODE_TABLE.names))
         .applyInPandas(score_part, "id long, day int, train_rows long, threshold double, risk_score double")
         .select("id", F.date_from_unix_date("day").alias("ds"), "train_rows", "threshold", "risk_score")
         .withColumn("is_anomaly", F.col("risk_score") > RISK_CUTOFF)

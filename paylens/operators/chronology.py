@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.payments import is_timed
 from paylens.operators.blocks import Blocks, Sample, nth_place, with_position
-from paylens.session import BLOCK_ROWS
 
 AT = "_at"
 EVENT_ORDER = (AT, "id")
@@ -26,9 +24,12 @@ def event_micros() -> Column:
     return F.coalesce(F.unix_micros("transaction_time"), F.lit(LONG_MAX))
 
 
-def with_event_order(txns: DataFrame) -> DataFrame:
-    """Add the columns of ``EVENT_ORDER`` and of its reverse, ``LATEST_FIRST``, to payments that have a time."""
-    at = F.unix_micros("transaction_time")
+def with_event_order(txns: DataFrame, at: Column | None = None) -> DataFrame:
+    """Add the columns of ``EVENT_ORDER`` and of its reverse, ``LATEST_FIRST``, to payments that have a time.
+
+    ``at`` gives another moment in microseconds to order by.
+    """
+    at = F.unix_micros("transaction_time") if at is None else at
     return txns.withColumns({AT: at, LATEST_FIRST[0]: F.bitwise_not(at), LATEST_FIRST[1]: F.bitwise_not("id")})
 
 
@@ -77,13 +78,7 @@ def take_earliest(txns: DataFrame, limit: int | None) -> DataFrame:
 
 def rank_earliest(txns: DataFrame, limit: int | None) -> DataFrame:
     """The first ``limit`` payments with their ``position``; 0 or None keeps them all."""
-    # Spark's top-k sends `limit` rows from every partition to one task, which only a modest table can afford.
-    task_rows = BLOCK_ROWS.of(txns.sparkSession)
-    if not limit or limit * math.ceil(txns.count() / task_rows) > task_rows:
-        return with_event_position(take_earliest(txns, limit))
-    order = [F.col("transaction_time").asc_nulls_last(), F.col("id")]
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return txns.orderBy(*order).limit(limit).withColumn("position", position)
+    return with_event_position(take_earliest(txns, limit))
 
 
 def with_splits(txns: DataFrame) -> DataFrame:

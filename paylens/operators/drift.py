@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.payments import is_timed, payment_day
+from paylens.functions.significance import chi_square_p_value, ks_p_value
 from paylens.functions.times import each_later_day, utc_month
-from paylens.kernels.significance import chi_square_p_value, ks_p_value
 from paylens.operators.blocks import Blocks, with_running
 from paylens.operators.chronology import half_size, is_among_first
 from paylens.session import checkpoint
 
 NUMERIC_COLUMNS = ("transaction_amount",)
 CATEGORY_COLUMNS = ("status", "terminal_owner", "department")
+MONITORED_COLUMNS = (*NUMERIC_COLUMNS, *CATEGORY_COLUMNS)
 DRIFT_DISTANCE = 0.1
 BASELINE_DAYS = 7
-SMALL_BASELINE = 1_000
 SIGNIFICANCE = 0.05
 
 # Keeps the scaled distance finite when the baseline is constant.
@@ -199,30 +198,18 @@ def grouped_drift_tests(
     numeric: Sequence[str] = NUMERIC_COLUMNS,
     categorical: Sequence[str] = ("status", "department"),
 ) -> DataFrame:
-    """Per key and column with values on both sides: a verdict by the ``method`` that suits the baseline's size.
+    """Per key and column with values on both sides: ``distance``, ``p_value``, ``is_significant`` and ``drifted``.
 
-    Small samples are far apart by chance, so up to 1,000 baseline rows a significance test decides and gives
-    a ``p_value``. In larger ones every trifle is significant, so there the ``distance`` decides.
+    Small samples are far apart by chance, and in large ones every trifle is significant. So at any size a column
+    has drifted only if the change is both significant and large. Amounts take the Kolmogorov-Smirnov test, and
+    categories the chi-square test.
     """
     measures = _column_measures(rows.dropna(subset=[key]), is_current, [key], numeric, categorical)
-    is_numeric, is_small = F.col("ks").isNotNull(), F.col("ref_count") <= SMALL_BASELINE
-
-    @F.pandas_udf("double")
-    def p_value(tests: pd.DataFrame) -> pd.Series:
-        def of(ks: float, chi_square: float, categories: float, ref_count: float, cur_count: float) -> float | None:
-            if pd.notna(ks):
-                return ks_p_value(ks, ref_count, cur_count)
-            return chi_square_p_value(chi_square, categories - 1) if pd.notna(chi_square) else None
-
-        return pd.Series([of(*test) for test in tests.itertuples(index=False)], dtype=float)
-
-    method = F.when(is_small, F.when(is_numeric, "kolmogorov_smirnov").otherwise("chi_square")).otherwise(
-        F.when(is_numeric, "wasserstein").otherwise("jensen_shannon")
-    )
-    tested = F.when(is_small, F.struct("ks", "chi_square", "categories", "ref_count", "cur_count"))
+    by_amount = ks_p_value(F.col("ks"), F.col("ref_count"), F.col("cur_count"))
+    p_value = F.coalesce(by_amount, chi_square_p_value(F.col("chi_square"), F.col("categories") - 1))
     return (
         measures.where(_has_both_sides())
-        .withColumns({"method": method, "p_value": p_value(tested)})
-        .select(key, "column_name", "ref_count", "cur_count", "method", "distance", "p_value")
-        .withColumn("drifted", F.coalesce(F.col("p_value") < SIGNIFICANCE, _has_drifted(DRIFT_DISTANCE)))
+        .select(key, "column_name", "ref_count", "cur_count", "distance", p_value.alias("p_value"))
+        .withColumn("is_significant", F.col("p_value") < SIGNIFICANCE)
+        .withColumn("drifted", F.col("is_significant") & _has_drifted(DRIFT_DISTANCE))
     )

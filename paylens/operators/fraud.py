@@ -84,11 +84,12 @@ def fraud_features(
 
 @dataclass(frozen=True)
 class FraudRules:
-    """The limits above which a rule fires."""
+    """The limits above which a rule fires, and how far back velocity looks, for rule and model alike."""
 
     velocity: int = 3
     deviation: float = 0.2
     percentile: float = 0.95
+    window_seconds: int = WINDOW_SECONDS
 
     def conditions(self) -> dict[str, Column]:
         """When each rule fires, in the order in which reasons are given."""
@@ -126,7 +127,7 @@ def score_payments(featured: DataFrame, risk: Column | None = None, rules: Fraud
     absent = [name for name in (VOLUME_DEVIATION, VALUE_DEVIATION) if name not in featured.columns]
     flags = [condition.eqNullSafe(True).alias(rule) for rule, condition in rules.conditions().items()]
     wording = {
-        "velocity": F.format_string(f"Velocity Breach (%d txns/{WINDOW_SECONDS}s)", VELOCITY),
+        "velocity": F.format_string(f"Velocity Breach (%d txns/{rules.window_seconds}s)", VELOCITY),
         "volume": deviation_reason("Volume", F.col(VOLUME_DEVIATION)),
         "value": deviation_reason("Value", F.col(VALUE_DEVIATION)),
         "failed_foreign": F.format_string(
@@ -183,7 +184,7 @@ def card_breaches(txns: DataFrame, rules: FraudRules = FraudRules()) -> DataFram
     payments = txns.select("id", "transaction_time", "pan").dropna()
     breached_at = F.when(rules.conditions()["velocity"], F.col("transaction_time"))
     return (
-        with_trailing_count(payments, "pan", VELOCITY)
+        with_trailing_count(payments, "pan", VELOCITY, rules.window_seconds)
         .groupBy("pan")
         .agg(
             F.count("*").alias("txn_count"),

@@ -37,24 +37,30 @@ def with_expanding_percentile(
     Every row needs a time and a value. All columns pass through Arrow, so select only those you need.
     """
     sample = sample or event_sample(txns, key, value)
+    ranked = with_expanding_rank(with_event_order(txns), key, value, F.lit(1), sample)
+    return ranked.select(*txns.columns, "seen", percentile_of(F.col("smaller"), F.col("seen")).alias(name))
+
+
+def with_expanding_rank(events: DataFrame, key: str, value: str, weight: Column, sample: Sample) -> DataFrame:
+    """Add ``seen``, the key's ``weight`` up to and including this row, and ``smaller``, its part with a smaller value.
+
+    The rows, like the sample's source, have the columns of ``EVENT_ORDER`` and ``LATEST_FIRST``; the latter are
+    dropped. Of rows that tie in that order, the lighter come first.
+    """
     blocks = sample.blocks([key], EVENT_ORDER)
-    rows = blocks.assign(with_event_order(txns)).withColumns(
-        {
-            "_value": F.col(value).cast("double"),
-            "_weight": F.lit(1).cast("long"),
-            "_in_band": F.lit(0).cast("long"),
-        }
+    rows = blocks.assign(events).withColumns(
+        {"_value": F.col(value).cast("double"), "_weight": weight.cast("long"), "_in_band": F.lit(0).cast("long")}
     )
     if blocks.cuts:
         # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
         bands = sample.blocks([key], [value, *LATEST_FIRST])
         large = _settle_within_bands(bands.assign(rows.where(blocks.is_split()), "_band"), key)
-        earlier = _earlier_blocks(sample.source, blocks, bands)
+        earlier = _earlier_blocks(sample.source, weight, blocks, bands)
         small = rows.where(~blocks.is_split()).drop(*LATEST_FIRST)
         rows = small.unionByName(large).unionByName(earlier, allowMissingColumns=True)
     counted = _count_within(rows.drop(*LATEST_FIRST), [key, BLOCK]).where(F.col("_in_band").isNotNull())
-    percentile = percentile_of(F.col("_smaller") + F.col("_in_band"), F.col("_seen"))
-    return counted.select(*txns.columns, F.col("_seen").alias("seen"), percentile.alias(name))
+    smaller = (F.col("_smaller") + F.col("_in_band")).alias("smaller")
+    return counted.select(*events.drop(*LATEST_FIRST).columns, F.col("_seen").alias("seen"), smaller)
 
 
 def _settle_within_bands(banded: DataFrame, key: str) -> DataFrame:
@@ -66,12 +72,12 @@ def _settle_within_bands(banded: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _earlier_blocks(events: DataFrame, blocks: Blocks, bands: Blocks) -> DataFrame:
+def _earlier_blocks(events: DataFrame, weight: Column, blocks: Blocks, bands: Blocks) -> DataFrame:
     """Per block and band, one untimed row weighing as much as that band's payments in earlier blocks."""
     (key,) = blocks.keys
     along_time = Window.partitionBy(key, "_band").orderBy(BLOCK)
     banded = bands.assign(blocks.assign(events).where(blocks.is_split()), "_band")
-    cells = banded.groupBy(key, "_band", BLOCK).count()
+    cells = banded.groupBy(key, "_band", BLOCK).agg(F.sum(weight).alias("count"))
     return (
         blocks.assign(cells, "_last", [F.lit(LONG_MAX), F.lit(LONG_MAX)])
         .withColumn("_weight", F.sum("count").over(along_time))
@@ -94,7 +100,7 @@ def _count_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
             yield from table.append_column("_seen", [seen]).append_column("_smaller", [smaller]).to_batches()
 
     schema = StructType([*rows.schema, StructField("_seen", LongType()), StructField("_smaller", LongType())])
-    return rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER).mapInArrow(count, schema)
+    return rows.repartition(*group).sortWithinPartitions(*group, *EVENT_ORDER, "_weight").mapInArrow(count, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], group: Sequence[str]) -> Iterator[pa.Table]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from paylens.functions.payments import payment_day
 from paylens.operators.alerts import SNAPSHOT_COLUMNS, AlertTemplates, raise_alerts
 from paylens.operators.anomaly import DAILY_NODE_TABLE, ForestModel, IsolationForest, score_daily, training_days
 from paylens.operators.chronology import is_among_first, take_earliest, warmup_size
-from paylens.operators.fraud import FEATURES, fraud_features, score_payments
+from paylens.operators.fraud import FEATURES, FraudRules, fraud_features, score_payments
+from paylens.operators.velocity import WINDOW_SECONDS
 from paylens.session import scratch_table
 from paylens.sources.storage import append, append_missing, publish, publish_json, read_table
 from paylens.sources.transactions import load_transactions
@@ -38,18 +39,19 @@ def score_after_warmup(
     forest: IsolationForest = FRAUD_FOREST,
     keep: Sequence[str] = (),
     warmup: Callable[[int], int] = warmup_size,
+    rules: FraudRules = FraudRules(),
 ) -> tuple[ForestModel | None, DataFrame]:
     """Train on the earliest payments and score all later ones. There is no model if there are no payments.
 
     ``warmup`` says how many of all payments train. Features are derived before the split, so the scored
     payments remember the warm-up.
     """
-    featured = scratch_table(fraud_features(txns, keep=["status", *keep]))
+    featured = scratch_table(fraud_features(txns, keep=["status", *keep], window_seconds=rules.window_seconds))
     if featured.isEmpty():
         return None, score_payments(featured)
     is_warmup = is_among_first(featured, warmup)
     model = forest.fit(featured.where(is_warmup))
-    return model, score_payments(featured.where(~is_warmup), model.risk())
+    return model, score_payments(featured.where(~is_warmup), model.risk(), rules)
 
 
 def run_fraud_detection(
@@ -59,13 +61,16 @@ def run_fraud_detection(
     templates: AlertTemplates = AlertTemplates(),
     seed: int = FRAUD_FOREST.seed,
     limit: int | None = None,
+    rules: FraudRules = FraudRules(),
+    contamination: float = FRAUD_FOREST.contamination,
 ) -> FraudRun:
     """Score a payment file, or its earliest ``limit`` rows.
 
     Writes the ``forest``, the ``scored`` payments, their ``alerts`` and a ``summary`` to ``output``.
     """
     txns = take_earliest(load_transactions(spark, input_path), limit)
-    model, scored = score_after_warmup(txns, IsolationForest(FEATURES, seed=seed), SNAPSHOT_COLUMNS)
+    forest = replace(FRAUD_FOREST, seed=seed, contamination=contamination)
+    model, scored = score_after_warmup(txns, forest, SNAPSHOT_COLUMNS, rules=rules)
     if model:
         model.save(spark, output)
     scored = publish(scored, output, "scored")
@@ -92,15 +97,21 @@ def publish_rule_alerts(txns: DataFrame, output: str, templates: AlertTemplates
     return read_table(txns.sparkSession, f"{output}/alerts", alerts.schema)
 
 
-def train_fraud_model(txns: DataFrame, output: str, forest: IsolationForest = FRAUD_FOREST) -> DataFrame:
+def train_fraud_model(
+    txns: DataFrame, output: str, forest: IsolationForest = FRAUD_FOREST, window_seconds: int = WINDOW_SECONDS
+) -> DataFrame:
     """Train on the whole history and store the model in ``output``; returns its node table."""
-    model = forest.fit(scratch_table(fraud_features(txns, keep=()).drop("transaction_time")))
-    return model.save(txns.sparkSession, output)
+    featured = fraud_features(txns, keep=(), window_seconds=window_seconds).drop("transaction_time")
+    return forest.fit(scratch_table(featured)).save(txns.sparkSession, output)
 
 
-def daily_features(txns: DataFrame) -> DataFrame:
-    """The rows that :class:`DailyModels` trains on and scores: ``id``, ``ds`` and the features."""
-    return scratch_table(fraud_features(txns, keep=()).select("id", payment_day(), *FEATURES))
+def daily_features(txns: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The rows that :class:`DailyModels` trains on and scores: ``id``, ``ds`` and the features.
+
+    They are stored by day, so that a filter on ``ds`` skips the others.
+    """
+    featured = fraud_features(txns, keep=(), window_seconds=window_seconds)
+    return scratch_table(featured.select("id", payment_day(), *FEATURES), partition_by=["ds"])
 
 
 @dataclass(frozen=True)
@@ -122,7 +133,7 @@ class DailyModels:
 
     def train(self, rows: DataFrame, days: DataFrame) -> None:
         """Add the models that are missing for these training days. A model is one file, so never partial."""
-        models = self.forest.fit_daily(rows, self.untrained(days))
+        models = self.forest.fit_daily(rows, scratch_table(self.untrained(days)))
         append(models, f"{self.folder}/daily_forests", ["ds"], is_laid_out=True)
 
     def score(self, rows: DataFrame, days: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.errors import InputError
 from paylens.functions.json_text import to_json_text
 from paylens.operators import kpis
 from paylens.operators.customers import churn_labels, churn_rate, with_churn_alert
-from paylens.operators.drift import compare_halves
+from paylens.operators.drift import MONITORED_COLUMNS, compare, compare_halves
 from paylens.operators.profiling import amount_histogram, column_profile, top_values
-from paylens.session import concurrently
+from paylens.session import cached, concurrently
 from paylens.sources.insight_log import (
     CHURN_ALERT,
     FRAUD_ANOMALY,
@@ -23,8 +24,10 @@ from paylens.sources.insight_log import (
     new_entries,
     unreadable_archives,
 )
+from paylens.sources.messages import parse_messages, valid_messages
+from paylens.sources.schemas import MESSAGES
 from paylens.sources.storage import append_missing, publish, publish_json
-from paylens.sources.transactions import load_transactions
+from paylens.sources.transactions import conform, load_transactions, read_payment_files
 
 
 def churn_insight(txns: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def churn_insight(txns: DataFrame) -> DataFrame:
     return with_churn_alert(churn_rate(churn_labels(txns)))
 
 
-def churn_entries(insight: DataFrame, run_id: int = 0, run_time: datetime | None = None) -> DataFrame:
+def churn_entries(insight: DataFrame, run_id: int, run_time: datetime | None = None) -> DataFrame:
     """The log entry for a :func:`churn_insight` that has an alert. Each ``run_id`` is logged once."""
     alerts = insight.dropna(subset=["alert"])
     return new_entries(alerts, "churn", F.lit(run_id), CHURN_ALERT, F.col("alert"), run_time)
@@ -52,10 +55,11 @@ def import_archives(archives: DataFrame, log: InsightLog, quarantine: str) -> No
     log.append(archive_entries(archives))
 
 
-def publish_insights(txns: DataFrame, output: str, log: InsightLog, run_id: int = 0) -> DataFrame:
+def publish_insights(txns: DataFrame, output: str, log: InsightLog, run_id: int) -> DataFrame:
     """Write churn, geography, peak times, revenue per user and settlement as JSON, each in its own folder.
 
-    A churn alert also goes to ``log``. Returns the figures as read back, one row per insight, item and metric.
+    A churn alert also goes to ``log``, once per ``run_id``. Returns the figures as read back, one row per insight,
+    item and metric.
     """
 
     def report(name: str, analysis: Callable[[DataFrame], DataFrame]) -> Callable[[], DataFrame]:
@@ -111,6 +115,27 @@ def publish_drift(report: DataFrame, output: str) -> DataFrame:
     return columns
 
 
+def load_monitored(spark: SparkSession, path: str) -> DataFrame:
+    """The monitored columns of a payment file, or of the valid messages in a table of the live feed.
+
+    Fails if a column is missing, because that would look like an absence of drift.
+    """
+    rows = read_payment_files(spark, path)
+    if set(MESSAGES.names) <= set(rows.columns):
+        rows = valid_messages(parse_messages(rows.select(*MESSAGES.names)))
+        rows = rows.select("message_id", *MONITORED_COLUMNS).distinct()
+    if missing := [name for name in MONITORED_COLUMNS if name not in rows.columns]:
+        raise InputError(f"{path} lacks the monitored columns {missing}")
+    return conform(rows.select(*MONITORED_COLUMNS), required=()).select(*MONITORED_COLUMNS)
+
+
 def run_drift_check(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Compare the later half of a payment file with the earlier half, and write the report to ``output``."""
     return publish_drift(compare_halves(load_transactions(spark, input_path)), output)
+
+
+def run_drift_comparison(spark: SparkSession, baseline_path: str, current_path: str, output: str) -> DataFrame:
+    """Compare two inputs, each a payment file or a table of messages, and write the report to ``output``."""
+    baseline, current = load_monitored(spark, baseline_path), load_monitored(spark, current_path)
+    with cached(current):
+        return publish_drift(compare(baseline, current), output)

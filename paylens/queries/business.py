@@ -19,7 +19,7 @@ def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate against the 5 % benchmark. Its alert, if there is one, goes to the insight log."""
     insight = checkpoint(churn_insight(read_payments(spark, data_dir)))
-    InsightLog(spark, scratch_folder(spark, "insight-log")).append(churn_entries(insight))
+    InsightLog(spark, scratch_folder(spark, "insight-log")).append(churn_entries(insight, run_id=0))
     return insight
 
 

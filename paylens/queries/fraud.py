@@ -18,6 +18,7 @@ from paylens.plans.fraud import (
     score_after_warmup,
     train_fraud_model,
 )
+from paylens.plans.fraud_settings import backtest_settings
 from paylens.session import checkpoint, scratch_folder
 from paylens.sources.catalog import input_path, read_input, read_payments
 from paylens.sources.storage import empty_frame
@@ -103,6 +104,11 @@ def fraud_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.scored.select("id", "amount", *features, "rule_flagged", "risk_score", "is_flagged")
 
 
+def fraud_settings_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job's alerts and caught chargebacks under 24 combinations of window, limits and contamination."""
+    return backtest_settings(spark, input_path(data_dir, "card_txns"))
+
+
 def fraud_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the batch job's risk scores, for flagged and unflagged payments."""
     _, scored = score_after_warmup(read_payments(spark, data_dir))

@@ -21,7 +21,7 @@ DEFAULT_RUN_TIME = datetime(2026, 4, 1, 0, 5, tzinfo=timezone.utc)
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn, geography, peak times, revenue per user and settlement, as published in JSON."""
     output = scratch_folder(spark, "insights")
-    return publish_insights(read_payments(spark, data_dir), output, InsightLog(spark, f"{output}/insight_log"))
+    return publish_insights(read_payments(spark, data_dir), output, InsightLog(spark, f"{output}/insight_log"), run_id=0)
 
 
 def past_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def insight_log_append(spark: SparkSession, data_dir: str, run_time: datetime =
     txns, log = read_payments(spark, data_dir), InsightLog(spark, scratch_folder(spark, "insight-log"))
     log.adopt(read_input(spark, data_dir, "insight_log"))
     frauds = fraud_entries(flagged_payments(txns), run_time=run_time)
-    log.append(frauds.unionByName(churn_entries(churn_insight(txns), run_time=run_time)))
+    log.append(frauds.unionByName(churn_entries(churn_insight(txns), run_id=0, run_time=run_time)))
     reason = F.when(F.col("origin") == "fraud", text_field("payload", "trigger_reason"))
     return log.read().select(
         "origin", "source_id", "insight_type", "payload", "logged_at", reason.alias("trigger_reason")

@@ -17,7 +17,7 @@ from paylens.plans.routing import Router
 from paylens.queries.fraud import SHORT_FEATURE_NAMES, read_templates
 from paylens.session import scratch_folder
 from paylens.sources.catalog import read_input, read_payments
-from paylens.streaming import scoring, tables
+from paylens.streaming import benchmarks, scoring, tables
 from paylens.streaming.features import LiveFeatures
 from paylens.streaming.feed import is_late, replay
 from paylens.streaming.sinks import read_batches
@@ -81,6 +81,15 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir, model=model).select("message_id", "model_date", *_VERDICT)
 
 
+def stream_benchmark_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving payment's merchant totals for its day so far, and whether they pass the usual by over 20 %."""
+    output, templates = scratch_folder(spark, "live-benchmarks"), read_templates(spark, data_dir)
+    means = benchmarks.store_benchmarks(read_payments(spark, data_dir), output)
+    _replay(spark, data_dir, output, lambda feed: benchmarks.watch_benchmarks(feed, means, output, templates))
+    figures = ("day_volume", "day_value", "vol_deviation", "val_deviation", "alert_type")
+    return read_batches(spark, output, "running_totals").select("message_id", "merchant_id", "ds", *figures)
+
+
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed landed in the day-partitioned lake: messages per day and in quarantine, late and early."""
     output = scratch_folder(spark, "lake")

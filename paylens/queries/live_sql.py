@@ -1,7 +1,7 @@
 """The results of :mod:`paylens.queries.live` in DuckDB SQL, which sees the whole feed at once."""
 
 from paylens.queries.ingest_sql import PARSED_MESSAGES
-from paylens.queries.shared_sql import ALERT_CATEGORY, SCHEME_MISMATCH
+from paylens.queries.shared_sql import ALERT_CATEGORY, PAYMENTS, SCHEME_MISMATCH
 
 _ARRIVALS = f"""{PARSED_MESSAGES},
 arrivals AS (
@@ -42,6 +42,21 @@ SELECT message_id, derived_velocity_60s AS velocity, derived_amount_percentile A
     CASE WHEN triggers <> '' THEN {ALERT_CATEGORY} END AS category
 FROM arrivals JOIN velocities USING (message_id) JOIN percentiles USING (message_id)"""
 
+RUNNING_BENCHMARK_DEVIATIONS = f"""
+WITH {PAYMENTS}, {_ARRIVALS},
+usual AS (
+    SELECT merchant_id, count(*) / count(DISTINCT ds) AS volume, sum(transaction_amount) / count(DISTINCT ds) AS value
+    FROM timed GROUP BY 1),
+totals AS (
+    SELECT message_id, merchant_id, transaction_time::DATE AS ds,
+        count(*) OVER so_far AS day_volume, sum(amount) OVER so_far AS day_value
+    FROM arrivals WHERE merchant_id IS NOT NULL
+    WINDOW so_far AS (PARTITION BY merchant_id, transaction_time::DATE ORDER BY turn))
+SELECT totals.*, CASE WHEN volume > 0 THEN (day_volume - volume) / volume ELSE 0 END AS vol_deviation,
+    CASE WHEN value > 1e-8 THEN (day_value - value) / value ELSE 0 END AS val_deviation,
+    CASE WHEN vol_deviation - 0.2 > 1e-9 THEN 'VOLUME' WHEN val_deviation - 0.2 > 1e-9 THEN 'VALUE' END AS alert_type
+FROM totals LEFT JOIN usual USING (merchant_id)"""
+
 LANDED_MESSAGES = f"""
 WITH {_ARRIVALS}
 SELECT transaction_time::DATE::VARCHAR AS bucket, count(*) AS messages, sum(amount) AS total_amount,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.payments import payment_day
 from paylens.operators import chronology, drift, profiling
-from paylens.plans.insights import publish_profile, run_drift_check
+from paylens.plans.insights import publish_profile, run_drift_check, run_drift_comparison
 from paylens.plans.nightly import NightlyRefresh
 from paylens.session import scratch_folder
 from paylens.sources.catalog import input_path, read_payments
@@ -46,6 +46,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_drift_check(spark, input_path(data_dir, "card_txns"), scratch_folder(spark, "drift"))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift job over two inputs: the live feed's payments against the history that the models learned from."""
+    history, feed = input_path(data_dir, "card_txns"), input_path(data_dir, "txn_messages")
+    return run_drift_comparison(spark, history, feed, scratch_folder(spark, "drift"))
+
+
 def daily_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's amounts against the week before."""
     return drift.daily_amount_drift(read_payments(spark, data_dir))

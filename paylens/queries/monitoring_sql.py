@@ -1,5 +1,6 @@
 """The results of :mod:`paylens.queries.monitoring` in DuckDB SQL."""
 
+from paylens.queries.ingest_sql import PARSED_MESSAGES
 from paylens.queries.shared_sql import PAYMENTS
 
 COLUMN_PROFILE = f"""
@@ -85,9 +86,7 @@ category_measures AS (
 
 _UNPIVOT_LABELS = "ON status, terminal_owner, department INTO NAME column_name VALUE value"
 
-DRIFT_BETWEEN_HALVES = f"""
-WITH {_NUMBERED},
-sided AS (SELECT *, position > count(*) OVER () // 2 AS is_current FROM numbered),
+_DRIFT_BETWEEN_SIDES = f"""
 amounts AS (
     SELECT 'transaction_amount' AS column_name, transaction_amount AS value, is_current
     FROM sided WHERE transaction_amount IS NOT NULL),
@@ -101,6 +100,17 @@ report AS (
 SELECT *, (count(*) FILTER (drifted) OVER ())::INTEGER AS drifted_columns, drifted_columns / 4 AS drift_share
 FROM report"""
 
+DRIFT_BETWEEN_HALVES = f"""
+WITH {_NUMBERED},
+sided AS (SELECT *, position > count(*) OVER () // 2 AS is_current FROM numbered), {_DRIFT_BETWEEN_SIDES}"""
+
+DRIFT_OF_THE_FEED = f"""
+WITH {PARSED_MESSAGES},
+sided AS (
+    SELECT transaction_amount, status, terminal_owner, department, false AS is_current FROM card_txns
+    UNION ALL SELECT transaction_amount, status, terminal_owner, department, true FROM usable),
+{_DRIFT_BETWEEN_SIDES}"""
+
 OWNER_DRIFT = f"""
 WITH {_NUMBERED},
 sided AS (SELECT *, position > count(*) OVER () // 2 AS is_current FROM numbered QUALIFY terminal_owner IS NOT NULL),

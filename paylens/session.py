@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
@@ -46,7 +46,6 @@ class Setting(NamedTuple):
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 BLOCK_ROWS = Setting("spark.paylens.blockRows", 1_000_000)
 CELL_POINTS = Setting("spark.paylens.cellPoints", 4_096)
-STATE_SHARDS = Setting("spark.paylens.stateShards", 4_096)
 TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
 
 
@@ -99,14 +98,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later scans skip columns, and the planner sees the true size.
 
     Loops need the latter. A checkpoint keeps its size estimate, which every further join multiplies.
+    The ``partition_by`` columns come last in the result.
     """
     spark = frame.sparkSession
     path = temporary_folder(spark, shared_folder(spark))
-    frame.write.parquet(path, mode="append")
+    laid_out = frame.hint("rebalance", *partition_by) if partition_by else frame
+    laid_out.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,13 +43,13 @@ def parse_field(text: Column, name: str) -> Column:
     return F.when(is_stated(text), value)
 
 
-def conform(raw: DataFrame, strict: bool = True) -> DataFrame:
+def conform(raw: DataFrame, strict: bool = True, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Bring any table of payments into the declared schema.
 
     Text is parsed, NaN becomes null, absent optional columns become nulls and extra columns pass through.
     With ``strict``, an unreadable event time fails the job rather than becoming null.
     """
-    missing = [name for name in REQUIRED_COLUMNS if name not in raw.columns]
+    missing = [name for name in required if name not in raw.columns]
     if missing:
         raise InputError(f"The payments lack the columns {missing}")
     found = {field.name: field.dataType for field in raw.schema}
@@ -71,20 +73,28 @@ def _conform_column(name: str, found: DataType | None, strict: bool) -> Column:
     return parsed
 
 
-def load_transactions(
-    spark: SparkSession, path: str, file_format: str | None = None, strict: bool = True
-) -> DataFrame:
-    """Load payments from a file, folder or pattern; columns are matched by name.
+def read_payment_files(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """A file, folder or pattern with the columns that it has.
 
     ``file_format`` is any Spark source. It defaults to CSV with a header for paths ending in ``.csv`` or
-    ``.csv.gz`` and to Parquet otherwise. The rows are not sorted: operators that need order make their own.
+    ``.csv.gz`` and to Parquet otherwise.
     """
     file_format = file_format or ("csv" if path.endswith((".csv", ".csv.gz")) else "parquet")
     try:
         if file_format != "csv":
-            return conform(spark.read.format(file_format).load(path), strict)
+            return spark.read.format(file_format).load(path)
         raw = spark.read.csv(path, header=True, enforceSchema=False, **CSV_DIALECT)
     except AnalysisException as error:
         raise InputError(f"Cannot load payments from {path}: {error.getCondition()}") from error
     texts = [field.name for field in TRANSACTIONS if field.dataType == TEXT and field.name in raw.columns]
-    return conform(raw.withColumns({name: parse_field(F.col(name), name) for name in texts}), strict)
+    return raw.withColumns({name: parse_field(F.col(name), name) for name in texts})
+
+
+def load_transactions(
+    spark: SparkSession, path: str, file_format: str | None = None, strict: bool = True
+) -> DataFrame:
+    """Load :func:`read_payment_files` into the declared schema; columns are matched by name.
+
+    The rows are not sorted: operators that need order make their own.
+    """
+    return conform(read_payment_files(spark, path, file_format), strict)

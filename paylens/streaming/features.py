@@ -1,17 +1,9 @@
-"""The stateful fraud features of the live feed.
+"""The fraud features of the live feed, which remember earlier messages.
 
-Velocity and amount percentile both ask how many earlier arrivals lie in a range, of times or of amounts. One
-stateful operator answers both, although their keys differ. Each message sends *probes* to a few *cells* of
-state, and the answers are added up per message:
-
-* ``velocity``: two minutes of one card prefix. Times are forgotten once no punctual message can reach them.
-* ``bands``: a merchant's counts per band of amounts.
-* ``amounts``: a merchant's exact amounts within one band.
-* ``sketch``: instead of the last two, a thinned summary of all of a merchant's amounts.
-
-A busy key's history is thereby spread over many cells. Cells are hashed into *shards*, the groups that Spark
-sees, because a call into Python costs milliseconds however few rows it carries. A batch rewrites only the
-shards that it touches, and each gets its share of one batch at a time, so the batch size bounds a task's work.
+Velocity and amount percentile both ask how many earlier arrivals lie below some value, of time or of amount. Each
+message sends a few *probes* to *cells*: its merchant's amounts, and a short stretch of its card prefix's times.
+The memory is a table of counts per cell and value (:mod:`paylens.streaming.tallies`). Its rows are put in front of a
+batch's probes as weights, and the batch operator ranks them all, splitting a busy merchant or prefix over tasks.
 """
 
 from __future__ import annotations
@@ -19,121 +11,105 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from paylens.files import pinned_number
 from paylens.functions.payments import amount_or_zero, or_unknown, pan_prefix, scheme_mismatch
 from paylens.functions.times import MICROS_PER_SECOND
-from paylens.kernels import ledger
+from paylens.operators.blocks import Blocks, Sample, with_running
+from paylens.operators.chronology import LONG_MAX, with_event_order
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
-from paylens.operators.percentile import percentile_of
+from paylens.operators.percentile import percentile_of, with_expanding_rank
 from paylens.operators.velocity import WINDOW_SECONDS
-from paylens.session import STATE_SHARDS
-from paylens.sources.messages import is_valid
-from paylens.streaming.feed import CLOCK, LATE_SECONDS, is_late
+from paylens.session import BLOCK_ROWS
+from paylens.streaming.feed import LATE_SECONDS, is_late
+from paylens.streaming.tallies import carry_tallies
+
+MEMORY = "feature_memory"
+
+_TALLY = ("cell", "until", "value")
 
-_WINDOW_MICROS = WINDOW_SECONDS * MICROS_PER_SECOND
-_CELL_MICROS = 2 * _WINDOW_MICROS
-_MEMORY_MICROS = LATE_SECONDS * MICROS_PER_SECOND + _WINDOW_MICROS
-_BAND_WIDTH = 1_000.0
 
+def _probe(cell: Column, value: Column, until: Column, weight: int = 1, sign: int = 1) -> Column:
+    """A probe is remembered with its ``weight``; ``sign`` is how the count below it enters the message's answer.
 
-def _probe(kind: str, cell: list[Column], value: Column, is_asked: bool = True) -> Column:
-    return F.struct(
-        F.lit(kind).alias("kind"),
-        F.xxhash64(*cell).alias("cell"),
-        F.hash(*cell).alias("shard"),
-        value.cast("double").alias("value"),
-        F.lit(is_asked).alias("is_asked"),
-    )
+    No payment at or after ``until`` looks into its cell.
+    """
+    fields = {"cell": cell, "until": until, "value": value.cast("double"), "weight": F.lit(weight).cast("long")}
+    return F.struct(*(field.alias(name) for name, field in fields.items()), F.lit(sign).alias("sign"))
 
 
 @dataclass(frozen=True)
 class LiveFeatures:
-    """Which features to keep state for. A ``rank_error`` above 0 bounds the state of the percentile."""
+    """Which features to keep a memory for. A ``rank_error`` above 0 bounds that of the percentile."""
 
     velocity: bool = True
     percentile: bool = True
     rank_error: float = 0.0
+    window_seconds: int = WINDOW_SECONDS
 
-    def track(self, messages: DataFrame, folder: str) -> DataFrame:
-        """A stream of the parsed ``messages`` and the answers to their probes, for :func:`assemble` to join up.
+    def add_to(self, messages: DataFrame, output: str, batch_id: int) -> DataFrame:
+        """Give a batch of valid messages ``seen`` and the fraud features, and remember them in ``output``.
 
-        The number of shards is read from ``spark.paylens.stateShards`` at the first start and kept in ``folder``.
+        Earlier batches count as earlier arrivals, whatever their stamps. ``messages`` is read several times.
         """
-        spark = messages.sparkSession
-        shards = pinned_number(spark, f"{folder}/_state_shards", STATE_SHARDS.of(spark))
+        punctual_arrival = F.when(~is_late(), F.unix_micros("received_at"))
+        batch_rows, clock = messages.agg(F.count("*"), F.min(punctual_arrival)).first()
+        horizon = -LONG_MAX if clock is None else clock - LATE_SECONDS * MICROS_PER_SECOND
+        order = (F.unix_micros("received_at").alias("arrival"), F.col("message_id").alias("id"))
+        probes = messages.select(*order, F.inline(F.array(*self._probes()))).where(F.col("cell").isNotNull())
+
+        def merge(rows: DataFrame, level: int) -> DataFrame:
+            summed = rows.where(F.col("until") > horizon).groupBy(*_TALLY).agg(F.sum("weight").alias("weight"))
+            # The shares 1/2, 1/6, 1/12, ... of the error add up to less than one, however often rows are merged.
+            return thin_amounts(summed, self.rank_error / (level + 1) / (level + 2)) if self.rank_error else summed
+
+        noted = probes.where(F.col("weight") > 0).select(*_TALLY, "weight")
+        known = carry_tallies(noted, merge, output, MEMORY, batch_id).where(F.col("until") > horizon)
+        if batch_rows <= BLOCK_ROWS.of(messages.sparkSession):
+            touched = F.broadcast(probes.select(F.xxhash64("cell").alias("touched")))
+            known = known.join(touched, F.xxhash64("cell") == F.col("touched"), "semi")
+        known = known.withColumns({"arrival": F.lit(-LONG_MAX), "id": F.xxhash64("value"), "sign": F.lit(0)})
+
+        events = with_event_order(known.unionByName(probes), F.col("arrival")).drop("arrival")
+        ranked = with_expanding_rank(events, "cell", "value", F.col("weight"), Sample.of(events))
+        is_amount, hits = F.col("until") == LONG_MAX, F.col("sign") * F.col("smaller")
+        seen = F.max(F.when(is_amount, F.col("seen")))
         answers = (
-            messages.where(is_valid())
-            .withColumn("arrival", F.unix_micros("received_at"))
-            .select(CLOCK, "arrival", "message_id", F.inline(F.array(*self._probes())))
-            .where(F.col("kind").isNotNull())
-            .withColumn("shard", F.pmod("shard", F.lit(shards)))
-            .groupBy("kind", "shard")
-            .applyInPandasWithState(
-                self.answer,
-                "message_id long, kind string, hits long, seen long",
-                "ledger binary",
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
+            ranked.where(F.col("sign") != 0)
+            .groupBy(F.col("id").alias("message_id"))
+            .agg(
+                seen.alias("seen"),
+                (F.zeroifnull(F.sum(F.when(~is_amount, hits))) + 1).alias(VELOCITY),
+                percentile_of(F.sum(F.when(is_amount, hits)), seen).alias(PERCENTILE),
             )
         )
-        bodies = messages.select("message_id", F.struct(*messages.drop("message_id", CLOCK).columns).alias("message"))
-        return bodies.unionByName(answers, allowMissingColumns=True)
-
-    def answer(self, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Answer one shard's probes in the order of their arrival, and remember them."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kind, probes = key[0], pd.concat(chunks).sort_values(["arrival", "message_id"])
-        known = np.frombuffer(state.get[0] if state.exists else b"", ledger.ENTRY)
-        values = probes["value"].to_numpy()
-        arrivals = ledger.entries(probes["cell"].to_numpy(), values)
-        updated = ledger.add(known, arrivals, self.rank_error if kind == "sketch" else 0.0)
-        if kind == "velocity":
-            hits, earlier = ledger.count_below(known, arrivals, np.nextafter(values, np.inf))
-            hits -= ledger.count_below(known, arrivals, values - _WINDOW_MICROS)[0]
-            expiry_ms = np.maximum(updated["value"] + _MEMORY_MICROS, 0) / 1_000
-            watermark_ms = state.getCurrentWatermarkMs()
-            state.update((updated[expiry_ms >= watermark_ms].tobytes(),))
-            state.setTimeoutTimestamp(int(max(expiry_ms.max(), watermark_ms)) + 1)
-        else:
-            hits, earlier = ledger.count_below(known, arrivals, values)
-            state.update((updated.tobytes(),))
-        yield probes[["message_id", "kind"]].assign(hits=hits, seen=earlier + 1)[probes["is_asked"].to_numpy()]
+        answered = messages.join(answers, "message_id", "left").fillna({VELOCITY: 1})
+        return answered.withColumns({MISMATCH: scheme_mismatch(), "amount": amount_or_zero()})
 
     def _probes(self) -> Iterator[Column]:
+        if self.percentile:
+            yield _probe(F.concat(F.lit("amount:"), or_unknown("merchant_id")), amount_or_zero(), F.lit(LONG_MAX))
         if self.velocity:
-            # A late payment is noted nowhere, and one in the last minute of a cell in the next cell too.
+            # Times are counted back from the end of their cell, so "smaller" means "later". The payments in the
+            # window are those not earlier than its start, less those later than this one.
+            window = F.lit(self.window_seconds * MICROS_PER_SECOND).cast("long")
             at = F.unix_micros("transaction_time")
-            offset = F.pmod(at, F.lit(_CELL_MICROS))
-            yield F.when(~is_late(), _probe("velocity", [pan_prefix(), at - offset], at))
-            following = _probe("velocity", [pan_prefix(), at - offset + _CELL_MICROS], at, is_asked=False)
-            yield F.when(~is_late() & (offset >= _CELL_MICROS - _WINDOW_MICROS), following)
-        merchant, amount = or_unknown("merchant_id"), amount_or_zero()
-        if self.percentile and self.rank_error:
-            yield _probe("sketch", [merchant], amount)
-        elif self.percentile:
-            band = F.floor(amount / _BAND_WIDTH)
-            yield _probe("bands", [merchant], band)
-            yield _probe("amounts", [merchant, band], amount)
-
-
-def assemble(batch: DataFrame) -> DataFrame:
-    """From a batch of :meth:`LiveFeatures.track`, one row per message, with ``seen`` and the fraud features."""
-    kind, hits = F.col("kind"), F.col("hits")
-    answered = batch.groupBy("message_id").agg(
-        F.any_value("message", True).alias("message"),
-        (F.zeroifnull(F.sum(F.when(kind == "velocity", hits))) + 1).alias(VELOCITY),
-        F.sum(F.when(kind != "velocity", hits)).alias("smaller"),
-        F.max(F.when(kind != "velocity", F.col("seen"))).alias("seen"),
-    )
-    percentile = percentile_of(F.col("smaller"), F.col("seen")).alias(PERCENTILE)
-    return answered.select("message_id", "message.*", "seen", VELOCITY, percentile).withColumns(
-        {MISMATCH: scheme_mismatch(), "amount": amount_or_zero()}
-    )
+            end = at - F.pmod(at, 2 * window) + 2 * window
+
+            def time_probe(until: Column, moment: Column, weight: int, sign: int) -> Column:
+                cell = F.concat_ws(":", until, pan_prefix())
+                return F.when(~is_late(), _probe(cell, until - moment, until, weight, sign))
+
+            yield time_probe(end, at - window - 1, weight=0, sign=1)
+            yield time_probe(end, at, weight=1, sign=-1)
+            yield F.when(end - at <= window, time_probe(end + 2 * window, at, weight=1, sign=0))
+
+
+def thin_amounts(tallies: DataFrame, error: float) -> DataFrame:
+    """Fold each merchant's amounts into about ``1 / error`` of them; no rank falls by more than that share."""
+    blocks = Blocks.plan(tallies, ["cell"], ["value"])
+    ranked = with_running(tallies, blocks, sums={"below": F.col("weight")}, totals={"all": F.col("weight")})
+    stratum = F.when(F.col("until") == LONG_MAX, F.floor(F.col("below") / F.col("all") / error)).otherwise(F.col("below"))
+    folded = ranked.groupBy("cell", "until", stratum.alias("stratum"))
+    return folded.agg(F.max("value").alias("value"), F.sum("weight").alias("weight")).drop("stratum")

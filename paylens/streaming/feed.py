@@ -5,32 +5,24 @@ Any streaming source with these columns will do. Here are a folder of files, and
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paylens.functions.times import MICROS_PER_SECOND, micros_between
-from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, STATE_SHARDS, temporary_settings
+from paylens.operators.blocks import with_position
+from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, scratch_table, temporary_settings
 from paylens.sources.messages import parse_messages
 from paylens.sources.schemas import MESSAGES
 
-logger = logging.getLogger(__name__)
-
-CLOCK = "_clock"
 LATE_SECONDS = 3_600
 BATCH_BYTES = 256 * 2**20
 
-# How far the transport may reorder messages against `received_at`, and how long copies are recognised.
-# This is about delivery only: a payment whose own time lies days back is never dropped.
-DELIVERY_SLACK = "1 hour"
-
-_SAMPLES_PER_SLICE = 100
-_ROWS_PER_SHARD = 10_000
+# How long after a message was first read its copies are still recognised.
+COPY_MEMORY = "7 days"
 
 
 def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = BATCH_BYTES) -> DataFrame:
@@ -39,15 +31,14 @@ def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int | None =
     return spark.readStream.schema(MESSAGES).options(**limit).parquet(inbox)
 
 
-def unique_messages(feed: DataFrame) -> DataFrame:
-    """Drop repeated deliveries and parse what is left. Adds ``CLOCK``, the column that carries the watermark.
+def unique_messages(feed: DataFrame, memory: str = COPY_MEMORY) -> DataFrame:
+    """Drop repeated deliveries and parse what is left.
 
-    That is ``received_at`` held between 1970 and now. Spark would discard a message with an earlier stamp,
-    and a single stamp from the far future would make it discard all that follow.
+    Ids expire by the time at which Spark read them, never by a stamp in the data. No message can therefore be
+    behind the watermark, however far out of order it is delivered and whatever its own or another's stamp says.
     """
-    clock = F.least(F.greatest("received_at", F.timestamp_seconds(F.lit(1))), F.current_timestamp())
-    watermarked = feed.withColumn(CLOCK, clock).withWatermark(CLOCK, DELIVERY_SLACK)
-    return parse_messages(watermarked.dropDuplicatesWithinWatermark(["message_id"]))
+    watermarked = feed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", memory)
+    return parse_messages(watermarked.dropDuplicatesWithinWatermark(["message_id"]).drop("_read_at"))
 
 
 def is_late() -> Column:
@@ -61,8 +52,6 @@ def drain(spark: SparkSession, job: DataStreamWriter) -> None:
     with temporary_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
         query = job.trigger(availableNow=True).start()
     query.awaitTermination()
-    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        logger.error("Messages were delivered more than %s out of order and have been dropped", DELIVERY_SLACK)
 
 
 def replay(
@@ -74,32 +63,22 @@ def replay(
 ) -> None:
     """Feed stored messages through a streaming job in arrival order.
 
-    They are delivered to ``inbox`` in slices of at most about ``batch_rows``. The job is stopped after each
-    slice and resumed for the next.
+    They are laid out once in slices of at most ``batch_rows``, which are then delivered to ``inbox`` in turn. The
+    job is stopped after each slice and resumed for the next.
     """
     spark, row_count = messages.sparkSession, messages.count()
+    slice_rows = max(1, min(batch_rows, math.ceil(row_count / min_batches)))
+    numbered = with_position(messages.withColumn("arrival", F.unix_micros("received_at")), ["arrival", "message_id"])
+    sliced = numbered.select(*MESSAGES.names, F.floor((F.col("position") - 1) / slice_rows).alias("slice"))
+    slices = scratch_table(sliced, partition_by=["slice"])
+
     # Nothing resizes a stream's state at run time, so it is laid out for the amount that is known to come.
     needed = max(spark.sparkContext.defaultParallelism, math.ceil(row_count / BLOCK_ROWS.of(spark)))
-    partitions = min(SHUFFLE_PARTITIONS.of(spark), needed)
-    layout = {SHUFFLE_PARTITIONS.key: partitions, STATE_SHARDS.key: max(4 * partitions, row_count // _ROWS_PER_SHARD)}
+    layout = {SHUFFLE_PARTITIONS.key: min(SHUFFLE_PARTITIONS.of(spark), needed)}
+    # The files of a slice are in no order among themselves, so they must be read as one batch.
     writer = None
-    for in_slice in _arrival_slices(messages, row_count, max(min_batches, math.ceil(row_count / batch_rows))):
-        messages.where(in_slice).select(*MESSAGES.names).write.parquet(inbox, mode="append")
+    for number in range(max(1, math.ceil(row_count / slice_rows))):
+        slices.where(F.col("slice") == number).drop("slice").write.parquet(inbox, mode="append")
         with temporary_settings(spark, layout):
-            # The files of a slice are in no order among themselves, so they must be read as one batch.
             writer = writer or job(read_feed(spark, inbox, max_bytes_per_batch=None))
             drain(spark, writer)
-
-
-def _arrival_slices(messages: DataFrame, row_count: int, slices: int) -> list[Column]:
-    """Conditions that divide the messages into about equal stretches of the arrival order."""
-    sample = messages.sample(fraction=min(1.0, _SAMPLES_PER_SLICE * slices / max(row_count, 1)), seed=0)
-    places = sorted(sample.select(F.unix_micros("received_at"), "message_id").collect())
-    cuts = sorted({places[len(places) * index // slices] for index in range(1, slices) if places})
-
-    def has_reached(micros: int, message_id: int) -> Column:
-        received, moment = F.col("received_at"), F.timestamp_micros(F.lit(micros))
-        return (received > moment) | ((received == moment) & (F.col("message_id") >= message_id))
-
-    reached = [F.lit(True), *(has_reached(*cut) for cut in cuts), F.lit(False)]
-    return [start & ~end for start, end in pairwise(reached)]

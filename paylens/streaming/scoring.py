@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from paylens.files import claim
 from paylens.functions.times import utc_day
 from paylens.operators.alerts import AlertTemplates, raise_alerts
-from paylens.operators.anomaly import ForestModel, IsolationForest, training_days
+from paylens.operators.anomaly import TRAINING_DAYS, ForestModel, IsolationForest, training_days
 from paylens.operators.fraud import FEATURES, FraudRules, score_payments
 from paylens.plans.fraud import FRAUD_FOREST, DailyModels
 from paylens.plans.insights import fraud_entries
-from paylens.session import cached, concurrently, scratch_table
+from paylens.session import cached, concurrently
 from paylens.sources.insight_log import InsightLog
-from paylens.sources.messages import is_valid, rejected_messages, valid_messages
-from paylens.streaming.features import LiveFeatures, assemble
+from paylens.sources.messages import rejected_messages, valid_messages
+from paylens.sources.storage import read_table, replace_partitions
+from paylens.streaming.features import LiveFeatures
 from paylens.streaming.feed import unique_messages
-from paylens.streaming.sinks import for_each_batch, read_batches, write_batch
+from paylens.streaming.sinks import for_each_batch, write_batch
 
 # Adds `risk_score` to the featured messages of a numbered batch.
 RiskModel = Callable[[DataFrame, int], DataFrame]
@@ -41,7 +43,8 @@ def saved_model(spark: SparkSession, folder: str) -> RiskModel:
 class NightlyModel:
     """A forest per day of arrival, trained when the day's first message comes in.
 
-    It learns from the 90 days before: from ``history`` (see ``daily_features``) and from the feed itself.
+    It learns from the 90 days before: from ``history`` (see ``daily_features``) and from the feed itself. Both are
+    partitioned by day, so no other day is read.
     Models are swapped outside the stream's state, so the features carry on undisturbed. Adds ``model_date``;
     on a day with too little history that is null and the risk is 0.
     """
@@ -52,15 +55,20 @@ class NightlyModel:
 
     def __call__(self, featured: DataFrame, batch_id: int) -> DataFrame:
         spark = featured.sparkSession
-        models = DailyModels(spark, self.folder, self.forest)
-        arrivals = featured.select(F.col("message_id").alias("id"), utc_day("received_at").alias("ds"), *FEATURES)
-        arrivals = write_batch(arrivals, self.folder, "live_features", batch_id)
+        models, path = DailyModels(spark, self.folder, self.forest), claim(spark, self.folder, "live_features")
+        dated = featured.select(F.col("message_id").alias("id"), utc_day("received_at").alias("ds"), *FEATURES)
+        filed = dated.withColumn("batch", F.lit(batch_id).cast("long"))
+        replace_partitions(filed, path, ["ds", "batch"])
+        live = read_table(spark, path, filed.schema)
+        arrivals = live.where(F.col("batch") == batch_id)
         days = arrivals.groupBy("ds").agg(F.count("*").alias("day_rows"))
-        if new_days := [row.ds for row in models.untrained(days).collect()]:
+        if new_days := [row[0] for row in models.untrained(days).select(F.unix_date("ds")).collect()]:
+            day = F.unix_date("ds")
+            needed = {new_day - back for new_day in new_days for back in range(1, TRAINING_DAYS + 1)}
             # Message ids may repeat the ids of the history, and the training sample is drawn by id.
-            live = read_batches(spark, self.folder, "live_features").withColumn("id", F.xxhash64("id", F.lit("live")))
-            rows = live.unionByName(self.history)
-            models.train(rows, scratch_table(training_days(rows).where(F.col("ds").isin(new_days))))
+            renumbered = live.drop("batch").withColumn("id", F.xxhash64("id", F.lit("live")))
+            rows = renumbered.unionByName(self.history).where(day.isin(needed))
+            models.train(rows, training_days(rows).where(day.isin(new_days)))
         risks = models.score(arrivals, days).select(
             F.col("id").alias("message_id"), F.col("ds").alias("model_date"), "risk_score"
         )
@@ -75,11 +83,16 @@ def score_feed(
     rules: FraudRules = FraudRules(),
     features: LiveFeatures = LiveFeatures(),
 ) -> DataStreamWriter:
-    """Score each arriving payment. Keeps ``scored``, ``alerts``, ``insight_log`` and ``quarantine`` in ``output``."""
+    """Score each arriving payment. Keeps ``scored``, ``alerts``, ``insight_log`` and ``quarantine`` in ``output``.
+
+    Velocity looks back as far as the ``rules`` say; a model should have been trained with the same window.
+    """
+    features = replace(features, window_seconds=rules.window_seconds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(assemble(batch)) as messages:
-            scored = score_payments(model(valid_messages(messages), batch_id), F.col("risk_score"), rules)
+        with cached(batch) as messages:
+            featured = features.add_to(valid_messages(messages), output, batch_id)
+            scored = score_payments(model(featured, batch_id), F.col("risk_score"), rules)
             scored = write_batch(scored, output, "scored", batch_id)
             log = InsightLog(batch.sparkSession, f"{output}/insight_log")
             concurrently(
@@ -89,7 +102,7 @@ def score_feed(
                 lambda: log.append_batch(fraud_entries(scored, "live", "message_id"), batch_id),
             )
 
-    return for_each_batch(features.track(unique_messages(feed), output), output, handle)
+    return for_each_batch(unique_messages(feed), output, handle)
 
 
 def emit_features(feed: DataFrame, output: str, features: LiveFeatures = LiveFeatures()) -> DataStreamWriter:
@@ -97,6 +110,7 @@ def emit_features(feed: DataFrame, output: str, features: LiveFeatures = LiveFea
     kept = ["message_id", "received_at", "transaction_time", "pan", "merchant_id", "seen", *FEATURES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(assemble(batch).select(*kept), output, "features", batch_id)
+        with cached(batch):
+            write_batch(features.add_to(batch, output, batch_id).select(*kept), output, "features", batch_id)
 
-    return for_each_batch(features.track(unique_messages(feed).where(is_valid()), output), output, handle)
+    return for_each_batch(valid_messages(unique_messages(feed)), output, handle)

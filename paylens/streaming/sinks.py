@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paylens.session import temporary_settings
 from paylens.sources.storage import publish
 
 
@@ -14,7 +15,13 @@ def for_each_batch(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """A job that keeps its checkpoint in ``output``. The caller chooses a trigger and starts it."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint").foreachBatch(handle)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream switches adaptive execution off, but what is done with its batches is plain batch work.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint").foreachBatch(run)
 
 
 def write_batch(rows: DataFrame, output: str, name: str, batch_id: int) -> DataFrame:

@@ -22,8 +22,8 @@ from paylens.session import cached
 from paylens.sources.messages import is_valid, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, DOUBLE, LONG, MESSAGE_PAYLOAD, TIME, schema_of
 from paylens.sources.storage import read_table, replace_partitions
-from paylens.streaming.features import LiveFeatures, assemble
-from paylens.streaming.feed import CLOCK, is_late, unique_messages
+from paylens.streaming.features import LiveFeatures
+from paylens.streaming.feed import is_late, unique_messages
 from paylens.streaming.sinks import for_each_batch, read_batches, write_batch
 
 _LAKE = StructType([*schema_of(message_id=LONG, received_at=TIME, transaction_day=DATE), *MESSAGE_PAYLOAD])
@@ -47,7 +47,7 @@ def land_feed(feed: DataFrame, output: str) -> DataStreamWriter:
             payments = with_transaction_day(valid_messages(batch)).withColumn("batch", F.lit(batch_id))
             replace_partitions(payments, claim(batch.sparkSession, output, "payments"), ["transaction_day", "batch"])
 
-    return for_each_batch(unique_messages(feed).drop(CLOCK), output, handle)
+    return for_each_batch(unique_messages(feed), output, handle)
 
 
 def landing_report(spark: SparkSession, output: str) -> DataFrame:
@@ -69,7 +69,7 @@ def track_daily_revenue(feed: DataFrame, output: str) -> DataStreamWriter:
     A stream cannot count distinct values, so each terminal's first payment of a day adds a marker row. A batch
     costs only its own size. As payments may be late by any amount, one key per terminal and day stays in state.
     """
-    payments = valid_messages(unique_messages(feed)).drop(CLOCK)
+    payments = valid_messages(unique_messages(feed))
     markers = (
         payments.select(day_start(payment_day()).alias("transaction_time"), F.col("terminal_id").alias("first_seen"))
         .dropna()
@@ -97,17 +97,18 @@ def track_card_velocity(feed: DataFrame, store: FeatureStore, rewrite_every: int
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = assemble(batch).select(
-            F.col("pan").alias(PAN_VELOCITY.entity),
-            F.col("transaction_time").alias("event_timestamp"),
-            "received_at",
-            F.col("message_id").alias("id"),
-            F.col(VELOCITY).cast("double"),
-        )
-        store.push({PAN_VELOCITY: rows}, rewrite=(batch_id + 1) % rewrite_every == 0)
+        with cached(batch):
+            rows = LiveFeatures(percentile=False).add_to(batch, store.folder, batch_id).select(
+                F.col("pan").alias(PAN_VELOCITY.entity),
+                F.col("transaction_time").alias("event_timestamp"),
+                "received_at",
+                F.col("message_id").alias("id"),
+                F.col(VELOCITY).cast("double"),
+            )
+            store.push({PAN_VELOCITY: rows}, rewrite=(batch_id + 1) % rewrite_every == 0)
 
     used = unique_messages(feed).where(is_valid() & F.col("pan").isNotNull() & ~is_late())
-    return for_each_batch(LiveFeatures(percentile=False).track(used, store.folder), store.folder, handle)
+    return for_each_batch(used, store.folder, handle)
 
 
 def track_routes(feed: DataFrame, router: Router) -> DataStreamWriter:

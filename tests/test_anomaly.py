@@ -1,5 +1,6 @@
 """The anomaly model and the jobs that train it."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from paylens.errors import InputError, NotFittedError
-from paylens.operators.anomaly import ForestModel, IsolationForest
-from paylens.operators.fraud import FEATURES, MISMATCH, fraud_features
+from paylens.operators.anomaly import ForestModel, IsolationForest, training_days
+from paylens.operators.fraud import FEATURES, MISMATCH, FraudRules, fraud_features
 from paylens.plans.fraud import DailyModels, daily_features, retrain_daily, run_fraud_detection
-from paylens.queries import fraud, fraud_sql
+from paylens.queries import fraud, fraud_sql, live
 from paylens.session import BLOCK_ROWS
-from paylens.sources.catalog import input_path, read_payments
+from paylens.sources.catalog import input_path, read_input, read_payments
 from tests.builders import at, payments
 from tests.compare import assert_same_rows, run_sql, to_pandas
 
@@ -141,3 +142,40 @@ def test_daily_models_see_only_the_past_and_survive_a_restart(spark, awkward_dir
 def test_a_day_needs_fifty_earlier_payments_for_a_model(spark, output):
     rows = [{"transaction_time": at(days=day)} for day in [0] * 49 + [1, 2]]
     assert [row.id for row in retrain_daily(payments(spark, rows), output).collect()] == [51]
+
+
+def test_a_daily_threshold_rests_on_all_rows_of_a_large_window(cloud, model, tune):
+    tune(BLOCK_ROWS, 15_000)
+    rows = cloud.withColumn("ds", F.date_add(F.lit(at().date()), (F.col("id") % 3).cast("int")))
+    daily = ForestModel.from_table(FOREST.fit_daily(rows, training_days(rows).where(F.col("ds") == at(days=3).date())))
+    assert (daily.train_rows, daily.threshold) == (40_000, model.threshold)
+    assert cloud.where(daily.risk() > 0.5).count() == pytest.approx(400, abs=1)
+
+
+def test_the_settings_backtest_agrees_with_the_batch_job(spark, awkward_dir, output):
+    counts = to_pandas(fraud.fraud_settings_backtest(spark, awkward_dir))
+    counts = counts.set_index(["window_seconds", "velocity_limit", "percentile_pct", "contamination_pct"])
+    assert len(counts) == 24 and (counts.groupby(level=[0, 3])["model_flagged"].nunique() == 1).all()
+    for window, limit, percentile, contamination in [(60, 3, 95, 1), (300, 5, 99, 5)]:
+        settings = {"rules": FraudRules(limit, 0.2, percentile / 100, window), "contamination": contamination / 100}
+        run = run_fraud_detection(spark, input_path(awkward_dir, "card_txns"), output, **settings)
+        flags = ["true", "fired.velocity", "fired.failed_foreign", "rule_flagged", "risk_score > 0.5", "is_flagged"]
+        scored = run.scored.join(read_payments(spark, awkward_dir).select("id", "dispute_id"), "id")
+        expected = scored.agg(*(F.count_if(F.expr(flag)) for flag in [*flags, "is_flagged AND dispute_id IS NOT NULL"]))
+        *found, outliers = counts.loc[window, limit, percentile, contamination]
+        assert tuple(found) == tuple(expected.first())
+        assert outliers == pytest.approx(ForestModel.load(spark, output).train_rows * contamination / 100, abs=2)
+
+
+@pytest.mark.parametrize(
+    "module, query",
+    [(fraud, "fraud_detection_run"), (live, "stream_fraud_scoring"), (live, "stream_benchmark_alerts")],
+)
+def test_alerts_take_their_wording_from_the_templates_table(spark, awkward_dir, output, monkeypatch, module, query):
+    monkeypatch.setattr(module, "scratch_folder", lambda *_: output)
+    monkeypatch.setattr(live, "replay", partial(live.replay, min_batches=1))
+    getattr(module, query)(spark, awkward_dir)
+    title = F.format_string("%s Anomaly Detected (%s)", "alert_type", "category")
+    offered = read_input(spark, awkward_dir, "alert_templates").select(title, "prompt", "description").collect()
+    used = spark.read.parquet(f"{output}/alerts").select("title", "prompt", "description").distinct().collect()
+    assert used and set(used) <= set(offered)

@@ -4,6 +4,8 @@ import pytest
 
 from paylens.cli import main
 from paylens.sources.catalog import input_path
+from paylens.sources.schemas import MESSAGES
+from tests.builders import at, column, frame, message, payments
 
 
 def test_a_job_runs_and_prints_its_result(spark, awkward_dir, output, capsys):
@@ -14,3 +16,24 @@ def test_a_job_runs_and_prints_its_result(spark, awkward_dir, output, capsys):
 def test_a_missing_input_ends_with_one_clear_line(spark, output):
     with pytest.raises(SystemExit, match="Cannot load payments from .*nowhere.csv"):
         main(["forecast", "--input", f"{output}/nowhere.csv", "--output", output])
+
+
+def test_drift_takes_a_baseline_and_names_a_monitored_column_that_is_missing(spark, awkward_dir, tmp_path, output):
+    command = ["drift", "--baseline", input_path(awkward_dir, "txn_messages"), "--output", output, "--input"]
+    (tmp_path / "full.csv").write_text("department,status,terminal_owner,transaction_amount\na,200.0,b,1\n")
+    main([*command, str(tmp_path / "full.csv")])
+    assert {(row.cur_count, row.ref_count > 1) for row in spark.read.json(f"{output}/columns").collect()} >= {(1, True)}
+    (tmp_path / "short.csv").write_text("department,status,transaction_amount\na,200,1\n")
+    with pytest.raises(SystemExit, match="short.csv lacks the monitored columns .*terminal_owner"):
+        main([*command, str(tmp_path / "short.csv")])
+
+
+def test_the_batch_and_live_jobs_take_the_same_settings(spark, tmp_path):
+    settings, seconds = ["--window", "300", "--velocity", "2", "--contamination", "0.5"], range(0, 6_000, 100)
+    rows = [{"transaction_time": at(second), "transaction_amount": second} for second in seconds]
+    payments(spark, rows).write.parquet(str(tmp_path / "fraud"))
+    frame(spark, [message(second, second) for second in seconds], MESSAGES).write.parquet(str(tmp_path / "live"))
+    for job, *more in (["fraud"], ["live", "--once"]):
+        main([job, "--input", str(tmp_path / job), "--output", f"{tmp_path}/out-{job}", *settings, *more])
+        reasons = column(spark.read.parquet(f"{tmp_path}/out-{job}/scored"), "trigger_reason", "transaction_time")
+        assert reasons[-1].endswith("Velocity Breach (4 txns/300s)")

@@ -5,9 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.functions.significance import chi_square_p_value, ks_p_value
 from paylens.operators.drift import compare, grouped_drift_tests
 from paylens.queries import monitoring, monitoring_sql
-from tests.builders import payments
+from tests.builders import column, payments
 from tests.compare import assert_same_rows, run_sql, to_pandas
 
 
@@ -38,19 +39,29 @@ def test_a_constant_baseline_keeps_the_distance_finite(spark):
     assert columns["transaction_amount"].distance == pytest.approx(1_000)
 
 
-def test_the_size_of_the_baseline_picks_the_method(spark):
+def test_at_every_size_a_change_must_be_both_significant_and_large(spark):
+    cases = {(2, 2): (False, False), (20, 20): (True, True), (20_000, 400): (True, False)}
+    cases |= {(size, 40): (False, False) for size in (1_000, 1_001)} | {(size, 80): (True, True) for size in (1_000, 1_001)}
     rows = [
-        {"merchant_id": str(size), "is_bespoke": later, "transaction_amount": n + later * size, "status": str(later)}
-        for size in (2, 20, 1_001)
+        {"merchant_id": str((size, shift)), "is_bespoke": later, "transaction_amount": n + later * shift}
+        for size, shift in cases
         for later in (False, True)
         for n in range(size)
     ]
     verdicts = grouped_drift_tests(payments(spark, rows), F.col("is_bespoke"), "merchant_id").collect()
-    amounts = {row.ref_count: row for row in verdicts if row.column_name == "transaction_amount"}
-    assert (amounts[2].p_value, amounts[2].drifted) == (pytest.approx(1 / 3), False)
-    assert (amounts[20].method, amounts[20].drifted) == ("kolmogorov_smirnov", True)
-    assert (amounts[1_001].method, amounts[1_001].p_value, amounts[1_001].drifted) == ("wasserstein", None, True)
-    assert {row.method for row in verdicts if row.column_name == "status"} == {"chi_square", "jensen_shannon"}
+    assert {row.merchant_id: (row.is_significant, row.drifted) for row in verdicts} == {
+        str(case): verdict for case, verdict in cases.items()
+    }
+
+
+def test_tail_probabilities_match_the_textbook_critical_values(spark):
+    sizes = spark.createDataFrame([(20,), (1_000,), (5_000_000_000,)], "size long")
+    by_gap = ks_p_value(1.358 * F.sqrt(2 / F.col("size")), F.col("size"), F.col("size"))
+    assert column(sizes, by_gap, "size") == pytest.approx([0.05] * 3, abs=1e-4)
+    critical = [(0, 0.0), (1, 3.841), (2, 5.991), (5, 11.070), (100, 124.342), (2_000, 2_105.154)]
+    tests = spark.createDataFrame(critical, "degrees long, statistic double")
+    by_mix = chi_square_p_value(F.col("statistic"), F.col("degrees"))
+    assert column(tests, by_mix, "degrees") == pytest.approx([1] + [0.05] * 5, abs=1e-4)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
@@ -60,4 +71,5 @@ def test_owner_drift_tests_measure_what_sql_does(spark, request, tables):
     expected = run_sql(monitoring_sql.OWNER_DRIFT, folder)
     assert_same_rows(tested.select(expected.column_names), expected)
     rows = to_pandas(tested)
-    assert rows["p_value"].between(0, 1).equals(rows["ref_count"] <= 1_000)
+    assert rows["p_value"].between(0, 1).all()
+    assert rows["drifted"].equals((rows["p_value"] < 0.05) & (rows["distance"] >= 0.1))

@@ -36,8 +36,10 @@ ROWS_OF_A_BLANK_PAYMENT = {
     "data_profile_report": 21,
     "drift_report": 4,
     "earliest_transactions": 1,
+    "feed_drift_report": 4,
     "fraud_features": 1,
     "fraud_rule_scores": 1,
+    "fraud_settings_backtest": 24,
     "insight_log_append": 1,
     "insight_report": 5,
     "merchant_amount_percentile": 1,

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from paylens.plans.insights import import_archives, publish_insights, publish_profile, run_drift_check
-from paylens.queries import fraud_sql, insights
+from paylens.queries import business, fraud_sql, insights
 from paylens.session import BLOCK_ROWS
 from paylens.sources.catalog import input_path, read_input, read_payments
 from paylens.sources.insight_log import InsightLog, new_entries, read_archive_files, review_page
-from tests.builders import column
+from paylens.sources.schemas import INSIGHT_LOG
+from tests.builders import column, frame
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -101,9 +102,37 @@ def test_archive_files_are_imported_or_quarantined_once(spark, tmp_path, output)
     assert column(spark.read.parquet(f"{output}/quarantine"), "file_text", "archive_id") == [text[:-1]]
 
 
+def test_logs_of_the_same_name_are_all_imported(spark, tmp_path, output):
+    log = InsightLog(spark, f"{output}/log")
+    # The last text is made up to imitate the parser's end mark.
+    for folder, text in [("a", '[{"type":"A"}]'), ("b", '[{"type":"A"}]'), ("a", '[{"type":"B"}]'), ("b", '[{}],"_end_of_text"] x')]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "insight_log.json").write_text(text)
+        import_archives(read_archive_files(spark, str(tmp_path / folder)), log, f"{output}/quarantine")
+    assert column(log.read(), "insight_type", "insight_type") == ["A", "A", "B"]
+
+
+def test_the_review_page_takes_only_whole_objects_and_fields_of_the_right_kind(spark):
+    # The last payload is made up to imitate the parser's end mark.
+    shown = {
+        '{"title":"t","transaction_amount":12.5}': (True, "t", 12.5),
+        '{"title":{"a":1},"transaction_amount":"12.5"}': (True, None, None),
+        '{"title":"t"},{"_end_of_text":1}] junk': (False, None, None),
+    }
+    log = frame(spark, [{"entry_id": number, "payload": text} for number, text in enumerate(shown)], INSIGHT_LOG)
+    page = review_page(log).select("payload", "payload_ok", "title", "transaction_amount").collect()
+    assert {row.payload: tuple(row[1:]) for row in page} == shown
+
+
+def test_the_churn_query_logs_its_alert(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(business, "scratch_folder", lambda *_: output)
+    alert = business.churn_alert(spark, awkward_dir).first().alert
+    assert InsightLog(spark, output).read().select("insight_type", "payload").collect() == [("CHURN_ALERT", alert)]
+
+
 def test_reports_land_in_folders_of_their_own(spark, awkward_dir, tmp_path, output):
     txns, log = read_payments(spark, awkward_dir), InsightLog(spark, str(tmp_path / "log"))
-    publish_insights(txns, output, log)
+    publish_insights(txns, output, log, run_id=1)
     publish_profile(txns, output)
     run_drift_check(spark, input_path(awkward_dir, "card_txns"), output)
     written = {path.parent.name: path.suffix for path in Path(output).glob("*/part-*")}

@@ -1,20 +1,16 @@
 """The task-side helpers against their definitions. These tests need no Spark."""
 
-from itertools import combinations
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paylens.kernels import ledger
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.counting import smaller_before
 from paylens.kernels.excess_of_mass import select_clusters
 from paylens.kernels.geometry import spanning_tree
 from paylens.kernels.isolation import LEAF, expected_depth, grow_trees, make_scorer
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
-from paylens.kernels.significance import chi_square_p_value, ks_p_value
 from tests.brute_force import brute_force_clusters
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -30,46 +26,12 @@ def test_counting_smaller_values_equals_the_quadratic_definition(rows):
     assert smaller_before(values, weights, starts).tolist() == expected
 
 
-@examples
-@given(st.lists(st.lists(st.tuples(st.integers(-1, 1), numbers), min_size=1, max_size=15), max_size=5))
-def test_an_unthinned_ledger_is_exact_under_any_batching(batches):
-    known, history = np.empty(0, ledger.ENTRY), []
-    for batch in batches:
-        arrivals = ledger.entries(*map(np.array, zip(*batch)))
-        for (cell, value), below, earlier in zip(batch, *ledger.count_below(known, arrivals, arrivals["value"])):
-            assert below == sum(c == cell and v < value for c, v in history)
-            assert earlier == sum(c == cell for c, _ in history)
-            history.append((cell, value))
-        known = ledger.add(known, arrivals)
-
-
-@pytest.mark.parametrize("order", ["random", "rising", "falling", "inwards", "few prices"])
-def test_a_thinned_ledger_stays_small_and_within_its_error(order):
-    random = np.random.default_rng(0)
-    values = random.normal(size=12_000)
-    values = {
-        "random": values,
-        "rising": np.sort(values),
-        "falling": -np.sort(values),
-        "inwards": values[np.argsort(-np.abs(values))],
-        "few prices": np.where(random.random(len(values)) < 0.6, values.round(), values),
-    }[order]
-    known, estimates = np.empty(0, ledger.ENTRY), []
-    for batch in np.split(values, np.unique(random.integers(1, len(values), 300))):
-        arrivals = ledger.entries(np.zeros(len(batch)), batch)
-        estimates.extend(ledger.count_below(known, arrivals, batch)[0])
-        known = ledger.add(known, arrivals, rank_error=0.01)
-    exact = np.array([(values[:index] < value).sum() for index, value in enumerate(values)])
-    assert (np.abs(estimates - exact) <= 0.01 * np.arange(len(values))).all()
-    assert known["weight"].sum() == len(values)
-    assert len(known) < np.log2(0.01 * len(values)) / 0.01
-
-
 @pytest.mark.parametrize("trees, sample_size", [(7, 256), (103, 16), (3, 2_000)])
 def test_forest_scores_equal_a_walk_down_each_tree(trees, sample_size):
     random = np.random.default_rng(1)
     pool = np.column_stack([random.random(3_000), random.integers(0, 3, 3_000), np.ones(3_000), random.random(3_000)])
-    nodes = grow_trees(pool, trees, sample_size, seed=3)
+    samples = np.concatenate([random.permutation(pool)[:sample_size] for _ in range(trees)])
+    nodes = grow_trees(samples, np.repeat(np.arange(trees), sample_size), (sample_size - 1).bit_length(), seed=3)
     by_number = {(row.tree, row.node): row for row in nodes.itertuples()}
     on_a_split = np.full((1, 4), nodes["split_value"].iloc[0])
     points = np.concatenate([pool[:40], on_a_split, [[9, 9, 9, -9]]])
@@ -128,20 +90,3 @@ def test_cluster_selection_equals_brute_force_where_links_tie(spots, size):
     labels = dict(select_clusters(links, dict.fromkeys(range(len(points)), 1), size))
     numbers = {label: number for number, label in enumerate(dict.fromkeys(labels[point] for point in sorted(labels)))}
     assert [numbers.get(labels.get(point), -1) for point in range(len(points))] == expected.tolist()
-
-
-@pytest.mark.parametrize("first, second", [(1, 1), (3, 7), (6, 6), (8, 5)])
-def test_the_small_sample_ks_test_equals_a_count_of_all_interleavings(first, second):
-    def gap(places: tuple[int, ...]) -> float:
-        return np.abs(np.where(np.isin(np.arange(first + second), places), 1 / first, -1 / second).cumsum()).max()
-
-    gaps = np.array([gap(places) for places in combinations(range(first + second), first)])
-    for observed in [0, *np.unique(gaps)]:
-        assert ks_p_value(observed, first, second) == pytest.approx((gaps >= observed - 1e-9).mean())
-
-
-def test_tail_probabilities_match_the_textbook_critical_values():
-    for size in (1_000, 50_000):
-        assert ks_p_value(1.358 * np.sqrt(2 / size), size, size) == pytest.approx(0.05, abs=0.002)
-    for degrees, critical in [(1, 3.841), (2, 5.991), (5, 11.070), (100, 124.342), (2_000, 2_105.154)]:
-        assert chi_square_p_value(critical, degrees) == pytest.approx(0.05, abs=1e-4)

@@ -79,6 +79,7 @@ STATED_IN_SQL = {
     monitoring.earliest_transactions: monitoring_sql.EARLIEST_PAYMENTS,
     monitoring.chronological_split: monitoring_sql.CHRONOLOGICAL_SPLIT,
     monitoring.drift_report: monitoring_sql.DRIFT_BETWEEN_HALVES,
+    monitoring.feed_drift_report: monitoring_sql.DRIFT_OF_THE_FEED,
     monitoring.daily_amount_drift: monitoring_sql.DAILY_AMOUNT_DRIFT,
     monitoring.daily_category_drift: monitoring_sql.DAILY_CATEGORY_DRIFT,
     monitoring.owner_amount_drift: monitoring_sql.OWNER_AMOUNT_DRIFT,
@@ -88,6 +89,7 @@ STATED_IN_SQL = {
     live.stream_velocity: live_sql.LIVE_VELOCITY,
     live.stream_amount_percentile: live_sql.LIVE_PERCENTILE,
     live.stream_fraud_scoring: live_sql.LIVE_RULE_TRIGGERS,
+    live.stream_benchmark_alerts: live_sql.RUNNING_BENCHMARK_DEVIATIONS,
     live.stream_lake_ingest: live_sql.LANDED_MESSAGES,
     live.stream_daily_revenue: live_sql.LIVE_DAILY_REVENUE,
     live.stream_velocity_view: live_sql.NEWEST_CARD_VELOCITY,

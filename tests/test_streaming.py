@@ -14,10 +14,11 @@ from paylens.operators.fraud import PERCENTILE, VELOCITY
 from paylens.plans.fraud import DailyModels, daily_features
 from paylens.queries import fraud, live, live_sql
 from paylens.queries.fraud import SHORT_FEATURE_NAMES
+from paylens.session import temporary_settings
 from paylens.sources.catalog import read_input, read_payments
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.schemas import MESSAGES
-from paylens.streaming import feed, scoring, sinks, tables
+from paylens.streaming import benchmarks, features, feed, scoring, sinks, tables, tallies
 from paylens.streaming.features import LiveFeatures
 from paylens.streaming.feed import replay
 from paylens.streaming.sinks import read_batches
@@ -44,23 +45,25 @@ def stop_before_each_commit(monkeypatch):
             drain(spark, job)
         drain(spark, job)
 
-    monkeypatch.setattr(scoring, "for_each_batch", for_each_batch)
-    monkeypatch.setattr(tables, "for_each_batch", for_each_batch)
+    for module in (benchmarks, scoring, tables):
+        monkeypatch.setattr(module, "for_each_batch", for_each_batch)
     monkeypatch.setattr(feed, "drain", drain_with_restart)
 
 
-def emit(spark, output: str, features: LiveFeatures, *batches: list[dict]):
-    job = partial(scoring.emit_features, output=output, features=features)
+def deliver(spark, output: str, job, *batches: list[dict]) -> None:
+    """Let each batch land in the inbox as it is, and run the job on it."""
     for batch in batches:
-        replay(frame(spark, batch, MESSAGES), f"{output}/inbox", job, min_batches=1)
+        frame(spark, batch, MESSAGES).write.parquet(f"{output}/inbox", mode="append")
+        feed.drain(spark, job(feed.read_feed(spark, f"{output}/inbox"), output))
+
+
+def emit(spark, output: str, tracked: LiveFeatures, *batches: list[dict]):
+    deliver(spark, output, partial(scoring.emit_features, features=tracked), *batches)
     return read_batches(spark, output, "features")
 
 
-def state_bytes(spark, output: str) -> int:
-    operators = spark.read.format("state-metadata").load(f"{output}/checkpoint")
-    operator = operators.where(~F.col("operatorName").startswith("dedupe")).first().operatorId
-    state = spark.read.format("statestore").option("operatorId", operator).load(f"{output}/checkpoint")
-    return state.agg(F.sum(F.length("value.groupState.ledger"))).first()[0]
+def remembered(spark, output: str, *batches: int) -> int:
+    return spark.read.parquet(*(f"{output}/{features.MEMORY}/batch={batch}" for batch in batches)).count()
 
 
 @pytest.mark.parametrize(
@@ -70,8 +73,9 @@ def state_bytes(spark, output: str) -> int:
         (live.stream_daily_revenue, live_sql.LIVE_DAILY_REVENUE),
         (live.stream_velocity_view, live_sql.NEWEST_CARD_VELOCITY),
         (live.stream_routing_stats, live_sql.LIVE_ROUTING_STATS),
+        (live.stream_benchmark_alerts, live_sql.RUNNING_BENCHMARK_DEVIATIONS),
     ],
-    ids=["lake", "revenue", "velocity view", "routes"],
+    ids=["lake", "revenue", "velocity view", "routes", "benchmarks"],
 )
 def test_a_replayed_batch_is_not_counted_twice(spark, awkward_dir, stop_before_each_commit, query, sql):
     assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))
@@ -105,21 +109,60 @@ def test_absurd_arrival_stamps_cost_no_message(spark, output):
     assert column(emitted, VELOCITY, "message_id") == [1, 2, 1, 1]
 
 
-def test_velocity_state_is_forgotten_once_it_cannot_count(spark, output):
-    features = LiveFeatures(percentile=False)
-    emit(spark, output, features, [message(n, n, pan=str(n % 50)) for n in range(300)])
-    busy = state_bytes(spark, output)
-    emit(spark, output, features, [message(300, 86_400)], [message(301, 86_401)])
-    assert state_bytes(spark, output) < busy / 100
-
-
-def test_a_bounded_percentile_keeps_few_of_many_amounts(spark, output):
-    amounts = np.random.default_rng(0).normal(0, 1e4, 6_000)
-    rows = [message(n, n, transaction_amount=amount) for n, amount in enumerate(amounts)]
-    emitted = emit(spark, output, LiveFeatures(velocity=False, rank_error=0.01), rows[:3_000], rows[3_000:])
-    exact = [0.5] + [(amounts[:n] < amounts[n]).sum() / (n + 1) for n in range(1, len(amounts))]
-    np.testing.assert_allclose(column(emitted, PERCENTILE, "message_id"), exact, atol=0.01)
-    assert state_bytes(spark, output) < amounts.nbytes / 5
+def test_no_message_is_lost_to_disorder_or_behind_a_stamp_from_the_far_future(spark, output):
+    hours = 3_600
+    batches = [
+        [message(1, 10 * hours), message(2, 7_000 * 31_557_600, paid=0)],
+        [message(3, 7 * hours), message(4, 11 * hours)],
+        [message(5, 12 * hours), message(1, 10 * hours)],
+        [message(6, -500 * hours), message(7, 0) | {"payload": None}],
+    ]
+    deliver(spark, output, tables.land_feed, *batches)
+    assert column(spark.read.parquet(f"{output}/payments"), "message_id", "message_id") == [1, 2, 3, 4, 5, 6]
+    assert column(read_batches(spark, output, "quarantine"), "message_id", "message_id") == [7]
+
+
+def test_velocity_state_is_forgotten_once_it_cannot_count(spark, output, monkeypatch):
+    monkeypatch.setattr(tallies, "MERGE_EVERY", 2)
+    busy = [message(n, n, pan=str(n % 50)) for n in range(300)]
+    emit(spark, output, LiveFeatures(percentile=False), busy, [message(300, 86_400)])
+    assert remembered(spark, output, *tallies.covering_batches(2)) < remembered(spark, output, 0) / 100
+
+
+def test_one_merchant_is_spread_over_tasks_and_a_small_batch_writes_little(spark, output, monkeypatch):
+    shares, rank = [], features.with_expanding_rank
+
+    def watched(*arguments):
+        ranked = rank(*arguments)
+        with temporary_settings(ranked.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            sizes = column(ranked.groupBy(F.spark_partition_id()).count(), "count", "count")
+        shares.append(sizes[-1] / sum(sizes))
+        return ranked
+
+    with monkeypatch.context() as patch:
+        patch.setattr(features, "with_expanding_rank", watched)
+        emit(spark, output, LiveFeatures(), [message(n, 0, transaction_amount=n) for n in range(15_000)])
+    emitted = emit(spark, output, LiveFeatures(), [message(15_000, 0, transaction_amount=2_999.5)])
+    assert shares[0] < 0.4 and remembered(spark, output, 1) == 2
+    assert column(emitted, VELOCITY, "message_id") == list(range(1, 15_002))
+    assert column(emitted, PERCENTILE, "message_id")[-2:] == [14_999 / 15_000, 3_000 / 15_001]
+
+
+def test_few_folders_cover_any_number_of_batches():
+    assert [tallies.covering_batches(batch) for batch in (0, 2, 16, 18)] == [[], [1, 0], [15], [17, 16, 15]]
+    assert tallies.covering_batches(4_096 + 256 + 1) == [4_352, 4_351, 4_095]
+
+
+def test_a_bounded_percentile_keeps_few_of_many_amounts_in_any_order(spark, output, monkeypatch):
+    monkeypatch.setattr(tallies, "MERGE_EVERY", 2)
+    normal = np.random.default_rng(0).normal(size=1_800)
+    orders = [normal, np.sort(normal), -np.sort(normal), normal[np.argsort(-np.abs(normal))], normal.round()]
+    amounts = np.column_stack(orders)
+    rows = [message(n, n, transaction_amount=amount, merchant_id=str(n % 5)) for n, amount in enumerate(amounts.flat)]
+    emitted = emit(spark, output, LiveFeatures(velocity=False, rank_error=0.03), rows[:4_000], rows[4_000:6_000], rows[6_000:])
+    exact = [np.full(5, 0.5)] + [(amounts[:n] < amounts[n]).sum(axis=0) / (n + 1) for n in range(1, len(amounts))]
+    np.testing.assert_allclose(column(emitted, PERCENTILE, "message_id"), np.ravel(exact), atol=0.03 * 2 / 3)
+    assert remembered(spark, output, *tallies.covering_batches(3)) < amounts.size / 5
 
 
 def test_the_bounded_percentile_of_the_sample_feed_is_close(spark, data_dir):
