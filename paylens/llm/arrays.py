@@ -69,7 +69,9 @@ def batched_runs(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(bounds[:-1] // size).tolist())
 
 
-def fold(pieces: Iterable[np.ndarray], thin: Callable[[np.ndarray], np.ndarray], kind: np.dtype, limit: int) -> np.ndarray:
+def fold(
+    pieces: Iterable[np.ndarray], thin: Callable[[np.ndarray], np.ndarray], kind: np.dtype, limit: int
+) -> np.ndarray:
     """Join record arrays and ``thin`` them, also on the way, so that copies of one record never pile up."""
     pile, size = [np.empty(0, kind)], 0
     for piece in pieces:

@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of edges never grows. A node with very many neighbours is never gathered in one task.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    edges = stage(ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct())
+    edges = stage(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
     while not _are_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges))))
     centres = edges.select(F.col("low").alias("high"), "low").distinct()

@@ -93,7 +93,8 @@ def with_carried(docs: DataFrame) -> DataFrame:
 def restored(frame: DataFrame, docs: DataFrame, rewritten: bool = False) -> DataFrame:
     """Undo :func:`with_carried`. If texts were ``rewritten``, a column ``n_chars`` gets their new length."""
     updated = {"n_chars": F.length("text").cast("long")} if rewritten else {}
-    return frame.select([updated.get(name, F.col(safe)).alias(name) for safe, name in zip(_safe_names(docs), docs.columns)])
+    names = zip(_safe_names(docs), docs.columns)
+    return frame.select([updated.get(name, F.col(safe)).alias(name) for safe, name in names])
 
 
 def row_key() -> Column:

@@ -49,19 +49,21 @@ def find_leaks(
     held = suspects.select("row_key", F.explode(F.array_distinct(_shingles(shingle_words, _joined))).alias("shingle"))
     wanted = items.select("item", "item_id", "size", F.explode("shingles").alias("shingle"))
     shared = held.join(wanted, "shingle").groupBy("row_key", "item", "item_id", "size").count()
-    leaks = shared.where(100 * F.col("count") >= percent * F.col("size")).join(candidates, ["row_key", "item"], "left_semi")
+    contained = shared.where(100 * F.col("count") >= percent * F.col("size"))
+    leaks = contained.join(candidates, ["row_key", "item"], "left_semi")
     return leaks.select("row_key.doc_id", "item_id", (F.col("count") / F.col("size")).alias("containment"), "row_key")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **search) -> DataFrame:
-    """Give each row ``doc_id``, ``contaminated``, ``n_items`` and the ``containment`` and ``item_id`` of its worst leak.
+    """Give each row ``doc_id``, ``contaminated``, ``n_items``, and its worst leak's ``containment`` and ``item_id``.
 
     Of equally contained items the smallest id is named. A clean document has containment 0 and no item.
     """
     worst = F.min(F.struct((-F.col("containment")).alias("order"), "item_id"))["item_id"].alias("item_id")
     leaks = find_leaks(docs, benchmark, **search).groupBy("row_key")
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max("containment").alias("containment"), worst)
-    rows = id_and_text(docs).select("doc_id", row_key()).join(leaks, "row_key", "left").fillna(0, ["n_items", "containment"])
+    rows = id_and_text(docs).select("doc_id", row_key()).join(leaks, "row_key", "left")
+    rows = rows.fillna(0, ["n_items", "containment"])
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "item_id")
 
 

@@ -71,7 +71,8 @@ class Lattice:
             starts, nodes = starts[exists], vocabulary.step_targets[step[exists]]
             pieces = vocabulary.node_pieces[nodes]
             complete = starts[pieces != END]
-            edges.append((complete + word[complete], complete + word[complete] + length, pieces[pieces != END], word[complete]))
+            sources = complete + word[complete]
+            edges.append((sources, sources + length, pieces[pieces != END], word[complete]))
             starts, nodes = starts[room[starts] > length], nodes[room[starts] > length]
         self._sources, self._targets, self._pieces, self._words = map(np.concatenate, zip(*edges))
 
@@ -87,8 +88,10 @@ class Lattice:
         uses = np.exp(through - forward[self._lasts][self._words]) * word_counts[self._words]
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
-    def _sweep(self, log_probabilities: np.ndarray, tails: np.ndarray, heads: np.ndarray, origins: np.ndarray) -> np.ndarray:
-        """The recursion in log space: a node's total sums its incoming edges, one byte further from the origin per step."""
+    def _sweep(
+        self, log_probabilities: np.ndarray, tails: np.ndarray, heads: np.ndarray, origins: np.ndarray
+    ) -> np.ndarray:
+        """The recursion in log space: each step sums the edges into the nodes one byte further on."""
         distances = np.abs(heads - origins[self._words])
         order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
         totals, sums = np.full(self._nodes, -np.inf), np.zeros(self._nodes)

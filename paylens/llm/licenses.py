@@ -20,9 +20,8 @@ from paylens.llm.license_templates import TEMPLATES, TERMS, Template
 from paylens.llm.patience import align
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
-_MATCH = pa.struct(
-    [("license", pa.string()), ("terms", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("stop", pa.int64())]
-)
+_VERDICT = {"license": pa.string(), "terms": pa.string(), "coverage": pa.float64()}
+_MATCH = pa.struct({**_VERDICT, "start": pa.int64(), "stop": pa.int64()})
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
@@ -37,7 +36,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     found = map_texts(id_and_text(docs), scanner.scan, pa.schema([("matches", pa.list_(_MATCH))]))
     strictness = F.transform("matches", lambda match: F.array_position(F.lit(list(TERMS)), match["terms"]))
     strictest = F.get("matches", (F.array_position(strictness, F.array_max(strictness)) - 1).cast("int"))
-    return found.select("doc_id", *(strictest[name].alias(name) for name in ("license", "terms", "coverage")), "matches")
+    return found.select("doc_id", *(strictest[name].alias(name) for name in _VERDICT), "matches")
 
 
 def _normal(word: str) -> str:

@@ -101,7 +101,8 @@ def _adapted_probabilities(counts: DataFrame, vocabulary: WorkerLocal[Vocabulary
         weights = np.log(vocabulary.value.probabilities)
         uses = np.zeros(len(weights))
         for chunk in text_chunks(batches, _LATTICE_BYTES):
-            uses += Lattice(vocabulary.value, flatten(chunk["text"])).expected_counts(weights, chunk["count"].to_numpy())
+            lattice = Lattice(vocabulary.value, flatten(chunk["text"]))
+            uses += lattice.expected_counts(weights, chunk["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     partial = counts.where(F.col("count") > 0).mapInArrow(expect, "piece long, uses double")
@@ -140,5 +141,5 @@ def _sum_common_words(docs: DataFrame, common: WorkerLocal[pd.DataFrame]) -> Dat
         rare = pa.ListArray.from_arrays(bounds_of(is_rare)[words.bounds].astype(np.int32), keys[is_rare])
         return {"n_tokens": n_words + 1, "rare": rare, **sums}
 
-    fields = pa.schema([("n_tokens", pa.int64()), ("rare", pa.list_(pa.int64())), *((name, pa.float64()) for name in _SUMS)])
+    fields = pa.schema({"n_tokens": pa.int64(), "rare": pa.list_(pa.int64()), **dict.fromkeys(_SUMS, pa.float64())})
     return map_texts(docs, add_up, fields).withColumn("row", F.monotonically_increasing_id())

@@ -91,7 +91,8 @@ class MinHash:
     def band_keys(self, signature: Column) -> Column:
         """One key per band; signatures that agree throughout a band share its key."""
         size = 2 * self.rows
-        return F.array(*(F.xxhash64(F.lit(band), F.substring(signature, band * size + 1, size)) for band in range(self.bands)))
+        starts = range(1, self.bands * size, size)
+        return F.array(*(F.xxhash64(F.lit(start), F.substring(signature, start, size)) for start in starts))
 
     def link(self, labels: np.ndarray, signatures: np.ndarray, sets: ShingleSets, first_set: int = 0) -> None:
         """Give similar texts the same label, the smallest among them. Texts of one label are never compared.

@@ -29,7 +29,7 @@ _RESULT = pa.schema([("n_paragraphs_removed", pa.int64()), ("spans", SPANS), ("t
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, scheme: MinHash | None = None) -> DataFrame:
-    """The paragraphs whose component begins in an earlier document: ``doc_id``, ``variant``, ``line``, ``first_doc``."""
+    """``doc_id``, ``variant`` and ``line`` of each paragraph whose component has an earlier ``first_doc``."""
     lines = id_and_text(docs).select("*", text_variant())
     lines = lines.select("doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     long_enough = F.octet_length("text") >= 2 * min_words - 1

@@ -24,7 +24,8 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
             stop, end = stop - 1, end - 1
             pairs.append((stop, end))
         in_text, in_template = _unique_places(text, start, stop), _unique_places(template, first, end)
-        anchors = longest_increasing([(place, in_template[word]) for word, place in in_text.items() if word in in_template])
+        in_both = [(place, in_template[word]) for word, place in in_text.items() if word in in_template]
+        anchors = longest_increasing(in_both)
         for place, template_place in anchors:
             gaps.append((start, place, first, template_place))
             start, first = place + 1, template_place + 1

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.files import temporary_folder
+from paylens.llm.corpus import stage
 from paylens.llm.decontamination import flag_contaminated
 from paylens.llm.lattice import load_vocabulary
 from paylens.llm.licenses import scan_licenses
@@ -106,7 +107,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(split_url(F.col("url"))[1], r"/(\d+)(\.html|/)?\z", 1).try_cast("long")
     stand_in = F.xxhash64("page_id", "url").bitwiseOR(F.lit(-(1 << 63)))
     is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
-    outcomes = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad)
+    outcomes = stage(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad))
     labelled = pages.withColumn("doc_id", F.coalesce(shown, stand_in)).join(outcomes, "doc_id", "left")
     return filter_urls(labelled, F.col("is_bad"), URL_RULES)
 

@@ -15,7 +15,8 @@ windows AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
-    FROM (SELECT * FROM windows WHERE width = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1), range(8) t(step)
+    FROM (SELECT * FROM windows WHERE width = 8 QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1),
+        range(8) t(step)
     GROUP BY doc_id
 ),
 lists AS (

@@ -48,7 +48,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
 
     placed = StructType().add("shard", "integer").add("slot", "long").add("record", drawn.schema["record"].dataType)
     places = _with_earlier_rows(drawn.groupBy(bucket).count())
-    return drawn.select("*", bucket).groupBy("bucket").cogroup(places.groupBy("bucket")).applyInArrow(shuffle_bucket, placed)
+    scattered = drawn.select("*", bucket).groupBy("bucket")
+    return scattered.cogroup(places.groupBy("bucket")).applyInArrow(shuffle_bucket, placed)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, seed: int = 42) -> DataFrame:

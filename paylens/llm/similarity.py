@@ -33,7 +33,9 @@ TILE_BYTES = 2 << 20
 _MEMBER_OVERHEAD = 1_024
 
 
-def similarity_classes(items: DataFrame, scheme: MinHash, min_words: int = 1, tile_bytes: int = TILE_BYTES) -> DataFrame:
+def similarity_classes(
+    items: DataFrame, scheme: MinHash, min_words: int = 1, tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """Replace ``text`` by ``n_shingles`` and ``first_doc``, the smallest ``doc_id`` that links lead to.
 
     The columns other than ``text`` must identify it. Texts under ``min_words`` or without a ``doc_id`` are linked
@@ -49,11 +51,12 @@ def similarity_classes(items: DataFrame, scheme: MinHash, min_words: int = 1, ti
     sets = stage(sets.select("digest", "salts", "first.*"))
 
     bands = sets.select("node", F.explode(scheme.band_keys(F.col("signature"))).alias("band"))
-    neighbours = stage(with_group_minimum(bands, "band", "node", "hub", shared_only=True).select("hub", "node").distinct())
+    colliding = with_group_minimum(bands, "band", "node", "hub", shared_only=True)
+    neighbours = stage(colliding.select("hub", "node").distinct())
     members = stage(neighbours.join(sets, "node").join(items, keys).select("hub", "node", "signature", "text"))
-    components = connected_components(_links(members, scheme, tile_bytes))
+    components = connected_components(_links(members, scheme, tile_bytes)).join(sets.select("node", "doc_id"), "node")
 
-    linked = with_group_minimum(components.join(sets.select("node", "doc_id"), "node"), "component", "doc_id", "first_doc")
+    linked = with_group_minimum(components, "component", "doc_id", "first_doc")
     classes = sets.join(linked.select("node", "first_doc"), "node", "left")
     classes = classes.select("digest", "salts", F.coalesce("first_doc", "doc_id").alias("first_doc"))
     return join_salted(sketches, classes, "digest", "node", "left").select(*keys, "n_shingles", "first_doc")
@@ -80,8 +83,9 @@ def _links_across_tiles(members: DataFrame, scheme: MinHash, tile_bytes: int) ->
     """
     members = stage(members.withColumn("label", F.coalesce("label", "node")))
     is_loose = F.col("label") != F.col("hub")
-    counts = (_part_count(is_loose, tile_bytes / 2).alias("loose"), _part_count(~is_loose, tile_bytes / 2).alias("settled"))
-    sizes = members.groupBy("hub").agg(*counts, salts_seen("node")).where(F.col("loose") > 0)
+    loose = _part_count(is_loose, tile_bytes / 2).alias("loose")
+    settled = _part_count(~is_loose, tile_bytes / 2).alias("settled")
+    sizes = members.groupBy("hub").agg(loose, settled, salts_seen("node")).where(F.col("loose") > 0)
     part = F.when(is_loose, _part_among("loose")).otherwise(F.col("loose") + _part_among("settled"))
     partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0) - 1)
     tiles = F.transform(partners, lambda other: F.greatest(part, other) * F.col("loose") + F.least(part, other))

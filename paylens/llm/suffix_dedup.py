@@ -24,7 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paylens.llm.arrays import GOLDEN, MIX_FIRST, batched_runs, changes, fold, mix, octets, owners, padded, ranges, run_bounds
+from paylens.llm.arrays import (
+    GOLDEN,
+    MIX_FIRST,
+    batched_runs,
+    changes,
+    fold,
+    mix,
+    octets,
+    owners,
+    padded,
+    ranges,
+    run_bounds,
+)
 from paylens.llm.corpus import LAST_ID, corpus_size, part_count
 from paylens.llm.parcels import PARCELS, Parcel, bucket_of, deliver, from_batches, pack, to_table, unpack
 from paylens.llm.suffix_sort import Suffixes, sort_suffixes
@@ -43,7 +55,9 @@ _SORT_SEGMENTS = 1 << 12
 _PILE_SEGMENTS = 1 << 19
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, hot_anchor: int = 8_192) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 << 20, hot_anchor: int = 8_192
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the maximal removed byte ranges) and ``kept`` (the remaining bytes,
@@ -115,7 +129,8 @@ class _Steps:
             return to_table([])
         number, (ids, texts) = block["block"][0].as_py(), _open_block(block)
         runs, ranks = self._anchored_runs(texts), ids.fill_null(LAST_ID).to_numpy()
-        statuses = [unpack(parcel, _STATUS)["status"] for parcel in from_batches(answers.sort_by("sender").to_batches())]
+        replies = from_batches(answers.sort_by("sender").to_batches())
+        statuses = [unpack(parcel, _STATUS)["status"] for parcel in replies]
         status = np.concatenate(statuses)[np.unique(runs.key, return_inverse=True)[1]]
         span = self.segment["bytes"].shape[0]
         rows = sliding_window_view(padded(texts.data, span), span)
@@ -166,11 +181,13 @@ class _Steps:
         places = np.arange(_SCAN_BYTES + self.width, dtype=np.uint64)
         for low in range(0, len(texts.data) - self.width + 1, _SCAN_BYTES):
             grams = _gram_hashes(texts.data[low : low + _SCAN_BYTES + self.width - 1], self.gram)
+            # The low 16 bits carry a gram's place, so the minimum says where it lies, and the leftmost wins a tie.
             least = _sliding_minimum(grams >> 16 << 16 | places[: len(grams)], self.width - self.gram + 1)
             opens_run = changes(least)
             opens_run[borders[slice(*np.searchsorted(borders, [low, low + len(least)]))] - low] = True
             first = np.flatnonzero(opens_run)
-            anchor, row = (least[first] & 0xFFFF).astype(np.int64), np.searchsorted(texts.bounds, low + first, "right") - 1
+            anchor = (least[first] & 0xFFFF).astype(np.int64)
+            row = np.searchsorted(texts.bounds, low + first, "right") - 1
             fits = low + first + self.width <= texts.bounds[row + 1]
             numbers = (row, low + first, np.diff(first, append=len(least)), anchor - first)
             found.append(_Runs(mix(grams[anchor[fits]]), *(field[fits].astype(np.int32) for field in numbers)))

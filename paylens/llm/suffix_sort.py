@@ -124,4 +124,5 @@ def _is_right(suffixes: Suffixes, result: SuffixArray) -> bool:
 
     later = np.flatnonzero(~changes(suffixes.groups[result.order]))
     copies = np.flatnonzero(result.leaders != np.arange(len(result.leaders)))
-    return (sign(result.order[later - 1], result.order[later]) < 0).all() and not sign(copies, result.leaders[copies]).any()
+    ascends = (sign(result.order[later - 1], result.order[later]) < 0).all()
+    return ascends and not sign(copies, result.leaders[copies]).any()

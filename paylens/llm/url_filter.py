@@ -74,7 +74,9 @@ def filter_urls(
     return judged.select("page_id", "host", "path", rule["name"].alias("rule"), verdict, "bad_rate", "bad_rate_low")
 
 
-def host_reputations(hosts: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = COMPOUND_SUFFIXES) -> DataFrame:
+def host_reputations(
+    hosts: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = COMPOUND_SUFFIXES
+) -> DataFrame:
     """To the ``labelled`` and ``bad`` pages per ``host``, add ``bad_rate`` and its lower bound ``bad_rate_low``."""
     own_columns = hosts.columns
     hosts = stage(hosts.select("*", *_lineage(F.col("host"), suffixes)))
@@ -92,7 +94,8 @@ def host_reputations(hosts: DataFrame, confidence: float = 0.95, suffixes: Colle
     def lower_bound(alpha: pd.Series, beta: pd.Series) -> pd.Series:
         return pd.Series(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
 
-    return level.select(*own_columns, "domain", "suffix", "bad_rate", lower_bound("alpha", "beta").alias("bad_rate_low"))
+    bound = lower_bound("alpha", "beta").alias("bad_rate_low")
+    return level.select(*own_columns, "domain", "suffix", "bad_rate", bound)
 
 
 def beta_quantile(alpha: np.ndarray, beta: np.ndarray, level: float) -> np.ndarray:
@@ -138,7 +141,8 @@ def _lineage(host: Column, suffixes: Collection[str]) -> tuple[Column, Column]:
         labels = F.when(ending.isin(known) & (ending != name), depth).otherwise(labels)
     domain, suffix = (F.call_function("substring_index", name, F.lit("."), -count) for count in (labels + 1, labels))
     is_address = name.rlike(r"\A(\[.*|[\d.]+)\z")
-    return F.when(is_address, name).otherwise(domain).alias("domain"), F.when(is_address, "").otherwise(suffix).alias("suffix")
+    domain, suffix = F.when(is_address, name).otherwise(domain), F.when(is_address, "").otherwise(suffix)
+    return domain.alias("domain"), suffix.alias("suffix")
 
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:

@@ -65,7 +65,8 @@ def split_lines(texts: Texts) -> Words:
     """The lines of each text, without their line feeds. An empty text has one empty line."""
     feeds = np.flatnonzero(texts.data == ord("\n"))
     earlier = np.searchsorted(feeds, texts.bounds)
-    starts, stops = np.insert(feeds + 1, earlier[:-1], texts.bounds[:-1]), np.insert(feeds, earlier[1:], texts.bounds[1:])
+    starts = np.insert(feeds + 1, earlier[:-1], texts.bounds[:-1])
+    stops = np.insert(feeds, earlier[1:], texts.bounds[1:])
     return Words(starts, stops, earlier + np.arange(len(earlier)))
 
 
@@ -121,4 +122,5 @@ def cut_spans(texts: Texts, starts: np.ndarray, stops: np.ndarray) -> tuple[pa.A
     stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(texts.data))
     kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     sizes = np.diff(texts.bounds) - run_sums(stops - starts, per_text)
-    return pa.ListArray.from_arrays(per_text.astype(np.int32), runs), to_column(Texts(texts.data[kept], bounds_of(sizes)))
+    remaining = Texts(texts.data[kept], bounds_of(sizes))
+    return pa.ListArray.from_arrays(per_text.astype(np.int32), runs), to_column(remaining)

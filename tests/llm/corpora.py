@@ -65,7 +65,9 @@ ODD_ROWS = [
 
 def documents(spark, rows, partitions=3):
     """Documents with extra columns of clashing names."""
-    table = pa.table([[row[0] for row in rows], [row[1] for row in rows]], pa.schema({"doc_id": "int64", "text": "string"}))
+    table = pa.table(
+        [[row[0] for row in rows], [row[1] for row in rows]], pa.schema({"doc_id": "int64", "text": "string"})
+    )
     docs = spark.createDataFrame(table).coalesce(partitions)
     extras = (F.lit(place if place % 2 else None).cast("int").alias(name) for place, name in enumerate(CLASHING))
     return docs.select("*", F.length("text").cast("long").alias("n_chars"), *extras)

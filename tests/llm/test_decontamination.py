@@ -57,6 +57,8 @@ def test_every_row_gets_a_verdict_and_the_smallest_item_wins_a_tie(spark):
 
 def test_the_sample_corpus(spark, data_dir):
     rows = sample_rows(data_dir)
-    leaks = Counter(doc_id for doc_id, *_ in leaks_by_definition(rows, sample_rows(data_dir, "benchmark", ("item_id", "text"))))
+    leaks = Counter(
+        doc_id for doc_id, *_ in leaks_by_definition(rows, sample_rows(data_dir, "benchmark", ("item_id", "text")))
+    )
     expected = Counter((doc_id, doc_id in leaks, leaks[doc_id]) for doc_id, _ in rows)
     assert leaks and bag(queries.benchmark_leaks(spark, data_dir), "doc_id", "contaminated", "n_items") == expected

@@ -32,7 +32,10 @@ def test_repeated_words_are_aligned_within_the_gaps():
 
 
 def test_every_template_is_told_from_the_others_inside_a_text(spark):
-    rows = [(place, f"{prose(place, 40)} {template.text.upper()} {prose(0, 40)}") for place, template in enumerate(TEMPLATES)]
+    rows = [
+        (place, f"{prose(place, 40)} {template.text.upper()} {prose(0, 40)}")
+        for place, template in enumerate(TEMPLATES)
+    ]
     expected = Counter((place, template.license, 1.0) for place, template in enumerate(TEMPLATES))
     assert bag(scan_licenses(documents(spark, rows)), "doc_id", "license", "coverage") == expected
 
@@ -47,8 +50,10 @@ def test_edits_repeats_decoys_and_odd_rows(spark):
     rows = scan_licenses(documents(spark, [*ODD_ROWS, *texts.items()])).collect()
     found = {row.doc_id: row for row in rows if row.matches}
     assert len(rows) == len(ODD_ROWS) + 4 and set(found) == {20, 21, 22}
-    assert texts[20][found[20].matches[0].start : found[20].matches[0].stop] == "Released under the\n * terms of MIT licence"
-    assert [match.terms for match in found[21].matches] == ["permissive"] * 3 + [found[21].terms] and found[21].terms == "proprietary"
+    (notice,) = found[20].matches
+    assert texts[20][notice.start : notice.stop] == "Released under the\n * terms of MIT licence"
+    assert [match.terms for match in found[21].matches] == ["permissive"] * 3 + ["proprietary"]
+    assert found[21].terms == "proprietary"
     assert (found[22].license, found[22].coverage) == ("Apache-2.0", pytest.approx(6 / 7))
 
 
@@ -61,5 +66,7 @@ def test_the_sample_corpus(spark, data_dir):
         "MIT License": "MIT",
     }
     rows = sample_rows(data_dir)
-    expected = Counter((doc_id, ",".join(name for mark, name in marks.items() if mark in text)) for doc_id, text in rows)
+    expected = Counter(
+        (doc_id, ",".join(name for mark, name in marks.items() if mark in text)) for doc_id, text in rows
+    )
     assert bag(queries.license_scan(spark, data_dir), "doc_id", "licenses") == expected

@@ -41,7 +41,9 @@ def word_model(rows, is_held_out):
                 "n_tokens": len(own),
                 "n_known": sum(token in counts for token in own),
                 "train_tokens": total,
-                "base_score": sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own),
+                "base_score": sum(
+                    math.log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in own
+                ),
             }
             for doc_id, own in tokens
         ]
@@ -57,9 +59,13 @@ def test_scores_sum_over_all_segmentations(spark, max_broadcast):
         paths = weighted(word, VOCABULARY.probabilities)
         for path, probability in paths.items():
             np.add.at(weights, list(path), probability / sum(paths.values()))
-    found = sorted(score_documents(documents(spark, rows), VOCABULARY, F.col("doc_id") > 2, max_broadcast=max_broadcast).collect())
+    found = sorted(
+        score_documents(documents(spark, rows), VOCABULARY, F.col("doc_id") > 2, max_broadcast=max_broadcast).collect()
+    )
     for name, model in (("score", weights / weights.sum()), ("vocabulary_score", VOCABULARY.probabilities)):
-        chances = [model[END] * math.prod(sum(weighted(word, model).values()) for word in words_of(text)) for _, text in rows]
+        chances = [
+            model[END] * math.prod(sum(weighted(word, model).values()) for word in words_of(text)) for _, text in rows
+        ]
         assert [row[name] for row in found] == pytest.approx(np.log10(chances))
 
 

@@ -19,7 +19,9 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, edited, first_reachable,
 
 def groups_by_definition(rows, width):
     sets = [(doc_id, shingles_of(text, width)) for doc_id, text in rows]
-    return Counter((doc_id, len(own), first, first == doc_id) for (doc_id, own), first in zip(sets, first_reachable(sets)))
+    return Counter(
+        (doc_id, len(own), first, first == doc_id) for (doc_id, own), first in zip(sets, first_reachable(sets))
+    )
 
 
 def test_signatures_agree_as_often_and_as_independently_as_theory_says():
@@ -32,7 +34,15 @@ def test_signatures_agree_as_often_and_as_independently_as_theory_says():
 
 
 def test_odd_rows_short_texts_and_a_tie_with_the_threshold(spark):
-    ties = [(20, "a b c d e"), (21, "A B  c d\ne f"), (22, "p q r s"), (23, "p q r s t"), (24, " ONE"), (25, "É"), (26, "é")]
+    ties = [
+        (20, "a b c d e"),
+        (21, "A B  c d\ne f"),
+        (22, "p q r s"),
+        (23, "p q r s t"),
+        (24, " ONE"),
+        (25, "É"),
+        (26, "é"),
+    ]
     found = bag(near_duplicate_groups(documents(spark, ODD_ROWS + ties), MinHash(2)), "*")
     assert found == groups_by_definition(ODD_ROWS + ties, 2)
     assert {(21, 5, 20, False), (23, 4, 23, True), (24, 1, 8, False)} <= set(found)

@@ -65,7 +65,8 @@ def test_the_weights_choose_among_the_sequences_that_fit():
 
 def test_odd_rows_survive_the_round_trip_under_every_constraint(spark):
     rows = ODD_ROWS + [(20, "a " * 255), (21, "a " * 256), *((30 + seed, prose(seed, seed % 9)) for seed in range(60))]
-    capacity, tokenizer = Capacity(tokens=512, documents=4, attention=0.25), queries.tokenizer_path(queries.PACKING_TOKENIZER)
+    capacity = Capacity(tokens=512, documents=4, attention=0.25)
+    tokenizer = queries.tokenizer_path(queries.PACKING_TOKENIZER)
     packed = pack_documents(documents(spark, rows), tokenizer, 1, capacity, group_pieces=300)
     pieces = packed.collect()
     assert Counter((*piece[:4], bytes(piece.ids)) for piece in pieces) == Counter(pieces_by_definition(rows, 256))
@@ -75,6 +76,8 @@ def test_odd_rows_survive_the_round_trip_under_every_constraint(spark):
 
 def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, data_dir):
     pieces = queries.packed_pieces(spark, data_dir).collect()
-    expected = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in pieces_by_definition(sample_rows(data_dir), 4_096))
+    expected = Counter(
+        (*piece[:4], zlib.crc32(piece[4])) for piece in pieces_by_definition(sample_rows(data_dir), 4_096)
+    )
     assert Counter(tuple(piece[:5]) for piece in pieces) == expected
     assert len(checked_sequences(pieces, Capacity())) <= math.ceil(sum(piece.length for piece in pieces) / 4_096) + 1

@@ -5,7 +5,17 @@ from collections import Counter
 
 from paylens.llm import queries
 from paylens.llm.paragraph_dedup import deduplicate_paragraphs
-from tests.llm.corpora import ODD_ROWS, bag, documents, edited, first_reachable, prose, sample_rows, shingles_of, words_of
+from tests.llm.corpora import (
+    ODD_ROWS,
+    bag,
+    documents,
+    edited,
+    first_reachable,
+    prose,
+    sample_rows,
+    shingles_of,
+    words_of,
+)
 
 
 def remaining_by_definition(rows, width=50):
@@ -15,7 +25,9 @@ def remaining_by_definition(rows, width=50):
     first_of_window, remaining = {}, {}
     for doc_id, text in known:
         words, spans = words_of(text), [word.span() for word in re.finditer(r"[^\x20\x09-\x0D]+", text)]
-        cuts = [line.span() for line in re.finditer("[^\n]+", text) if first_of_line.get((doc_id, line[0]), doc_id) < doc_id]
+        cuts = [
+            line.span() for line in re.finditer("[^\n]+", text) if first_of_line.get((doc_id, line[0]), doc_id) < doc_id
+        ]
         for start in range(len(words) - width + 1):
             if first_of_window.setdefault(" ".join(words[start : start + width]), doc_id) < doc_id:
                 cuts.append((spans[start][0], spans[start + width - 1][1]))
@@ -38,7 +50,8 @@ def test_edited_paragraphs_and_embedded_passages_go_and_all_else_stays(spark):
     ]
     found = bag(deduplicate_paragraphs(documents(spark, rows)), "doc_id", "text", "n_paragraphs_removed")
     assert Counter(row[:2] for row in found.elements()) == remaining_by_definition(rows)
-    assert {(*rows[-4], 0), (21, f"Own start.\n\nAside.\n{short}", 1), (22, "Before  after", 0), (*rows[-1], 0)} <= set(found)
+    assert {(21, f"Own start.\n\nAside.\n{short}", 1), (22, "Before  after", 0)} <= set(found)
+    assert {(*rows[-4], 0), (*rows[-1], 0)} <= set(found)
 
 
 def test_the_sample_corpus(spark, data_dir):

@@ -71,7 +71,9 @@ def test_every_decision_reaches_the_packed_sequences(spark, planted):
 )
 def test_a_stage_hands_on_odd_rows_with_all_their_columns(spark, planted, name, dropped, rewritten):
     docs = documents(spark, ODD_ROWS)
-    left = [(doc_id, rewritten.get(place, text)) for place, (doc_id, text) in enumerate(ODD_ROWS) if place not in dropped]
+    left = [
+        (doc_id, rewritten.get(place, text)) for place, (doc_id, text) in enumerate(ODD_ROWS) if place not in dropped
+    ]
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, planted[0])
     assert result.dtypes == docs.dtypes and set(CLASHING) < set(result.columns)
     assert bag(result, "*") == bag(documents(spark, left), "*")

@@ -32,7 +32,8 @@ def test_failing_lines_go_first_and_then_documents_that_lost_too_much(spark):
 
 
 def test_the_figures_of_odd_rows_equal_sql(spark, tmp_path):
-    texts = [text for _, text in ODD_ROWS] + ["a " * 8, "a " * 9, "x\n\nx\n \n \nx\r\nX", f"{prose(1, 9)} <y> {prose(1, 9)}"]
+    texts = [text for _, text in ODD_ROWS]
+    texts += ["a " * 8, "a " * 9, "x\n\nx\n \n \nx\r\nX", f"{prose(1, 9)} <y> {prose(1, 9)}"]
     for name in queries.TABLES:
         pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / f"{name}.parquet")
     expected = run_sql(queries_sql.QUALITY_FIGURES, tmp_path)
@@ -41,7 +42,8 @@ def test_the_figures_of_odd_rows_equal_sql(spark, tmp_path):
 
 
 def test_the_sample_corpus_equals_sql_and_agrees_with_its_labels(spark, data_dir):
-    found, expected = queries.quality_verdicts(spark, data_dir).toArrow(), run_sql(queries_sql.QUALITY_FIGURES, data_dir)
+    found = queries.quality_verdicts(spark, data_dir).toArrow()
+    expected = run_sql(queries_sql.QUALITY_FIGURES, data_dir)
     assert_same_rows(found.select(expected.column_names), expected)
     labels = dict(sample_rows(data_dir, "labels", ("doc_id", "quality")))
     rows = [row for row in found.to_pylist() if row["n_words"] >= 20]

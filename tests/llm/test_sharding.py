@@ -47,6 +47,8 @@ def test_all_permutations_are_equally_likely():
 
 def test_the_sample_corpus(spark, data_dir):
     rows, shards = sample_rows(data_dir), queries.shuffled_shards(spark, data_dir)
-    expected = Counter((doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in rows)
+    expected = Counter(
+        (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in rows
+    )
     assert bag(shards, "doc_id", "size", "text_crc32", "law", "grown_shard") == expected
     assert bag(shards, "shard", "slot") == places(len(rows), 8)

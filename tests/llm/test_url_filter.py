@@ -26,7 +26,9 @@ RULED = {
 
 def test_the_longest_rule_decides_on_odd_and_repeated_rows(spark):
     urls = [*RULED, *RULED]
-    pages = spark.createDataFrame([(None, url, "clash", 1) for url in urls], "page_id long, url string, host string, row int")
+    pages = spark.createDataFrame(
+        [(None, url, "clash", 1) for url in urls], "page_id long, url string, host string, row int"
+    )
     found = bag(filter_urls(pages, F.lit(False), queries.URL_RULES), "host", "path", "rule", "verdict")
     assert sorted(found.elements(), key=str) == sorted((RULED[url] for url in urls), key=str)
 
@@ -51,7 +53,9 @@ def test_shrunk_rates_beat_raw_ones_and_their_bounds_hold(spark):
     true = generator.beta(20 * domain_rates, 20 * (1 - domain_rates))
     labelled = generator.integers(1, 25, len(true))
     bad = generator.binomial(labelled, true)
-    rows = [(place, f"h{place}.d{place // 12}.org", int(labelled[place]), int(bad[place])) for place in range(len(true))]
+    rows = [
+        (place, f"h{place}.d{place // 12}.org", int(labelled[place]), int(bad[place])) for place in range(len(true))
+    ]
     hosts = spark.createDataFrame(rows, "place int, host string, labelled long, bad long")
     found = host_reputations(hosts).toPandas().sort_values("place")
     assert ((found.bad_rate - true) ** 2).mean() < 0.4 * ((bad / labelled - true) ** 2).mean()
@@ -67,6 +71,8 @@ def test_beta_quantiles_match_simulation(alpha, beta):
 
 def test_the_sample_pages(spark, data_dir):
     found = queries.url_verdicts(spark, data_dir).toArrow()
-    assert_same_rows(found.select(["page_id", "host", "path", "rule"]), run_sql(queries_sql.FITTING_URL_RULES, data_dir))
+    assert_same_rows(
+        found.select(["page_id", "host", "path", "rule"]), run_sql(queries_sql.FITTING_URL_RULES, data_dir)
+    )
     assert set(found["verdict"].to_pylist()) == {"allow", "block"}
     assert len(set(found["bad_rate"].to_pylist())) > 5
