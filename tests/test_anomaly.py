@@ -22,9 +22,9 @@ FOREST = IsolationForest(("x", "y"))
 
 @pytest.fixture(scope="module")
 def cloud(spark):
-    """More rows than a forest samples; the first ten lie far out."""
+    """More rows than a forest samples; the first hundred lie far out, enough for many trees to meet one."""
     uniform = [(F.hash("id", F.lit(axis)) / 2**31) for axis in "xy"]
-    stretch = F.when(F.col("id") < 10, 50).otherwise(0)
+    stretch = F.when(F.col("id") < 100, 50).otherwise(0)
     return spark.range(40_000).select("id", (uniform[0] + stretch).alias("x"), (uniform[1] - stretch).alias("y"))
 
 
@@ -40,7 +40,7 @@ def folder(request):
 
 def test_planted_outliers_rank_first_and_one_percent_is_flagged(cloud, model):
     scored = to_pandas(cloud.select("id", model.risk().alias("risk")))
-    assert set(scored.nlargest(10, "risk")["id"]) == set(range(10))
+    assert set(scored.nlargest(100, "risk")["id"]) == set(range(100))
     assert scored["risk"].quantile(0.99) == pytest.approx(0.5, abs=1e-5)
 
 
