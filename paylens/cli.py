@@ -148,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "deviation": setting(FraudRules.deviation, "swing in volume or value that is still fine"),
     }
     training = {
-        "window": setting(FraudRules.window_seconds, "seconds that velocity looks back; keep it as the model learnt it"),
+        "window": setting(FraudRules.window_seconds, "seconds that velocity looks back, for rule and model"),
         "contamination": setting(fraud.FRAUD_FOREST.contamination, "share of its training rows that a model flags"),
         "seed": setting(fraud.FRAUD_FOREST.seed, "seed of the model"),
     }

@@ -16,7 +16,7 @@ _TREES_AT_ONCE = 100
 
 
 def grow_trees(points: np.ndarray, trees: np.ndarray, max_depth: int, seed: int) -> pd.DataFrame:
-    """Grow each of the ascending ``trees`` on its own ``points``; one row per node, with ``axis`` ``LEAF`` in leaves."""
+    """Grow each of the ascending ``trees`` on its own ``points``; a row per node, ``axis`` ``LEAF`` in leaves."""
     random = np.random.default_rng(seed)
     width = 2 << max_depth
     slots = trees.astype(np.int64) * width + 1

@@ -159,8 +159,9 @@ class IsolationForest:
         )
         forests = scratch_table(group_for_compute(samples, "day").applyInPandas(grow, schema))
         histograms = self._top_scores(rows, days, forests, history_days)
-        finished = group_for_compute(forests, "day").cogroup(group_for_compute(histograms, "day"))
-        return finished.applyInPandas(finish, schema).select(*NODE_TABLE.names, F.date_from_unix_date("day").alias("ds"))
+        paired = group_for_compute(forests, "day").cogroup(group_for_compute(histograms, "day"))
+        finished = paired.applyInPandas(finish, schema)
+        return finished.select(*NODE_TABLE.names, F.date_from_unix_date("day").alias("ds"))
 
     def _top_scores(self, rows: DataFrame, days: DataFrame, forests: DataFrame, history_days: int) -> DataFrame:
         """Score every day's whole training window; per ``day``, the top of the histogram down to its threshold.
@@ -180,7 +181,8 @@ class IsolationForest:
 
         lane = F.floor(F.col("day") / _DAYS_PER_LANE).alias("lane")
         span = F.sequence(F.min("day") - history_days, F.max("day") - 1).alias("span")
-        lanes = days.groupBy(lane).agg(F.ceil(F.max("train_rows") / BLOCK_ROWS.of(rows.sparkSession)).alias("parts"), span)
+        part_count = F.ceil(F.max("train_rows") / BLOCK_ROWS.of(rows.sparkSession)).alias("parts")
+        lanes = days.groupBy(lane).agg(part_count, span)
         # These two have a few rows for each calendar day.
         reach = F.broadcast(lanes.select("lane", "parts", F.explode("span").alias("day")))
         sizes = F.broadcast(lanes.select("lane", "parts"))
@@ -201,7 +203,8 @@ class IsolationForest:
         """Every row once for each ``tree``, with its own uniform ``draw``."""
         draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(self.seed), "tree"), 11) / float(2**53)
         offered = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(self.trees - 1))))
-        return offered.select("tree", draw.alias("draw"), *[F.col(name).cast(DOUBLE) for name in self.features], *others)
+        features = [F.col(name).cast(DOUBLE) for name in self.features]
+        return offered.select("tree", draw.alias("draw"), *features, *others)
 
     def _grow(self, drawn: pd.DataFrame) -> pd.DataFrame:
         sample = drawn.take(np.lexsort((drawn["draw"], drawn["tree"]))).groupby("tree").head(self.sample_size)

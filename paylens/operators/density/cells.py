@@ -25,22 +25,14 @@ from paylens.session import CELL_POINTS, fetch_sample
 MAX_CELLS = 16_384
 _SAMPLES_PER_CELL = 32
 
-# The work in a cell is quadratic. Once the shuffles between cells are paid for anyway, small cells are faster.
-_FINER_WHEN_DIVIDED = 4
-
 Record = dict[str, np.ndarray]
 
 
-def cell_of(points: DataFrame, point_count: int) -> Column | None:
-    """The cell of each point's ``place``, from a k-d tree that is balanced on a sample; None if one will do."""
-    undivided = CELL_POINTS.of(points.sparkSession)
-    if point_count <= undivided:
-        return None
-    per_cell = math.ceil(max(undivided / _FINER_WHEN_DIVIDED, point_count / MAX_CELLS))
+def cell_of(points: DataFrame, point_count: int) -> Column:
+    """The cell of each point's ``place``, from a k-d tree that is balanced on a sample."""
+    per_cell = max(CELL_POINTS.of(points.sparkSession), math.ceil(point_count / MAX_CELLS))
     leaf_size = min(_SAMPLES_PER_CELL, per_cell)
     sample = fetch_sample(points.select("place").sample(fraction=leaf_size / per_cell, seed=0))["place"]
-    if len(sample) <= leaf_size:
-        return None
     axes, cuts, children = _split_space(np.array(sample.to_pylist()), leaf_size)
 
     @F.pandas_udf("int")

@@ -15,7 +15,6 @@ The number of shuffles is fixed, and only points near a border or in sparse regi
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +41,14 @@ def reachability_graph(
 
     The total weight must exceed ``neighbours``. No core distance is below ``floor``.
     """
-    cell = cell_of(points, point_count)
-    located = points.select("point", "place", "weight", (F.lit(0) if cell is None else cell).alias("cell"))
-    if cell is None:
-        trees = checkpoint(_cell_trees(pack(located), lambda own: _core_bound(own, neighbours), floor))
-    else:
-        packed = checkpoint(pack(located))
-        atlas = Atlas.of(packed)
-        cored = pack(located.join(_core_distances(packed, atlas, neighbours), "point"))
-        trees = checkpoint(_cell_trees(atlas.spread(cored, "cell"), itemgetter("core"), floor))
-
-    links = unpack(trees.select(F.col("point").alias("a"), F.col("parent").alias("b"), "length"))
-    if cell is not None:
-        links = links.unionByName(_links_between_cells(trees.drop("parent", "length", "weight"), atlas))
+    located = points.select("point", "place", "weight", cell_of(points, point_count).alias("cell"))
+    packed = checkpoint(pack(located))
+    atlas = Atlas.of(packed)
+    cored = pack(located.join(_core_distances(packed, atlas, neighbours), "point"))
+    trees = checkpoint(_cell_trees(atlas.spread(cored, "cell"), floor))
+
+    within = unpack(trees.select(F.col("point").alias("a"), F.col("parent").alias("b"), "length"))
+    links = within.unionByName(_links_between_cells(trees.drop("parent", "length", "weight"), atlas))
     return unpack(trees.select("point", "weight", "core")), links.where(F.col("a") != F.col("b"))
 
 
@@ -94,11 +88,11 @@ def _core_distances(packed: DataFrame, atlas: Atlas, neighbours: int) -> DataFra
     )
 
 
-def _cell_trees(packed: DataFrame, core_of: Callable[[Record], np.ndarray], floor: float) -> DataFrame:
+def _cell_trees(packed: DataFrame, floor: float) -> DataFrame:
     """Each cell with its spanning tree. Its points are listed from the hub outwards."""
 
     def grow(cell: Record) -> Iterator[Record]:
-        core = np.maximum(core_of(cell), floor)
+        core = np.maximum(cell["core"], floor)
         order, parents, lengths = spanning_tree(places(cell), core)
         yield {
             "cell": cell["cell"],

@@ -1,198 +1,149 @@
-"""From a connected graph of points to the clusters with the greatest excess of mass.
+"""From a graph of points to the clusters with the greatest excess of mass (Campello, Moulavi and Sander, 2013).
 
-A graph within ``spark.paylens.taskLinks`` is handled by one task. A larger one never is. Its cluster tree is
-built as *chains*: a chain starts where ``min_size`` points first hold together and follows that group as
-links grow longer, until it joins another chain as a *branch*. The stretch between two branches is one
-candidate cluster. Chains come out of Boruvka sweeps, of which there are at most log2(points).
+Boruvka sweeps, at most log2(points) of them, merge *parts* of the graph along their shortest links. Each part holds
+*items*, which are connected to it from some *level* (a link length) on: at first just its own point. When a part
+merges, all items that arrived before its *exit* are summed up into one item of the part that it joins.
+
+Within a part, items that are clusters themselves are *branches*, and the *stretch* of levels between two branches is
+a candidate cluster. The last stretch is still open, so the summary carries its ``stability`` so far and the worth of
+the best choice ``below`` it. All steps are joins, aggregates and blocked running sums, at any size of graph.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylens.kernels.excess_of_mass import select_clusters
 from paylens.operators.blocks import Blocks, with_running
-from paylens.session import TASK_LINKS, scratch_table
+from paylens.session import concurrently, scratch_table
 
 _NEVER = float("inf")
+_DOUBLINGS_PER_WRITE = 2
 
 
 def label_points(points: DataFrame, links: DataFrame, min_size: int) -> DataFrame:
-    """From ``(point, weight, core)`` and ``(a, b, length)`` to ``(point, core, label)``; noise has no label."""
-    if links.count() <= TASK_LINKS.of(points.sparkSession):
-        return _label_in_one_task(points, links, min_size)
-    arrivals, sweeps = _grow_chains(points, links, min_size)
-    decided = _best_stretches(arrivals, sweeps, min_size)
-    if not decided:
-        return points.select("point", "core", F.lit(None).cast("long").alias("label"))
-    members = arrivals.dropna(subset=["point"]).join(_claims(decided), "chain").where(F.col("level") < F.col("until"))
-    return points.join(members, "point", "left").select("point", "core", "label")
-
-
-def _label_in_one_task(points: DataFrame, links: DataFrame, min_size: int) -> DataFrame:
-    def label(graph: pd.DataFrame) -> pd.DataFrame:
-        own = graph[graph["weight"] > 0]
-        ordered = graph.sort_values("length")[["length", "a", "b"]].itertuples(index=False, name=None)
-        labels = dict(select_clusters(ordered, dict(zip(own["a"], own["weight"])), min_size))
-        return pd.DataFrame({"point": own["a"], "core": own["length"], "label": own["a"].map(labels).astype("Int64")})
-
-    loops = points.select(F.col("point").alias("a"), F.col("point").alias("b"), F.col("core").alias("length"), "weight")
-    graph = loops.unionByName(links.withColumn("weight", F.lit(0)))
-    return graph.groupBy().applyInPandas(label, "point long, core double, label long")
-
-
-def _merge_with_nearest(links: DataFrame) -> DataFrame:
-    """One sweep: per ``part``, the length of its shortest link (``exit``) and the ``whole`` this makes it join."""
-    both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "length"))
-    shortest = both_ways.groupBy(F.col("a").alias("part")).agg(F.min(F.struct("length", "b")).alias("link"))
-    moves = scratch_table(shortest.select("part", F.col("link.length").alias("exit"), F.col("link.b").alias("whole")))
-    part, whole, onward = F.col("part"), F.col("whole"), F.col("onward")
+    """From ``(point, weight, core)`` and ``(a, b, length)`` to ``(point, core, label)``; noise has no label.
+
+    No connected component as a whole is a cluster.
+    """
+    point = F.col("point")
+    fresh = {"is_cluster": F.lit(False), "stability": F.lit(0.0), "below": F.lit(0.0)}
+    items = points.select(point, point, "core", "weight").toDF("item", "part", "level", "size").withColumns(fresh)
+    labelled = points.select(point, "core", point.alias("item"), F.lit(None).cast("long").alias("label"))
+    links, moves = _sweep(links)
+    while moves is not None:
+        steps = (partial(_close, items.join(moves, "part", "left"), min_size), partial(_sweep, _renamed(links, moves)))
+        (items, claims), (links, moves) = concurrently(points.sparkSession, *steps)
+        labelled = _follow(labelled, claims)
+    _, claims = _close(items.withColumns({"exit": F.lit(_NEVER), "whole": F.lit(None).cast("long")}), min_size)
+    return _follow(labelled, claims).drop("item")
+
+
+def _sweep(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Store the links; if there are any, give each ``part`` its ``exit`` and the ``whole`` that this leads it to."""
+    links = scratch_table(links)
+    if links.isEmpty():
+        return links, None
+    part, whole = F.col("part"), F.col("whole")
+    ends = (F.struct(F.col(one).alias("part"), F.col(other).alias("whole")) for one, other in ("ab", "ba"))
+    shortest = links.select(F.inline(F.array(*ends)), F.col("length").alias("exit")).groupBy(part)
+    moves = shortest.agg(F.min(F.struct("exit", "whole")).alias("link")).select(part, "link.*")
     while True:
         # Pointers end in a pair that chose each other; doubling them gets there in logarithmic time.
-        jumped = F.when(onward == part, F.least(part, whole)).otherwise(onward)
-        hops = moves.select(part.alias("whole"), whole.alias("onward"))
-        moves = scratch_table(
-            moves.join(hops, "whole").select("part", "exit", jumped.alias("whole"), (jumped != whole).alias("moved"))
-        )
+        for _ in range(_DOUBLINGS_PER_WRITE):
+            hops, onward = moves.select(part.alias("whole"), whole.alias("onward")), F.col("onward")
+            jumped = F.when(onward == part, F.least(part, whole)).otherwise(onward)
+            moved = (jumped != whole).alias("moved")
+            moves = moves.join(hops, "whole").select(part, "exit", jumped.alias("whole"), moved)
+        moves = scratch_table(moves)
         if moves.where("moved").isEmpty():
-            return moves.drop("moved")
+            return links, moves.drop("moved")
 
 
-def _links_between_wholes(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _renamed(links: DataFrame, moves: DataFrame) -> DataFrame:
+    """The shortest link between each two wholes."""
     for end in ("a", "b"):
-        renamed = moves.select(F.col("part").alias(end), "whole")
-        links = links.join(renamed, end).withColumn(end, F.col("whole")).drop("whole")
+        wholes = moves.select(F.col("part").alias(end), "whole")
+        links = links.join(wholes, end).withColumn(end, F.col("whole")).drop("whole")
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return links.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.min("length").alias("length"))
 
 
-def _grow_chains(points: DataFrame, links: DataFrame, min_size: int) -> tuple[DataFrame, int]:
-    """Every arrival on a chain, ``(chain, level, size, point or branch, sweep)``, and the number of sweeps."""
-    waiting = points.select(
-        F.col("point").alias("part"),
-        F.col("core").alias("level"),
-        F.col("weight").alias("size"),
-        "point",
-        F.lit(None).cast("long").alias("branch"),
-    )
-    arrivals = []
-    while not links.isEmpty():
-        moves = _merge_with_nearest(links)
-        arrived, waiting = _settle(waiting.join(moves, "part"), min_size)
-        arrivals.append(arrived)
-        links = scratch_table(_links_between_wholes(links, moves))
-    arrivals.append(_settle(waiting.withColumns({"exit": F.lit(_NEVER), "whole": F.col("part")}), min_size)[0])
-    numbered = [arrived.withColumn("sweep", F.lit(sweep)) for sweep, arrived in enumerate(arrivals)]
-    return scratch_table(reduce(DataFrame.unionByName, numbered).hint("rebalance")), len(arrivals)
-
-
-def _settle(items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """Divide what waits in each part into arrivals on its chain and what moves on to the whole.
-
-    Whatever reaches a part before its exit is connected there. If that is enough for a cluster, the part
-    starts a chain of its own, unless a branch came first: then it carries on that branch's chain.
+def _close(items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame]:
+    """Sum up the parts that merge. Gives the items left, and for each absorbed one its ``part`` and any ``claim``.
+
+    A part's best closed stretch claims all that arrived before it ends. A later branch is a cluster if it is worth
+    as much as what lies below it. Either claim may yet be overruled by a later sweep.
     """
-    level, size, branch, chain = F.col("level"), F.col("size"), F.col("branch"), F.col("chain")
-    is_inside = level < F.col("exit")
-    inside = items.where(is_inside)
-    firsts = inside.dropna(subset=["branch"]).groupBy("part").agg(F.min(F.struct(level, branch)).alias("first"))
-    is_early = level < F.coalesce("first.level", F.lit(_NEVER))
-    stands_alone = F.sum(F.when(is_early, size)) >= min_size
-    chains = scratch_table(
-        inside.join(scratch_table(firsts), "part", "left")
-        .groupBy("part", "exit", "whole")
-        .agg(
-            F.sum(size).alias("total"),
-            F.when(stands_alone, F.min("point")).otherwise(F.min("first.branch")).alias("chain"),
-            F.when(stands_alone, 0.0).otherwise(F.min("first.level")).alias("opens"),
-        )
-        .dropna(subset=["chain"])
-    )
-    placed = scratch_table(items.join(chains.select("part", "chain", "opens"), "part", "left"))
-    stays = is_inside & chain.isNotNull()
-    arrived = placed.where(stays & ~branch.eqNullSafe(chain)).select(
-        "chain", F.greatest(level, "opens").alias("level"), "size", "point", "branch"
-    )
-    part = F.col("whole").alias("part")
-    loose = placed.where(~stays).select(part, F.greatest(level, "exit").alias("level"), "size", "point", "branch")
-    grown = chains.select(part, F.col("exit").alias("level"), F.col("total").alias("size"), chain.alias("branch"))
-    return arrived, loose.unionByName(grown, allowMissingColumns=True)
-
-
-def _stretches(arrivals: DataFrame, min_size: int) -> DataFrame:
-    """The candidate clusters: per ``chain``, the level at which each one ends and its ``stability``."""
-    level, is_fork = F.col("level"), F.col("is_fork")
-    endings = arrivals.dropna(subset=["branch"]).select(F.col("branch").alias("chain"), "level", "branch")
-    steps = scratch_table(
-        arrivals.unionByName(endings, allowMissingColumns=True)
-        .groupBy("chain", "level")
-        .agg(F.sum("size").alias("size"), (F.count("branch") > 0).alias("is_fork"))
-    )
+    items = scratch_table(items)
+    level, part = F.col("level"), F.col("part")
+    is_inside = ((level < F.col("exit")) & ~F.col("whole").eqNullSafe(part)).eqNullSafe(True)
+    summaries = scratch_table(_summaries(_stretches(items.where(is_inside), min_size)))
+
+    stands = F.col("is_cluster") & ~F.col("carries_on") & (F.col("stability") >= F.col("below"))
+    claim = F.when(level < F.col("until"), part).when(stands, F.col("item")).alias("claim")
+    verdicts = summaries.select(F.col("item").alias("part"), "until", "carries_on")
+    waiting = items.where(~is_inside).withColumn("part", F.coalesce("whole", part)).drop("exit", "whole")
+    left = waiting.unionByName(summaries.drop("until", "carries_on"))
+    return left, items.where(is_inside).join(verdicts, "part").select("item", part, claim)
+
+
+def _stretches(inside: DataFrame, min_size: int) -> DataFrame:
+    """Per part and number of ``branches`` so far: the stretch's ``end`` and the stability ``gained`` along it.
+
+    That is null while there are too few members. ``given_up`` is the worth of those branches, of which ``inherited``
+    and ``deeper`` are the open stability and the worth below.
+    """
+    level = F.col("level")
+    exits = inside.where(F.col("item") == F.col("part")).select("part", "exit", "whole", F.col("exit").alias("level"))
+    stability, below = F.col("stability"), F.col("below")
+    of_branches = {"given_up": F.greatest(stability, below), "inherited": stability, "deeper": below}
     steps = with_running(
-        steps,
-        Blocks.plan(steps, ["chain"], ["level"]),
-        sums={"members": F.col("size"), "stretch": is_fork.cast("int")},
+        inside.unionByName(exits, allowMissingColumns=True),
+        Blocks.plan(inside, ["part"], ["level", "item"]),
+        sums={"members": F.col("size"), "branches": F.col("is_cluster").cast("int"), **of_branches},
         maxima={"previous": level},
     )
 
     def density(length: str) -> Column:
         return F.coalesce(F.try_divide(F.lit(1.0), length), F.lit(_NEVER))
 
-    mass = F.col("members") * (density("previous") - density("level"))
-    # The last stretch of the trunk has no fork at its end. It is the whole data set, and no candidate.
-    return (
-        steps.where(F.col("members") >= min_size)
-        .groupBy("chain", "stretch")
-        .agg(F.max(F.when(is_fork, level)).alias("end"), F.sum(mass).alias("stability"))
-        .dropna(subset=["end"])
-    )
+    mass = F.when(F.col("members") >= min_size, F.col("members") * (density("previous") - density("level")))
+    totals = [F.max(name).alias(name) for name in ("members", *of_branches)]
+    # Items of one level arrive together, so only the first of them is a step.
+    firsts = steps.where(F.col("previous") < level).groupBy("part", "exit", "whole", "branches")
+    return firsts.agg(F.max(level).alias("end"), F.sum(mass).alias("gained"), *totals)
 
 
-def _best_stretches(arrivals: DataFrame, sweeps: int, min_size: int) -> list[DataFrame]:
-    """Per sweep, the chains that ended in it: ``(chain, host, joins, until, worth)``; the trunk comes last.
+def _summaries(stretches: DataFrame) -> DataFrame:
+    """One item per part, with the level ``until`` which its best closed stretch lasts.
 
-    Keeping a stretch gives up the branches that joined below it and keeps those that join later. The best
-    stretch, which ends at ``until``, has the greatest stability net of what it gives up.
+    A part that was no cluster yet when a single branch arrived has no fork there: it ``carries_on`` that branch.
     """
-    hosts = arrivals.dropna(subset=["branch"]).select(
-        F.col("branch").alias("chain"), F.col("chain").alias("host"), F.col("level").alias("joins"), "sweep"
+    branches, gained = F.col("branches"), F.col("gained")
+
+    def best_closed(net: Column) -> Column:
+        return F.max(F.when((F.col("end") < F.col("exit")) & (net >= 0), F.struct(net.alias("net"), "end")))
+
+    stands_alone = F.bool_or((branches == 0) & gained.isNotNull())
+    continued = best_closed(F.when(branches == 1, gained + F.least(F.col("inherited") - F.col("deeper"), F.lit(0.0))))
+    best = F.greatest(best_closed(gained - F.col("given_up")), F.when(~stands_alone, continued))
+    last = F.max(F.struct("branches", "members", "gained", "given_up", "inherited", "deeper"))
+    carries_on = ~stands_alone & (last["branches"] == 1)
+    summaries = stretches.groupBy("part", "whole", "exit").agg(
+        last["members"].alias("size"),
+        last["gained"].isNotNull().alias("is_cluster"),
+        (F.zeroifnull(last["gained"]) + F.when(carries_on, last["inherited"]).otherwise(0.0)).alias("stability"),
+        F.when(carries_on, last["deeper"]).otherwise(last["given_up"] + F.zeroifnull(best["net"])).alias("below"),
+        best["end"].alias("until"),
+        carries_on.alias("carries_on"),
     )
-    stretches = scratch_table(_stretches(arrivals, min_size).join(hosts, "chain", "left").fillna({"sweep": sweeps}))
-    blocks = Blocks.plan(stretches, ["chain"], ["end"])
-    decided: list[DataFrame] = []
-    for (sweep,) in sorted(stretches.select("sweep").distinct().collect()):
-        current = stretches.where(F.col("sweep") == sweep)
-        if decided:
-            branches = reduce(DataFrame.unionByName, decided)
-            forks = branches.groupBy(F.col("host").alias("chain"), F.col("joins").alias("end"))
-            current = current.join(forks.agg(F.sum("worth").alias("beside")), ["chain", "end"], "left")
-        else:
-            current = current.withColumn("beside", F.lit(0.0))
-        net = (F.col("stability") - F.col("given_up")).alias("net")
-        best = F.max(F.struct(net, "end"))
-        chosen = (
-            with_running(current, blocks, sums={"given_up": F.col("beside")})
-            .groupBy("chain", "host", "joins")
-            .agg(best["end"].alias("until"), (best["net"] + F.zeroifnull(F.sum("beside"))).alias("worth"))
-        )
-        decided.append(scratch_table(chosen))
-    return decided
-
-
-def _claims(decided: list[DataFrame]) -> DataFrame:
-    """Per chain, the ``label`` of what arrives before ``until``. A kept stretch claims its branches whole."""
-    claims = decided[-1].select("chain", F.col("chain").alias("label"), "until")
-    for chains in reversed(decided[:-1]):
-        above = claims.withColumnsRenamed({"chain": "host", "label": "claim", "until": "limit"})
-        is_claimed = F.col("joins") < F.col("limit")
-        resolved = chains.join(above, "host", "left").select(
-            "chain",
-            F.when(is_claimed, F.col("claim")).otherwise(F.col("chain")).alias("label"),
-            F.when(is_claimed, _NEVER).otherwise(F.col("until")).alias("until"),
-        )
-        claims = claims.unionByName(scratch_table(resolved))
-    return claims
+    return summaries.toDF("item", "part", "level", *summaries.columns[3:])
+
+
+def _follow(labelled: DataFrame, claims: DataFrame) -> DataFrame:
+    """Move each point on to the item that has absorbed its own."""
+    moved = (F.coalesce("part", "item").alias("item"), F.coalesce("claim", "label").alias("label"))
+    return labelled.join(claims, "item", "left").select("point", "core", *moved)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.chronology import take_earliest
-from paylens.operators.density import MIN_CLUSTER_SIZE
 from paylens.operators.segmentation import (
     adaptive_cluster_size,
     cluster_centroids,
@@ -55,15 +54,10 @@ def run_segmentation(spark: SparkSession, input_path: str, output: str, limit: i
     return publish_segments(take_earliest(load_transactions(spark, input_path), limit), output)
 
 
-def segment_coarsely(
-    txns: DataFrame, entity: str = "pan", resolution: float = 0.1, min_share: float = 0.005, neighbours: int = 10
-) -> DataFrame:
-    """Personas for a population as large as the cardholders, from profiles snapped to a grid.
+def segment_coarsely(txns: DataFrame, entity: str = "pan", resolution: float = 0.001) -> DataFrame:
+    """Personas for a population as large as the cardholders, by the exact method on profiles snapped to a grid.
 
-    ``resolution`` is the grid step in standard deviations, so the clustering work depends on how many grid
-    cells are occupied rather than on how many entities there are. A segment holds at least ``min_share`` of them.
+    ``resolution`` is the grid step in standard deviations. The work depends on how many grid points are occupied
+    rather than on how many entities there are, and no setting depends on the size of the table.
     """
-    profiles = checkpoint(rfm_profiles(txns, entity))
-    size = max(MIN_CLUSTER_SIZE, int(profiles.count() * min_share))
-    options = {"min_cluster_size": size, "neighbours": min(neighbours, size), "resolution": resolution}
-    return with_personas(cluster_profiles(profiles, entity, **options))
+    return with_personas(cluster_profiles(checkpoint(rfm_profiles(txns, entity)), entity, resolution=resolution))

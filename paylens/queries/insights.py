@@ -21,7 +21,8 @@ DEFAULT_RUN_TIME = datetime(2026, 4, 1, 0, 5, tzinfo=timezone.utc)
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn, geography, peak times, revenue per user and settlement, as published in JSON."""
     output = scratch_folder(spark, "insights")
-    return publish_insights(read_payments(spark, data_dir), output, InsightLog(spark, f"{output}/insight_log"), run_id=0)
+    log = InsightLog(spark, f"{output}/insight_log")
+    return publish_insights(read_payments(spark, data_dir), output, log, run_id=0)
 
 
 def past_insights(spark: SparkSession, data_dir: str) -> DataFrame:

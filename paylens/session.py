@@ -45,8 +45,7 @@ class Setting(NamedTuple):
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 BLOCK_ROWS = Setting("spark.paylens.blockRows", 1_000_000)
-CELL_POINTS = Setting("spark.paylens.cellPoints", 4_096)
-TASK_LINKS = Setting("spark.paylens.taskLinks", 1_000_000)
+CELL_POINTS = Setting("spark.paylens.cellPoints", 1_024)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

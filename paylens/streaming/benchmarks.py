@@ -73,7 +73,8 @@ def _with_deviations(payments: DataFrame, benchmarks: DataFrame, output: str, ba
     rows = payments.withColumns({"ds": payment_day(), "arrival": F.unix_micros("received_at"), **own})
     added = rows.select(*_DAY, *_FIGURES)
     known = carry_tallies(added, lambda some, _: _day_totals(some), output, "day_totals", batch_id)
-    openings = _day_totals(rows.select(*_DAY).distinct().join(known, _DAY, "left")).join(benchmarks, "merchant_id", "left")
+    earlier = _day_totals(rows.select(*_DAY).distinct().join(known, _DAY, "left"))
+    openings = earlier.join(benchmarks, "merchant_id", "left")
 
     running = with_running(
         rows.unionByName(openings, allowMissingColumns=True),
@@ -88,4 +89,5 @@ def _with_deviations(payments: DataFrame, benchmarks: DataFrame, output: str, ba
 
     so_far = {f"day_{name}": F.col(f"earlier_{name}") + F.col(name) for name in _FIGURES}
     deviations = (deviation("volume").alias("vol_deviation"), deviation("value").alias("val_deviation"))
-    return running.dropna(subset=["message_id"]).withColumns(so_far).select(*payments.columns, "ds", *so_far, *deviations)
+    totalled = running.dropna(subset=["message_id"]).withColumns(so_far)
+    return totalled.select(*payments.columns, "ds", *so_far, *deviations)

@@ -110,6 +110,7 @@ def thin_amounts(tallies: DataFrame, error: float) -> DataFrame:
     """Fold each merchant's amounts into about ``1 / error`` of them; no rank falls by more than that share."""
     blocks = Blocks.plan(tallies, ["cell"], ["value"])
     ranked = with_running(tallies, blocks, sums={"below": F.col("weight")}, totals={"all": F.col("weight")})
-    stratum = F.when(F.col("until") == LONG_MAX, F.floor(F.col("below") / F.col("all") / error)).otherwise(F.col("below"))
+    is_amount, below = F.col("until") == LONG_MAX, F.col("below")
+    stratum = F.when(is_amount, F.floor(below / F.col("all") / error)).otherwise(below)
     folded = ranked.groupBy("cell", "until", stratum.alias("stratum"))
     return folded.agg(F.max("value").alias("value"), F.sum("weight").alias("weight")).drop("stratum")

@@ -1,10 +1,14 @@
 """Density clustering against a brute-force version that works top down on the full distance matrix."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from paylens.kernels.geometry import spanning_tree
 from paylens.operators.density import NOISE, density_clusters
-from paylens.session import BLOCK_ROWS, CELL_POINTS, TASK_LINKS
+from paylens.operators.density.hierarchy import label_points
+from paylens.session import BLOCK_ROWS, CELL_POINTS, concurrently
 from tests.brute_force import brute_force_clusters
 from tests.builders import frame
 from tests.compare import to_pandas
@@ -44,30 +48,47 @@ def assert_exact(spark, points: np.ndarray, size: int = 5) -> None:
     assert result["cluster"].tolist() == labels.tolist()
 
 
-@pytest.mark.parametrize("shape", [blobs, lattice_with_copies, strings])
-def test_one_cell(spark, shape):
-    assert_exact(spark, shape(1))
-
-
-@pytest.mark.parametrize(
-    "shape, cell_points, size",
-    [(blobs, 250, 5), (blobs, 40, 5), (blobs, 4, 5), (lattice_with_copies, 10, 5), (strings, 25, 2), (strings, 200, 5)],
-)
-def test_many_cells(spark, tune, shape, cell_points, size):
-    tune(CELL_POINTS, cell_points)
-    assert_exact(spark, shape(2), size)
-
-
-@pytest.mark.parametrize("shape, size", [(blobs, 3), (lattice_with_copies, 5), (strings, 5)])
-def test_a_graph_too_large_for_one_task(spark, tune, shape, size):
-    tune(TASK_LINKS, 0)
-    tune(BLOCK_ROWS, 30)
-    assert_exact(spark, shape(3), size)
-
-
-@pytest.mark.parametrize("task_links", [0, 1_000])
-def test_the_whole_data_set_is_never_a_cluster(spark, tune, task_links):
-    tune(TASK_LINKS, task_links)
+def test_default_settings_and_cells_of_any_size_give_the_exact_clusters(spark):
+    def check(shape, seed: int, size: int, settings: dict) -> None:
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting.key, value)
+        assert_exact(session, shape(seed), size)
+
+    by_cell = [
+        (blobs, 63, 5),
+        (blobs, 10, 5),
+        (blobs, 1, 5),
+        (lattice_with_copies, 3, 5),
+        (strings, 7, 2),
+        (strings, 50, 5),
+    ]
+    cases = [(shape, 1, 5, {}) for shape in (blobs, lattice_with_copies, strings)]
+    cases += [(shape, 2, size, {CELL_POINTS: cell_points}) for shape, cell_points, size in by_cell]
+    cases += [
+        (shape, 3, size, {BLOCK_ROWS: 30}) for shape, size in [(blobs, 3), (lattice_with_copies, 5), (strings, 5)]
+    ]
+    concurrently(spark, *(partial(check, *case) for case in cases))
+
+
+@pytest.mark.parametrize("size", [2, 4])
+def test_selection_equals_brute_force_on_many_graphs_whose_links_tie(spark, size):
+    random, points, links, expected = np.random.default_rng(size), [], [], []
+    for graph in range(200):
+        spots = random.integers(0, [13, 5], (random.integers(6, 60), 2)).astype(float)
+        core, labels = brute_force_clusters(spots, size)
+        first, weights = np.unique(spots, axis=0, return_index=True, return_counts=True)[1:]
+        names = 100 * graph + first
+        a, b, length = (column[1:] for column in spanning_tree(spots[first], core[first]))
+        points += zip(names.tolist(), weights.tolist(), core[first].tolist())
+        links += zip(names[a].tolist(), names[b].tolist(), length.tolist())
+        expected += [sorted(names[labels[first] == label]) for label in range(labels.max() + 1)]
+    nodes = spark.createDataFrame(points, ["point", "weight", "core"])
+    found = to_pandas(label_points(nodes, spark.createDataFrame(links, ["a", "b", "length"]), size))
+    assert sorted(sorted(group) for _, group in found.groupby("label")["point"]) == sorted(expected)
+
+
+def test_the_whole_data_set_is_never_a_cluster(spark):
     result = cluster(spark, np.ones((20, 3)))
     assert set(result["cluster"]) == {NOISE}
     assert set(result["core_distance"]) == {0}

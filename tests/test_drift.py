@@ -41,7 +41,9 @@ def test_a_constant_baseline_keeps_the_distance_finite(spark):
 
 def test_at_every_size_a_change_must_be_both_significant_and_large(spark):
     cases = {(2, 2): (False, False), (20, 20): (True, True), (20_000, 400): (True, False)}
-    cases |= {(size, 40): (False, False) for size in (1_000, 1_001)} | {(size, 80): (True, True) for size in (1_000, 1_001)}
+    cases |= {
+        (size, 40): (False, False) for size in (1_000, 1_001)
+    } | {(size, 80): (True, True) for size in (1_000, 1_001)}
     rows = [
         {"merchant_id": str((size, shift)), "is_bespoke": later, "transaction_amount": n + later * shift}
         for size, shift in cases

@@ -111,7 +111,14 @@ def test_a_layout_may_lack_the_optional_dates(spark, output):
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, output):
-    layouts = [FULL_LAYOUT, FULL_LAYOUT[::-1], WITHOUT_DATES, ["note", *WITHOUT_DATES], FULL_LAYOUT[:7], [*FULL_LAYOUT, "msc"]]
+    layouts = [
+        FULL_LAYOUT,
+        FULL_LAYOUT[::-1],
+        WITHOUT_DATES,
+        ["note", *WITHOUT_DATES],
+        FULL_LAYOUT[:7],
+        [*FULL_LAYOUT, "msc"],
+    ]
     for number, layout in enumerate(layouts):
         values = {"id": str(number), "transaction_amount": "5000", "msc": "25", "note": "note"}
         write_lines(tmp_path / "dumps" / f"{number}.csv", ",".join(layout), ",".join(values.get(n, "") for n in layout))
@@ -136,7 +143,9 @@ def test_whole_numbers_become_digits_in_every_text_field_and_the_end_mark_cannot
     start = '{"transaction_time":"2026-04-15"'
     payloads = [start + "".join(f',"{name}":{value}' for name in names) + "}" for value in ("1234.0", "2E2", '"2.0"')]
     payloads.append(start + '},{"_end_of_text":1}] junk')
-    parsed = parse_messages(frame(spark, [{"message_id": n, "payload": text} for n, text in enumerate(payloads)], MESSAGES))
+    parsed = parse_messages(
+        frame(spark, [{"message_id": n, "payload": text} for n, text in enumerate(payloads)], MESSAGES)
+    )
     assert column(parsed, F.array_distinct(F.array(*names)), "message_id") == [["1234"], ["200"], ["2.0"], [None]]
     assert column(parsed, "reject_reason", "message_id") == [None, None, None, "bad_json"]
 

@@ -105,7 +105,12 @@ def test_archive_files_are_imported_or_quarantined_once(spark, tmp_path, output)
 def test_logs_of_the_same_name_are_all_imported(spark, tmp_path, output):
     log = InsightLog(spark, f"{output}/log")
     # The last text is made up to imitate the parser's end mark.
-    for folder, text in [("a", '[{"type":"A"}]'), ("b", '[{"type":"A"}]'), ("a", '[{"type":"B"}]'), ("b", '[{}],"_end_of_text"] x')]:
+    for folder, text in [
+        ("a", '[{"type":"A"}]'),
+        ("b", '[{"type":"A"}]'),
+        ("a", '[{"type":"B"}]'),
+        ("b", '[{}],"_end_of_text"] x'),
+    ]:
         (tmp_path / folder).mkdir(exist_ok=True)
         (tmp_path / folder / "insight_log.json").write_text(text)
         import_archives(read_archive_files(spark, str(tmp_path / folder)), log, f"{output}/quarantine")

@@ -7,11 +7,8 @@ from hypothesis import strategies as st
 
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.counting import smaller_before
-from paylens.kernels.excess_of_mass import select_clusters
-from paylens.kernels.geometry import spanning_tree
 from paylens.kernels.isolation import LEAF, expected_depth, grow_trees, make_scorer
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
-from tests.brute_force import brute_force_clusters
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 numbers = st.sampled_from([-1e300, -2.5, -0.0, 0.0, 1.0, 500.0]) | st.floats(-10, 10)
@@ -78,15 +75,3 @@ def test_both_models_repeat_a_constant_series(level):
     other = np.array([[5.0, -5.0]])
     assert predict_seasonal(fit_seasonal(days, x, y), np.array([30]), other) == pytest.approx(level)
     assert predict_boosted(fit_boosted(x, y, 10, 4, 0.1), other, 4) == pytest.approx(level)
-
-
-@examples
-@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 4)), min_size=6, max_size=40), st.integers(2, 5))
-def test_cluster_selection_equals_brute_force_where_links_tie(spots, size):
-    points = np.array(spots, dtype=float)
-    core, expected = brute_force_clusters(points, size)
-    a, b, length = spanning_tree(points, core)
-    links = sorted([*zip(length, a, b), *((distance, point, point) for point, distance in enumerate(core))])
-    labels = dict(select_clusters(links, dict.fromkeys(range(len(points)), 1), size))
-    numbers = {label: number for number, label in enumerate(dict.fromkeys(labels[point] for point in sorted(labels)))}
-    assert [numbers.get(labels.get(point), -1) for point in range(len(points))] == expected.tolist()

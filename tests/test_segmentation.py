@@ -1,10 +1,18 @@
 """Clusters, personas and their summaries, against brute force on the profiles that SQL gives."""
 
+from functools import cache
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from paylens.operators.segmentation import adaptive_cluster_size, rfm_profiles, with_personas, with_scaled_features
+from paylens.operators.segmentation import (
+    SCALED_FEATURES,
+    adaptive_cluster_size,
+    rfm_profiles,
+    with_personas,
+    with_scaled_features,
+)
 from paylens.plans.segmentation import publish_segments, run_segmentation
 from paylens.queries import segmentation, segmentation_sql
 from paylens.sources.catalog import input_path
@@ -51,7 +59,10 @@ def folder(request):
 
 @pytest.fixture(scope="module")
 def merchants(folder):
-    return expected_members(segmentation_sql.MERCHANT_PROFILES, folder)
+    """The expected members. The five queries that describe them share one clustering per folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(segmentation, "_clustered_merchants", cache(segmentation._clustered_merchants))
+        yield expected_members(segmentation_sql.MERCHANT_PROFILES, folder)
 
 
 def test_merchant_clusters(spark, folder, merchants):
@@ -110,22 +121,29 @@ def test_the_owner_job_is_exact_and_writes_its_reports(spark, folder, output):
     assert written == [owners["cluster"].max() + 1, owners["persona"].nunique(), len(owners)]
 
 
-def test_every_card_gets_the_persona_of_a_sizeable_cluster(spark, data_dir):
-    cards = to_pandas(segmentation.card_segmentation_approx(spark, data_dir))
-    assert sorted(cards["pan"]) == sorted(to_pandas(run_sql(segmentation_sql.SCALED_CARD_PROFILES, data_dir))["pan"])
-    assert cards["cluster"].max() >= 1 and (cards["cluster"] >= 0).mean() > 0.5
-    for number, group in cards.groupby("cluster"):
-        assert set(group["persona"]) == {persona_of(number, group)}
+def adjusted_rand_index(first: np.ndarray, second: np.ndarray) -> float:
+    table = pd.crosstab(first, second).to_numpy()
+    both, rows, columns, all_pairs = ((n * (n - 1) / 2).sum() for n in (table, table.sum(1), table.sum(0), table.sum()))
+    by_chance = rows * columns / all_pairs
+    return (both - by_chance) / ((rows + columns) / 2 - by_chance)
 
 
-def test_the_planted_kinds_of_card_become_the_segments(spark, planted_dir):
-    cards = to_pandas(segmentation.card_segmentation_approx(spark, planted_dir))
-    kinds = cards["pan"].str.extract("([a-z]+)")[0]
-    assert set(zip(kinds, cards["cluster"], cards["persona"])) == {
-        ("gone", 0, "Churn-Risk / Dormant"),
-        ("new", 1, "Standard Cluster 1"),
-        ("regular", 2, "Standard Cluster 2"),
-    }
+@pytest.mark.parametrize("tables", ["data_dir", "planted_dir"])
+def test_card_segments_on_the_grid_agree_with_the_exact_ones(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    cards = to_pandas(segmentation.card_segmentation_approx(spark, folder)).sort_values("pan")
+    profiles = to_pandas(run_sql(segmentation_sql.SCALED_CARD_PROFILES, folder)).sort_values("pan")
+    assert cards["pan"].tolist() == profiles["pan"].tolist()
+    exact = brute_force_clusters(profiles[list(SCALED_FEATURES)].to_numpy(), 5)[1]
+    assert adjusted_rand_index(cards["cluster"].to_numpy(), exact) >= 0.9
+    for number, group in cards.groupby("cluster"):
+        assert set(group["persona"]) == {persona_of(number, group)}
+    if tables == "planted_dir":
+        assert set(zip(cards["pan"].str.extract("([a-z]+)")[0], cards["cluster"], cards["persona"])) == {
+            ("gone", 0, "Churn-Risk / Dormant"),
+            ("new", 1, "Standard Cluster 1"),
+            ("regular", 2, "Standard Cluster 2"),
+        }
 
 
 def test_the_first_persona_that_fits_wins(spark):

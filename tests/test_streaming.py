@@ -159,7 +159,9 @@ def test_a_bounded_percentile_keeps_few_of_many_amounts_in_any_order(spark, outp
     orders = [normal, np.sort(normal), -np.sort(normal), normal[np.argsort(-np.abs(normal))], normal.round()]
     amounts = np.column_stack(orders)
     rows = [message(n, n, transaction_amount=amount, merchant_id=str(n % 5)) for n, amount in enumerate(amounts.flat)]
-    emitted = emit(spark, output, LiveFeatures(velocity=False, rank_error=0.03), rows[:4_000], rows[4_000:6_000], rows[6_000:])
+    emitted = emit(
+        spark, output, LiveFeatures(velocity=False, rank_error=0.03), rows[:4_000], rows[4_000:6_000], rows[6_000:]
+    )
     exact = [np.full(5, 0.5)] + [(amounts[:n] < amounts[n]).sum(axis=0) / (n + 1) for n in range(1, len(amounts))]
     np.testing.assert_allclose(column(emitted, PERCENTILE, "message_id"), np.ravel(exact), atol=0.03 * 2 / 3)
     assert remembered(spark, output, *tallies.covering_batches(3)) < amounts.size / 5
