@@ -3,7 +3,7 @@
 The work is one pass without a shuffle. A line is charged to the first kind of rule that it fails:
 
 - *navigation*: a menu of short items between separators, or a link text such as "back to top";
-- *punctuation*: no sentence ends in it, or it is strewn with runs of marks, or it is all capitals;
+- *punctuation*: no sentence ends in it, or it is strewn with runs of marks, or it is mostly capitals;
 - *boilerplate*: a short notice about cookies, scripts and the like, or a repeat of an earlier line.
 """
 
@@ -60,6 +60,7 @@ class QualityRules:
     notice_words: int = 30
     words_per_mark_run: int = 4
     shouted_words: int = 4
+    max_capitals_percent: int = 50
     navigation_phrases: tuple[str, ...] = NAVIGATION_PHRASES
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
@@ -131,7 +132,10 @@ def _line_failures(lines: pa.Array, n_words: np.ndarray, repeated: np.ndarray, r
 
     separators = count(_SEPARATOR)
     is_menu = (separators > 1) & (n_words - separators <= rules.menu_item_words * (separators + 1))
-    is_shouted = pc.utf8_is_upper(lines).to_numpy(zero_copy_only=False) & (n_words >= rules.shouted_words)
+    data, bounds = flatten(lines)
+    capitals = np.diff(np.searchsorted(np.flatnonzero(data - ord("A") < 26), bounds))
+    is_loud = 100 * capitals > rules.max_capitals_percent * np.diff(bounds)
+    is_shouted = (is_loud | pc.utf8_is_upper(lines).to_numpy(zero_copy_only=False)) & (n_words >= rules.shouted_words)
     return [
         is_menu | mentions(rules.navigation_phrases, rules.link_words),
         ~holds(_SENTENCE_END) | (rules.words_per_mark_run * count(_MARK_RUN) > n_words) | is_shouted,
