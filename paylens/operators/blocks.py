@@ -24,7 +24,8 @@ from paylens.session import BLOCK_ROWS, fetch_sample
 
 BLOCK = "_block"
 
-# Bounds the sample, and the cut points and summaries that every task gets. Larger inputs get larger blocks.
+# Bounds the sample, and the cut points and summaries that every task gets. Larger inputs get larger blocks, which
+# windows handle by spilling; work that holds a block in memory must divide it again (see `Sample.is_coarse`).
 MAX_BLOCKS = 65_536
 
 # A key is left whole up to one task's share of the rows. Beyond that it is cut finer, because blocks are
@@ -112,6 +113,11 @@ class Sample:
         drawn = fetch_sample(source.sample(fraction=stride * blocks / row_count, seed=0))
         return cls(source, row_count, stride, drawn)
 
+    @property
+    def is_coarse(self) -> bool:
+        """Whether the table is so large that blocks, and keys left whole, may exceed ``spark.paylens.blockRows``."""
+        return self.row_count * _BLOCKS_PER_SHARE > MAX_BLOCKS * BLOCK_ROWS.of(self.source.sparkSession)
+
     def blocks(self, keys: Sequence[str], order: Sequence[str]) -> Blocks:
         """Cut each large key after every ``stride``-th of its sampled rows."""
         names, cuts = [*keys, *order], []

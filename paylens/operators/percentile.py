@@ -3,7 +3,7 @@
 No window frame can express this, so Spark sorts the rows and a vectorised kernel counts within each group.
 A key too large for one task is cut twice, into time blocks and into amount bands. An earlier, smaller
 payment then lies either in the same band (counted band by band) or in a lower one (counted block by block,
-with earlier blocks standing in as one weighted row per band). No task sees more than a block or a band.
+with earlier blocks standing in as one weighted row per band). No worker holds more than a block or a band.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from paylens.kernels.counting import group_starts, running_weight, smaller_before
 from paylens.operators.blocks import BLOCK, Blocks, Sample
 from paylens.operators.chronology import EVENT_ORDER, LATEST_FIRST, LONG_MAX, event_sample, with_event_order
+from paylens.session import BLOCK_ROWS, scratch_table
 
 FIRST_PERCENTILE = 0.5
 
@@ -51,43 +52,65 @@ def with_expanding_rank(events: DataFrame, key: str, value: str, weight: Column,
     rows = blocks.assign(events).withColumns(
         {"_value": F.col(value).cast("double"), "_weight": weight.cast("long"), "_in_band": F.lit(0).cast("long")}
     )
+    count = _count_in_pieces if sample.is_coarse else _count_within
     if blocks.cuts:
         # Equal amounts are banded latest first, so an earlier payment in a lower band is strictly smaller.
         bands = sample.blocks([key], [value, *LATEST_FIRST])
-        large = _settle_within_bands(bands.assign(rows.where(blocks.is_split()), "_band"), key)
+        banded = bands.assign(rows.where(blocks.is_split()), "_band").drop(*LATEST_FIRST)
+        large = _settled(count(banded, [key, "_band"]), "_band", "_in_band")
         earlier = _earlier_blocks(sample.source, weight, blocks, bands)
         small = rows.where(~blocks.is_split()).drop(*LATEST_FIRST)
         rows = small.unionByName(large).unionByName(earlier, allowMissingColumns=True)
-    counted = _count_within(rows.drop(*LATEST_FIRST), [key, BLOCK]).where(F.col("_in_band").isNotNull())
+    counted = count(rows.drop(*LATEST_FIRST), [key, BLOCK]).where(F.col("_in_band").isNotNull())
     smaller = (F.col("_smaller") + F.col("_in_band")).alias("smaller")
     return counted.select(*events.drop(*LATEST_FIRST).columns, F.col("_seen").alias("seen"), smaller)
 
 
-def _settle_within_bands(banded: DataFrame, key: str) -> DataFrame:
-    """Count the smaller payments inside each amount band, and leave the band as the value to compare."""
-    return (
-        _count_within(banded.drop(*LATEST_FIRST), [key, "_band"])
-        .withColumns({"_in_band": F.col("_smaller"), "_value": F.col("_band").cast("double")})
-        .drop("_band", "_seen", "_smaller")
-    )
+def _settled(counted: DataFrame, band: str, name: str) -> DataFrame:
+    """Keep the count of smaller payments inside each ``band`` as ``name``; the band is left as the value to compare."""
+    renamed = counted.withColumns({name: F.col("_smaller"), "_value": F.col(band).cast("double")})
+    return renamed.drop(band, "_seen", "_smaller")
 
 
 def _earlier_blocks(events: DataFrame, weight: Column, blocks: Blocks, bands: Blocks) -> DataFrame:
-    """Per block and band, one untimed row weighing as much as that band's payments in earlier blocks."""
-    (key,) = blocks.keys
-    along_time = Window.partitionBy(key, "_band").orderBy(BLOCK)
     banded = bands.assign(blocks.assign(events).where(blocks.is_split()), "_band")
-    cells = banded.groupBy(key, "_band", BLOCK).agg(F.sum(weight).alias("count"))
+    cells = banded.groupBy(*blocks.keys, "_band", BLOCK).agg(F.sum(weight).alias("_weight"))
+    return _stand_ins(blocks.assign(cells, "_last", [F.lit(LONG_MAX), F.lit(LONG_MAX)]), blocks.keys, "_band", BLOCK)
+
+
+def _stand_ins(cells: DataFrame, group: Sequence[str], band: str, block: str) -> DataFrame:
+    """Per block up to ``_last`` and band, one untimed row weighing as much as that band does in earlier blocks."""
+    along_time = Window.partitionBy(*group, band).orderBy(block)
     return (
-        blocks.assign(cells, "_last", [F.lit(LONG_MAX), F.lit(LONG_MAX)])
-        .withColumn("_weight", F.sum("count").over(along_time))
-        .withColumn("_until", F.coalesce(F.lead(BLOCK).over(along_time), "_last"))
-        .where(F.col("_until") > F.col(BLOCK))
-        .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_until")))
-        .select(key, BLOCK, F.col("_band").cast("double").alias("_value"), "_weight")
+        cells.withColumn("_weight", F.sum("_weight").over(along_time))
+        .withColumn("_until", F.coalesce(F.lead(block).over(along_time), "_last"))
+        .where(F.col("_until") > F.col(block))
+        .withColumn(block, F.explode(F.sequence(F.col(block) + 1, "_until")))
+        .select(*group, block, F.col(band).cast("double").alias("_value"), "_weight")
     )
 
 
+def _count_in_pieces(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """:func:`_count_within` for groups too large for a worker's memory.
+
+    Windows, which spill, cut each group once more by time and by value, and the same two counts are added up.
+    """
+    limit, within = BLOCK_ROWS.of(rows.sparkSession), Window.partitionBy(*group)
+    turn = F.row_number().over(within.orderBy(*EVENT_ORDER, "_weight"))
+    places = {
+        "_piece": F.col("_turn"),
+        "_stripe": F.row_number().over(within.orderBy("_value", F.desc("_turn"))),
+        "_last": F.count("*").over(within),
+    }
+    cuts = {name: F.floor((place - 1) / limit) for name, place in places.items()}
+    pieces = scratch_table(rows.withColumn("_turn", turn).withColumns(cuts))
+    cells = pieces.groupBy(*group, "_stripe", "_piece", "_last").agg(F.sum("_weight").alias("_weight"))
+    striped = _settled(_count_within(pieces, [*group, "_stripe"]), "_stripe", "_in_stripe")
+    both = striped.unionByName(_stand_ins(cells, group, "_stripe", "_piece"), allowMissingColumns=True)
+    counted = _count_within(both, [*group, "_piece"]).where(F.col("_in_stripe").isNotNull())
+    return counted.select(*rows.columns, "_seen", (F.col("_smaller") + F.col("_in_stripe")).alias("_smaller"))
+
+
 def _count_within(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``_seen`` and ``_smaller``: the group's weight so far, and the part of it with a smaller value."""
 

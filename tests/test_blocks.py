@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paylens.operators import percentile
 from paylens.operators.blocks import BLOCK, Blocks, with_running
 from paylens.operators.chronology import rank_earliest, take_earliest, warmup_size
+from paylens.operators.fraud import with_amount_percentile
 from paylens.session import BLOCK_ROWS
 from tests.builders import at, column, payments
 from tests.compare import assert_same_rows
@@ -55,3 +57,23 @@ def test_without_a_limit_all_payments_are_ranked(spark):
 
 def test_the_warmup_is_a_fifth_but_at_least_fifty():
     assert [warmup_size(rows) for rows in (100, 254, 255, 5_000)] == [50, 50, 51, 1_000]
+
+
+def test_no_worker_holds_more_payments_than_set_even_when_the_blocks_run_out(spark, tune, monkeypatch):
+    rows = [
+        {"transaction_time": at(n // 3), "transaction_amount": n * 37 % 50, "merchant_id": "ab"[n % 5 == 0]}
+        for n in range(900)
+    ]
+    txns, whole_groups = payments(spark, rows), percentile._whole_groups
+    expected = with_amount_percentile(txns).toArrow()
+
+    def checked(batches, group):
+        for table in whole_groups(batches, group):
+            if table.filter(table["id"].is_valid()).select(group).to_pandas().value_counts().max() > 25:
+                raise MemoryError("more payments than allowed")
+            yield table
+
+    tune(BLOCK_ROWS, 25)
+    monkeypatch.setattr("paylens.operators.blocks.MAX_BLOCKS", 8)
+    monkeypatch.setattr(percentile, "_whole_groups", checked)
+    assert_same_rows(with_amount_percentile(txns), expected)
