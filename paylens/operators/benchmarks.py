@@ -11,6 +11,7 @@ from paylens.functions.numbers import relative_change, total
 from paylens.functions.times import PERIODS, each_period, period_start, utc_day
 from paylens.operators.alerts import AlertTemplates, alert_category
 from paylens.operators.fraud import VALUE_DEVIATION, VOLUME_DEVIATION, FraudRules, deviation_reason, join_reasons
+from paylens.session import scratch_table
 
 # Keeps a swing of exactly the limit from firing through floating-point error.
 _MARGIN = 1e-9
@@ -62,7 +63,8 @@ def with_deviations(txns: DataFrame, period: str = "weekly", limit: float = Frau
         ).alias("deviation_reason"),
     )
     payments = txns.withColumn("_period", period_start(utc_day("transaction_time"), period))
-    return payments.join(closed, ["merchant_id", "_period"], "left").drop("_period")
+    # Stored, this side has a known size and a shuffle of its own, so Spark can split the join for a hot merchant.
+    return payments.join(scratch_table(closed), ["merchant_id", "_period"], "left").drop("_period")
 
 
 def deviation_alerts(txns: DataFrame, templates: AlertTemplates = AlertTemplates(), **options) -> DataFrame:

@@ -146,8 +146,11 @@ def box_plots(rows: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
     )
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.when(value.between(F.col("q1") - reach, F.col("q3") + reach), value)
+    # Joined on the grouping columns themselves, a very large group could not be split without adding a shuffle.
+    both = F.struct(*group)
     return (
-        values.join(checkpoint(quartiles), group)
+        values.withColumn("_group", both)
+        .join(checkpoint(quartiles).withColumn("_group", both).drop(*group), "_group")
         .groupBy(*group)
         .agg(
             F.count("*").alias("members"),

@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from paylens.operators.benchmarks import with_deviations
 from paylens.operators.chronology import take_earliest
 from paylens.operators.feature_views import PAN_VELOCITY
 from paylens.operators.fraud import with_amount_percentile, with_prefix_velocity
+from paylens.operators.profiling import box_plots
+from paylens.operators.routing import recommend, routing_stats
+from paylens.operators.segmentation import with_personas
 from paylens.queries import business, features, forecast, fraud, monitoring, routing, segmentation
-from paylens.session import temporary_settings
+from paylens.session import checkpoint, temporary_settings
 from paylens.sources.catalog import read_payments
 from tests.builders import at
 
@@ -80,3 +84,31 @@ def test_copies_of_one_payment_are_spread_over_the_tasks(spark, operator):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         sizes = [row["count"] for row in operator(copies).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 24_000
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        with_deviations,
+        with_personas,
+        lambda rows: box_plots(rows, "cluster", ["monetary"]),
+        lambda rows: recommend(rows, checkpoint(routing_stats(rows))),
+    ],
+    ids=["deviations", "personas", "box plots", "routes"],
+)
+def test_the_join_of_a_hot_key_is_split(spark, plan_of, operator):
+    key, number = F.greatest("id", F.lit(9_900)), F.hash("id").cast("double")
+    texts = ["merchant_id", "scheme", "issuer_id", "issuer_institution_id", "acquirer_institution_id", "status"]
+    numbers = ["transaction_amount", "msc", "monetary", "frequency", "recency_days"]
+    columns = dict.fromkeys([*texts, "primary_department"], key.cast("string")) | dict.fromkeys(numbers, number)
+    time = F.when(F.col("id") == 0, at()).otherwise(at(days=7))
+    rows = spark.range(10_000).withColumns({**columns, "cluster": key, "transaction_time": time})
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 10_000,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 10_000,
+    }
+    with temporary_settings(spark, as_if_large):
+        result = operator(rows)
+        result.collect()
+    assert "skew=true" in plan_of(result)
