@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paylens.llm.arrays import MIX_SECOND, changes, fold, ranges, run_bounds
+from paylens.llm.arrays import MIX_SECOND, changes, fold, mix, ranges, run_bounds
 from paylens.llm.corpus import CHUNK_BYTES, corpus_size, part_count, text_chunks
 from paylens.llm.parcels import PARCELS, Parcel, bucket_of, deliver, pack, to_table, unpack
 from paylens.llm.words import flatten, lower_ascii, split_words, window_hashes, window_starts, word_hashes
 
-_WINDOW = np.dtype([("key", "<u8"), ("doc", "<i8"), ("variant", "<u2"), ("word", "<i4")])
+_PLACE = np.dtype([("doc", "<i8"), ("variant", "<i4"), ("word", "<i4")])
+_WINDOW = np.dtype([("key", "<u8"), *_PLACE.descr])
 _REPEATS = pa.schema([("doc_id", pa.int64()), ("variant", pa.int32()), ("words", pa.list_(pa.int32()))])
 _PILE_WINDOWS = 1 << 20
 
 
 def text_variant() -> Column:
-    """A small hash that tells apart different texts under one id."""
-    return F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("variant")
+    """A hash that tells apart different texts under one id."""
+    return F.hash("text").alias("variant")
 
 
 def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 4 << 20) -> DataFrame:
@@ -37,13 +39,13 @@ def repeated_windows(docs: DataFrame, width: int, bucket_bytes: int = 4 << 20) -
         for chunk in text_chunks(batches, 2 * CHUNK_BYTES):
             windows, homes = _windows_of(chunk, width, buckets)
             later = _are_later(windows)
-            first, known = np.flatnonzero(~later), windows.take(np.flatnonzero(later))
-            parcels = pack(windows.take(first), homes[first]) + pack(known, -1 - known["doc"] % buckets)
+            first, known = np.flatnonzero(~later), _places_of(windows, later)
+            parcels = pack(windows.take(first), homes[first]) + pack(known, -1 - _owner_of(known, buckets))
             yield from to_table(parcels).to_batches()
 
     identified = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_variant(), "text")
-    repeats = deliver(identified.mapInArrow(send, from_arrow_schema(PARCELS)), _find_repeats, _REPEATS)
-    return repeats.groupBy("doc_id", "variant").agg(F.flatten(F.collect_list("words")).alias("words"))
+    sent = identified.mapInArrow(send, from_arrow_schema(PARCELS))
+    return deliver(deliver(sent, partial(_find_repeats, owners=buckets), PARCELS), _list_by_document, _REPEATS)
 
 
 def _windows_of(chunk: pa.RecordBatch, width: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,19 +71,35 @@ def _are_later(windows: np.ndarray) -> np.ndarray:
     return later
 
 
-def _find_repeats(bucket: int, parcels: Iterator[Parcel]) -> pa.Table:
-    """A negative bucket holds windows that their own chunk found to be repeats."""
-    arrived = (unpack(parcel, _WINDOW) for parcel in parcels)
-    found = list(arrived) if bucket < 0 else []
+def _places_of(windows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    return windows.take(np.flatnonzero(chosen))[list(_PLACE.names)].astype(_PLACE)
+
+
+def _owner_of(places: np.ndarray, owners: int) -> np.ndarray:
+    """The bucket that gathers all repeats of a document."""
+    document = mix(places["doc"].astype(np.uint64)) + places["variant"].astype(np.uint64)
+    return bucket_of(mix(document), owners).astype(np.int64)
+
+
+def _find_repeats(bucket: int, parcels: Iterator[Parcel], owners: int) -> pa.Table:
+    """Send each repeat to its owner. A negative bucket passes on those that their own chunk has found."""
+    if bucket < 0:
+        return to_table([parcel._replace(bucket=-1 - bucket) for parcel in parcels])
+    found = []
 
     def thin(windows: np.ndarray) -> np.ndarray:
         later = _are_later(windows)
-        found.append(windows.take(np.flatnonzero(later)))
+        found.append(_places_of(windows, later))
         return windows.take(np.flatnonzero(~later))
 
-    fold(arrived, thin, _WINDOW, _PILE_WINDOWS)
+    fold((unpack(parcel, _WINDOW) for parcel in parcels), thin, _WINDOW, _PILE_WINDOWS)
     repeats = np.concatenate(found)
-    repeats = repeats.take(np.argsort(repeats["doc"], kind="stable"))
+    return to_table(pack(repeats, _owner_of(repeats, owners)))
+
+
+def _list_by_document(owner: int, parcels: Iterator[Parcel]) -> pa.Table:
+    repeats = np.concatenate([unpack(parcel, _PLACE) for parcel in parcels])
+    repeats = repeats.take(np.lexsort((repeats["variant"], repeats["doc"])))
     first = np.flatnonzero(changes(repeats["doc"]) | changes(repeats["variant"]))
     words = pa.ListArray.from_arrays(np.append(first, len(repeats)).astype(np.int32), repeats["word"].copy())
-    return pa.table([repeats["doc"][first], repeats["variant"][first].astype(np.int32), words], _REPEATS)
+    return pa.table([repeats["doc"][first], repeats["variant"][first], words], _REPEATS)
