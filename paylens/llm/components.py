@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.llm.corpus import stage
 from paylens.llm.skew import with_group_minimum
+from paylens.session import BLOCK_ROWS
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked numbers, give each linked ``node`` the smallest one it reaches as ``component``.
 
-    Loops, repeated edges and edges with a null end add nothing. Every round is written to the shared folder, and
+    Loops, repeated edges and edges with a null end add nothing. Every step is written to the shared folder, and
     the number of edges never grows. A node with very many neighbours is never gathered in one task.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = stage(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
-    while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
-    centres = edges.select(F.col("low").alias("high"), "low").distinct()
+    # Edges are usually far fewer than the rows for which the session's shuffles are sized.
+    spark = edges.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(edges.count() / BLOCK_ROWS.of(spark)))
+    while _unsettled(edges).coalesce(tasks).count():
+        for contract in (_large_star, _small_star):
+            edges = stage(contract(edges).coalesce(tasks))
+    centres = edges.select(F.col("low").alias("high"), "low").distinct().coalesce(tasks)
     return edges.union(centres).toDF("node", "component")
 
 
@@ -36,8 +43,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return with_group_minimum(edges, "high", "low", "smallest").select(moved, "smallest").toDF("high", "low").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour and another edge too. Without any, the graph consists of stars."""
     ends = edges.select("high", F.lit(True)).union(edges.select("low", F.lit(False))).toDF("node", "is_leaf")
     nodes = ends.groupBy("node").agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").count() == 0
+    return nodes.where("unsettled")

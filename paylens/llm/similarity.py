@@ -5,9 +5,9 @@
    *neighbourhood*, so every colliding pair meets in some neighbourhood.
 3. A neighbourhood is cut into tiles of bounded size, each with a copy of the hub. A tile verifies signatures,
    confirms on the full sets, and returns only a spanning forest of its links.
-4. Nodes that reached their hub are connected already, which settles a huge group of near copies in linear time.
-   The rest meet all other members in further tiles, so no bucket is capped and no link is lost.
-5. Connected components join the forests.
+4. Connected components join the forests. That settles a huge group of near copies in linear time.
+5. Where a neighbourhood was cut, the members outside its largest component meet all others in further tiles, so no
+   bucket is capped and no link is lost. This costs their number times the size of the neighbourhood.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def similarity_classes(
     colliding = with_group_minimum(bands, "band", "node", "hub", shared_only=True)
     neighbours = stage(colliding.select("hub", "node").distinct())
     members = stage(neighbours.join(sets, "node").join(items, keys).select("hub", "node", "signature", "text"))
-    components = connected_components(_links(members, scheme, tile_bytes)).join(sets.select("node", "doc_id"), "node")
+    components = _components(members, scheme, tile_bytes).join(sets.select("node", "doc_id"), "node")
 
     linked = with_group_minimum(components, "component", "doc_id", "first_doc")
     classes = sets.join(linked.select("node", "first_doc"), "node", "left")
@@ -62,27 +62,33 @@ def similarity_classes(
     return join_salted(sketches, classes, "digest", "node", "left").select(*keys, "n_shingles", "first_doc")
 
 
-def _links(members: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
-    """Edges that connect exactly the nodes that confirmed links connect."""
+def _components(members: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
+    """The ``component`` of each ``node`` that has a confirmed link."""
     sizes = members.groupBy("hub").agg(_part_count(F.lit(True), tile_bytes).alias("parts"), salts_seen("node"))
     large = stage(sizes.where(F.col("parts") > 1))
     members = join_salted(members, large, "hub", "node", "left").fillna({"parts": 1})
     every_part, own_part = F.sequence(F.lit(0), F.col("parts") - 1), F.array(_part_among("parts"))
     tiles = F.when(F.col("node") == F.col("hub"), every_part).otherwise(own_part)
-    links = stage(_link_tiles(members.withColumn("label", F.col("node")), tiles, scheme))
-    if not large.isEmpty():
-        split = members.where((F.col("parts") > 1) & (F.col("node") != F.col("hub")))
-        links = links.union(_links_across_tiles(split.join(links, ["hub", "node"], "left"), scheme, tile_bytes))
-    return links.select("node", "label")
+    components = connected_components(_link_tiles(members.withColumn("label", F.col("node")), tiles, scheme))
+    if large.isEmpty():
+        return components
+    split = members.where(F.col("parts") > 1).join(components, "node", "left")
+    labelled = stage(split.withColumn("label", F.coalesce("component", "node")))
+    merged = connected_components(_links_across_tiles(labelled, scheme, tile_bytes))
+    moved = components.join(merged.toDF("component", "joined"), "component", "left")
+    return moved.select("node", F.coalesce("joined", "component").alias("component")).union(merged).distinct()
 
 
 def _links_across_tiles(members: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
-    """Let the members that did not reach their hub meet each other, and those that did.
+    """Let the *loose* members, whose label is not their neighbourhood's commonest, meet each other and the rest.
 
     The former fill the first parts of a neighbourhood and the latter the others. Two parts make a tile.
     """
-    members = stage(members.withColumn("label", F.coalesce("label", "node")))
-    is_loose = F.col("label") != F.col("hub")
+    labels = members.groupBy("hub", "label").agg(F.count("*").alias("size"), salts_seen("node"))
+    commonest = F.max(F.struct("size", "label"))["label"].alias("commonest")
+    hubs = labels.groupBy("hub").agg(commonest, F.bit_or("salts").alias("salts"))
+    members = join_salted(members, hubs, "hub", "node")
+    is_loose = F.col("label") != F.col("commonest")
     loose = _part_count(is_loose, tile_bytes / 2).alias("loose")
     settled = _part_count(~is_loose, tile_bytes / 2).alias("settled")
     sizes = members.groupBy("hub").agg(loose, settled, salts_seen("node")).where(F.col("loose") > 0)
@@ -101,7 +107,7 @@ def _part_among(parts: str) -> Column:
 
 
 def _link_tiles(members: DataFrame, tiles: Column, scheme: MinHash) -> DataFrame:
-    """Send each member to its ``tiles``, and return the ``label`` of those whose label a tile has lowered."""
+    """Send each member to its ``tiles``, and return edges between the labels that a tile has joined."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):
@@ -110,12 +116,12 @@ def _link_tiles(members: DataFrame, tiles: Column, scheme: MinHash) -> DataFrame
             labels = rows["label"].to_numpy().copy()
             for first, stop in pairwise(bounds):
                 scheme.link(labels[first:stop], signatures[first:stop], sets, first)
-            relabelled = pa.record_batch({"hub": rows["hub"], "node": rows["node"], "label": labels})
-            yield relabelled.filter(pc.not_equal(rows["label"], relabelled["label"]))
+            edges = pa.record_batch({"label": rows["label"], "joined": labels})
+            yield edges.filter(pc.not_equal(edges["label"], edges["joined"]))
 
     placed = members.select("hub", F.explode(tiles).alias("tile"), "node", "label", "signature", "text")
     dealt = placed.repartition(parallelism(members.sparkSession), "hub", "tile").dropDuplicates(["hub", "tile", "node"])
-    return dealt.sortWithinPartitions("hub", "tile", "node").mapInArrow(run, "hub long, node long, label long")
+    return dealt.sortWithinPartitions("hub", "tile", "node").mapInArrow(run, "label long, joined long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

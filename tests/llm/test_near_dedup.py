@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from paylens.llm import queries
+from paylens.llm import queries, similarity
 from paylens.llm.components import connected_components
 from paylens.llm.minhash import MinHash
 from paylens.llm.near_dedup import near_duplicate_groups
@@ -57,6 +57,19 @@ def test_a_large_group_around_the_threshold_loses_no_link_between_tiles(spark):
     assert 20 < sum(kept for *_, kept in found) < 200
 
 
+def test_a_group_of_near_copies_costs_linear_work_even_if_its_first_member_is_an_outsider(spark, monkeypatch):
+    base, dealt, link_tiles = prose(0, 300), [], similarity._link_tiles
+
+    def counted(members, tiles, scheme):
+        dealt.append(members.select(F.explode(tiles)).count())
+        return link_tiles(members, tiles, scheme)
+
+    monkeypatch.setattr(similarity, "_link_tiles", counted)
+    rows = [(0, edited(base, 0, 8)), *((doc_id, edited(base, doc_id, 1)) for doc_id in range(1, 1_000))]
+    found = bag(near_duplicate_groups(documents(spark, rows), tile_bytes=60_000), "component_id")
+    assert found == {(0,): 1, (1,): 999} and sum(dealt) < 15 * len(rows)
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(12), 12)
     edges = [*pairwise(chain), *((900, leaf) for leaf in range(100, 400)), (7, 7), (50, 50), (None, 3), (100, 900)]
