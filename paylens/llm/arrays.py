@@ -59,6 +59,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def has_equal_neighbour(values: np.ndarray) -> np.ndarray:
+    """In sorted values, those that occur more than once."""
+    follows = ~changes(values)
+    return follows | np.roll(follows, -1)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal neighbours."""
     return np.append(np.flatnonzero(changes(values)), len(values))

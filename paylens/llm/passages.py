@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from paylens.llm.arrays import MIX_SECOND, changes, fold, mix, ranges, run_bounds
+from paylens.llm.arrays import MIX_SECOND, changes, fold, has_equal_neighbour, mix, ranges, run_bounds
 from paylens.llm.corpus import CHUNK_BYTES, corpus_size, part_count, text_chunks
 from paylens.llm.parcels import PARCELS, Parcel, bucket_of, deliver, pack, to_table, unpack
 from paylens.llm.words import flatten, lower_ascii, split_words, window_hashes, window_starts, word_hashes
@@ -63,8 +63,7 @@ def _are_later(windows: np.ndarray) -> np.ndarray:
     """Which windows have an equal one with a smaller id."""
     keys = windows["key"].copy()
     order = np.argsort(keys)
-    follows = ~changes(keys[order])
-    shared = order[follows | np.roll(follows, -1)]
+    shared = order[has_equal_neighbour(keys[order])]
     docs, bounds = windows["doc"][shared], run_bounds(keys[shared])
     later = np.zeros(len(windows), bool)
     later[shared] = docs > np.repeat(np.minimum.reduceat(docs, bounds[:-1]), np.diff(bounds))

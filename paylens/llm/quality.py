@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from paylens.llm.arrays import bounds_of, changes, mix, owners, run_sums
+from paylens.llm.arrays import bounds_of, has_equal_neighbour, mix, owners, run_sums
 from paylens.llm.corpus import id_and_text, map_texts, restored, with_carried
 from paylens.llm.words import Texts, Words, flatten, split_lines, split_words, window_hashes, window_starts, word_hashes
 
@@ -155,8 +155,7 @@ def _repeated_words(texts: Texts, words: Words) -> np.ndarray:
     keys = window_hashes(word_hashes(texts, words), _REPEAT_WINDOW)[starts]
     keys += np.repeat(mix(np.arange(len(counts), dtype=np.uint64)), counts)
     order = np.argsort(keys)
-    follows = ~changes(keys[order])
-    repeats = starts[order[follows | np.roll(follows, -1)]]
+    repeats = starts[order[has_equal_neighbour(keys[order])]]
     covered = np.zeros(len(words.starts), bool)
     for offset in range(_REPEAT_WINDOW):
         covered[repeats + offset] = True

@@ -89,8 +89,8 @@ def _links_across_tiles(members: DataFrame, scheme: MinHash, tile_bytes: int) ->
     hubs = labels.groupBy("hub").agg(commonest, F.bit_or("salts").alias("salts"))
     members = join_salted(members, hubs, "hub", "node")
     is_loose = F.col("label") != F.col("commonest")
-    loose = _part_count(is_loose, tile_bytes / 2).alias("loose")
-    settled = _part_count(~is_loose, tile_bytes / 2).alias("settled")
+    loose = _part_count(is_loose, tile_bytes // 2).alias("loose")
+    settled = _part_count(~is_loose, tile_bytes // 2).alias("settled")
     sizes = members.groupBy("hub").agg(loose, settled, salts_seen("node")).where(F.col("loose") > 0)
     part = F.when(is_loose, _part_among("loose")).otherwise(F.col("loose") + _part_among("settled"))
     partners = F.sequence(F.lit(0), F.col("loose") + F.when(is_loose, F.col("settled")).otherwise(0) - 1)
@@ -98,8 +98,10 @@ def _links_across_tiles(members: DataFrame, scheme: MinHash, tile_bytes: int) ->
     return _link_tiles(join_salted(members, sizes, "hub", "node"), tiles, scheme)
 
 
-def _part_count(counted: Column, part_bytes: float) -> Column:
-    return F.ceil(F.sum(F.when(counted, F.octet_length("text") + _MEMBER_OVERHEAD).otherwise(0)) / part_bytes)
+def _part_count(counted: Column, part_bytes: int) -> Column:
+    """How many parts the ``counted`` members fill. However long it is, one text fills only one."""
+    size = F.least(F.octet_length("text") + _MEMBER_OVERHEAD, F.lit(part_bytes))
+    return F.ceil(F.sum(F.when(counted, size).otherwise(0)) / part_bytes)
 
 
 def _part_among(parts: str) -> Column:

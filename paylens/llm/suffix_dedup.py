@@ -30,6 +30,7 @@ from paylens.llm.arrays import (
     batched_runs,
     changes,
     fold,
+    has_equal_neighbour,
     mix,
     octets,
     owners,
@@ -156,7 +157,7 @@ class _Steps:
             return to_table([parcel._replace(bucket=-1 - bucket) for parcel in parcels])
         verdicts = [np.empty(0, _VERDICT)]
         distinct = self._without_copies((unpack(parcel, self.segment) for parcel in parcels), verdicts)
-        verdicts += [self._repeated_suffixes(distinct.take(chosen)) for chosen in _shared_anchors(distinct)]
+        verdicts += [self._repeated_suffixes(distinct.take(chosen)) for chosen in _whole_anchors(distinct)]
         decided = np.concatenate(verdicts)
         return to_table(pack(decided, decided["block"]))
 
@@ -194,12 +195,15 @@ class _Steps:
         return _Runs(*map(np.concatenate, zip(*found)))
 
     def _without_copies(self, pieces: Iterable[np.ndarray], verdicts: list[np.ndarray]) -> np.ndarray:
-        """Sort whole segments, keep the first of equal ones, by anchor and id, and add verdicts on the others."""
+        """Sort whole segments, keep the first of equal ones, by anchor and id, and add verdicts on the others.
+
+        Each sort takes a bounded slice. A copy that it therefore overlooks is judged later, suffix by suffix.
+        """
 
         def thin(segments: np.ndarray) -> np.ndarray:
             segments = segments.take(np.lexsort((segments["doc"], segments["key"])))
             first = np.ones(len(segments), bool)
-            for chosen in _shared_anchors(segments):
+            for chosen in _slices(_with_company(segments)):
                 some = segments.take(chosen)
                 starts = np.arange(len(some)) * some["bytes"].shape[1]
                 lengths = some["suffixes"].astype(np.int64) + self.width - 1
@@ -257,10 +261,14 @@ def _slices(values: np.ndarray) -> Iterator[np.ndarray]:
     return (values[first : first + _SORT_SEGMENTS] for first in range(0, len(values), _SORT_SEGMENTS))
 
 
-def _shared_anchors(segments: np.ndarray) -> Iterator[np.ndarray]:
-    """The places of the sorted segments whose anchor has several, in batches of whole anchors."""
-    follows = ~changes(segments["key"])
-    places = np.flatnonzero(follows | np.roll(follows, -1))
+def _with_company(segments: np.ndarray) -> np.ndarray:
+    """The places of the sorted segments whose anchor has several."""
+    return np.flatnonzero(has_equal_neighbour(segments["key"]))
+
+
+def _whole_anchors(segments: np.ndarray) -> Iterator[np.ndarray]:
+    """The same places in batches that divide no anchor."""
+    places = _with_company(segments)
     bounds = run_bounds(segments["key"][places])
     return (places[bounds[first] : bounds[stop]] for first, stop in batched_runs(bounds, _SORT_SEGMENTS))
 
