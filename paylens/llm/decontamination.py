@@ -87,7 +87,8 @@ def _index(items: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
 def _candidates(docs: DataFrame, index: DataFrame, shingle_words: int, max_broadcast: int) -> DataFrame:
     hashed = docs.select("row_key", _shingles(shingle_words, F.xxhash64).alias("hashes"))
-    sized = hashed.select("*", F.size("hashes").alias("n_shingles"))
+    # Neither the size nor the outer explode lets Spark infer a filter, which would hash every text a second time.
+    sized = hashed.select("*", F.coalesce(F.size("hashes"), F.lit(0)).alias("n_shingles"))
     probes = sized.select("row_key", "n_shingles", F.explode_outer("hashes").alias("minimum"))
     hits = probes.join(F.broadcast(index) if index.count() <= max_broadcast else index.hint("merge"), "minimum")
     hits = hits.where(F.col("n_shingles") >= F.col("min_shingles"))
