@@ -37,6 +37,7 @@ def find_leaks(
     ``row_key``. Words are runs of letters and digits in any case. An item shorter than a shingle, or null, is too
     little evidence and matches nothing. Repeated rows on either side count once; null ids are reported as they are.
     An index of more than ``max_broadcast`` minima is joined by a shuffle, with the same result.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     items = benchmark.select(F.col("item_id"), F.col("text").cast("string")).distinct()
     items = items.select("item_id", "text", F.array_distinct(_shingles(shingle_words, _joined)).alias("shingles"))

@@ -31,6 +31,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     character range of its notice. Of overlapping matches the one with most aligned words stays, then the best
     covered, then the earlier template. Of equally strict matches the first in the text is named. A text without a
     match, null and empty ones included, has an empty list and nulls.
+    Every row is answered on its own, also a repeated one or one without an id.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     scanner = _Scanner(templates, min_coverage)
     found = map_texts(id_and_text(docs), scanner.scan, pa.schema([("matches", pa.list_(_MATCH))]))

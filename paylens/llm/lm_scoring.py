@@ -40,6 +40,7 @@ def score_documents(
     lattice, and ``vocabulary_score`` over the same lattice with the vocabulary's scores as they are. Repeated rows
     each count in training. Without training rows the two lattice scores are equal. At most ``max_broadcast`` words
     are broadcast, which changes no result.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     docs = id_and_text(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))

@@ -16,6 +16,7 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash | None = None, tile_b
     By default documents are linked at a Jaccard similarity of 0.8 on five-word shingles; a tie with the threshold
     links. A text without words is linked with nothing. So is a row without an id: it is kept, with a null component.
     Repeated rows get the same answer.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, scheme, tile_bytes).drop("row_key")
 

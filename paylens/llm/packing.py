@@ -65,6 +65,7 @@ def pack_documents(
     A document is its token ids and then ``end_id``, so a null or empty text is one token. Only a document too long
     for a sequence is cut. ``ids`` holds little-endian unsigned 32-bit numbers. Offsets are gapless from 0. Every row
     is packed, also repeated ones and those without an id. Pieces of equal length are placed in the order of their ids.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     encoder = WorkerLocal(docs.sparkSession, TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     size, longest = corpus_size(docs), capacity.longest_piece

@@ -43,6 +43,7 @@ def deduplicate_paragraphs(docs: DataFrame, min_words: int = MIN_WORDS, scheme:
     Only paragraphs and passages of ``min_words`` or more go; by default paragraphs match at a Jaccard similarity of
     0.8 on five-word shingles. The white space around a removal stays. Repeats within one document, or between rows
     with the same id, stay too. Rows without an id take no part, and a null text stays null.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _cut_repeats(id_and_text(docs), min_words, scheme)
 

@@ -73,6 +73,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     that occur twice or more); and ``base_failed`` (too few words, or too many repeated). Then the failed lines by
     kind, and ``lost_share``, their part of ``word_chars``. A document exactly at a limit passes. Blank lines stay.
     A null or empty text has no words and is rejected.
+    Every row is answered on its own, also a repeated one or one without an id.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(id_and_text(docs), lambda chunk: _assess(chunk["text"], rules), _ASSESSMENT)
 

@@ -29,6 +29,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     Shards differ by one row at most. Every row is placed, also repeated ones and those with a null id or text.
     Equal texts are scattered like any others; only rows equal in both id and text share a bucket. The order depends
     on the rows, ``seed`` and ``bucket_bytes`` alone, so a retried task makes the same choices.
+    Texts of any length and columns of any name travel unchanged, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed")

@@ -65,6 +65,7 @@ def remove_repeats(
     in which a character may be cut). Matches never cross documents and are judged on the input. Repeats within one
     document, or between rows with the same id, stay. Rows without an id rank last, as one document. Null, empty and
     short texts lose nothing. ``block_bytes`` and ``hot_anchor`` only divide the work.
+    Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 8 <= min_bytes <= 256:
         raise ValueError("min_bytes must lie between 8 and 256")
