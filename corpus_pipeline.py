@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. ``sf_dir`` is the folder
 with ``documents.parquet`` and ``benchmark.parquet``. All stages but the last return the columns that they were given.
+
+Texts of any length count whole, and an empty table stays empty. Columns other than ``doc_id`` and ``text`` pass unread,
+whatever their names and nulls, except that ``n_chars`` follows a rewritten text. Ties go to the smaller id.
 """
 
 from __future__ import annotations
