@@ -16,7 +16,7 @@ from paylens.operators.anomaly import TRAINING_DAYS, ForestModel, IsolationFores
 from paylens.operators.fraud import FEATURES, FraudRules, score_payments
 from paylens.plans.fraud import FRAUD_FOREST, DailyModels
 from paylens.plans.insights import fraud_entries
-from paylens.session import cached, concurrently
+from paylens.session import cached, checkpoint, concurrently
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.messages import rejected_messages, valid_messages
 from paylens.sources.storage import read_table, replace_partitions
@@ -54,20 +54,17 @@ class NightlyModel:
     forest: IsolationForest = FRAUD_FOREST
 
     def __call__(self, featured: DataFrame, batch_id: int) -> DataFrame:
-        spark = featured.sparkSession
+        spark, featured = featured.sparkSession, checkpoint(featured)
         models, path = DailyModels(spark, self.folder, self.forest), claim(spark, self.folder, "live_features")
-        dated = featured.select(F.col("message_id").alias("id"), utc_day("received_at").alias("ds"), *FEATURES)
-        filed = dated.withColumn("batch", F.lit(batch_id).cast("long"))
-        replace_partitions(filed, path, ["ds", "batch"])
-        live = read_table(spark, path, filed.schema)
-        arrivals = live.where(F.col("batch") == batch_id)
+        arrivals = featured.select(F.col("message_id").alias("id"), utc_day("received_at").alias("ds"), *FEATURES)
+        replace_partitions(arrivals.withColumn("batch", F.lit(batch_id)), path, ["ds", "batch"])
         days = arrivals.groupBy("ds").agg(F.count("*").alias("day_rows"))
         if new_days := [row[0] for row in models.untrained(days).select(F.unix_date("ds")).collect()]:
             day = F.unix_date("ds")
             needed = {new_day - back for new_day in new_days for back in range(1, TRAINING_DAYS + 1)}
             # Message ids may repeat the ids of the history, and the training sample is drawn by id.
-            renumbered = live.drop("batch").withColumn("id", F.xxhash64("id", F.lit("live")))
-            rows = renumbered.unionByName(self.history).where(day.isin(needed))
+            live = read_table(spark, path, arrivals.schema).withColumn("id", F.xxhash64("id", F.lit("live")))
+            rows = live.unionByName(self.history).where(day.isin(needed))
             models.train(rows, training_days(rows).where(day.isin(new_days)))
         risks = models.score(arrivals, days).select(
             F.col("id").alias("message_id"), F.col("ds").alias("model_date"), "risk_score"
