@@ -88,8 +88,9 @@ def pack_documents(
         return pa.table([*ordered.select(_PIECE.names).columns, sequence_ids, offsets], _PACKED)
 
     pieces = id_and_text(docs).mapInArrow(cut, from_arrow_schema(_PIECE))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)))
-    return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PACKED))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(groups)).cast("int"))
+    # With one group per task the load is even, and no worker writes a large result while more input is waiting.
+    return dealt.repartitionById(groups, "group").groupBy("group").applyInArrow(pack_group, from_arrow_schema(_PACKED))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
