@@ -1,21 +1,22 @@
 """Clusters, personas and their summaries, against brute force on the profiles that SQL gives."""
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from paylens.operators.segmentation import (
-    SCALED_FEATURES,
     adaptive_cluster_size,
+    cluster_profiles,
     rfm_profiles,
     with_personas,
     with_scaled_features,
 )
 from paylens.plans.segmentation import publish_segments, run_segmentation
 from paylens.queries import segmentation, segmentation_sql
-from paylens.sources.catalog import input_path
+from paylens.session import concurrently
+from paylens.sources.catalog import input_path, read_payments
 from tests.brute_force import brute_force_clusters
 from tests.builders import at, column, frame, payments
 from tests.compare import run_sql, to_pandas
@@ -131,11 +132,11 @@ def adjusted_rand_index(first: np.ndarray, second: np.ndarray) -> float:
 @pytest.mark.parametrize("tables", ["data_dir", "planted_dir"])
 def test_card_segments_on_the_grid_agree_with_the_exact_ones(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    cards = to_pandas(segmentation.card_segmentation_approx(spark, folder)).sort_values("pan")
-    profiles = to_pandas(run_sql(segmentation_sql.SCALED_CARD_PROFILES, folder)).sort_values("pan")
-    assert cards["pan"].tolist() == profiles["pan"].tolist()
-    exact = brute_force_clusters(profiles[list(SCALED_FEATURES)].to_numpy(), 5)[1]
-    assert adjusted_rand_index(cards["cluster"].to_numpy(), exact) >= 0.9
+    profiles = rfm_profiles(read_payments(spark, folder), "pan")
+    methods = partial(segmentation.card_segmentation_approx, spark, folder), partial(cluster_profiles, profiles, "pan")
+    cards, exact = (to_pandas(found).sort_values("pan") for found in concurrently(spark, *methods))
+    assert cards["pan"].tolist() == sorted(to_pandas(run_sql(segmentation_sql.SCALED_CARD_PROFILES, folder))["pan"])
+    assert adjusted_rand_index(cards["cluster"].to_numpy(), exact["cluster"].to_numpy()) >= 0.9
     for number, group in cards.groupby("cluster"):
         assert set(group["persona"]) == {persona_of(number, group)}
     if tables == "planted_dir":
