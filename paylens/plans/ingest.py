@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paylens.errors import InputError
+from paylens.files import exists, touch
 from paylens.functions.times import utc_day
 from paylens.session import cached
 from paylens.sources.dumps import FULL_LAYOUT, accepted_records, parse_dump_lines, read_dump_files, rejected_lines
 from paylens.sources.messages import parse_messages, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, FLAG, LONG, TEXT, TRANSACTIONS, schema_of
-from paylens.sources.storage import KeyedTable, append_missing, read_table
+from paylens.sources.storage import KeyedTable, append, append_missing, read_table
 
 _LINE_KEY = ("dump_file", "line_id")
 
@@ -88,16 +90,25 @@ class PaymentHistory:
     def merge(self, lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> None:
         """Upsert dump lines: per id the record of the latest night and line replaces the whole row.
 
-        Nights may be merged one by one, together, twice or out of order, with the same result.
+        Nights may be merged one by one, together, twice or out of order, with the same result. A merge writes only
+        its own records, to a log that :meth:`read` lays over the history. Call :meth:`compact` now and then.
         """
+        self._table.finish_rewrite()
         with cached(parse_dump_lines(lines, layout)) as parsed:
             append_missing(rejected_lines(parsed), f"{self.folder}/quarantine", _LINE_KEY)
-            self._table.upsert(self._stored_form(accepted_records(parsed), is_original=False))
+            append(self._stored_form(accepted_records(parsed), is_original=False), self._open_log())
+
+    def compact(self) -> None:
+        """Fold the log into the id ranges that it touches, and start a new one. What is read stays the same."""
+        log = self._open_log()
+        if exists(self.spark, log):
+            self._table.upsert(read_table(self.spark, log, self._table.schema))
+            touch(self.spark, f"{log}/_FOLDED")
 
     def read(self) -> DataFrame:
         """All payments, each with what the dumps did to it (``action``) and the line that did it."""
         action = F.when(F.col("line_id").isNull(), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
-        rows = self._table.read_files()
+        rows = self._table.read_with(read_table(self.spark, self._open_log(), self._table.schema))
         return rows.select(*TRANSACTIONS.names, action.alias("action"), F.col("line_id").alias("source_line_id"))
 
     @property
@@ -113,6 +124,10 @@ class PaymentHistory:
             sticky=("is_original",),
         )
 
+    def _open_log(self) -> str:
+        logs = (f"{self.folder}/changes/{number}" for number in count())
+        return next(log for log in logs if not exists(self.spark, f"{log}/_FOLDED"))
+
     def _stored_form(self, rows: DataFrame, is_original: bool) -> DataFrame:
         id_range = F.pmod(F.floor(F.col("id") / self.ids_per_partition), F.lit(self.partitions))
         return rows.withColumns({"is_original": F.lit(is_original), "id_range": id_range}).to(self._table.schema)

@@ -120,7 +120,7 @@ class KeyedTable:
         batches: :meth:`read` hides what they supersede, and the next rewrite drops it.
         """
         changes = self._newest(changes.select(*self.schema.names))
-        self._apply_staged()
+        self.finish_rewrite()
         if not (rewrite and exists(self.spark, self.path)):
             append(changes, self.path, [self.partition])
             return
@@ -131,16 +131,29 @@ class KeyedTable:
             laid_out = self._striped(rows).repartition(self.partition, "_stripe")
             merged = self._newest(laid_out, self.partition, "_stripe").drop("_stripe")
             _overwrite(merged.write.partitionBy(self.partition), self._staged, "static")
-            self._apply_staged()
+            self.finish_rewrite()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
         return self._newest(self.read_files())
 
+    def read_with(self, changes: DataFrame) -> DataFrame:
+        """What a rewrite with ``changes`` would leave, if every upsert so far was one. Only their keys are ranked."""
+        stored, keys = self.read_files(), list(self.keys)
+        kept, replaced = (stored.join(changes.select(keys), keys, how) for how in ("anti", "semi"))
+        return kept.unionByName(self._newest(replaced.unionByName(changes)))
+
     def read_files(self) -> DataFrame:
         """All stored rows. If every upsert was a rewrite, this equals :meth:`read` and saves its shuffle."""
         return read_table(self.spark, self.path, self.schema)
 
+    def finish_rewrite(self) -> None:
+        """Replace partitions by those that were staged in full, unless that has been done."""
+        if exists(self.spark, f"{self._staged}/_SUCCESS") and not exists(self.spark, f"{self._staged}/_APPLIED"):
+            staged = read_table(self.spark, self._staged, self.schema)
+            replace_partitions(staged, self.path, [self.partition], is_laid_out=True)
+            touch(self.spark, f"{self._staged}/_APPLIED")
+
     @property
     def _staged(self) -> str:
         return f"{self.path}/_staged/rows"
@@ -153,9 +166,3 @@ class KeyedTable:
         rank = F.row_number().over(versions.orderBy(*map(F.desc, self.version)))
         ranked = rows.withColumns({name: F.max(name).over(versions) for name in self.sticky} | {"_rank": rank})
         return ranked.where(F.col("_rank") == 1).drop("_rank")
-
-    def _apply_staged(self) -> None:
-        if exists(self.spark, f"{self._staged}/_SUCCESS") and not exists(self.spark, f"{self._staged}/_APPLIED"):
-            staged = read_table(self.spark, self._staged, self.schema)
-            replace_partitions(staged, self.path, [self.partition], is_laid_out=True)
-            touch(self.spark, f"{self._staged}/_APPLIED")

@@ -173,11 +173,33 @@ def test_merging_night_by_night_through_a_stop_equals_merging_at_once(spark, awk
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped midway"):
         patch.setattr(storage, "replace_partitions", stop_with_rows_missing)
         history.merge(nights[1])
+        history.compact()
     history.create(read_payments(spark, awkward_dir))
     for night in (2, 0, 2):
         history.merge(nights[night])
 
+    assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
+    history.compact()
     assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
     assert all(path.stat().st_mtime_ns == stamp for path, stamp in untouched.items())
     quarantine = spark.read.parquet(f"{output}/quarantine")
     assert 0 < quarantine.count() == quarantine.distinct().count()
+
+
+def test_a_merge_leaves_the_files_of_the_history_alone_and_an_old_night_loses_to_a_folded_one(
+    spark, awkward_dir, output
+):
+    def files() -> dict:
+        return {path: path.stat().st_mtime_ns for path in Path(output, "history").rglob("*.parquet")}
+
+    history = PaymentHistory(spark, output, ids_per_partition=500)
+    history.create(read_payments(spark, awkward_dir))
+    lines = read_input(spark, awkward_dir, "dump_lines")
+    history.merge(lines.where(F.col("dump_date") != at().date()))
+    history.compact()
+    folded = files()
+
+    history.compact()
+    history.merge(lines.where(F.col("dump_date") == at().date()))
+    assert files() == folded
+    assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
