@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.operators.blocks import with_position
+from paylens.operators.density.cells import locate
 from paylens.operators.density.graph import reachability_graph
 from paylens.operators.density.hierarchy import label_points
 from paylens.session import checkpoint
@@ -42,16 +43,13 @@ def density_clusters(
     neighbours = neighbours or min_cluster_size
     axes = [F.rint(F.col(name) / resolution) * resolution if resolution else F.col(name) for name in features]
     rows = checkpoint(rows.withColumn("place", F.array(*axes).cast("array<double>")))
-    points = checkpoint(
-        rows.groupBy("place")
-        .agg(F.count("*").alias("weight"), F.min(key).alias("first_key"))
-        .withColumn("point", F.monotonically_increasing_id())
-    )
+    points = checkpoint(rows.groupBy("place").agg(F.count("*").alias("weight"), F.min(key).alias("first_key")))
     point_count, row_count = points.agg(F.count("*"), F.zeroifnull(F.sum("weight"))).first()
     if row_count <= neighbours:
         return rows.drop("place").withColumns({"core_distance": F.lit(None).cast("double"), "cluster": F.lit(NOISE)})
 
-    cores, links = reachability_graph(points, point_count, neighbours, resolution)
+    points = locate(points, point_count)
+    cores, links = reachability_graph(points, neighbours, resolution)
     labelled = checkpoint(points.join(label_points(cores, links, min_cluster_size), "point"))
     firsts = labelled.dropna(subset=["label"]).groupBy("label").agg(F.min("first_key").alias("first_key"))
     numbers = with_position(firsts, ["first_key"]).select("label", "position")

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paylens.kernels.geometry import SLACK, box_gap
-from paylens.session import CELL_POINTS, fetch_sample
+from paylens.session import CELL_POINTS, checkpoint, fetch_sample
 
 # Bounds the sample and the table of cell outlines that every task gets. Larger inputs get larger cells.
 MAX_CELLS = 16_384
@@ -28,7 +28,14 @@ _SAMPLES_PER_CELL = 32
 Record = dict[str, np.ndarray]
 
 
-def cell_of(points: DataFrame, point_count: int) -> Column:
+def locate(points: DataFrame, point_count: int) -> DataFrame:
+    """Give each distinct ``place`` its ``cell`` and a ``point`` number; those of a cell are consecutive."""
+    by_cell = points.withColumn("cell", _cell_of(points, point_count)).repartition("cell")
+    ordered = by_cell.sortWithinPartitions("cell", "place")
+    return checkpoint(ordered.withColumn("point", F.monotonically_increasing_id()))
+
+
+def _cell_of(points: DataFrame, point_count: int) -> Column:
     """The cell of each point's ``place``, from a k-d tree that is balanced on a sample."""
     per_cell = max(CELL_POINTS.of(points.sparkSession), math.ceil(point_count / MAX_CELLS))
     leaf_size = min(_SAMPLES_PER_CELL, per_cell)

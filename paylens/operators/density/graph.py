@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.kernels.geometry import bottleneck_order, box_gap, nearest, spanning_tree
-from paylens.operators.density.cells import Atlas, Record, cell_of, map_records, pack, places, unpack
+from paylens.operators.density.cells import Atlas, Record, map_records, pack, places, unpack
 from paylens.session import checkpoint
 
 _POINTS = "point array<long>, place array<double>"
@@ -34,14 +34,12 @@ _ON_TREE = "core array<double>, reach array<double>"
 _CROSSINGS_PER_CELL = 8
 
 
-def reachability_graph(
-    points: DataFrame, point_count: int, neighbours: int, floor: float = 0.0
-) -> tuple[DataFrame, DataFrame]:
-    """From ``(point, place, weight)``, the tables ``(point, weight, core)`` and ``(a, b, length)``.
+def reachability_graph(points: DataFrame, neighbours: int, floor: float = 0.0) -> tuple[DataFrame, DataFrame]:
+    """From ``(point, place, weight, cell)``, the tables ``(point, weight, core)`` and ``(a, b, length)``.
 
     The total weight must exceed ``neighbours``. No core distance is below ``floor``.
     """
-    located = points.select("point", "place", "weight", cell_of(points, point_count).alias("cell"))
+    located = points.select("point", "place", "weight", "cell")
     packed = checkpoint(pack(located))
     atlas = Atlas.of(packed)
     cored = pack(located.join(_core_distances(packed, atlas, neighbours), "point"))

@@ -6,13 +6,16 @@ merges, all items that arrived before its *exit* are summed up into one item of
 
 Within a part, items that are clusters themselves are *branches*, and the *stretch* of levels between two branches is
 a candidate cluster. The last stretch is still open, so the summary carries its ``stability`` so far and the worth of
-the best choice ``below`` it. All steps are joins, aggregates and blocked running sums, at any size of graph.
+the best choice ``below`` it. The steps are the same at any size of graph, and no task holds a whole part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +24,13 @@ from paylens.session import concurrently, scratch_table
 
 _NEVER = float("inf")
 _DOUBLINGS_PER_WRITE = 2
+_RUN_PARTS = 8_192
 
 
 def label_points(points: DataFrame, links: DataFrame, min_size: int) -> DataFrame:
     """From ``(point, weight, core)`` and ``(a, b, length)`` to ``(point, core, label)``; noise has no label.
 
-    No connected component as a whole is a cluster.
+    No connected component as a whole is a cluster. Sweeps need fewer joins if near points have near numbers.
     """
     point = F.col("point")
     fresh = {"is_cluster": F.lit(False), "stability": F.lit(0.0), "below": F.lit(0.0)}
@@ -50,16 +54,32 @@ def _sweep(links: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     ends = (F.struct(F.col(one).alias("part"), F.col(other).alias("whole")) for one, other in ("ab", "ba"))
     shortest = links.select(F.inline(F.array(*ends)), F.col("length").alias("exit")).groupBy(part)
     moves = shortest.agg(F.min(F.struct("exit", "whole")).alias("link")).select(part, "link.*")
-    while True:
+    runs = moves.repartition(F.floor(part / _RUN_PARTS)).sortWithinPartitions(part)
+    moves = scratch_table(runs.mapInArrow(_jump_nearby, "part long, exit double, whole long, is_settled boolean"))
+    while not moves.where(~F.col("is_settled")).isEmpty():
         # Pointers end in a pair that chose each other; doubling them gets there in logarithmic time.
         for _ in range(_DOUBLINGS_PER_WRITE):
-            hops, onward = moves.select(part.alias("whole"), whole.alias("onward")), F.col("onward")
-            jumped = F.when(onward == part, F.least(part, whole)).otherwise(onward)
-            moved = (jumped != whole).alias("moved")
-            moves = moves.join(hops, "whole").select(part, "exit", jumped.alias("whole"), moved)
+            hops = moves.select(part, whole, "is_settled").toDF("whole", "onward", "arrives")
+            is_pair = F.col("onward") == part
+            jumped = F.when(is_pair, F.least(part, whole)).otherwise(F.col("onward")).alias("whole")
+            is_settled = (is_pair | F.col("arrives")).alias("is_settled")
+            moves = moves.join(hops, "whole").select(part, "exit", jumped, is_settled)
         moves = scratch_table(moves)
-        if moves.where("moved").isEmpty():
-            return links, moves.drop("moved")
+    return links, moves.drop("is_settled")
+
+
+def _jump_nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the pointers of sorted parts as far as their batch knows them. Only those that leave it need joins."""
+    for batch in batches:
+        part, whole, own = batch["part"].to_numpy(), batch["whole"].to_numpy(), np.arange(len(batch))
+        found = np.minimum(np.searchsorted(part, whole), len(batch) - 1)
+        step = np.where(part[found] == whole, found, own)
+        is_root = (step[step] == own) & (own < step)
+        step[is_root] = own[is_root]
+        for _ in range(len(batch).bit_length()):
+            step = step[step]
+        whole = np.where(is_root, part, whole)[step]
+        yield pa.record_batch({"part": part, "exit": batch["exit"], "whole": whole, "is_settled": is_root[step]})
 
 
 def _renamed(links: DataFrame, moves: DataFrame) -> DataFrame:

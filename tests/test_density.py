@@ -8,7 +8,7 @@ import pytest
 from paylens.kernels.geometry import spanning_tree
 from paylens.operators.density import NOISE, density_clusters
 from paylens.operators.density.hierarchy import label_points
-from paylens.session import BLOCK_ROWS, CELL_POINTS, concurrently
+from paylens.session import BLOCK_ROWS, CELL_POINTS, concurrently, temporary_settings
 from tests.brute_force import brute_force_clusters
 from tests.builders import frame
 from tests.compare import to_pandas
@@ -71,8 +71,8 @@ def test_default_settings_and_cells_of_any_size_give_the_exact_clusters(spark):
     concurrently(spark, *(partial(check, *case) for case in cases))
 
 
-@pytest.mark.parametrize("size", [2, 4])
-def test_selection_equals_brute_force_on_many_graphs_whose_links_tie(spark, size):
+@pytest.mark.parametrize(("size", "batch_rows"), [(2, 10_000), (4, 10_000), (3, 7)])
+def test_selection_equals_brute_force_on_many_graphs_whose_links_tie(spark, size, batch_rows):
     random, points, links, expected = np.random.default_rng(size), [], [], []
     for graph in range(200):
         spots = random.integers(0, [13, 5], (random.integers(6, 60), 2)).astype(float)
@@ -84,7 +84,8 @@ def test_selection_equals_brute_force_on_many_graphs_whose_links_tie(spark, size
         links += zip(names[a].tolist(), names[b].tolist(), length.tolist())
         expected += [sorted(names[labels[first] == label]) for label in range(labels.max() + 1)]
     nodes = spark.createDataFrame(points, ["point", "weight", "core"])
-    found = to_pandas(label_points(nodes, spark.createDataFrame(links, ["a", "b", "length"]), size))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = to_pandas(label_points(nodes, spark.createDataFrame(links, ["a", "b", "length"]), size))
     assert sorted(sorted(group) for _, group in found.groupby("label")["point"]) == sorted(expected)
 
 
