@@ -21,7 +21,7 @@ from paylens.operators.chronology import LONG_MAX, with_event_order
 from paylens.operators.fraud import MISMATCH, PERCENTILE, VELOCITY
 from paylens.operators.percentile import percentile_of, with_expanding_rank
 from paylens.operators.velocity import WINDOW_SECONDS
-from paylens.session import BLOCK_ROWS
+from paylens.session import BLOCK_ROWS, checkpoint
 from paylens.streaming.feed import LATE_SECONDS, is_late
 from paylens.streaming.tallies import carry_tallies
 
@@ -71,7 +71,8 @@ class LiveFeatures:
             known = known.join(touched, F.xxhash64("cell") == F.col("touched"), "semi")
         known = known.withColumns({"arrival": F.lit(-LONG_MAX), "id": F.xxhash64("value"), "sign": F.lit(0)})
 
-        events = with_event_order(known.unionByName(probes), F.col("arrival")).drop("arrival")
+        # Ranking reads its input up to five times; the memory, which grows with the feed, is scanned only for this.
+        events = with_event_order(checkpoint(known.unionByName(probes)), F.col("arrival")).drop("arrival")
         ranked = with_expanding_rank(events, "cell", "value", F.col("weight"), Sample.of(events))
         is_amount, hits = F.col("until") == LONG_MAX, F.col("sign") * F.col("smaller")
         seen = F.max(F.when(is_amount, F.col("seen")))

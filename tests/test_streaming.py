@@ -148,6 +148,20 @@ def test_one_merchant_is_spread_over_tasks_and_a_small_batch_writes_little(spark
     assert column(emitted, PERCENTILE, "message_id")[-2:] == [14_999 / 15_000, 3_000 / 15_001]
 
 
+def test_ranking_a_batch_does_not_go_back_to_the_stored_memory(spark, output, monkeypatch):
+    files_read, rank = [], features.with_expanding_rank
+
+    def watched(*arguments):
+        ranked = rank(*arguments)
+        files_read.append(ranked.inputFiles())
+        return ranked
+
+    monkeypatch.setattr(features, "with_expanding_rank", watched)
+    emitted = emit(spark, output, LiveFeatures(), *([message(n, 0, transaction_amount=n)] for n in (1, 2)))
+    assert files_read == [[], []]
+    assert column(emitted, "seen", "message_id") == [1, 2]
+
+
 def test_few_folders_cover_any_number_of_batches():
     assert [tallies.covering_batches(batch) for batch in (0, 2, 16, 18)] == [[], [1, 0], [15], [17, 16, 15]]
     assert tallies.covering_batches(4_096 + 256 + 1) == [4_352, 4_351, 4_095]
