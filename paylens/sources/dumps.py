@@ -22,6 +22,8 @@ SKIPPED, ACCEPTED = "skipped", "accepted"
 REJECTIONS = ("bad_shape", "bad_id", "bad_time")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The code generated for all fields at once would be too large for the JVM to compile.
+_FIELDS_PER_STEP = 4
 
 
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,40 +97,42 @@ def parse_dump_lines(lines: DataFrame, layout: Sequence[str] = FULL_LAYOUT) -> D
         places = [layout.index(name) if name in layout else -1 for name in FULL_LAYOUT]
         stated = {"first": layout[0], "width": len(layout), "places": places, "fault": F.lit(None).cast("string")}
         lines = lines.withColumn("header", F.struct(*[F.lit(value).alias(name) for name, value in stated.items()]))
-    line, header = F.col("line_text"), F.col("header")
-
-    def named(texts: Column) -> Column:
-        fields = [F.get(texts, header["places"][index]).alias(name) for index, name in enumerate(FULL_LAYOUT)]
-        return F.when(F.size(texts) == header["width"], F.struct(*fields))
-
-    def typed(fields: Column) -> Column:
-        values = [parse_field(fields[name], name).alias(name) for name in FULL_LAYOUT]
-        return F.struct(fields.alias("raw"), F.struct(*values).alias("typed"))
-
-    def classified(record: Column) -> Column:
-        def lost(*names: str) -> Column:
-            is_lost = [record["typed"][name].isNull() & is_stated(record["raw"][name]) for name in names]
-            return sum((flag.cast("int") for flag in is_lost), F.lit(0))
-
-        lacks_id = record["typed"]["id"].isNull()
-        is_header = F.substring_index(line, ",", 1).isin(header["first"], F.format_string('"%s"', header["first"]))
-        outcome = (
-            F.when(line == "", SKIPPED)
-            .when(header["fault"].isNotNull(), header["fault"])
-            .when(lacks_id & is_header, SKIPPED)
-            .when(record["raw"].isNull(), "bad_shape")
-            .when(lacks_id, "bad_id")
-            .when(lost("transaction_time") > 0, "bad_time")
-            .otherwise(ACCEPTED)
-        )
-        return (
-            record["typed"]
-            .withField("outcome", outcome)
-            .withField("coerced_dates", lost("settlement_date", "due_date"))
-            .withField("coerced_amounts", lost(*MONEY_COLUMNS))
-        )
-
-    return lines.select("*", spread_fields(bind(_split(line), named, typed, classified))).drop("header")
+    texts = bind(_split(F.col("line_text")), lambda found: F.when(F.size(found) == F.col("header.width"), found))
+    # Each step ends in a generator, which keeps Spark from repeating it inside the next step or a later filter.
+    typed = lines.withColumn("_texts", F.explode(F.array(texts)))
+    for first in range(0, len(FULL_LAYOUT), _FIELDS_PER_STEP):
+        names = FULL_LAYOUT[first : first + _FIELDS_PER_STEP]
+        values = [parse_field(_text_of(name), name).alias(name) for name in names]
+        typed = typed.select("*", spread_fields(F.struct(*values)))
+    verdict = {
+        "outcome": _outcome(),
+        "coerced_dates": _lost("settlement_date", "due_date"),
+        "coerced_amounts": _lost(*MONEY_COLUMNS),
+    }
+    return typed.withColumns(verdict).drop("header", "_texts")
+
+
+def _text_of(name: str) -> Column:
+    return F.get("_texts", F.col("header.places")[FULL_LAYOUT.index(name)])
+
+
+def _lost(*names: str) -> Column:
+    """How many of these fields are stated but unreadable."""
+    return sum(((F.col(name).isNull() & is_stated(_text_of(name))).cast("int") for name in names), F.lit(0))
+
+
+def _outcome() -> Column:
+    line, header, lacks_id = F.col("line_text"), F.col("header"), F.col("id").isNull()
+    is_header = F.substring_index(line, ",", 1).isin(header["first"], F.format_string('"%s"', header["first"]))
+    return (
+        F.when(line == "", SKIPPED)
+        .when(header["fault"].isNotNull(), header["fault"])
+        .when(lacks_id & is_header, SKIPPED)
+        .when(F.col("_texts").isNull(), "bad_shape")
+        .when(lacks_id, "bad_id")
+        .when(_lost("transaction_time") > 0, "bad_time")
+        .otherwise(ACCEPTED)
+    )
 
 
 def _split(line: Column) -> Column:
