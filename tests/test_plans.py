@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators.benchmarks import with_deviations
 from paylens.operators.chronology import take_earliest
+from paylens.operators.density import density_clusters
 from paylens.operators.feature_views import PAN_VELOCITY
 from paylens.operators.fraud import with_amount_percentile, with_prefix_velocity
 from paylens.operators.profiling import box_plots
@@ -93,8 +94,9 @@ def test_copies_of_one_payment_are_spread_over_the_tasks(spark, operator):
         with_personas,
         lambda rows: box_plots(rows, "cluster", ["monetary"]),
         lambda rows: recommend(rows, checkpoint(routing_stats(rows))),
+        lambda rows: density_clusters(rows.withColumnRenamed("cluster", "spot"), "id", ["spot"]),
     ],
-    ids=["deviations", "personas", "box plots", "routes"],
+    ids=["deviations", "personas", "box plots", "routes", "clusters"],
 )
 def test_the_join_of_a_hot_key_is_split(spark, plan_of, operator):
     key, number = F.greatest("id", F.lit(9_900)), F.hash("id").cast("double")
