@@ -1,12 +1,11 @@
 """Models of daily revenue. ``fit`` returns a fitted copy, and ``predict`` adds a column named after the model.
 
 A single series has one row per calendar day, far too few to spread over a cluster. Spark therefore spreads
-the series, and each is fitted where it lands. One model over many series is a job for MLlib.
+the series, and each is fitted where it lands. One model over many series is trained across the cluster.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -14,27 +13,25 @@ from typing import ClassVar, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from paylens.errors import NotFittedError
-from paylens.files import claim, exists
+from paylens.files import exists
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
 from paylens.operators.daily_series import FORECAST_FEATURES
-from paylens.session import checkpoint, group_for_compute
+from paylens.operators.pooled_boosting import Tree, bin_edges, fit_trees, prediction
+from paylens.session import group_for_compute
 from paylens.sources.storage import publish
 
 SEASONAL_REGRESSORS = ("education_txn_count", "foreign_card_count", "y_lag_1", "y_lag_7")
 
 _SERIES = "series"
 
-# Boosting runs hundreds of short stages, so a task needs this many rows to be worth its start.
-_POOLED_ROWS_PER_TASK = 100_000
+_MIN_ROWS_FOR_BIN_EDGES = 10_000
+_TREE_TABLE = "tree int, features array<string>, cuts array<double>, leaves array<double>"
 
 # Sums of money differ in their last bits from run to run. Models see them rounded, so that fits do not.
 _DECIMALS = 6
@@ -173,7 +170,7 @@ class SeasonalForecaster(SeriesForecaster):
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class PooledBoostedForecaster:
-    """One set of gradient-boosted trees for all series together, trained across the cluster by MLlib."""
+    """One set of gradient-boosted trees for all series together, trained across the cluster."""
 
     name: str = "pooled"
     features: tuple[str, ...] = FORECAST_FEATURES
@@ -182,44 +179,37 @@ class PooledBoostedForecaster:
     rate: float = 0.1
     bins: int = 256
     seed: int = 42
-    model: PipelineModel | None = None
+    model: list[Tree] | None = None
 
     def fit(self, train: DataFrame, keys: Sequence[str] = ()) -> Self:
-        """Fit ``y`` on all rows. The ``keys`` are no feature; they only fix the order of the rows."""
+        """Fit ``y`` on all rows. The ``keys`` are no feature; with ``ds`` they pick the rows that place the bins."""
         row_count = train.count()
         if not row_count:
             raise NotFittedError(f"There are no rows to train the {self.name} model on")
-        # MLlib samples its split candidates by partition, so a fixed layout is what makes fits repeatable.
-        tasks = math.ceil(row_count / _POOLED_ROWS_PER_TASK)
-        laid_out = train.repartition(tasks, *keys, "ds").sortWithinPartitions(*keys, "ds")
-        trees = GBTRegressor(
-            featuresCol="_features",
-            labelCol="y",
-            predictionCol=self.name,
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            # MLlib's squared loss has the gradient 2 * residual, which doubles the effect of its step.
-            stepSize=self.rate / 2,
-            maxBins=self.bins,
-            seed=self.seed,
-        )
-        stages = [VectorAssembler(inputCols=list(self.features), outputCol="_features"), trees]
-        rounded = laid_out.select(*[F.round(name, _DECIMALS).alias(name) for name in ("y", *self.features)])
-        return replace(self, model=Pipeline(stages=stages).fit(checkpoint(rounded)))
+        draw = F.shiftrightunsigned(F.xxhash64(*keys, "ds", F.lit(self.seed)), 11) / float(2**53)
+        sample = train.where(draw < max(self.bins**2, _MIN_ROWS_FOR_BIN_EDGES) / row_count).select(*self.features)
+        edges = dict(zip(self.features, bin_edges(sample, self.bins)))
+        return replace(self, model=fit_trees(train, edges, self.trees, self.depth, self.rate))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Predict any rows with the features, those of new series too."""
-        return self._fitted_model().transform(rows).drop("_features")
+        return rows.withColumn(self.name, prediction(self._fitted_model(), self.features))
 
     def save(self, folder: str) -> None:
-        """Store the model in ``folder`` under its name."""
-        self._fitted_model().write().overwrite().save(claim(SparkSession.active(), folder, self.name))
+        """Store the model in ``folder`` under its name, with one row per tree."""
+        rows = [
+            (number, [self.features[axis] for axis in tree.axes], tree.cuts, tree.leaves)
+            for number, tree in enumerate(self._fitted_model())
+        ]
+        publish(SparkSession.active().createDataFrame(rows, _TREE_TABLE).repartition(1), folder, self.name)
 
     def load(self, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` stored."""
-        return replace(self, model=PipelineModel.load(_stored(spark, folder, self.name)))
+        rows = sorted(spark.read.parquet(_stored(spark, folder, self.name)).collect())
+        trees = [Tree([self.features.index(name) for name in row.features], row.cuts, row.leaves) for row in rows]
+        return replace(self, model=trees)
 
-    def _fitted_model(self) -> PipelineModel:
+    def _fitted_model(self) -> list[Tree]:
         if self.model is None:
             raise NotFittedError(f"The {self.name} model has not been fitted")
         return self.model

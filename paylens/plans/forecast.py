@@ -16,7 +16,7 @@ from paylens.operators.forecasting import (
     rmse_if_any_revenue,
     split_series,
 )
-from paylens.session import checkpoint, concurrently
+from paylens.session import concurrently, scratch_table
 from paylens.sources.storage import publish, publish_json
 from paylens.sources.transactions import load_transactions
 
@@ -56,7 +56,7 @@ def pooled_backtest(
 
     Adds ``train_mean`` as the bar to beat. There are no rows if there was nothing to train on.
     """
-    series = checkpoint(series)
+    series = scratch_table(series)
     first, last = F.min("ds"), F.max("ds")
     cut = series.agg(F.date_add(first, F.floor((F.datediff(last, first) + 1) * 4 / 5).cast("int"))).first()[0]
     train, holdout = series.where(F.col("ds") < cut), series.where(F.col("ds") >= cut)

@@ -4,9 +4,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from paylens.errors import NotFittedError
+from paylens.operators import pooled_boosting
 from paylens.operators.daily_series import forecast_features, next_day_inputs
 from paylens.operators.forecasters import Ensemble, PooledBoostedForecaster, SeasonalForecaster
 from paylens.operators.forecasting import backtest, forecast_errors
@@ -168,3 +171,33 @@ def test_the_pooled_model_is_repeatable_and_can_be_reloaded(spark, awkward_dir,
     first = pooled_backtest(owners, ["terminal_owner"], output, model)
     assert_same_rows(model.load(spark, output).predict(first.drop("pooled")), first)
     assert_same_rows(pooled_backtest(owners.repartition(5), ["terminal_owner"], output, model), first)
+
+
+def noisy_plane(spark, rows: int, levels: int):
+    a, b, noise = (F.pmod(F.hash("id", F.lit(name)), F.lit(levels)) for name in ("a", "b", "noise"))
+    return spark.range(rows).select(F.col("id").alias("ds"), a.alias("a"), b.alias("b"), (a * b + noise / 4).alias("y"))
+
+
+def test_the_pooled_model_predicts_what_mllib_does(spark):
+    rows = noisy_plane(spark, 3_000, levels=900)
+    ours = PooledBoostedForecaster(features=("a", "b"), trees=3).fit(rows).predict(rows)
+    ours = checkpoint(VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(ours))
+    # MLlib's squared loss has the gradient 2 * residual, which doubles the effect of its step.
+    both = GBTRegressor(labelCol="y", maxIter=3, maxDepth=4, stepSize=0.05, maxBins=256).fit(ours).transform(ours)
+    np.testing.assert_allclose(*to_pandas(both.select("pooled", "prediction")).to_numpy().T, rtol=1e-8)
+
+
+def test_pooled_training_folds_equal_rows_and_gives_the_same_trees_on_any_number_of_tasks(spark, monkeypatch):
+    rows, model = noisy_plane(spark, 100_000, levels=5), PooledBoostedForecaster(features=("a", "b"), trees=3)
+    in_one_task, grow, seen = model.fit(rows).model, pooled_boosting._grow, set()
+
+    def watched(blocks, *settings):
+        sizes = blocks.flatMap(lambda block: block.size.tolist()).collect()
+        seen.add((blocks.getNumPartitions(), len(sizes), sum(sizes)))
+        return grow(blocks, *settings)
+
+    monkeypatch.setattr(pooled_boosting, "_grow", watched)
+    monkeypatch.setattr(pooled_boosting, "_MAX_ROWS_PER_TASK", 20_000)
+    monkeypatch.setattr(pooled_boosting, "_TREES_PER_CHECKPOINT", 2)
+    assert model.fit(rows.repartition(3)).model == in_one_task
+    assert seen == {(5, 25, 100_000)}
