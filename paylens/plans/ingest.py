@@ -14,8 +14,15 @@ from pyspark.sql.types import StructType
 from paylens.errors import InputError
 from paylens.files import exists, touch
 from paylens.functions.times import utc_day
-from paylens.session import cached
-from paylens.sources.dumps import FULL_LAYOUT, accepted_records, parse_dump_lines, read_dump_files, rejected_lines
+from paylens.session import cached, scratch_table
+from paylens.sources.dumps import (
+    ACCEPTED,
+    FULL_LAYOUT,
+    accepted_records,
+    parse_dump_lines,
+    read_dump_files,
+    rejected_lines,
+)
 from paylens.sources.messages import parse_messages, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, FLAG, LONG, TEXT, TRANSACTIONS, schema_of
 from paylens.sources.storage import KeyedTable, append, append_missing, read_table
@@ -35,10 +42,10 @@ def with_transaction_day(payments: DataFrame) -> DataFrame:
     return payments.withColumn("transaction_day", utc_day("transaction_time"))
 
 
-def _land(accepted: DataFrame, rejected: DataFrame, keys: Sequence[str], output: str) -> Ingested:
+def _land(accepted: DataFrame, rejected: DataFrame, keys: Sequence[str], output: str, is_staged: bool) -> Ingested:
     spark, payments = accepted.sparkSession, with_transaction_day(accepted)
-    append_missing(rejected, f"{output}/quarantine", keys)
-    append_missing(payments, f"{output}/payments", keys, ["transaction_day"])
+    append_missing(rejected, f"{output}/quarantine", keys, is_staged=is_staged)
+    append_missing(payments, f"{output}/payments", keys, ["transaction_day"], is_staged)
     return Ingested(
         read_table(spark, f"{output}/payments", payments.schema),
         read_table(spark, f"{output}/quarantine", rejected.schema),
@@ -52,10 +59,11 @@ def ingest_dump_lines(
 
     With ``strict``, one unreadable event time fails the job before anything is written.
     """
-    with cached(parse_dump_lines(lines, layout)) as parsed:
-        if strict and (bad := parsed.where(F.col("outcome") == "bad_time").first()):
-            raise InputError(f"Unreadable transaction_time in line {bad.line_id} of {bad.dump_file}")
-        return _land(accepted_records(parsed), rejected_lines(parsed), _LINE_KEY, output)
+    unloaded_text = F.when(F.col("outcome") != ACCEPTED, F.col("line_text"))
+    parsed = scratch_table(parse_dump_lines(lines, layout).withColumn("line_text", unloaded_text))
+    if strict and (bad := parsed.where(F.col("outcome") == "bad_time").first()):
+        raise InputError(f"Unreadable transaction_time in line {bad.line_id} of {bad.dump_file}")
+    return _land(accepted_records(parsed), rejected_lines(parsed), _LINE_KEY, output, is_staged=True)
 
 
 def ingest_dump_folder(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Ingested:
@@ -66,7 +74,7 @@ def ingest_dump_folder(spark: SparkSession, folder: str, output: str, strict: bo
 def ingest_messages(messages: DataFrame, output: str) -> Ingested:
     """Add JSON messages to the ``payments`` and ``quarantine`` tables in ``output``, each ``message_id`` once."""
     with cached(parse_messages(messages.distinct())) as parsed:
-        return _land(valid_messages(parsed), rejected_messages(parsed), ["message_id"], output)
+        return _land(valid_messages(parsed), rejected_messages(parsed), ["message_id"], output, is_staged=False)
 
 
 @dataclass(frozen=True)

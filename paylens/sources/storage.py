@@ -72,16 +72,21 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_laid
     _writer(rows, partition_by, is_laid_out).options(**own_attempt).parquet(path, mode="append")
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+def append_missing(
+    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), is_staged: bool = False
+) -> None:
     """Append the rows whose ``keys`` the table lacks: a rerun adds only what a failed run left out.
 
-    Put first a key that rises over time. Its range lets Parquet statistics skip the rest of a long table.
+    Put first a key that rises over time. Its range lets Parquet statistics skip the rest of a long table, and
+    rows in a range that the table does not reach need no join at all.
+    ``is_staged`` says that the rows are read from files that stay as they are, which saves a copy of them.
     """
     if exists(rows.sparkSession, path):
-        rows = checkpoint(rows)
+        rows = rows if is_staged else checkpoint(rows)
         low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
         stored = read_table(rows.sparkSession, path, rows.schema).where(F.col(keys[0]).between(low, high))
-        rows = rows.join(stored, list(keys), "anti")
+        if stored.count():
+            rows = rows.join(stored, list(keys), "anti")
     append(rows, path, partition_by)
 
 

@@ -203,3 +203,19 @@ def test_a_merge_leaves_the_files_of_the_history_alone_and_an_old_night_loses_to
     history.merge(lines.where(F.col("dump_date") == at().date()))
     assert files() == folded
     assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
+
+
+def test_new_files_join_a_table_without_being_copied_or_compared_with_its_rows(spark, tmp_path, output, monkeypatch):
+    plans, append = [], storage.append
+
+    def watched(rows, *target):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(rows, *target)
+
+    monkeypatch.setattr(storage, "append", watched)
+    for night in ("1", "2"):
+        write_lines(tmp_path / night / "dump.csv", ",".join(FULL_LAYOUT), dump_line(id=night), dump_line(id="x"))
+        ingested = ingest_dump_folder(spark, str(tmp_path / night), output)
+    assert column(ingested.payments, "id") == [1, 2]
+    assert column(ingested.quarantine, "line_text", "dump_file") == [dump_line(id="x")] * 2
+    assert len(plans) == 4 and not any("Join" in plan or "LogicalRDD" in plan for plan in plans)
