@@ -13,6 +13,9 @@ import pandas as pd
 LEAF = -1
 _ROWS_AT_ONCE = 128
 _TREES_AT_ONCE = 100
+_POINTS_WORTH_A_BOX = 24
+# A box is halved while its points, times the splits that cross its widest side, exceed this.
+_CROSSINGS_PER_BOX = 5_000
 
 
 def grow_trees(points: np.ndarray, trees: np.ndarray, max_depth: int, seed: int) -> pd.DataFrame:
@@ -49,21 +52,48 @@ def expected_depth(size: np.ndarray) -> np.ndarray:
     return np.where(size > 2, 2 * (np.log(large - 1) + np.euler_gamma - (large - 1) / large), size - 1)
 
 
-def make_scorer(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from points to anomaly scores between 0 and 1; the sooner isolated, the higher."""
-    groves = [_path_totals(grove) for _, grove in nodes.groupby(nodes["tree"] // _TREES_AT_ONCE)]
+def make_scorer(nodes: pd.DataFrame, of_boxes: bool = False) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from points to anomaly scores between 0 and 1; the sooner isolated, the higher.
+
+    With ``of_boxes`` it takes the boxes of :func:`enclose`, and gives a score that no point in the box exceeds.
+    """
+    groves = [_path_totals(grove, of_boxes) for _, grove in nodes.groupby(nodes["tree"] // _TREES_AT_ONCE)]
     usual_total = float(expected_depth(nodes["sample_count"].max())) * (nodes["tree"].max() + 1)
     if not usual_total:
         return lambda points: np.full(len(points), 0.5)
     return lambda points: 2 ** (-sum(grove(points) for grove in groves) / usual_total)
 
 
-def _path_totals(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+def enclose(points: np.ndarray, nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Boxes that hold few points or that few of a typical forest's splits cross, and the box of each point.
+
+    A box has two values for each axis: the least of its points, and the negated greatest.
+    """
+    cuts = [np.sort(nodes["split_value"][nodes["axis"] == axis]) for axis in range(points.shape[1])]
+    ranks = np.stack([own.searchsorted(values, "right").astype(np.int32) for own, values in zip(cuts, points.T)])
+    pending, boxes, box_of = [np.arange(len(points))], [], np.empty(len(points), np.int32)
+    while pending:
+        members = pending.pop()
+        own = ranks.take(members, axis=1)
+        low, high = own.min(axis=1), own.max(axis=1)
+        widest = (high - low).argmax()
+        if len(members) > _POINTS_WORTH_A_BOX and high[widest] - low[widest] > _CROSSINGS_PER_BOX / len(members):
+            is_low = own[widest] <= (low[widest] + high[widest]) // 2
+            pending += [members[is_low], members[~is_low]]
+        else:
+            box_of[members], inside = len(boxes), points[members]
+            boxes.append(np.column_stack([inside.min(axis=0), -inside.max(axis=0)]).ravel())
+    return np.array(boxes), box_of
+
+
+def _path_totals(nodes: pd.DataFrame, of_boxes: bool) -> Callable[[np.ndarray], np.ndarray]:
     """A function from points to their path lengths summed over the trees, which walks none of them.
 
     A split that a point passes on the right rules out the leaves on its left, and the point ends in the first
     leaf not ruled out (Lucchese et al., "QuickScorer", 2015). For each axis, a table holds those leaves as
     bits for every gap between split values, so that one lookup per axis serves all trees.
+
+    A box rules out leaves with both its ends, and takes the shortest path among those that are left.
     """
     tree, node, axis, counts = (nodes[c].to_numpy(np.int64) for c in ("tree", "node", "axis", "sample_count"))
     tree, cuts, is_leaf = tree - tree.min(), nodes["split_value"].to_numpy(), axis == LEAF
@@ -74,15 +104,24 @@ def _path_totals(nodes: pd.DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     lengths = (depth + expected_depth(counts))[leaves]
     first_leaf = np.flatnonzero(np.diff(tree[leaves], prepend=-1))
 
-    words = -(-np.bincount(tree[leaves]).max() // 64)
-    first_bits = np.packbits(np.tri(64 * words + 1, 64 * words, -1, bool), axis=1, bitorder="little").view("<u8")
-    start, middle = np.searchsorted(left_edge[leaves], [left_edge, left_edge + width // 2]) - first_leaf[tree]
+    preferred = np.lexsort((lengths, tree[leaves])) if of_boxes else np.arange(len(leaves))
+    lengths = lengths[preferred]
+    leaf_word, leaf_bit = np.divmod(np.arange(len(leaves)) - first_leaf[tree[leaves]], 64)
+    words = leaf_word.max() + 1
+    earlier = np.zeros((len(leaves) + 1, words), dtype=np.uint64)
+    earlier[preferred + 1, leaf_word] = np.uint64(1) << leaf_bit.astype(np.uint64)
+    places = np.searchsorted(left_edge[leaves], [left_edge, left_edge + width // 2, left_edge + width])
+    start, middle, end = np.bitwise_xor.accumulate(earlier)[places]
+    sides = [(cuts, start ^ middle)]
+    if of_boxes:
+        sides.append((np.nextafter(-cuts, np.inf), middle ^ end))
     tables = {}
     for used in np.unique(axis[~is_leaf]):
-        splits = np.flatnonzero(axis == used)[np.argsort(cuts[axis == used])]
-        bits = np.zeros((len(splits) + 1, words, len(first_leaf)), dtype=np.uint64)
-        bits[np.arange(len(splits)) + 1, :, tree[splits]] = first_bits[middle[splits]] ^ first_bits[start[splits]]
-        tables[used] = cuts[splits], np.bitwise_or.accumulate(bits)
+        for side, (limits, passed) in enumerate(sides):
+            splits = np.flatnonzero(axis == used)[np.argsort(limits[axis == used])]
+            bits = np.zeros((len(splits) + 1, words, len(first_leaf)), dtype=np.uint64)
+            bits[np.arange(len(splits)) + 1, :, tree[splits]] = passed[splits]
+            tables[used * len(sides) + side] = limits[splits], np.bitwise_or.accumulate(bits, out=bits)
 
     def totals(points: np.ndarray) -> np.ndarray:
         result = np.empty(len(points))

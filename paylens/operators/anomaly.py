@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from paylens.errors import NotFittedError
 from paylens.functions.times import each_later_day
-from paylens.kernels.isolation import grow_trees, make_scorer
+from paylens.kernels.isolation import enclose, grow_trees, make_scorer
 from paylens.session import BLOCK_ROWS, fetch_sample, group_for_compute, scratch_table
 from paylens.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from paylens.sources.storage import publish, read_table
@@ -42,15 +43,25 @@ NODE_TABLE = schema_of(
 DAILY_NODE_TABLE = StructType([*NODE_TABLE, StructField("ds", DATE)])
 
 _SCORE_BINS = 100_000
-_DAYS_PER_LANE = 8
+_DAYS_PER_PERIOD = 32
+_PARTS_PER_BLOCK = 2
+_ROWS_FOR_A_FLOOR = 8_192
 
 
 def _name_axes(nodes: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
     return nodes.assign(feature=np.array([*features, None])[nodes["axis"]]).drop(columns="axis")
 
 
+def _number_axes(nodes: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
+    return nodes.assign(axis=pd.Index(features).get_indexer(nodes["feature"]))
+
+
 def _scorer(nodes: pd.DataFrame, features: Sequence[str]) -> Callable[[np.ndarray], np.ndarray]:
-    return make_scorer(nodes.assign(axis=pd.Index(features).get_indexer(nodes["feature"])))
+    return make_scorer(_number_axes(nodes, features))
+
+
+def _unpacked(nodes: bytes) -> pd.DataFrame:
+    return pd.read_parquet(BytesIO(nodes), use_threads=False)
 
 
 @dataclass(frozen=True, eq=False)
@@ -136,10 +147,13 @@ class IsolationForest:
         schema = StructType([*NODE_TABLE, StructField("day", IntegerType())])
 
         def grow(drawn: pd.DataFrame) -> pd.DataFrame:
-            return self._grow(drawn).assign(threshold=np.nan, **drawn[["train_rows", "day"]].iloc[0])
+            nodes, forest = self._grow(drawn), drawn[["day", "train_rows"]].head(1)
+            return forest.assign(floor=self._floor(nodes, drawn), nodes=[nodes.to_parquet()])
 
-        def finish(nodes: pd.DataFrame, histogram: pd.DataFrame) -> pd.DataFrame:
-            return nodes.assign(threshold=_threshold(histogram, nodes["train_rows"].iloc[0], self.contamination))
+        def finish(forest: pd.DataFrame, histogram: pd.DataFrame) -> pd.DataFrame:
+            day, train_rows, nodes = forest[["day", "train_rows", "nodes"]].iloc[0]
+            threshold = _threshold(histogram, train_rows, self.contamination)
+            return _unpacked(nodes).assign(train_rows=train_rows, threshold=threshold, day=day)
 
         share = (self._ample_size / F.col("train_rows")).alias("share")
         days = days.select("ds", F.unix_date("ds").alias("day"), "train_rows")
@@ -157,39 +171,64 @@ class IsolationForest:
             .where(F.col("draw") < F.col("share"))
             .drop("share")
         )
-        forests = scratch_table(group_for_compute(samples, "day").applyInPandas(grow, schema))
-        histograms = self._top_scores(rows, days, forests, history_days)
+        packed = "day int, train_rows long, floor double, nodes binary"
+        forests = scratch_table(group_for_compute(samples, "day").applyInPandas(grow, packed))
+        histograms = scratch_table(self._top_scores(rows, forests, history_days))
+        # A floor that too few rows reach was too high, and that day is done again without one.
+        reached = forests.join(histograms.groupBy("day").agg(F.sum("rows").alias("rows")), "day", "left")
+        is_short = F.zeroifnull("rows") < self.contamination * F.col("train_rows") + 2
+        missed = reached.where((F.col("floor") > 0) & is_short).drop("rows").withColumn("floor", F.lit(0.0))
+        if missed.count():
+            redone = self._top_scores(rows, missed, history_days)
+            histograms = histograms.join(missed, "day", "anti").unionByName(redone)
         paired = group_for_compute(forests, "day").cogroup(group_for_compute(histograms, "day"))
         finished = paired.applyInPandas(finish, schema)
         return finished.select(*NODE_TABLE.names, F.date_from_unix_date("day").alias("ds"))
 
-    def _top_scores(self, rows: DataFrame, days: DataFrame, forests: DataFrame, history_days: int) -> DataFrame:
-        """Score every day's whole training window; per ``day``, the top of the histogram down to its threshold.
+    def _floor(self, nodes: pd.DataFrame, drawn: pd.DataFrame) -> float:
+        """A score bin that almost surely lies below the threshold. It saves work, and never decides a result."""
+        if drawn["train_rows"].iloc[0] <= _ROWS_FOR_A_FLOOR:
+            return 0.0
+        points = drawn.nsmallest(_ROWS_FOR_A_FLOOR, "draw")[list(self.features)].to_numpy()
+        ample = min(1.0, self.contamination + 5 * math.sqrt(self.contamination / len(points)))
+        return np.floor(np.quantile(_scorer(nodes, self.features)(points), 1 - ample) * _SCORE_BINS)
+
+    def _top_scores(self, rows: DataFrame, forests: DataFrame, history_days: int) -> DataFrame:
+        """Per ``day``, the top of the score histogram of its whole training window, down to its threshold or floor.
 
-        Neighbouring days form a lane and share one copy of their rows, dealt out into parts of bounded size.
+        The rows of each period are dealt out once, into parts of bounded size, and a part meets all forests that
+        learn from the period. It is cut into boxes, and only those that can reach the floor are scored row by row.
         """
 
-        def score_part(part: pd.DataFrame, lane_forests: pd.DataFrame) -> pd.DataFrame:
-            points, histograms = part[list(self.features)].to_numpy(float), []
-            for day, nodes in lane_forests.groupby("day"):
-                scores = _scorer(nodes, self.features)(points[part["day"].between(day - history_days, day - 1)])
-                bins = pd.Series(scores).groupby(np.floor(scores * _SCORE_BINS)).agg(low="min", high="max", rows="size")
-                higher = len(scores) - bins["rows"].cumsum()
-                top = bins[higher <= self.contamination * nodes["train_rows"].iloc[0] + 1]
-                histograms.append(top.assign(day=day, bin=top.index))
+        def score_part(part: pd.DataFrame, users: pd.DataFrame) -> pd.DataFrame:
+            points, days = part[list(self.features)].to_numpy(float), part["day"].to_numpy()
+            boxes, histograms = None, []
+            for forest in users.itertuples():
+                nodes = _number_axes(_unpacked(forest.nodes), self.features)
+                counts = (days >= forest.day - history_days) & (days < forest.day)
+                if forest.floor and counts.sum() > _ROWS_FOR_A_FLOOR:
+                    if boxes is None:
+                        boxes, box_of = enclose(points, nodes)
+                    counts &= (make_scorer(nodes, of_boxes=True)(boxes) * _SCORE_BINS >= forest.floor - 1)[box_of]
+                scores = np.sort(make_scorer(nodes)(points[counts]))
+                bins, first, sizes = np.unique(np.floor(scores * _SCORE_BINS), return_index=True, return_counts=True)
+                higher = len(scores) - first - sizes
+                found = {"day": forest.day, "bin": bins, "low": scores[first], "high": scores[first + sizes - 1]}
+                is_top = (bins >= forest.floor) & (higher <= self.contamination * forest.train_rows + 1)
+                histograms.append(pd.DataFrame(found | {"rows": sizes})[is_top])
             return pd.concat(histograms)
 
-        lane = F.floor(F.col("day") / _DAYS_PER_LANE).alias("lane")
-        span = F.sequence(F.min("day") - history_days, F.max("day") - 1).alias("span")
-        part_count = F.ceil(F.max("train_rows") / BLOCK_ROWS.of(rows.sparkSession)).alias("parts")
-        lanes = days.groupBy(lane).agg(part_count, span)
-        # These two have a few rows for each calendar day.
-        reach = F.broadcast(lanes.select("lane", "parts", F.explode("span").alias("day")))
-        sizes = F.broadcast(lanes.select("lane", "parts"))
-        dated = rows.withColumn("day", F.unix_date("ds")).join(reach, "day")
-        dealt = dated.select("lane", F.pmod(F.xxhash64("id"), "parts").alias("part"), "day", *self.features)
-        copied = forests.select("*", lane).join(sizes, "lane").withColumn("part", _every_part())
-        parts = group_for_compute(dealt, "lane", "part").cogroup(group_for_compute(copied, "lane", "part"))
+        def period(days_before: int) -> Column:
+            return F.floor((F.col("day") - days_before) / _DAYS_PER_PERIOD)
+
+        dated = rows.withColumn("day", F.unix_date("ds")).withColumn("period", period(0))
+        served = forests.withColumn("period", F.explode(F.sequence(period(history_days), period(1))))
+        part_count = F.ceil(F.count("*") * _PARTS_PER_BLOCK / BLOCK_ROWS.of(rows.sparkSession)).alias("parts")
+        sizes = F.broadcast(dated.groupBy("period").agg(part_count).join(served, "period", "semi"))
+        part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+        dealt = dated.join(sizes, "period").select("period", part, "day", *self.features)
+        copied = served.join(sizes, "period").withColumn("part", _every_part())
+        parts = group_for_compute(dealt, "period", "part").cogroup(group_for_compute(copied, "period", "part"))
         bins = parts.applyInPandas(score_part, "day int, bin double, low double, high double, rows long")
         totals = (F.min("low").alias("low"), F.max("high").alias("high"), F.sum("rows").alias("rows"))
         return bins.groupBy("day", "bin").agg(*totals)

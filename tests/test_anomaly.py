@@ -152,6 +152,19 @@ def test_a_daily_threshold_rests_on_all_rows_of_a_large_window(cloud, model, tun
     assert cloud.where(daily.risk() > 0.5).count() == pytest.approx(400, abs=1)
 
 
+@pytest.mark.parametrize("offset", [-100, 100, 100_000])
+def test_a_daily_threshold_does_not_depend_on_where_its_search_begins(cloud, model, offset):
+    floor = float(int(model.threshold * 100_000) + offset)
+
+    class Misled(IsolationForest):
+        def _floor(self, nodes, drawn):
+            return floor
+
+    rows = cloud.withColumn("ds", F.lit(at().date()))
+    days = training_days(rows).where(F.col("ds") == at(days=1).date())
+    assert ForestModel.from_table(Misled(FOREST.features).fit_daily(rows, days)).threshold == model.threshold
+
+
 def test_the_settings_backtest_agrees_with_the_batch_job(spark, awkward_dir, output):
     counts = to_pandas(fraud.fraud_settings_backtest(spark, awkward_dir))
     counts = counts.set_index(["window_seconds", "velocity_limit", "percentile_pct", "contamination_pct"])

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from paylens.kernels.boosting import fit_boosted, predict_boosted
 from paylens.kernels.counting import smaller_before
-from paylens.kernels.isolation import LEAF, expected_depth, grow_trees, make_scorer
+from paylens.kernels.isolation import LEAF, enclose, expected_depth, grow_trees, make_scorer
 from paylens.kernels.seasonal import fit_seasonal, predict_seasonal
 
 examples = settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -44,6 +44,16 @@ def test_forest_scores_equal_a_walk_down_each_tree(trees, sample_size):
     assert 2 not in set(nodes["axis"])
 
 
+def test_a_box_bounds_the_scores_of_its_points_closely_enough_to_spare_most_of_them():
+    random, size = np.random.default_rng(5), 100_000
+    points = np.column_stack([random.poisson(0.3, size), random.random(size), random.lognormal(8, 1, size).round()])
+    nodes = grow_trees(points[:25_600], np.repeat(np.arange(100), 256), 8, seed=3)
+    (boxes, box_of), scores, bound = enclose(points, nodes), make_scorer(nodes)(points), make_scorer(nodes, True)
+    ceilings = bound(boxes)[box_of]
+    assert (ceilings >= scores).all() and (ceilings >= np.quantile(scores, 0.99)).mean() < 0.1
+    assert np.array_equal(bound(np.repeat(points[:500], 2, axis=1) * np.tile([1, -1], 3)), scores[:500])
+
+
 def test_boosted_trees_learn_an_interaction():
     x = np.random.default_rng(2).random((400, 5))
     y = 100 * (x[:, 0] > 0.5) * (x[:, 1] > 0.3) + 20 * x[:, 2]
