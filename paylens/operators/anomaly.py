@@ -296,7 +296,7 @@ def score_daily(rows: DataFrame, models: DataFrame, days: DataFrame, features: S
         risk = scores - threshold + RISK_CUTOFF
         return part[["id", "day"]].assign(train_rows=train_rows, threshold=threshold, risk_score=risk)
 
-    parts = F.ceil(F.col("day_rows") / BLOCK_ROWS.of(rows.sparkSession))
+    parts = F.ceil(F.col("day_rows") * _PARTS_PER_BLOCK / BLOCK_ROWS.of(rows.sparkSession))
     sizes = days.where(F.col("day_rows") > 0).select("ds", parts.alias("parts"))
 
     def in_parts(frame: DataFrame, part: Column, columns: Sequence[str]) -> GroupedData:

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from paylens.errors import NotFittedError
+from paylens.operators import anomaly
 from paylens.operators.anomaly import ForestModel
-from paylens.operators.fraud import PERCENTILE, VELOCITY
+from paylens.operators.fraud import FEATURES, PERCENTILE, VELOCITY
 from paylens.plans.fraud import DailyModels, daily_features
 from paylens.queries import fraud, live, live_sql
 from paylens.queries.fraud import SHORT_FEATURE_NAMES
-from paylens.session import temporary_settings
+from paylens.session import BLOCK_ROWS, temporary_settings
 from paylens.sources.catalog import read_input, read_payments
 from paylens.sources.insight_log import InsightLog
 from paylens.sources.schemas import MESSAGES
@@ -221,3 +222,20 @@ def test_nightly_models_take_over_without_disturbing_the_features(spark, awkward
     rows = to_pandas(at_once.select("received_at", "model_date", agrees))
     assert rows["model_date"].equals(rows["received_at"].dt.date)
     assert rows["agrees"].equals(rows["model_date"] == last_day)
+
+
+def test_a_nightly_model_hands_a_worker_about_half_a_block_at_most(spark, output, tune, monkeypatch):
+    tune(BLOCK_ROWS, 2_000)
+    largest, group_for_compute = [], anomaly.group_for_compute
+
+    def watched(rows, *keys):
+        if "part" in keys and "amount" in rows.columns:
+            largest.append(rows.groupBy(*keys).count().agg(F.max("count")).first()[0])
+        return group_for_compute(rows, *keys)
+
+    monkeypatch.setattr(anomaly, "group_for_compute", watched)
+    rows = spark.range(4_000).withColumns({name: F.hash("id", F.lit(name)) for name in FEATURES})
+    model = scoring.NightlyModel(rows.withColumn("ds", F.date_sub(F.lit(START.date()), 1)), output)
+    scored = model(rows.withColumnRenamed("id", "message_id").withColumn("received_at", F.lit(START)), 0)
+    assert scored.where(F.col("risk_score") > 0).count() == 4_000
+    assert len(largest) == 2 and max(largest) < 1_200
