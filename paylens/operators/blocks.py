@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from paylens.kernels.counting import group_starts
-from paylens.session import BLOCK_ROWS, fetch_sample
+from paylens.session import BLOCK_ROWS, SHUFFLE_PARTITIONS, fetch_sample
 
 BLOCK = "_block"
 
@@ -133,6 +133,19 @@ class Sample:
         return Blocks(tuple(keys), tuple(order), self.row_count, records, StructType(fields))
 
 
+def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
+    """Shuffle a large table by ``keys`` into tasks of about one block each, however few partitions the session has.
+
+    Adaptive execution would fill tasks by compressed bytes, which for narrow rows say little about the memory that
+    sorting or grouping them takes. A table with no more blocks than cores is left to it.
+    """
+    spark = rows.sparkSession
+    tasks = min(math.ceil(row_count * _BLOCKS_PER_SHARE / BLOCK_ROWS.of(spark)), row_count // _ROWS_WORTH_A_TASK)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(min(tasks, max(MAX_BLOCKS, SHUFFLE_PARTITIONS.of(spark))), *keys)
+
+
 def with_running(
     rows: DataFrame,
     blocks: Blocks,

@@ -13,15 +13,19 @@ from paylens.functions.numbers import total
 from paylens.functions.payments import pan_prefix, payment_day
 from paylens.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, day_start, micros_between, seconds_after
 from paylens.operators.asof import asof_join
+from paylens.operators.blocks import spread
 from paylens.operators.fraud import VELOCITY
 from paylens.operators.velocity import WINDOW_SECONDS, with_trailing_count
 
 
 def merchant_health(txns: DataFrame) -> DataFrame:
     """Per merchant and day, stamped with the midnight that ends the day so that nothing is known early."""
+    payments = txns.dropna(subset=["merchant_id", "transaction_time"]).select(
+        F.col("merchant_id").alias("merchant"), payment_day(), "amount_due_merchant", "dispute_id", "is_bespoke"
+    )
     return (
-        txns.dropna(subset=["merchant_id", "transaction_time"])
-        .groupBy(F.col("merchant_id").alias("merchant"), payment_day())
+        spread(payments, txns.count(), "merchant", "ds")
+        .groupBy("merchant", "ds")
         .agg(
             total("amount_due_merchant").alias("total_amount_due"),
             F.count("*").alias("txn_count"),

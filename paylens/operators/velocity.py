@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.times import MICROS_PER_SECOND
-from paylens.operators.blocks import BLOCK, Blocks, Sample
+from paylens.operators.blocks import BLOCK, Blocks, Sample, spread
 from paylens.operators.chronology import AT, EVENT_ORDER, LONG_MAX, event_sample, with_event_order
 
 WINDOW_SECONDS = 60
@@ -30,11 +30,13 @@ def with_trailing_count(
     if blocks.cuts:
         rows = rows.unionByName(_overhang(blocks.assign(sample.source), blocks, span), allowMissingColumns=True)
 
-    block = Window.partitionBy(key, BLOCK)
+    group = [key, BLOCK] if blocks.cuts else [key]
+    block = Window.partitionBy(*group)
     so_far = block.orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     too_old = block.orderBy(AT).rangeBetween(Window.unboundedPreceding, -span - 1)
     return (
-        rows.withColumn(name, F.sum("_weight").over(so_far) - F.zeroifnull(F.sum("_weight").over(too_old)))
+        spread(rows, sample.row_count, *group)
+        .withColumn(name, F.sum("_weight").over(so_far) - F.zeroifnull(F.sum("_weight").over(too_old)))
         .where("_is_payment")
         .select(*txns.columns, name)
     )

@@ -2,12 +2,15 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from paylens.operators.feature_views import PAN_VELOCITY
+from paylens.operators.feature_views import PAN_VELOCITY, VIEWS
 from paylens.plans.feature_store import FeatureStore
 from paylens.queries import features_sql
+from paylens.session import BLOCK_ROWS
 from paylens.sources.catalog import read_payments
+from paylens.sources.schemas import TRANSACTIONS
 from tests.builders import at, column, payments
 from tests.compare import assert_same_rows, run_sql
 
@@ -59,3 +62,14 @@ def test_a_nightly_push_leaves_old_files_alone_until_compaction(spark, output):
     store.compact()
     assert_same_rows(store.read_online(F.lit(at(days=1))), served)
     assert spark.read.parquet(f"{output}/online").count() == len(served) == 2
+
+
+@pytest.mark.parametrize("view", VIEWS, ids=lambda view: view.name)
+def test_a_larger_history_makes_more_tasks_rather_than_larger_ones(spark, tune, view):
+    tune(BLOCK_ROWS, 20_000)
+    blocks = 4 * spark.sparkContext.defaultParallelism
+    name = F.format_string("%06d", F.col("id"))
+    values = {"transaction_time": F.timestamp_seconds("id"), "merchant_id": name, "pan": name}
+    rows = view.compute(spark.range(5_000 * blocks).withColumns(values).to(TRANSACTIONS))
+    sizes = rows.rdd.glom().map(len).collect()
+    assert sum(sizes) == 5_000 * blocks and max(sizes) < 7_500
