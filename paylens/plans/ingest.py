ingest_dumps_by_header: stop rescanning the typed lines

Symptom: Every load after the first scanned its typed lines four times: for a key range and for a write, for both the payments and the quarantine, even with nothing rejected.
Evidence: Loading 2,000,000 payments from four folders read 14,620,358 rows in 66 stages, 32 of which read rows from files.
Fix: Count the accepted and rejected lines and take their key ranges while they are staged. append_missing takes that extent in place of is_staged, and leaves a table alone when there is nothing to add.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2393 -> 1593 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 11.40 -> 11.38 GB, longest task 47 -> 23 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 10142 -> 7237 s, shuffle 16.20 -> 16.20 GB, spill 0.00 -> 0.00 GB, read 68.31 -> 68.23 GB, longest task 64 -> 36 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2001 -> 1610 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 11.22 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,16 +16,17 @@ from paylens.files import exists, touch
 from paylens.functions.times import utc_day
 from paylens.session import cached, scratch_table
 from paylens.sources.dumps import (
-    ACCEPTED,
     FULL_LAYOUT,
     accepted_records,
+    is_loaded,
+    is_rejected,
     parse_dump_lines,
     read_dump_files,
     rejected_lines,
 )
 from paylens.sources.messages import parse_messages, rejected_messages, valid_messages
 from paylens.sources.schemas import DATE, FLAG, LONG, TEXT, TRANSACTIONS, schema_of
-from paylens.sources.storage import KeyedTable, append, append_missing, read_table
+from paylens.sources.storage import KeyedTable, append, append_missing, extent_of, read_table
 
 _LINE_KEY = ("dump_file", "line_id")
 
@@ -42,10 +43,17 @@ def with_transaction_day(payments: DataFrame) -> DataFrame:
     return payments.withColumn("transaction_day", utc_day("transaction_time"))
 
 
-def _land(accepted: DataFrame, rejected: DataFrame, keys: Sequence[str], output: str, is_staged: bool) -> Ingested:
+def _land(
+    accepted: DataFrame,
+    rejected: DataFrame,
+    keys: Sequence[str],
+    output: str,
+    accepted_extent: Row | None = None,
+    rejected_extent: Row | None = None,
+) -> Ingested:
     spark, payments = accepted.sparkSession, with_transaction_day(accepted)
-    append_missing(rejected, f"{output}/quarantine", keys, is_staged=is_staged)
-    append_missing(payments, f"{output}/payments", keys, ["transaction_day"], is_staged)
+    append_missing(rejected, f"{output}/quarantine", keys, extent=rejected_extent)
+    append_missing(payments, f"{output}/payments", keys, ["transaction_day"], accepted_extent)
     return Ingested(
         read_table(spark, f"{output}/payments", payments.schema),
         read_table(spark, f"{output}/quarantine", rejected.schema),
@@ -59,11 +67,14 @@ def ingest_dump_lines(
 
     With ``strict``, one unreadable event time fails the job before anything is written.
     """
-    unloaded_text = F.when(F.col("outcome") != ACCEPTED, F.col("line_text"))
-    parsed = scratch_table(parse_dump_lines(lines, layout).withColumn("line_text", unloaded_text))
+    typed = parse_dump_lines(lines, layout).withColumn("line_text", F.when(~is_loaded(), F.col("line_text")))
+    seen = Observation()
+    extents = extent_of(_LINE_KEY, is_loaded()).alias("loaded"), extent_of(_LINE_KEY, is_rejected()).alias("rejected")
+    parsed = scratch_table(typed.observe(seen, *extents))
     if strict and (bad := parsed.where(F.col("outcome") == "bad_time").first()):
         raise InputError(f"Unreadable transaction_time in line {bad.line_id} of {bad.dump_file}")
-    return _land(accepted_records(parsed), rejected_lines(parsed), _LINE_KEY, output, is_staged=True)
+    accepted, rejected = accepted_records(parsed), rejected_lines(parsed)
+    return _land(accepted, rejected, _LINE_KEY, output, seen.get["loaded"], seen.get["rejected"])
 
 
 def ingest_dump_folder(spark: SparkSession, folder: str, output: str, strict: bool = False) -> Ingested:
@@ -74,7 +85,7 @@ def ingest_dump_folder(spark: SparkSession, folder: str, output: str, strict: bo
 def ingest_messages(messages: DataFrame, output: str) -> Ingested:
     """Add JSON messages to the ``payments`` and ``quarantine`` tables in ``output``, each ``message_id`` once."""
     with cached(parse_messages(messages.distinct())) as parsed:
-        return _land(valid_messages(parsed), rejected_messages(parsed), ["message_id"], output, is_staged=False)
+        return _land(valid_messages(parsed), rejected_messages(parsed), ["message_id"], output)
 
 
 @dataclass(frozen=True)

@@ -150,15 +150,24 @@ def _split(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, quoted)
 
 
+def is_loaded() -> Column:
+    """Whether a parsed line was accepted as a payment."""
+    return F.col("outcome") == ACCEPTED
+
+
+def is_rejected() -> Column:
+    """Whether a parsed line belongs in the quarantine."""
+    return ~F.col("outcome").isin(SKIPPED, ACCEPTED)
+
+
 def accepted_records(parsed: DataFrame) -> DataFrame:
     """The payments that loaded, each with the line it came from."""
-    return parsed.where(F.col("outcome") == ACCEPTED).select("dump_file", "dump_date", "line_id", *FULL_LAYOUT)
+    return parsed.where(is_loaded()).select("dump_file", "dump_date", "line_id", *FULL_LAYOUT)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that did not load, untouched, each with its reason."""
-    rejected = parsed.where(~F.col("outcome").isin(SKIPPED, ACCEPTED))
-    return rejected.select(*DUMP_LINES.names, F.col("outcome").alias("reject_reason"))
+    return parsed.where(is_rejected()).select(*DUMP_LINES.names, F.col("outcome").alias("reject_reason"))
 
 
 def validation_report(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,19 +72,29 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_laid
     _writer(rows, partition_by, is_laid_out).options(**own_attempt).parquet(path, mode="append")
 
 
+def extent_of(keys: Sequence[str], among: Column | None = None) -> Column:
+    """Aggregate: the ``size`` of all rows, or of those ``among`` them, and the ``low`` and ``high`` first key."""
+    among = F.lit(True) if among is None else among
+    key = F.when(among, F.col(keys[0]))
+    return F.struct(F.count_if(among).alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
+
+
 def append_missing(
-    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), is_staged: bool = False
+    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (), extent: Row | None = None
 ) -> None:
     """Append the rows whose ``keys`` the table lacks: a rerun adds only what a failed run left out.
 
     Put first a key that rises over time. Its range lets Parquet statistics skip the rest of a long table, and
     rows in a range that the table does not reach need no join at all.
-    ``is_staged`` says that the rows are read from files that stay as they are, which saves a copy of them.
+    If the rows are read from files that stay as they are, pass their :func:`extent_of` to save a copy and a scan.
     """
     if exists(rows.sparkSession, path):
-        rows = rows if is_staged else checkpoint(rows)
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = read_table(rows.sparkSession, path, rows.schema).where(F.col(keys[0]).between(low, high))
+        if extent is None:
+            rows = checkpoint(rows)
+            extent = rows.agg(extent_of(keys)).first()[0]
+        if not extent.size:
+            return
+        stored = read_table(rows.sparkSession, path, rows.schema).where(F.col(keys[0]).between(extent.low, extent.high))
         if stored.count():
             rows = rows.join(stored, list(keys), "anti")
     append(rows, path, partition_by)

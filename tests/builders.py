@@ -7,7 +7,9 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,5 +50,15 @@ def dump_line(**fields: str) -> str:
     return ",".join(fields.get(name, "") for name in TRANSACTIONS.names)
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows; ``reads`` grows by one whenever one of them is read."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def column(rows: DataFrame, name: Column | str, order: str = "id") -> list:
     return [row[0] for row in rows.orderBy(order).select(name).collect()]

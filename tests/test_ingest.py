@@ -8,16 +8,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from paylens.errors import InputError
+from paylens.plans import ingest
 from paylens.plans.ingest import PaymentHistory, ingest_dump_folder, ingest_dump_lines, ingest_messages
 from paylens.queries import ingest_sql
-from paylens.session import temporary_settings
+from paylens.session import scratch_table, temporary_settings
 from paylens.sources import storage
 from paylens.sources.catalog import read_input, read_payments
 from paylens.sources.dumps import FULL_LAYOUT, parse_dump_lines
 from paylens.sources.messages import parse_messages
 from paylens.sources.schemas import DUMP_LINES, MESSAGE_PAYLOAD, MESSAGES, TEXT, TRANSACTIONS
 from paylens.sources.transactions import CSV_DIALECT, NULL_WORDS, conform, load_transactions
-from tests.builders import at, column, dump_line, frame
+from tests.builders import at, column, counted, dump_line, frame
 from tests.compare import assert_same_rows, run_sql
 
 WITHOUT_DATES = [name for name in FULL_LAYOUT if name not in ("settlement_date", "due_date")]
@@ -219,3 +220,26 @@ def test_new_files_join_a_table_without_being_copied_or_compared_with_its_rows(s
     assert column(ingested.payments, "id") == [1, 2]
     assert column(ingested.quarantine, "line_text", "dump_file") == [dump_line(id="x")] * 2
     assert len(plans) == 4 and not any("Join" in plan or "LogicalRDD" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("ids, tables_fed", [(["2", "3"], 1), (["2", "x"], 2), (["id", "id"], 0)])
+def test_typed_lines_are_read_once_for_each_table_that_gets_some(spark, output, monkeypatch, ids, tables_fed):
+    def lines(file: str, ids: list[str]):
+        rows = [{"dump_file": file, "line_id": n, "line_text": dump_line(id=text)} for n, text in enumerate(ids)]
+        return frame(spark, rows, DUMP_LINES)
+
+    ingest_dump_lines(lines("a", ["1"]), output)
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(ingest, "scratch_table", lambda rows: counted(scratch_table(rows), reads))
+    ingested = ingest_dump_lines(lines("b", ids), output)
+    assert reads.value == tables_fed * len(ids)
+    assert column(ingested.payments, "id") == [1, *(int(text) for text in ids if text.isdigit())]
+    assert ingested.quarantine.count() == ids.count("x")
+
+
+def test_empty_loads_repeated_lines_and_lines_without_a_file_are_landed_by_their_keys(spark, output):
+    good, bad = {"line_id": 1, "line_text": dump_line(id="1")}, {"line_id": 2, "line_text": None}
+    named = [{"dump_file": file, **line} for file in ("b", "a", "c", "c") for line in (good, bad)]
+    for rows, stored in (([], 0), ([], 0), (named[:2], 1), (named, 4), (named, 4), ([good, bad], 5), ([good, bad], 6)):
+        ingested = ingest_dump_lines(frame(spark, rows, DUMP_LINES).coalesce(1), output)
+        assert ingested.payments.count() == spark.read.parquet(f"{output}/quarantine").count() == stored
