merge_nightly_dumps: read and shuffle the history once

Symptom: Once the log of changes was too large to broadcast, reading the history scanned, shuffled and sorted all of it twice: for the rows to keep and for the rows to replace.
Evidence: With 2,000,000 payments and 200,000 dump lines, the anti join and the semi join each read the whole history and shuffled 257 and 259 MB. The job read 6,594,396 rows and shuffled 804 MB in 9 stages.
Fix: Put the history and a large log through one shuffle and pick each id's row in one window. A small log is still broadcast, so it still spares the history any shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 810 -> 843 s, shuffle 2.85 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4254 -> 4149 s, shuffle 49.85 -> 33.52 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 17.38 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 436 -> 285 MB; with hot keys, at 1 GB of input CPU 857 -> 861 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -122,6 +122,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner takes ``frame`` to be empty, or small enough to join without shuffling the other side."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(limit, 0)
+
+
 def fetch_sample(sample: DataFrame) -> pa.Table:
     """Fetch a sample of bounded size. Each task's answer has an overhead, so their number is bounded too."""
     return sample.coalesce(_MAX_FETCH_TASKS).toArrow()

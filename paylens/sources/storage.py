@@ -8,6 +8,8 @@ from __future__ import annotations
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from paylens.files import claim, exists, touch
 from paylens.functions.json_text import JSON_OUTPUT
-from paylens.session import checkpoint
+from paylens.session import checkpoint, fits_broadcast
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -153,8 +155,14 @@ class KeyedTable:
         return self._newest(self.read_files())
 
     def read_with(self, changes: DataFrame) -> DataFrame:
-        """What a rewrite with ``changes`` would leave, if every upsert so far was one. Only their keys are ranked."""
+        """What a rewrite with ``changes`` would leave, if every upsert so far was one. Other keys stay as they are.
+
+        A few keys are broadcast, which spares the table a shuffle. With more, the two joins would each shuffle
+        it, so it is read and shuffled once, together with the changes.
+        """
         stored, keys = self.read_files(), list(self.keys)
+        if not fits_broadcast(changes.select(keys)):
+            return self._overlaid(stored, changes)
         kept, replaced = (stored.join(changes.select(keys), keys, how) for how in ("anti", "semi"))
         return kept.unionByName(self._newest(replaced.unionByName(changes)))
 
@@ -176,6 +184,16 @@ class KeyedTable:
     def _striped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("_stripe", F.pmod(F.xxhash64(*self.keys), F.lit(self.stripes)))
 
+    def _overlaid(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        rows = stored.withColumn("_is_change", F.lit(False)).unionByName(changes.withColumn("_is_change", F.lit(True)))
+        # As in a join, a change with a null key replaces no stored row.
+        unmatched = F.col("_is_change") & reduce(or_, map(F.isnull, self.keys))
+        versions = Window.partitionBy(*self.keys, unmatched).orderBy(*map(F.desc, self.version))
+        whole = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_shown = (F.row_number().over(versions) == 1) | ~F.max("_is_change").over(whole)
+        ranked = rows.withColumns({name: F.max(name).over(whole) for name in self.sticky} | {"_is_shown": is_shown})
+        return ranked.where("_is_shown").select(*self.schema.names)
+
     def _newest(self, rows: DataFrame, *laid_out_by: str) -> DataFrame:
         versions = Window.partitionBy(*laid_out_by, *self.keys)
         rank = F.row_number().over(versions.orderBy(*map(F.desc, self.version)))

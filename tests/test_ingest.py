@@ -206,6 +206,14 @@ def test_a_merge_leaves_the_files_of_the_history_alone_and_an_old_night_loses_to
     assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
 
 
+def test_a_log_too_large_to_broadcast_gives_the_same_history(spark, awkward_dir, output):
+    history = PaymentHistory(spark, output)
+    history.create(read_payments(spark, awkward_dir))
+    history.merge(read_input(spark, awkward_dir, "dump_lines"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert_same_rows(history.read(), run_sql(ingest_sql.MERGED_HISTORY, awkward_dir))
+
+
 def test_new_files_join_a_table_without_being_copied_or_compared_with_its_rows(spark, tmp_path, output, monkeypatch):
     plans, append = [], storage.append
 

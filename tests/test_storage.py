@@ -6,8 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from paylens.sources.storage import append_missing, publish, publish_json
-from tests.builders import column
+from paylens.session import scratch_table, temporary_settings
+from paylens.sources.schemas import FLAG, LONG, TEXT, schema_of
+from paylens.sources.storage import KeyedTable, append_missing, publish, publish_json
+from tests.builders import column, frame
 
 
 def test_the_unfinished_files_of_a_killed_run_are_not_taken_into_the_table(spark, output):
@@ -28,3 +30,24 @@ def test_a_job_replaces_its_own_table_but_no_other_folder(spark, tmp_path, write
     with pytest.raises(FileExistsError):
         write(spark.range(1), str(tmp_path), "theirs")
     assert (tmp_path / "theirs" / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("broadcast_bytes, scans", [(-1, 2), (10**7, 5)], ids=["shuffled", "broadcast"])
+def test_changes_are_laid_over_a_table_with_one_shuffle(spark, output, broadcast_bytes, scans):
+    schema = schema_of(id=LONG, night=LONG, note=TEXT, is_original=FLAG, shard=LONG)
+
+    def rows(is_original: bool, *values: tuple):
+        return frame(spark, [dict(zip(schema.names, (*row, is_original, 0))) for row in values], schema)
+
+    table = KeyedTable(spark, output, schema, ("id",), ("night",), "shard", sticky=("is_original",))
+    untouched = [(None, None, "no id"), (None, None, "no id"), (1, None, "twice"), (1, None, "twice")]
+    table.create(rows(True, *untouched, (2, None, "old"), (2, None, "old"), (3, 5, "later")))
+    added = [(None, 2, "new"), (4, 2, "new")]
+    changes = scratch_table(rows(False, *added, *added, (None, 1, "old"), (4, 1, "old"), (2, 1, None), (3, 4, "early")))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        merged, unchanged = table.read_with(changes), table.read_with(changes.limit(0))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in unchanged._jdf.queryExecution().executedPlan().toString()
+        expected = rows(True, *untouched, (2, 1, None), (3, 5, "later")).union(rows(False, *added))
+        assert sorted(merged.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (scans, 1)
