@@ -9,9 +9,9 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,10 +75,10 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str] = (), is_laid
 
 
 def extent_of(keys: Sequence[str], among: Column | None = None) -> Column:
-    """Aggregate: the ``size`` of all rows, or of those ``among`` them, and the ``low`` and ``high`` first key."""
+    """Aggregate: the ``size`` of all rows, or of those ``among`` them, and each key's ``low`` and ``high`` end."""
     among = F.lit(True) if among is None else among
-    key = F.when(among, F.col(keys[0]))
-    return F.struct(F.count_if(among).alias("size"), F.min(key).alias("low"), F.max(key).alias("high"))
+    low, high = (F.struct(*[end(F.when(among, F.col(key))).alias(key) for key in keys]) for end in (F.min, F.max))
+    return F.struct(F.count_if(among).alias("size"), low.alias("low"), high.alias("high"))
 
 
 def append_missing(
@@ -86,17 +86,19 @@ def append_missing(
 ) -> None:
     """Append the rows whose ``keys`` the table lacks: a rerun adds only what a failed run left out.
 
-    Put first a key that rises over time. Its range lets Parquet statistics skip the rest of a long table, and
-    rows in a range that the table does not reach need no join at all.
+    One key should rise over time. The keys' ranges let Parquet statistics skip the rest of a long table, and
+    rows in ranges that the table does not reach need no join at all.
     If the rows are read from files that stay as they are, pass their :func:`extent_of` to save a copy and a scan.
     """
     if exists(rows.sparkSession, path):
         if extent is None:
-            rows = checkpoint(rows)
-            extent = rows.agg(extent_of(keys)).first()[0]
+            seen = Observation()
+            rows = checkpoint(rows.observe(seen, extent_of(keys).alias("extent")))
+            extent = seen.get["extent"]
         if not extent.size:
             return
-        stored = read_table(rows.sparkSession, path, rows.schema).where(F.col(keys[0]).between(extent.low, extent.high))
+        is_in_reach = reduce(and_, [F.col(key).between(extent.low[key], extent.high[key]) for key in keys])
+        stored = read_table(rows.sparkSession, path, rows.schema).where(is_in_reach)
         if stored.count():
             rows = rows.join(stored, list(keys), "anti")
     append(rows, path, partition_by)

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from paylens.session import scratch_table, temporary_settings
+from paylens.session import checkpoint, scratch_table, temporary_settings
+from paylens.sources import storage
 from paylens.sources.schemas import FLAG, LONG, TEXT, schema_of
 from paylens.sources.storage import KeyedTable, append_missing, publish, publish_json
-from tests.builders import column, frame
+from tests.builders import column, counted, frame
 
 
 def test_the_unfinished_files_of_a_killed_run_are_not_taken_into_the_table(spark, output):
@@ -51,3 +52,28 @@ def test_changes_are_laid_over_a_table_with_one_shuffle(spark, output, broadcast
         expected = rows(True, *untouched, (2, 1, None), (3, 5, "later")).union(rows(False, *added))
         assert sorted(merged.collect(), key=str) == sorted(expected.collect(), key=str)
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (scans, 1)
+
+
+def test_rows_that_differ_from_the_table_in_any_key_range_are_read_once_and_not_joined(spark, output, monkeypatch):
+    reads, plans, append = spark.sparkContext.accumulator(0), [], storage.append
+
+    def watched(rows, *target):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(rows, *target)
+
+    monkeypatch.setattr(storage, "append", watched)
+    monkeypatch.setattr(storage, "checkpoint", lambda rows: counted(checkpoint(rows), reads))
+    for origin in ("old", "fraud"):
+        append_missing(spark.range(3).selectExpr("id", f"'{origin}' AS origin"), output, ["id", "origin"])
+    assert reads.value == 3 and "Join" not in plans[-1]
+    assert spark.read.parquet(output).count() == 6
+
+
+def test_null_keys_match_nothing_and_stored_keys_hold_back_all_their_copies(spark, output):
+    stored, nulls, new = [(1, "a"), (2, "b")], [(None, "a"), (1, None)], [(1, "b"), (1, "b")]
+    for values in ([*stored, *nulls], [], [*stored, *stored, *nulls, *new], nulls[:1], [*new, *stored]):
+        rows = frame(spark, [{"id": id, "origin": origin} for id, origin in values], "id long, origin string")
+        append_missing(rows.coalesce(1), output, ["id", "origin"])
+    append_missing(rows.limit(0), output, ["id", "origin"])
+    found = sorted(map(tuple, spark.read.parquet(output).collect()), key=str)
+    assert found == sorted([*stored, *nulls, *nulls, *new, nulls[0]], key=str)
